@@ -69,7 +69,8 @@ class HeavyHitters(MicroBatchJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parts = self._sketches(batch).unionByName(self.state.newest(batch_id - 1))
-        merged = parts.agg(
+        # Spark cannot combine no sketches at all. Grouping keeps it from trying in empty tasks.
+        merged = parts.groupBy(F.lit("all")).agg(
             F.expr(f"approx_top_k_combine(sketch, {BOOK_COUNTERS})").alias("sketch"),
             F.sum("total_views").alias("total_views"),
         )

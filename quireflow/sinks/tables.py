@@ -74,12 +74,12 @@ class KeyedTable:
         self.keys = list(keys)
         self._merge = merge
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table, unless that has been done before."""
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        """Merge a batch into the table unless it is there. Returns whether this call stored it."""
         self._compact_before(batch_id)
         fields = self.schema.toNullable()
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
-        self._store(self._zoned(self._reduce(typed)), _Span(batch_id, batch_id))
+        return self._store(self._zoned(self._reduce(typed)), _Span(batch_id, batch_id))
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table after batch ``through``, by default after the newest."""
@@ -169,8 +169,8 @@ class KeyedTable:
         stored = StructType(list(self.schema)).add("_zone", "integer")
         return self.spark.read.schema(stored).parquet(*map(self._folder, spans))
 
-    def _store(self, rows: DataFrame, span: _Span) -> None:
-        storage.publish(self.spark, self._folder(span), rows.write.parquet)
+    def _store(self, rows: DataFrame, span: _Span) -> bool:
+        return storage.publish(self.spark, self._folder(span), rows.write.parquet)
 
     def _compact_before(self, batch_id: int) -> None:
         earlier, width = batch_id - SEED_BATCH, 1
@@ -194,13 +194,13 @@ class ResultTable:
         stored = StructType(list(self.schema)).add("withdrawn", "boolean").add("batch_id", "long")
         self.revisions = KeyedTable(spark, path, stored, keys, keep_last(["batch_id"]))
 
-    def upsert(self, rows: DataFrame, batch_id: int, withdrawn: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, withdrawn: Column | None = None) -> bool:
         """Insert or replace ``rows`` by key. Those for which ``withdrawn`` holds are removed."""
         marks = {
             "withdrawn": F.lit(False) if withdrawn is None else withdrawn,
             "batch_id": F.lit(batch_id),
         }
-        self.revisions.write(rows.withColumns(marks), batch_id)
+        return self.revisions.write(rows.withColumns(marks), batch_id)
 
     def replace(self, groups: DataFrame, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the only results of ``groups``, writing just what differs."""

@@ -177,7 +177,9 @@ class WindowJob(MicroBatchJob):
         return super().writer().outputMode("update")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
+        if not self.table.upsert(batch, batch_id):
+            # A retried batch is stored already, but the state only advances if it is computed.
+            batch.write.format("noop").mode("append").save()
 
     def result(self) -> DataFrame:
         return self.table.read()

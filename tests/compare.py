@@ -51,8 +51,8 @@ def _type_name(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> None:
-    """The result has the statement's column names, column types and rows."""
+def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> int:
+    """Check column names, column types and rows against the statement. Returns the row count."""
     actual = result.toArrow()
     with connect(data_dir) as session:
         expected = session.sql(STATEMENTS[name]).to_arrow_table()
@@ -63,3 +63,4 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path)
         f"{name}: {len(surplus)} surplus rows such as {surplus[:3]}, "
         f"{len(missing)} missing rows such as {missing[:3]}"
     )
+    return len(actual)

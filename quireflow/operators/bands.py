@@ -49,23 +49,32 @@ def band_join(
     The right record is added as the struct column ``partner``, null as a whole when a left join
     finds none. The join is on the key and a cell of time, so a hot key is spread over its cells and
     records that are far apart are never compared. A right record reaches at most two cells.
+
+    Both sides may be streams. With watermarks on them, Spark forgets what can no longer match.
     """
     cell = max(2 * (band.before + band.after), SECOND)
     reach = F.sequence(
         window_number(shifted("record_time", -band.after), cell),
         window_number(shifted("record_time", band.before), cell),
     )
+    # A stream may have only one watermarked column, so the time inside the struct is a fresh one.
+    whole = F.struct("*").withField("record_time", shifted("record_time", timedelta(0)))
     candidates = right.select(
-        F.col(key).alias("_key"), F.struct("*").alias(partner), F.explode(reach).alias("_cell")
+        F.col(key).alias("_key"),
+        F.col("record_time").alias("_time"),
+        whole.alias(partner),
+        F.explode(reach).alias("_cell"),
     )
+    # Spark derives what to forget from intervals. Those of seconds alone ignore the time zone.
+    before, after = [
+        F.make_interval(secs=F.lit(span.total_seconds())) for span in (band.before, band.after)
+    ]
     matches = [
         F.col(key) == F.col("_key"),
         window_number("record_time", cell) == F.col("_cell"),
-        F.col(f"{partner}.record_time").between(
-            shifted("record_time", -band.before), shifted("record_time", band.after)
-        ),
+        F.col("_time").between(F.col("record_time") - before, F.col("record_time") + after),
     ]
-    return left.join(candidates, matches, how).drop("_key", "_cell")
+    return left.join(candidates, matches, how).drop("_key", "_time", "_cell")
 
 
 def band_sums(

@@ -55,6 +55,7 @@ def shop_application(shop: Shop, home: str) -> Application:
     on_logs("outstanding_payments_stream", outstanding.OutstandingPayments, "purchases", "payments")
 
     on_logs("shipping_time_stream", delivery.ShippingTimes, "shipments")
+    on_logs("delivery_times_stream", delivery.delivery_log, "shipments")
     on_logs("packet_status_fold", tracking.PacketTracking, "shipments")
     on_logs("stuck_packet_alerts", tracking.StuckPackets, "shipments")
     return app

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.functions.numbers import total, whole_mean
-from quireflow.functions.times import utc_date
+from quireflow.functions.times import interval, utc_date
 from quireflow.operators.bands import Band, band_join, band_sums
 from quireflow.operators.joins import as_of
 from quireflow.operators.ordered import running_count, running_sum, scan
@@ -29,6 +29,7 @@ from quireflow.sinks.logs import Tally
 from quireflow.sources.schemas import TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import materialize
+from quireflow.streaming.jobs import AppendJob
 from quireflow.streaming.matching import MatchingJob
 
 logger = logging.getLogger(__name__)
@@ -116,6 +117,35 @@ def delivery_times(
     return delivery_pairs(shipments, Band.around(within)).drop("changed_at")
 
 
+def delivery_log(
+    shipments: DataFrame,
+    home: str | None = None,
+    within: timedelta = MATCH_WITHIN,
+    lateness: timedelta | None = None,
+) -> AppendJob:
+    """The job that appends each pair to a log as soon as both of its reports have arrived.
+
+    Reports wait in Spark's state store: for ever by default, or with ``lateness`` until they are
+    that much older than the newest one, after which a still later partner is ignored.
+    """
+    if lateness is not None:
+        shipments = shipments.withWatermark("record_time", interval(lateness))
+    return AppendJob(delivery_pairs(shipments, Band.around(within)), home)
+
+
+@job
+def delivery_times_stream(
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    within: timedelta = MATCH_WITHIN,
+    lateness: timedelta | None = None,
+) -> DataFrame:
+    """Publish each packet's delivery time live, for consumers that need more than the average."""
+    shipments = Shop(spark, data_dir).stream("shipments")
+    return delivery_log(shipments, home, within, lateness).catch_up().result()
+
+
 @job
 def shipping_time_changelog(
     spark: SparkSession, data_dir: str, within: timedelta = MATCH_WITHIN

@@ -76,6 +76,8 @@ class KeyedTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge a batch into the table unless it is there. Returns whether this call stored it."""
+        if any(span.first <= batch_id <= span.last for span in self._spans()):
+            return False
         self._compact_before(batch_id)
         fields = self.schema.toNullable()
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])

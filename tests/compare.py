@@ -1,10 +1,11 @@
-"""Comparing a job's result with the SQL statement of it."""
+"""Comparing a job's result with an independent computation of it."""
 
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,25 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return session
 
 
+def exactly(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the shop's tables."""
+    with connect(data_dir) as session:
+        return session.sql(sql).fetchall()
+
+
+def exact_ranks(edges: list[tuple]) -> dict:
+    """Solve for the walk's stationary distribution."""
+    nodes = sorted({node for edge in edges for node in edge[:2]})
+    index = {node: number for number, node in enumerate(nodes)}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        weights[index[source], index[target]] += weight
+    weights[weights.sum(axis=1) == 0] = 1
+    walk = weights / weights.sum(axis=1, keepdims=True)
+    jump = np.full(len(nodes), 0.15 / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk.T, jump)))
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(_plain(item) for item in value.values())

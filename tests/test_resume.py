@@ -32,6 +32,7 @@ STANDING_JOBS = [
     "customer_file_import",
     "customer_table_sync",
     "customers_per_city_live",
+    "delivery_times_stream",
     "enriched_orders_refresh",
     "interaction_archive",
     "interaction_dedup_stream",

@@ -1,21 +1,41 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job whose result SQL can state gives exactly that result, by a plan that scales."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quireflow.plans.catalog import all_jobs
 from tests.compare import STATEMENTS, assert_matches_statement
+from tests.plans import plan_of
 
 JOBS = all_jobs()
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan behind each Parquet write, intermediate results and micro-batches included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_then_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_then_write)
+    return plans
+
+
 def test_every_statement_belongs_to_a_job():
     assert set(STATEMENTS) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_shop(spark, sample_data, name):
+def test_on_the_sample_shop(spark, sample_data, written_plans, name):
     data_dir = str(sample_data / "sf0.01")
-    assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert_matches_statement(result, name, data_dir)
+    for plan in [plan_of(result), *written_plans]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -94,18 +94,19 @@ def band_sums(
         .unionByName(amounts, allowMissingColumns=True)
         .withColumn("_at", F.unix_micros("record_time"))
     )
+
+    def add_up(rows: DataFrame, order: KeyedOrder) -> DataFrame:
+        method = _sums_by_window if order.is_hot is None else _sums_by_slices
+        return method(rows, order, left.columns, bands)
+
     order = KeyedOrder.sampled(timeline, keys, ["_at", "_is_left", *POSITION])
-    if order.is_hot is None:
-        return _sums_by_window(timeline, keys, left.columns, bands)
-    usual = _sums_by_window(timeline.where(~order.is_hot), keys, left.columns, bands)
-    hot = _sums_by_slices(timeline.where(order.is_hot), order, left.columns, bands)
-    return usual.unionByName(hot)
+    return order.apart(timeline, add_up)
 
 
 def _sums_by_window(
-    timeline: DataFrame, keys: Sequence[str], kept: list[str], bands: dict[str, Band]
+    timeline: DataFrame, order: KeyedOrder, kept: list[str], bands: dict[str, Band]
 ) -> DataFrame:
-    by_time = Window.partitionBy(*keys).orderBy("_at")
+    by_time = Window.partitionBy(*order.keys).orderBy("_at")
 
     def difference(name: str, edges: tuple[int, int]) -> Column:
         frames = [by_time.rangeBetween(Window.unboundedPreceding, edge) for edge in edges]

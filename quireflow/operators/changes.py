@@ -55,18 +55,18 @@ def validity_periods(versions: DataFrame, key: str, state: str, number: str) ->
     period. ``valid_from`` is null for the snapshot. ``valid_to`` is exclusive and null while the
     period lasts. Column ``number`` counts a key's periods from 1.
     """
-    order = KeyedOrder.sampled(versions, [key], TIME_ORDER)
     time, value = F.col("record_time"), F.col(state)
-    lasting = order.scan(versions, _next=following(time)).where(
-        time.isNull() | ~time.eqNullSafe(F.col("_next"))
-    )
-    turns = order.scan(lasting, _was=previous(value)).where(~value.eqNullSafe(F.col("_was")))
-    periods = order.scan(
-        turns, valid_to=following(time), **{number: running_count(value.isNotNull())}
-    )
-    return periods.where(value.isNotNull()).select(
-        key, number, time.alias("valid_from"), "valid_to", state
-    )
+
+    def periods(rows: DataFrame, order: KeyedOrder) -> DataFrame:
+        lasting = order.scan(rows, _next=following(time)).where(
+            time.isNull() | ~time.eqNullSafe(F.col("_next"))
+        )
+        turns = order.scan(lasting, _was=previous(value)).where(~value.eqNullSafe(F.col("_was")))
+        counter = {number: running_count(value.isNotNull())}
+        return order.scan(turns, valid_to=following(time), **counter).where(value.isNotNull())
+
+    found = KeyedOrder.sampled(versions, [key], TIME_ORDER).apart(versions, periods)
+    return found.select(key, number, time.alias("valid_from"), "valid_to", state)
 
 
 def field_changes(envelopes: DataFrame) -> DataFrame:

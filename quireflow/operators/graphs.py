@@ -4,10 +4,13 @@ Each iteration is joins and aggregations, so a node's edges are never gathered i
 its result is written to the shared scratch folder, so a lost executor costs one iteration at most.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quireflow.operators.joins import lookup
+from quireflow.operators.records import union_all
 from quireflow.storage import materialize
 
 WALK_STEPS_PER_PASS = 6
@@ -57,10 +60,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     """Each ``node`` with its ``score``: the long-run share of time a random walker spends there.
 
     With probability ``damping`` the walker follows an edge, chosen in proportion to ``weight``;
-    otherwise, and always from a dead end, it jumps to any node. Every score is within the relative
-    ``tolerance`` of its limit: the scores are proportional to the solution of
-    ``x = jump + damping * P'x``, and if one more step changes no node by more than ``e * jump``,
-    every node is within a factor of ``1 +- e`` of that solution.
+    otherwise, and always from a dead end, it jumps to any node. The walk goes on until every single
+    score is proven to be within the relative ``tolerance`` of its limit.
     """
     edges = materialize(edges, "edges")
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
@@ -71,33 +72,41 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     leaves_by_jump = 1 - damping * F.max("is_source")
     nodes = materialize(roles.groupBy("node").agg(leaves_by_jump.alias("jumps")), "nodes")
 
-    def step(scores: DataFrame, jump: float) -> DataFrame:
+    def step(scores: DataFrame, jump: float, *carried: DataFrame) -> DataFrame:
         arriving = lookup(links, scores.select("node", "score"), ["node"], "inner").select(
             F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
         )
-        landing = nodes.select("node", "jumps", F.lit(jump).alias("score"))
-        both = landing.unionByName(arriving, allowMissingColumns=True)
-        return both.groupBy("node").agg(
-            F.max("jumps").alias("jumps"), F.sum("score").alias("score")
-        )
+        parts = union_all([arriving, nodes.select("node", F.lit(jump).alias("score")), *carried])
+        return parts.groupBy("node").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
 
     scores = nodes.withColumn("score", F.lit(1.0))
-    jump = nodes.agg(F.avg("jumps")).first()[0]
-    if jump is None:
+    node_count, jump = nodes.agg(F.count("*"), F.avg("jumps")).first()
+    if not node_count:
         return scores.select("node", "score")
     while True:
         for _ in range(WALK_STEPS_PER_PASS - 1):
             scores = step(scores, jump)
-        before = materialize(scores, "scores")
-        earlier = before.select("node", F.col("score").alias("earlier"))
-        scores = materialize(step(before, jump).join(earlier, "node"), "scores")
-        change, mass, next_jump = scores.agg(
-            F.max(F.abs(F.col("score") - F.col("earlier"))),
+        scores = materialize(step(scores, jump, nodes, scores.toDF("node", "earlier")), "scores")
+        error, mass, jumping = scores.agg(
+            _error_bound(node_count, damping, jump),
             F.sum("score"),
             F.avg(F.col("score") * F.col("jumps")),
         ).first()
         # Scaling to a sum of 1 can double the error.
-        if change <= jump * tolerance / (2 + tolerance):
+        if error <= tolerance / (2 + tolerance):
             return scores.select("node", (F.col("score") / mass).alias("score"))
         # Landing as much as now jumps off keeps the sum steady, which speeds up convergence.
-        jump = next_jump
+        jump = jumping
+
+
+def _error_bound(node_count: int, damping: float, jump: float) -> Column:
+    """An aggregate that bounds the relative error of every score after a step.
+
+    The limit solves ``x = jump + A x``, and the error is the last step's change carried through all
+    further steps. A change of ``e * jump`` everywhere thus adds up to ``e * x``. One of ``e * x``
+    does so at most once per step, until damping has shrunk the whole mass below a single ``jump``.
+    Allowing half of each spares hubs from settling to the absolute precision of the smallest node.
+    """
+    steps = math.log(node_count / (1 - damping), 1 / damping) + 1 + 1 / (1 - damping)
+    change = F.abs(F.col("score") - F.col("earlier"))
+    return F.max(2 * change / (jump + F.col("score") / steps))

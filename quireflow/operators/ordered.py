@@ -10,6 +10,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -61,6 +62,19 @@ def running_count(condition: Column | None = None) -> Measure:
     return running_sum((F.lit(True) if condition is None else condition).cast("long"))
 
 
+def overall_count(condition: Column) -> Measure:
+    """How many of all the key's rows meet ``condition``."""
+
+    def everything(values: Column, window: WindowSpec) -> Column:
+        ends = Window.unboundedPreceding, Window.unboundedFollowing
+        return F.sum(values).over(window.rowsBetween(*ends))
+
+    def others(values: Column, window: WindowSpec) -> Column:
+        return everything(values, window) - F.coalesce(values, F.lit(0))
+
+    return Measure(condition.cast("long"), lambda v, _: F.sum(v), others, everything)
+
+
 def earlier_max(value: Column) -> Measure:
     """The greatest value among the rows before each one."""
     return Measure(value, lambda v, _: F.max(v), _up_to(F.max, -1), _up_to(F.max, -1))
@@ -107,13 +121,13 @@ class KeyedOrder:
     keys: Sequence[str]
     order: Sequence[str]
     is_hot: Column | None = None
-    slice_number: Column | None = None
+    with_slice: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def by_offset(cls, keys: Sequence[str]) -> Self:
         """Arrival order within log partitions. Offsets are unique, so ranges of them are small."""
         slices = floor_divide(F.col("log_offset"), OFFSETS_PER_SLICE)
-        return cls(keys, ["log_offset"], F.lit(True), slices)
+        return cls(keys, ["log_offset"], F.lit(True), lambda df: df.withColumn("_slice", slices))
 
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -139,7 +153,18 @@ class KeyedOrder:
         if not hot:
             return cls(keys, order)
         cuts = sorted(values for values in sample if values[0] in hot)[::SAMPLES_PER_SLICE]
-        return cls(keys, order, key_hash.isin(sorted(hot)), _cuts_passed(cuts, F.array(*point)))
+        is_hot = key_hash.isin(sorted(hot))
+        return cls(keys, order, is_hot, partial(_with_slice, cuts, F.when(is_hot, F.array(*point))))
+
+    def apart(self, rows: DataFrame, compute: Callable[[DataFrame, Self], DataFrame]) -> DataFrame:
+        """Let ``compute`` work on the usual keys and on the hot ones apart, each with its order.
+
+        The usual keys are then shuffled once, however many scans and groupings by key follow.
+        """
+        if self.is_hot is None:
+            return compute(rows, self)
+        usual = compute(rows.where(~self.is_hot), KeyedOrder(self.keys, self.order))
+        return usual.unionByName(compute(rows.where(self.is_hot), self))
 
     def scan(self, rows: DataFrame, *within: str, **measures: Measure) -> DataFrame:
         """Add one column per measure. ``within`` names further columns that restart them."""
@@ -148,7 +173,7 @@ class KeyedOrder:
         if self.is_hot is None:
             return _evaluate(staged, Window.partitionBy(*keys).orderBy(*self.order), measures)
 
-        staged = staged.withColumn("_slice", F.when(self.is_hot, self.slice_number))
+        staged = self.with_slice(staged)
         order = F.struct(*self.order)
         across = Window.partitionBy(*keys).orderBy("_slice")
         edges = (
@@ -200,12 +225,16 @@ def _sample(rows: DataFrame, point: list[Column], size: int) -> tuple[list[tuple
     return [tuple(bucket[1:]) for bucket in buckets], sum(bucket.rows for bucket in buckets)
 
 
-def _cuts_passed(cuts: list[tuple], point: Column) -> Column:
-    """How many of the sorted ``cuts`` are at or below ``point``, by binary search."""
-    bounds = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
+def _with_slice(cuts: list[tuple], point: Column, rows: DataFrame) -> DataFrame:
+    """Add ``_slice``: how many of the sorted ``cuts`` are at or below ``point``, 0 if it is null.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(bounds, passed + step - 1) <= point, step).otherwise(0)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    This is a binary search with a column for each halving, which Spark compiles to plain code.
+    """
+    steps, passed = {"_point": point}, F.lit(0)
+    for power in reversed(range(len(cuts).bit_length())):
+        middles = json.dumps(cuts[2**power - 1 :: 2 ** (power + 1)])
+        middle = F.get(F.from_json(F.lit(middles), "array<array<bigint>>"), passed)
+        steps[f"_passed_{power}"] = 2 * passed + F.when(middle <= F.col("_point"), 1).otherwise(0)
+        passed = F.col(f"_passed_{power}")
+    searched = rows.select("*", *[step.alias(name) for name, step in steps.items()])
+    return searched.select(*rows.columns, passed.alias("_slice"))

@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from quireflow.functions.numbers import total
 from quireflow.functions.times import HOUR, shifted
-from quireflow.operators.joins import lookup
-from quireflow.operators.ordered import KeyedOrder, following, running_count, running_sum, scan
+from quireflow.operators.ordered import (
+    KeyedOrder,
+    following,
+    overall_count,
+    running_count,
+    running_sum,
+)
 from quireflow.operators.ranking import first_per_key
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import CART, CHECKOUT, is_event, is_logged_in
@@ -39,18 +44,28 @@ def cart_steps(interactions: DataFrame) -> DataFrame:
     )
 
 
-def assemble_carts(steps: DataFrame) -> DataFrame:
-    """One row per cart that has an addition or a checkout, from steps free of resends."""
+def assemble_carts(steps: DataFrame, only_closed: bool = False) -> DataFrame:
+    """One row per cart that has an addition or a checkout, from steps free of resends.
+
+    With ``only_closed`` open carts are not even gathered. That of a crawler, which never checks
+    out, can be huge.
+    """
     closes, time = F.col("is_checkout"), F.col("record_time")
-    numbered = scan(steps, ["customer_email"], TIME_ORDER, checkouts=running_count(closes))
     additions = F.collect_list(F.when(~closes, F.struct(*TIME_ORDER, "book_id")))
-    cart_no = F.col("checkouts") - closes.cast("long")
-    return numbered.groupBy("customer_email", cart_no.alias("cart_no")).agg(
-        F.sort_array(additions)["book_id"].alias("book_ids"),
-        total(F.when(~closes, F.col("price"))).alias("cart_amount"),
-        F.min(F.when(~closes, time)).alias("opened_at"),
-        F.max(F.when(closes, time)).alias("closed_at"),
-    )
+
+    def gather(rows: DataFrame, visitor: KeyedOrder) -> DataFrame:
+        counted = visitor.scan(rows, so_far=running_count(closes), in_all=overall_count(closes))
+        numbered = counted.withColumn("cart_no", F.col("so_far") - closes.cast("long"))
+        if only_closed:
+            numbered = numbered.where(F.col("cart_no") < F.col("in_all"))
+        return numbered.groupBy("customer_email", "cart_no").agg(
+            F.sort_array(additions)["book_id"].alias("book_ids"),
+            total(F.when(~closes, F.col("price"))).alias("cart_amount"),
+            F.min(F.when(~closes, time)).alias("opened_at"),
+            F.max(F.when(closes, time)).alias("closed_at"),
+        )
+
+    return KeyedOrder.sampled(steps, ["customer_email"], TIME_ORDER).apart(steps, gather)
 
 
 @job
@@ -76,15 +91,7 @@ class CartPurchases(RegroupJob):
         super().__init__(cart_steps(interactions), home, ["record_key"], keep_first(TIME_ORDER))
 
     def derive(self, facts: DataFrame, batch_id: int) -> DataFrame:
-        # Open carts are left out first: that of a crawler, which never checks out, has no bound.
-        last_checkouts = (
-            facts.where("is_checkout")
-            .groupBy("customer_email")
-            .agg(F.max("record_time").alias("last_checkout"))
-        )
-        steps = lookup(facts, last_checkouts, ["customer_email"], "inner")
-        carts = assemble_carts(steps.where(F.col("record_time") <= F.col("last_checkout")))
-        return carts.where(F.col("closed_at").isNotNull()).withColumns(
+        return assemble_carts(facts, only_closed=True).withColumns(
             {
                 "purchase_id": F.sha2(F.concat_ws(":", "cart_no", "customer_email"), 256),
                 "packet": F.lit(None).cast("string"),
@@ -117,17 +124,14 @@ class AbandonedCarts(DeadlineJob):
         return shifted("record_time", self.idle)
 
     def derive(self, facts: DataFrame, batch_id: int) -> DataFrame:
-        visitor = KeyedOrder.sampled(facts, ["customer_email"], TIME_ORDER)
-        closes = F.col("is_checkout")
-        steps = visitor.scan(
-            facts, cart_no=running_count(closes), next_at=following(F.col("record_time"))
-        )
-        additions = visitor.scan(
-            steps.where(~closes),
-            "cart_no",
-            item_count=running_count(),
-            cart_amount=running_sum(F.col("price")),
-        )
+        closes, time = F.col("is_checkout"), F.col("record_time")
+
+        def fill(rows: DataFrame, visitor: KeyedOrder) -> DataFrame:
+            steps = visitor.scan(rows, cart_no=running_count(closes), next_at=following(time))
+            contents = {"item_count": running_count(), "cart_amount": running_sum(F.col("price"))}
+            return visitor.scan(steps.where(~closes), "cart_no", **contents)
+
+        additions = KeyedOrder.sampled(facts, ["customer_email"], TIME_ORDER).apart(facts, fill)
         left_alone = F.col("next_at").isNull() | (F.col("next_at") > self.deadline())
         alerts = additions.where(left_alone & self.is_overdue(batch_id))
         return alerts.withColumnRenamed("record_time", "last_added_at")

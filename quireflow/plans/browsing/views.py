@@ -124,14 +124,14 @@ class TrendingBooks(MicroBatchJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.panes.write(batch, batch_id)
-        shares = self.panes.written(batch_id).withColumn("window", self._neighbours("pane", -1))
-        if not self.panes.starts_at(batch_id):
-            windows = shares.select("window").distinct()
+        panes = self.panes.written(batch_id)
+        if self.panes.starts_at(batch_id):
+            counts = self._window_counts(panes)
+        else:
+            windows = panes.select(self._neighbours("pane", -1).alias("window")).distinct()
             needed = windows.select(self._neighbours("window", 1).alias("pane"))
-            panes = self.panes.matching(needed, batch_id)
-            overlapping = panes.withColumn("window", self._neighbours("pane", -1))
-            shares = lookup(overlapping, windows, ["window"], "left_semi")
-        counts = shares.groupBy("window", "book_id").agg(F.sum("view_count").alias("view_count"))
+            overlapping = self._window_counts(self.panes.matching(needed, batch_id))
+            counts = lookup(overlapping, windows, ["window"], "left_semi")
         order = [F.desc("view_count"), "book_id"]
         best = top_per_key(counts, ["window"], order, self.places, "view_rank")
         start = F.timestamp_micros(F.col("window") * micros(self.slide))
@@ -140,11 +140,15 @@ class TrendingBooks(MicroBatchJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _window_counts(self, panes: DataFrame) -> DataFrame:
+        # Shuffled before each row is copied into its windows. A book has one row per pane at most.
+        shares = panes.repartition("book_id").withColumn("window", self._neighbours("pane", -1))
+        return shares.groupBy("window", "book_id").agg(F.sum("view_count").alias("view_count"))
+
     def _neighbours(self, number: str, direction: int) -> Column:
         """Going back from a pane gives its windows; going on from a window gives its panes."""
-        return F.explode(
-            F.sequence(number, F.col(number) + direction * (self.panes_per_window - 1))
-        )
+        farthest = F.col(number) + direction * (self.panes_per_window - 1)
+        return F.explode(F.sequence(number, farthest))
 
 
 @job

@@ -7,17 +7,19 @@ then be rejected, with a reason, instead of being coerced.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# For each declared type, a pattern for the variant types that may stand for it.
+# For each declared type, LIKE patterns for the variant types that may stand for it.
 _ACCEPTED_KINDS = {
-    "string": "STRING",
-    "int": "BIGINT",
-    "bigint": "BIGINT",
-    "float": "BIGINT|DOUBLE|DECIMAL.*",
-    "array<string>": "ARRAY<(STRING|VOID)>",
+    "string": ["STRING"],
+    "int": ["BIGINT"],
+    "bigint": ["BIGINT"],
+    "float": ["BIGINT", "DOUBLE", "DECIMAL%"],
+    "array<string>": ["ARRAY<STRING>", "ARRAY<VOID>"],
 }
 
 
@@ -106,7 +108,7 @@ def _with_fields(rows: DataFrame, schema: Sequence[JsonField], unreadable: Colum
 
 def _fault(field: JsonField, kind: Column) -> Column:
     value = F.col(field.column)
-    fits = kind.rlike(f"^({_ACCEPTED_KINDS[field.type]})$") & value.isNotNull()
+    fits = reduce(or_, map(kind.like, _ACCEPTED_KINDS[field.type])) & value.isNotNull()
     if field.type.startswith("array"):
         fits &= ~F.exists(value, lambda item: item.isNull())
     missing = f"{field.path} is missing" if field.required else None

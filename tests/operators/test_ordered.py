@@ -36,6 +36,7 @@ def measures() -> dict:
         "newest": ordered.latest(value),
         "before": ordered.previous(value),
         "after": ordered.following(value),
+        "gaps": ordered.overall_count(value.isNull()),
     }
 
 
@@ -49,7 +50,8 @@ def by_loop(rows: list[tuple], group, order) -> Counter:
             known += [] if row[3] is None else [row[3]]
             total, newest = (sum(known), known[-1]) if known else (None, None)
             neighbours = values[number - 1], values[number + 1]
-            expected[(*row, total, number, highest, newest, *neighbours)] += 1
+            gaps = values.count(None) - 2
+            expected[(*row, total, number, highest, newest, *neighbours, gaps)] += 1
     return expected
 
 
@@ -63,7 +65,7 @@ def test_a_hot_key_is_cut_small_and_the_result_is_unchanged(spark, slicing, hot_
     frame = spark.createDataFrame(rows, SCHEMA)
     order = KeyedOrder.sampled(frame, ["key"], ["tick", "log_offset"])
 
-    sizes = frame.groupBy("key", F.when(order.is_hot, order.slice_number)).count()
+    sizes = order.with_slice(frame).groupBy("key", "_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < len(rows) / 16
     assert bag(order.scan(frame, **measures())) == by_loop(rows, lambda row: str(row[0]), by_tick)
 

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from quireflow.functions.numbers import total
 from quireflow.functions.times import SECOND, micros, shifted, window_number
 from quireflow.operators.ordered import KeyedOrder, running_sum
+from quireflow.operators.skew import salted, shuffle_partitions
 from quireflow.sources.schemas import POSITION, TIME_ORDER
 
+# Over how many tasks the pairs of one hot key in one cell of time are spread.
+MAX_CELL_COPIES = 32
+
 
 @dataclass(frozen=True)
 class Band:
@@ -47,8 +51,9 @@ def band_join(
     """Pair each left record with the right records of its key whose time lies in its band.
 
     The right record is added as the struct column ``partner``, null as a whole when a left join
-    finds none. The join is on the key and a cell of time, so a hot key is spread over its cells and
-    records that are far apart are never compared. A right record reaches at most two cells.
+    finds none. The join is on the key and a cell of time, so records that are far apart are never
+    compared; a right record reaches at most two cells. Hot keys are salted as well, because the
+    pairs of a busy cell grow with the square of its records.
 
     Both sides may be streams. With watermarks on them, Spark forgets what can no longer match.
     """
@@ -60,21 +65,31 @@ def band_join(
     # A stream may have only one watermarked column, so the time inside the struct is a fresh one.
     whole = F.struct("*").withField("record_time", shifted("record_time", timedelta(0)))
     candidates = right.select(
-        F.col(key).alias("_key"),
+        key,
         F.col("record_time").alias("_time"),
         whole.alias(partner),
         F.explode(reach).alias("_cell"),
     )
+    keys = [key]
+    if not left.isStreaming:
+        left, candidates, keys = salted(left, candidates, keys, POSITION, MAX_CELL_COPIES)
+    if keys != [key]:
+        # Spark sizes tasks by their input, which here says little about their output.
+        spread = [*keys, window_number("record_time", cell)]
+        left = left.repartition(shuffle_partitions(left), *spread).hint("merge")
+
+    aliases = {name: f"_right_{name}" for name in keys}
     # Spark derives what to forget from intervals. Those of seconds alone ignore the time zone.
     before, after = [
         F.make_interval(secs=F.lit(span.total_seconds())) for span in (band.before, band.after)
     ]
     matches = [
-        F.col(key) == F.col("_key"),
+        *[F.col(name) == F.col(alias) for name, alias in aliases.items()],
         window_number("record_time", cell) == F.col("_cell"),
         F.col("_time").between(F.col("record_time") - before, F.col("record_time") + after),
     ]
-    return left.join(candidates, matches, how).drop("_key", "_time", "_cell")
+    pairs = left.join(candidates.withColumnsRenamed(aliases), matches, how)
+    return pairs.drop("_time", "_cell", "_salt", *aliases.values())
 
 
 def band_sums(

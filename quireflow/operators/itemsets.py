@@ -45,7 +45,7 @@ def frequent_sets(
         if len(levels) == max_size:
             break
         families = (
-            lookup(occurrences, frequent.select(*_SET), _SET, "left_semi")
+            lookup(occurrences, frequent.select(*_SET), _SET, "left_semi", salt_by=["basket"])
             .groupBy(*_FAMILY)
             .agg(F.sort_array(F.collect_list("item")).alias("items"), F.count("*").alias("size"))
         )

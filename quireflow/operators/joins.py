@@ -6,20 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quireflow.operators.ordered import latest, scan
+from quireflow.operators.skew import salted
 from quireflow.sources.schemas import POSITION
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt_by: Sequence[str] = (),
+) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to ``table``. Null is a key like any other.
 
-    Nothing is broadcast by hint: Spark decides from the measured size. When it shuffles, adaptive
-    execution splits the partitions of hot keys, but only if both sides come straight from a
-    shuffle. A table that was just grouped by the same key does not, under plain equality; under
-    the null-safe comparison it does.
+    Nothing is broadcast by hint: Spark decides from the measured size. Given ``salt_by``, columns
+    that identify a row, hot keys are found in an extra pass over ``rows`` and salted.
+
+    Otherwise adaptive execution splits them, which it does only if both sides come straight from a
+    shuffle. A table that was just grouped by the same key does not, under plain equality; under the
+    null-safe comparison it does.
     """
+    if salt_by:
+        rows, table, keys = salted(rows, table, keys, salt_by)
     aliases = {key: f"_table_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    joined = rows.join(table.withColumnsRenamed(aliases), same_key, how)
+    return joined.drop("_salt", *aliases.values())
 
 
 def as_of(events: DataFrame, versions: DataFrame, key: str) -> DataFrame:

@@ -6,8 +6,6 @@ slice inherits from the others, and places that at the slice's edges as extra ro
 window per slice then gives exactly what one window over the whole key would have given.
 """
 
-import json
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,14 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quireflow.functions.numbers import floor_divide
+from quireflow.operators.skew import constant, find_hot_keys
 
-# Session setting: keys with fewer rows than this are not worth slicing.
-MIN_HOT_ROWS_SETTING = "spark.quireflow.minHotKeyRows"
-MIN_HOT_ROWS = 20_000
-
-SAMPLES_PER_PARTITION = 32
-SAMPLES_PER_SLICE = 4
-MIN_SAMPLES, MAX_SAMPLES = 256, 262_144
 OFFSETS_PER_SLICE = 16_384
 
 _LOWEST = -(2**63)
@@ -131,30 +123,17 @@ class KeyedOrder:
 
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Find the hot keys of ``rows`` and their cuts, in one pass over these columns.
+        """Cut the hot keys of ``rows`` at sampled rows, so that even ties in time are parted.
 
-        A key is hot when it would fill half a shuffle partition by itself. The sample's size
-        follows the number of partitions, not of rows. ``order`` takes whole numbers, booleans and
-        timestamps.
+        ``order`` takes whole numbers, booleans and timestamps.
         """
-        conf = rows.sparkSession.conf
-        wanted = SAMPLES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-        key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
         types = dict(rows.dtypes)
-        point = [key_hash, *[_as_long(name, types[name]) for name in order]]
-        sample, row_count = _sample(rows, point, min(max(wanted, MIN_SAMPLES), MAX_SAMPLES))
-
-        min_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))) if keys else 0
-        hot = {
-            key
-            for key, drawn in Counter(values[0] for values in sample).items()
-            if drawn >= SAMPLES_PER_PARTITION / 2 and drawn / len(sample) * row_count >= min_rows
-        }
-        if not hot:
+        values = [_as_long(name, types[name]) for name in order]
+        hot = find_hot_keys(rows, keys, values)
+        if hot is None:
             return cls(keys, order)
-        cuts = sorted(values for values in sample if values[0] in hot)[::SAMPLES_PER_SLICE]
-        is_hot = key_hash.isin(sorted(hot))
-        return cls(keys, order, is_hot, partial(_with_slice, cuts, F.when(is_hot, F.array(*point))))
+        point = F.when(hot.is_hot(), F.array(hot.key_hash, *values))
+        return cls(keys, order, hot.is_hot(), partial(_with_slice, hot.cuts, point))
 
     def apart(self, rows: DataFrame, compute: Callable[[DataFrame, Self], DataFrame]) -> DataFrame:
         """Let ``compute`` work on the usual keys and on the hot ones apart, each with its order.
@@ -210,21 +189,6 @@ def _as_long(name: str, type_name: str) -> Column:
     return F.coalesce(value, F.lit(_LOWEST))
 
 
-def _sample(rows: DataFrame, point: list[Column], size: int) -> tuple[list[tuple], int]:
-    """At most ``size`` points drawn evenly, and the row count: one point from each hash bucket."""
-    names = [f"value_{index}" for index in range(len(point))]
-    buckets = (
-        rows.select(*point)
-        .toDF(*names)
-        .withColumn("draw", F.xxhash64(*names))
-        .groupBy(F.pmod("draw", F.lit(size)))
-        .agg(F.count("*").alias("rows"), *[F.min_by(name, "draw").alias(name) for name in names])
-        .select("rows", *names)
-        .collect()
-    )
-    return [tuple(bucket[1:]) for bucket in buckets], sum(bucket.rows for bucket in buckets)
-
-
 def _with_slice(cuts: list[tuple], point: Column, rows: DataFrame) -> DataFrame:
     """Add ``_slice``: how many of the sorted ``cuts`` are at or below ``point``, 0 if it is null.
 
@@ -232,8 +196,8 @@ def _with_slice(cuts: list[tuple], point: Column, rows: DataFrame) -> DataFrame:
     """
     steps, passed = {"_point": point}, F.lit(0)
     for power in reversed(range(len(cuts).bit_length())):
-        middles = json.dumps(cuts[2**power - 1 :: 2 ** (power + 1)])
-        middle = F.get(F.from_json(F.lit(middles), "array<array<bigint>>"), passed)
+        middles = constant(cuts[2**power - 1 :: 2 ** (power + 1)], "array<array<bigint>>")
+        middle = F.get(middles, passed)
         steps[f"_passed_{power}"] = 2 * passed + F.when(middle <= F.col("_point"), 1).otherwise(0)
         passed = F.col(f"_passed_{power}")
     searched = rows.select("*", *[step.alias(name) for name, step in steps.items()])

@@ -6,18 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.functions.times import DAY, TICK, shifted
-from quireflow.operators.joins import as_of, lookup
+from quireflow.operators.joins import lookup
 from quireflow.operators.ordered import KeyedOrder, following, latest, running_sum, scan
 from quireflow.plans.catalog import job
-from quireflow.plans.terms import (
-    CART,
-    CHECKOUT,
-    CUSTOMERS,
-    VIEW,
-    is_event,
-    is_logged_in,
-    placed_orders,
-)
+from quireflow.plans.orders.lines import addressed_orders
+from quireflow.plans.terms import CART, CHECKOUT, VIEW, is_event, is_logged_in
 from quireflow.sources.schemas import POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import materialize
@@ -40,7 +33,8 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("customer_email")
         .agg(F.max(time).alias("last_checkout"))
     )
-    additions = lookup(records.where(is_event(CART)), last_checkouts, ["customer_email"]).select(
+    added = records.where(is_event(CART))
+    additions = lookup(added, last_checkouts, ["customer_email"], salt_by=POSITION).select(
         *JOURNEY,
         time.alias("added_at"),
         F.when(time <= F.col("last_checkout"), time).alias("bought_at"),
@@ -79,6 +73,7 @@ def with_recent_views(
         events.select(*keys).distinct(),
         keys,
         "left_semi",
+        salt_by=POSITION,
     )
     relevant = materialize(relevant, "views")
     copies = KeyedOrder.sampled(relevant, [*keys, "record_key"], TIME_ORDER)
@@ -118,14 +113,12 @@ def view_to_purchase_attribution(
     The buyer is known to the web site by the email address they had when they ordered.
     """
     shop = Shop(spark, data_dir)
-    orders = placed_orders(shop.read("purchases")).drop("packet", "total_amount")
-    lines = as_of(orders, CUSTOMERS.versions(shop, "email"), "customer_id").select(
-        "purchase_id",
-        F.col("email").alias("customer_email"),
-        F.explode(F.array_distinct("book_ids")).alias("book_id"),
-        *TIME_ORDER,
+    book_id = F.explode(F.array_distinct("book_ids")).alias("book_id")
+    lines = (
+        addressed_orders(shop)
+        .select("purchase_id", "customer_email", book_id, *TIME_ORDER)
+        .dropna(subset="book_id")
     )
-    lines = materialize(lines.where(F.col("book_id").isNotNull()), "order-lines")
     views = shop.read("interactions").where(is_event(VIEW) & is_logged_in())
     return with_recent_views(lines, views, JOURNEY, lookback).select(
         "purchase_id", "book_id", "view_count", "last_view_at"

@@ -81,7 +81,7 @@ def interaction_with_book(spark: SparkSession, data_dir: str) -> DataFrame:
         *POSITION, "book_id", "event_type", F.col("price").alias("shown_price")
     )
     books = BOOKS.current(shop).select(F.lit(True).alias("book_found"), "*")
-    return lookup(interactions, books, ["book_id"]).fillna(False, "book_found")
+    return lookup(interactions, books, ["book_id"], salt_by=POSITION).fillna(False, "book_found")
 
 
 class TrendingBooks(MicroBatchJob):

@@ -31,7 +31,7 @@ def _enriched(joined: DataFrame) -> DataFrame:
 def enrich(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Every purchase record with the name, email and location that ``customers`` holds."""
     details = customers.select("customer_id", *CUSTOMER_FIELDS)
-    return _enriched(lookup(purchases, details, ["customer_id"]))
+    return _enriched(lookup(purchases, details, ["customer_id"], salt_by=POSITION))
 
 
 class PurchaseEnrichment(MicroBatchJob):
@@ -134,7 +134,7 @@ class EnrichedOrders(MicroBatchJob):
         return self.table.read()
 
     def _revise(self, orders: DataFrame, customers: DataFrame, batch_id: int) -> None:
-        joined = lookup(orders, unwrap(customers, "customer_id"), ["customer_id"])
+        joined = lookup(orders, unwrap(customers, "customer_id"), ["customer_id"], salt_by=POSITION)
         self.table.upsert(joined.withColumn("full_name", full_name()), batch_id)
 
 

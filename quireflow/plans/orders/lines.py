@@ -28,18 +28,23 @@ def order_lines(orders: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", F.col("line_no") + 1).drop("book_ids")
 
 
+def addressed_orders(shop: Shop) -> DataFrame:
+    """Each order as it was placed, with the ``customer_email`` that its customer had then."""
+    orders = placed_orders(shop.read("purchases")).drop("packet", "total_amount")
+    addressed = as_of(orders, CUSTOMERS.versions(shop, "email"), "customer_id")
+    return materialize(addressed.withColumnRenamed("email", "customer_email"), "orders")
+
+
 @job
 def denormalize_order_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a checkout interaction per ordered copy, with customer and book as they were then."""
     shop = Shop(spark, data_dir)
-    orders = placed_orders(shop.read("purchases")).drop("packet", "total_amount")
-    addressed = as_of(orders, CUSTOMERS.versions(shop, "email"), "customer_id")
-    lines = order_lines(materialize(addressed, "orders")).where(F.col("line_no").isNotNull())
+    lines = order_lines(addressed_orders(shop)).where(F.col("line_no").isNotNull())
     return as_of(lines, BOOKS.versions(shop), "book_id").select(
         "purchase_id",
         "line_no",
         "record_time",
-        F.col("email").alias("customer_email"),
+        "customer_email",
         *BOOK_FIELDS,
         F.lit(CHECKOUT).alias("event_type"),
     )
@@ -77,7 +82,7 @@ def denormalized_purchases(
     line = F.struct("line_no", F.struct(*BOOK_FIELDS).alias("book"))
     in_order = F.sort_array(F.collect_list(F.when(F.col("line_no").isNotNull(), line)))
     baskets = (
-        lookup(lines, BOOKS.current(shop), ["book_id"])
+        lookup(lines, BOOKS.current(shop), ["book_id"], salt_by=["purchase_id", "line_no"])
         .groupBy(*header)
         .agg(in_order["book"].alias("books"))
     )

@@ -45,7 +45,8 @@ def purchases_per_city_30m(
 def city_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each successive value of the per-city count: one row per purchase record."""
     shop = Shop(spark, data_dir)
-    located = lookup(shop.read("purchases"), CUSTOMERS.current(shop, "city"), ["customer_id"])
+    cities = CUSTOMERS.current(shop, "city")
+    located = lookup(shop.read("purchases"), cities, ["customer_id"], salt_by=POSITION)
     start = window_start("record_time", CITY_WINDOW).alias("start")
     records = materialize(located.select(start, "city", *TIME_ORDER), "located")
     return scan(records, ["start", "city"], TIME_ORDER, purchase_count=running_count()).select(

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from quireflow.operators.ordered import MIN_HOT_ROWS_SETTING
+from quireflow.operators.skew import MIN_HOT_ROWS_SETTING
 from quireflow.session import build_session
 from tests.awkward import awkward_tables
 from tests.shops import deliver

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quireflow.operators.bands import Band, band_join, band_sums
 from quireflow.operators.joins import as_of, lookup
 from quireflow.operators.ranking import last_per_key, top_per_key
+from quireflow.operators.skew import salted
 from quireflow.sources.schemas import LOG
 from tests.compare import bag
 from tests.plans import plan_of
@@ -41,18 +42,21 @@ def partners(row: tuple, others: list[tuple], band: Band) -> list[tuple]:
     return [o for o in others if o[0] == row[0] and -band.before <= o[2] - row[2] <= band.after]
 
 
+@pytest.fixture(params=["whole keys", "hot keys split"])
+def either_way(request):
+    if request.param == "hot keys split":
+        request.getfixturevalue("slicing")
+
+
 @pytest.mark.parametrize("band", BANDS)
-def test_a_left_band_join_equals_nested_loops(spark, band):
+def test_a_left_band_join_equals_nested_loops(spark, either_way, band):
     left, right = records(1), records(2)
     joined = band_join(as_log(spark, left), as_log(spark, right), "key", band, "other", "left")
     expected = [(*row, other) for row in left for other in partners(row, right, band) or [None]]
     assert bag(joined) == Counter(expected)
 
 
-@pytest.mark.parametrize("sliced", [False, True])
-def test_band_sums_equal_nested_loops(spark, request, sliced):
-    if sliced:
-        request.getfixturevalue("slicing")
+def test_band_sums_equal_nested_loops(spark, either_way):
     left, right = records(1), records(2)
     sums = {f"sum_{number}": (F.col("value"), band) for number, band in enumerate(BANDS)}
     expected = [
@@ -100,6 +104,19 @@ def test_each_event_sees_the_version_in_force(spark):
     assert {(r.key, r.value): r.city for r in as_of(events, versions, "key").collect()} == seen
 
 
+def test_salting_parts_hot_keys_and_copies_only_their_partners(spark):
+    rows = spark.range(90_000).selectExpr(
+        "id", "CASE WHEN id < 30000 THEN 0 WHEN id >= 60000 THEN id END AS key"
+    )
+    table = spark.range(0, 90_000, 2).selectExpr("id AS key", "-id AS value")
+    parted, copies, keys = salted(rows, table, ["key"], ["id"])
+
+    assert parted.groupBy(*keys).count().agg(F.max("count")).first()[0] < 3000
+    assert copies.where("key <> 0").count() == table.count() - 1
+    joined = lookup(rows, table, ["key"], salt_by=["id"])
+    assert bag(joined) == bag(rows.join(table, "key", "left").select("id", "key", "value"))
+
+
 def test_spark_splits_the_hot_key_of_a_lookup_in_a_freshly_grouped_table(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 32)

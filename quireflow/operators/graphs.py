@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         draws = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).select(
             "node", F.explode("ends").alias("component")
         )
-        lowest = F.min_by("component", F.xxhash64("component", F.lit(len(merges))))
+        # The first pass goes by the ids themselves, which ends stars around a lowest id at once.
+        priority = F.xxhash64("component", F.lit(len(merges))) if merges else F.col("component")
+        lowest = F.min_by("component", priority)
         merged = materialize(draws.groupBy("node").agg(lowest.alias("component")), "merges")
         merges.append(merged)
         shrunken = _relabelled(_relabelled(edges, "source", merged), "target", merged)

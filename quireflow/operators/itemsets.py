@@ -3,6 +3,7 @@
 Sets grow one item at a time, in sorted order. A *family* is what one basket offers for extending
 one prefix: the items that already made that prefix a frequent set. Only two members of a family
 can make a larger frequent set, so rare items and sets drop out before they are ever combined.
+Equal families are worked on once, with their number as a weight.
 
 Spark's FP-growth cannot stop at a size, and would list all 2^n subsets of any long basket that
 recurs.
@@ -19,7 +20,7 @@ from quireflow.storage import materialize
 BLOCK_SIZE = 128
 
 _SET = ("prefix", "item")
-_FAMILY = ("basket", "prefix")
+_FAMILY = ("basket", "weight", "prefix")
 
 
 def frequent_sets(
@@ -33,13 +34,14 @@ def frequent_sets(
     item_lists = baskets.schema["items"].dataType
     occurrences = baskets.select(
         "basket",
+        F.lit(1).alias("weight"),
         F.array().cast(item_lists).alias("prefix"),
         F.explode(F.array_distinct("items")).alias("item"),
     ).where(F.col("item").isNotNull())
 
     levels = []
     while True:
-        counts = occurrences.groupBy(*_SET).agg(F.count("*").alias("support"))
+        counts = occurrences.groupBy(*_SET).agg(F.sum("weight").alias("support"))
         frequent = materialize(counts.where(F.col("support") >= min_support), "frequent-sets")
         levels.append(frequent)
         if len(levels) == max_size:
@@ -48,9 +50,12 @@ def frequent_sets(
             lookup(occurrences, frequent.select(*_SET), _SET, "left_semi", salt_by=["basket"])
             .groupBy(*_FAMILY)
             .agg(F.sort_array(F.collect_list("item")).alias("items"), F.count("*").alias("size"))
+            .where(F.col("size") > 1)
+            .groupBy("prefix", "items", "size")
+            .agg(F.sum("weight").alias("weight"))
+            .withColumn("basket", F.monotonically_increasing_id())
         )
-        families = materialize(families.where(F.col("size") > 1), "families")
-        occurrences = _extensions(families, min_support, block_size)
+        occurrences = _extensions(materialize(families, "families"), min_support, block_size)
 
     whole = F.concat("prefix", F.array("item")).alias("items")
     return union_all(levels).select(whole, "support")
@@ -69,6 +74,7 @@ def _extensions(families: DataFrame, min_support: int, block_size: int) -> DataF
         found = _with_long_families(found, long_families, min_support, block_size)
     return found.select(
         "basket",
+        "weight",
         F.concat("prefix", F.array("item")).alias("prefix"),
         F.col("partner").alias("item"),
     )
@@ -88,8 +94,8 @@ def _with_long_families(
         .repartition(*_FAMILY, "block")
     )
     members = materialize(members, "members")
-    longest = [F.desc("size"), "basket"]
-    silent = top_per_key(members, _SET, longest, min(min_support - 1, MAX_COUNT), "rank")
+    single, longest = members.where(F.col("weight") == 1), [F.desc("size"), "basket"]
+    silent = top_per_key(single, _SET, longest, min(min_support - 1, MAX_COUNT), "rank")
     silent = silent.select(*_FAMILY, "item")
 
     last_block = F.floor((F.col("size") - 1) / block_size)
@@ -102,5 +108,5 @@ def _with_long_families(
         .where(F.col("item") < F.col("partner"))
         .drop("block")
     )
-    candidates = lookup(proposed.drop("basket").distinct(), silent, _SET, "inner")
+    candidates = lookup(proposed.drop("basket", "weight").distinct(), silent, _SET, "inner")
     return proposed.unionByName(candidates.join(partners, [*_FAMILY, "partner"], "left_semi"))

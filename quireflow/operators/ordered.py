@@ -84,6 +84,18 @@ def latest(value: Column) -> Measure:
     return Measure(value, summary, _up_to(last_known, -1), _up_to(last_known, 0))
 
 
+def first_earlier(value: Column) -> Measure:
+    """The first value that is not null among the rows before each one."""
+
+    def first_known(values: Column) -> Column:
+        return F.first(values, ignorenulls=True)
+
+    def summary(values: Column, order: Column) -> Column:
+        return F.min_by(values, F.when(values.isNotNull(), order))
+
+    return Measure(value, summary, _up_to(first_known, -1), _up_to(first_known, -1))
+
+
 def previous(value: Column) -> Measure:
     """The value in the row before; null in a key's first row."""
 

@@ -9,7 +9,7 @@ from quireflow.operators.records import union_all
 from quireflow.plans.browsing import carts, sketches, views, visits
 from quireflow.plans.catalog import job
 from quireflow.plans.changes import feeds, tables
-from quireflow.plans.ingest import files
+from quireflow.plans.ingest import files, messages
 from quireflow.plans.logs import copies
 from quireflow.plans.orders import alerts, enrichment, lifecycle
 from quireflow.plans.payments import outstanding, transactions
@@ -45,6 +45,7 @@ def shop_application(shop: Shop, home: str) -> Application:
     on_logs("abandoned_cart_alerts", carts.AbandonedCarts, "interactions")
 
     on_logs("purchase_table_latest", lifecycle.purchase_table, "purchases")
+    on_logs("purchase_frames_publish", messages.frame_log, "purchases")
     on_logs("stream_observe", copies.ObservedPurchases, "purchases")
     on_logs("big_purchase_alerts", alerts.big_purchases, "purchases")
     on_logs("purchase_velocity_alerts", alerts.OrderBursts, "purchases")
@@ -89,6 +90,13 @@ def _add_chained_jobs(app: Application, shop: Shop) -> None:
         ),
         "customer_raw_feed",
     )
+    app.add(
+        "purchase_enriched_asof_stream",
+        lambda feed, home: enrichment.HistoricEnrichment(
+            shop.stream("purchases"), feed.log.stream(), home=home
+        ),
+        "customer_raw_feed",
+    )
     app.add(
         "views_per_title",
         lambda books, home: views.TitleViews(shop.stream("interactions"), books.result, home),

@@ -1,7 +1,7 @@
 """Shopping carts, rebuilt from the interaction log.
 
 A cart is a visitor's additions up to their next checkout, and never expires. Carts are numbered
-from 0 by the checkouts before them. Of records that share a ``record_key`` only the earliest counts.
+from 0 by the checkouts before them. Of records that share a ``record_key`` only the first counts.
 """
 
 from datetime import timedelta

@@ -3,7 +3,8 @@ WITH RECURSIVE versions AS (
 ), marks AS (
     SELECT DISTINCT * FROM (
         SELECT customer_id, unnest([
-            [translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')],
+            [translate(trim(email, ' '),
+                       'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')],
             [first_name, last_name, street, house_number, zip, country]
         ]) AS mark
         FROM versions

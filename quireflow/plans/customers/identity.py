@@ -34,7 +34,7 @@ def identity_links(versions: DataFrame) -> DataFrame:
         .agg(F.min("source").alias("target"), F.max("source").alias("highest"))
         .where(F.col("target") < F.col("highest"))
     )
-    return lookup(holders, shared, ["mark"], "inner").select("source", "target")
+    return lookup(holders, shared, ["mark"], "inner", salt_by=["source"]).select("source", "target")
 
 
 @job
@@ -48,9 +48,9 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = lookup(members, groups, ["component"], "inner").withColumnRenamed("node", "customer_id")
+    linked = lookup(members, groups, ["component"], "inner", salt_by=["node"])
     accounts = versions.select("customer_id").distinct()
-    return accounts.join(linked, "customer_id", "left").select(
+    return accounts.join(linked, F.col("customer_id") == F.col("node"), "left").select(
         "customer_id",
         F.coalesce("group_id", "customer_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -8,13 +8,13 @@ from quireflow.functions.text import first_utf16_unit
 from quireflow.operators.ranking import last_per_key
 from quireflow.operators.records import rekey
 from quireflow.plans.catalog import job
-from quireflow.sinks.logs import SEED_BATCH, BatchLog
+from quireflow.sinks.logs import SEED_BATCH
 from quireflow.sinks.tables import KeyedTable, keep_last
 from quireflow.sources.json_records import JsonField, read_arrays
 from quireflow.sources.schemas import BOOK
 from quireflow.sources.shop import Shop
-from quireflow.storage import cached, scratch_folder
-from quireflow.streaming.jobs import MicroBatchJob
+from quireflow.storage import scratch_folder
+from quireflow.streaming.jobs import CheckedLogJob
 
 BOOK_ENTRY = (
     JsonField("book_id", "id"),
@@ -63,45 +63,37 @@ def customer_entries(files: DataFrame) -> DataFrame:
     return rekey(read_arrays(files.repartition("file_name"), "body", CUSTOMER_ENTRY), "customer_id")
 
 
-class FileImport(MicroBatchJob):
-    """Publishes valid entries to a keyed log, and sets the rest aside. Each file is read once."""
+def _file_import(entries: DataFrame, home: str | None, topic: str) -> CheckedLogJob:
+    published = entries.drop("payload", "reason").columns
+    return CheckedLogJob(entries, home, topic, published, ["file_name", "entry_no", "payload"])
 
-    def __init__(self, entries: DataFrame, home: str | None, topic: str):
-        super().__init__(entries, home)
-        valid = entries.drop("payload", "reason")
-        rejected = entries.select("file_name", "entry_no", "payload", "reason")
-        self.log = BatchLog(self.spark, f"{self.home}/{topic}", valid.schema)
-        self.quarantine = BatchLog(self.spark, f"{self.home}/quarantine", rejected.schema)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as entries:
-            self.log.append(entries.where(F.col("reason").isNull()), batch_id)
-            self.quarantine.append(entries.where(F.col("reason").isNotNull()), batch_id)
+def book_import(files: DataFrame, home: str | None = None) -> CheckedLogJob:
+    """The job that publishes catalogue files, each once, to the log ``book``."""
+    return _file_import(book_entries(files), home, "book")
 
-    def result(self) -> DataFrame:
-        return self.log.read()
 
-
-def book_import(files: DataFrame, home: str | None = None) -> FileImport:
-    """The job that publishes catalogue files to the log ``book``."""
-    return FileImport(book_entries(files), home, "book")
-
-
-def customer_import(files: DataFrame, home: str | None = None) -> FileImport:
-    """The job that publishes customer files to the log ``customer``."""
-    return FileImport(customer_entries(files), home, "customer")
+def customer_import(files: DataFrame, home: str | None = None) -> CheckedLogJob:
+    """The job that publishes customer files, each once, to the log ``customer``."""
+    return _file_import(customer_entries(files), home, "customer")
 
 
 @job
 def book_catalog_import(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Flatten catalogue files to books priced in cents and publish them to the log ``book``."""
+    """Flatten catalogue files to books priced in cents and publish them to the log ``book``.
+
+    Unreadable files and invalid entries go to the log ``quarantine`` with the reason.
+    """
     files = Shop(spark, data_dir).stream("catalog_files")
     return book_import(files, home).catch_up().result().drop("record_key")
 
 
 @job
 def customer_file_import(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Rename exported customers to the event schema and publish them to the log ``customer``."""
+    """Rename exported customers to the event schema and publish them to the log ``customer``.
+
+    Nothing is coerced: a quoted id or a numeric zip sends the entry to the log ``quarantine``.
+    """
     files = Shop(spark, data_dir).stream("customer_files")
     published = customer_import(files, home).catch_up().result()
     fields = [field.column for field in CUSTOMER_ENTRY]

@@ -1,4 +1,4 @@
-"""Dumps of undecoded messages. A dump may hold the same row twice; copies always collapse."""
+"""Serialized messages. A dump of them may hold the same row twice; copies collapse."""
 
 from collections.abc import Sequence
 
@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.operators.ordered import running_count, scan
-from quireflow.operators.records import Route, routed, union_all
+from quireflow.operators.records import Route, rekey, routed, union_all
 from quireflow.plans.catalog import job
 from quireflow.sinks.logs import write_edition
-from quireflow.sources.avro_frames import decoded_purchase
+from quireflow.sources.avro_frames import AvroField, FrameSchema, decoded_frame, encoded_frame
 from quireflow.sources.json_records import JsonField, read_objects
 from quireflow.sources.schemas import POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
-from quireflow.storage import cached, scratch_folder
+from quireflow.storage import materialize, scratch_folder
+from quireflow.streaming.jobs import CheckedLogJob
 
 TOPIC_SCHEMAS = {
     "interaction": (
@@ -45,6 +46,17 @@ TOPIC_SCHEMAS = {
     ),
 }
 
+PURCHASE_FRAME = FrameSchema(
+    schema_id=21,
+    fields=(
+        AvroField("purchase_id"),
+        AvroField("customer_id", "bigint"),
+        AvroField("book_ids", "array<string>"),
+        AvroField("packet", required=False),
+        AvroField("total_amount", "int"),
+    ),
+)
+
 SCHEMA_CHANGE_TOPIC = "schema-changes"
 SCHEMA_CHANGE = (
     JsonField("database_name", "databaseName"),
@@ -85,16 +97,22 @@ def topic_decode(spark: SparkSession, data_dir: str, home: str | None = None) ->
     home = home or scratch_folder(spark, "job")
     messages = Shop(spark, data_dir).read("raw_messages").distinct()
     envelope = ["topic", "record_key", *TIME_ORDER, "outcome"]
-    with cached(union_all(decode_topic(messages, topic) for topic in TOPIC_SCHEMAS)) as decoded:
-        stored = [_quarantine(decoded, messages.columns, home)]
-        for topic, schema in TOPIC_SCHEMAS.items():
-            sound = decoded.where((F.col("topic") == topic) & (F.col("outcome") != "invalid"))
-            typed = sound.select(*envelope, *[field.column for field in schema])
-            stored.append(write_edition(typed, f"{home}/{topic}"))
+    decoded = materialize(union_all(decode_topic(messages, t) for t in TOPIC_SCHEMAS), "decoded")
+    stored = [_quarantine(decoded, messages.columns, home)]
+    for topic, schema in TOPIC_SCHEMAS.items():
+        sound = decoded.where((F.col("topic") == topic) & (F.col("outcome") != "invalid"))
+        typed = sound.select(*envelope, *[field.column for field in schema])
+        stored.append(write_edition(typed, f"{home}/{topic}"))
     fields = dict.fromkeys(field.column for schema in TOPIC_SCHEMAS.values() for field in schema)
     return union_all(stored).select("topic", *POSITION, "outcome", *fields)
 
 
+def decode_frames(frames: DataFrame, schema: FrameSchema = PURCHASE_FRAME) -> DataFrame:
+    """Binary messages with their typed columns, an ``outcome`` and, if damaged, a ``reason``."""
+    unpacked = frames.withColumn("record", decoded_frame(F.col("payload"), schema))
+    return unpacked.select(*frames.columns, "record.*").withColumn("outcome", _outcome())
+
+
 @job
 def purchase_frames_decode(
     spark: SparkSession, data_dir: str, home: str | None = None
@@ -102,33 +120,50 @@ def purchase_frames_decode(
     """Decode binary purchase frames into the table ``purchase`` and quarantine damaged ones."""
     home = home or scratch_folder(spark, "job")
     frames = Shop(spark, data_dir).read("purchase_frames").distinct()
-    unpacked = frames.withColumn("purchase", decoded_purchase(F.col("payload")))
-    fields = unpacked.select("purchase.*").drop("reason").columns
-    flat = unpacked.select(*frames.columns, "purchase.*").withColumn("outcome", _outcome())
-    with cached(flat) as decoded:
-        sound = decoded.where(F.col("outcome") != "invalid").drop("payload", "reason")
-        stored = [
-            write_edition(sound, f"{home}/purchase"),
-            _quarantine(decoded, frames.columns, home),
-        ]
+    decoded = materialize(decode_frames(frames), "decoded")
+    sound = decoded.where(F.col("outcome") != "invalid").drop("payload", "reason")
+    stored = [write_edition(sound, f"{home}/purchase"), _quarantine(decoded, frames.columns, home)]
+    fields = [field.column for field in PURCHASE_FRAME.fields]
     return union_all(stored).select(*POSITION, "record_key", "outcome", *fields)
 
 
+def frame_log(purchases: DataFrame, home: str | None = None) -> CheckedLogJob:
+    """The job that publishes purchases as binary frames keyed by their id."""
+    frames = rekey(purchases, "purchase_id").withColumn("payload", encoded_frame(PURCHASE_FRAME))
+    reason = F.when(F.col("payload").isNull(), "has a null that the wire format cannot hold")
+    published = ["record_key", "payload", *TIME_ORDER]
+    checked = frames.withColumn("reason", reason)
+    return CheckedLogJob(checked, home, "purchase", published, purchases.columns)
+
+
+@job
+def purchase_frames_publish(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
+    """Publish purchases in the wire format that their consumers read, and decode them again."""
+    frames = frame_log(Shop(spark, data_dir).stream("purchases"), home).catch_up().result()
+    fields = [field.column for field in PURCHASE_FRAME.fields]
+    return decode_frames(frames).select(*POSITION, "record_key", *fields)
+
+
+def decode_schema_changes(messages: DataFrame) -> DataFrame:
+    """The schema-change messages with their typed columns or, if invalid, a ``reason``."""
+    own = messages.where(F.col("topic") == SCHEMA_CHANGE_TOPIC)
+    return read_objects(own, "payload", SCHEMA_CHANGE)
+
+
 @job
 def schema_change_feed(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep each database's schema changes as a numbered history, apart from the row feeds."""
     home = home or scratch_folder(spark, "job")
     dump = Shop(spark, data_dir).read("raw_messages")
-    messages = dump.where(F.col("topic") == SCHEMA_CHANGE_TOPIC).distinct()
-    with cached(read_objects(messages, "payload", SCHEMA_CHANGE)) as decoded:
-        is_valid = F.col("reason").isNull()
-        rejected = decoded.where(~is_valid).select(*dump.columns, "reason")
-        write_edition(rejected, f"{home}/quarantine")
-        history = scan(
-            decoded.where(is_valid), ["database_name"], TIME_ORDER, change_no=running_count()
-        )
-        change = ["database_name", "change_no", "ddl", "binlog_file", "binlog_pos"]
-        return write_edition(history.select(*POSITION, "record_time", *change), f"{home}/history")
+    decoded = materialize(decode_schema_changes(dump.distinct()), "decoded")
+    is_valid = F.col("reason").isNull()
+    write_edition(decoded.where(~is_valid).select(*dump.columns, "reason"), f"{home}/quarantine")
+    valid = decoded.where(is_valid)
+    history = scan(valid, ["database_name"], TIME_ORDER, change_no=running_count())
+    change = ["database_name", "change_no", "ddl", "binlog_file", "binlog_pos"]
+    return write_edition(history.select(*POSITION, "record_time", *change), f"{home}/history")
 
 
 @job

@@ -34,7 +34,7 @@ _INTEREST = ("customer_email", "book_id")
 
 
 def related_books(signals: DataFrame) -> DataFrame:
-    """Each book's nearest neighbours, scored by the share of its steps that lead to or from them."""
+    """Each book's nearest neighbours, scored by their share of the steps to and from it."""
     steps = scan(signals, ["customer_email"], TIME_ORDER, neighbour=previous(F.col("book_id")))
     pair = F.sort_array(F.array("book_id", "neighbour")).alias("pair")
     links = (
@@ -78,7 +78,8 @@ def popular_books(seen: DataFrame, count: int) -> DataFrame:
 def recommend(signals: DataFrame, count: int) -> DataFrame:
     """The ``count`` best unseen books for each visitor in ``signals``, or all that there are."""
     seen = materialize(signals.select(*_INTEREST).distinct(), "seen")
-    related = lookup(seen, related_books(signals), ["book_id"], "inner").select(
+    neighbours = related_books(signals)
+    related = lookup(seen, neighbours, ["book_id"], "inner", salt_by=["customer_email"]).select(
         "customer_email", F.col("neighbour").alias("book_id"), "score"
     )
     # Seen books join the vote without a score, which vetoes them. Scores are summed as decimals,

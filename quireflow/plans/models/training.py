@@ -26,7 +26,7 @@ def train_and_store(
     learner: Estimator,
     path: str,
 ) -> PipelineModel:
-    """Fit ``learner`` to ``label``, store it as a new edition under ``path``, and load that copy."""
+    """Fit ``learner`` to ``label``, store it as a new edition under ``path``, and load it back."""
     stages = [
         FeatureHasher(inputCols=list(categories), outputCol="slots", numFeatures=CATEGORY_SLOTS),
         VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features"),

@@ -7,7 +7,8 @@ WITH lasting AS (
     SELECT * FROM lasting
     QUALIFY contact IS DISTINCT FROM lag(contact) OVER (PARTITION BY customer_id ORDER BY since)
 ), history AS (
-    SELECT *, (SELECT min(record_time) FROM payments WHERE reference_number = purchase_id) AS paid_at,
+    SELECT *, (SELECT min(record_time) FROM payments WHERE reference_number = purchase_id)
+               AS paid_at,
            (SELECT max(total_amount) FROM purchases p WHERE p.purchase_id = o.purchase_id)
                AS highest_amount
     FROM placed_orders o
@@ -31,8 +32,10 @@ WITH lasting AS (
 ), judged AS (
     SELECT *, list_filter([
                ('unknown_customer', 40, contact IS NULL),
-               ('leaves_orders_unpaid', 35, earlier_orders > 0 AND 2 * unpaid_orders >= earlier_orders),
-               ('contact_just_changed', 30, contact IS NOT NULL AND since >= placed_at - INTERVAL 24 HOUR),
+               ('leaves_orders_unpaid', 35,
+                earlier_orders > 0 AND 2 * unpaid_orders >= earlier_orders),
+               ('contact_just_changed', 30,
+                contact IS NOT NULL AND since >= placed_at - INTERVAL 24 HOUR),
                ('no_browsing', 25, recent_views = 0),
                ('unusually_large', 20, highest_amount > 5 * usual_amount),
                ('first_order', 20, earlier_orders = 0)

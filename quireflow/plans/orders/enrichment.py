@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quireflow.functions.text import full_name
 from quireflow.operators.changes import narrow_images, unwrap
@@ -10,7 +11,7 @@ from quireflow.operators.joins import as_of, lookup
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import CUSTOMERS
 from quireflow.sinks.logs import SEED_BATCH, BatchLog
-from quireflow.sinks.tables import KeyedTable, ResultTable, keep_last
+from quireflow.sinks.tables import KeyedTable, ResultTable, keep_all, keep_last
 from quireflow.sources.schemas import ARRIVAL_ORDER, POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import cached
@@ -20,9 +21,14 @@ CUSTOMER_FIELDS = ("first_name", "last_name", "email", "city", "country")
 CUSTOMER_DETAILS = "full_name string, email string, city string, country string"
 ENRICHED_FIELDS = f"purchase_id string, total_amount int, {CUSTOMER_DETAILS}"
 
+_ENRICHED_RECORD = f"log_partition int, log_offset bigint, record_time timestamp, {ENRICHED_FIELDS}"
 _PURCHASE_FIELDS = ("purchase_id", "customer_id", "total_amount", *TIME_ORDER)
 
 
+def _customer_versions(envelopes: DataFrame) -> DataFrame:
+    return narrow_images(envelopes, "customer_id", CUSTOMER_FIELDS)
+
+
 def _enriched(joined: DataFrame) -> DataFrame:
     details = [full_name().alias("full_name"), "email", "city", "country"]
     return joined.select(*POSITION, "record_time", "purchase_id", "total_amount", *details)
@@ -46,11 +52,7 @@ class PurchaseEnrichment(MicroBatchJob):
     ):
         super().__init__(purchases.select(*_PURCHASE_FIELDS), home)
         self.customers = customers
-        self.log = BatchLog(
-            self.spark,
-            f"{self.home}/purchase-enriched",
-            f"log_partition int, log_offset bigint, record_time timestamp, {ENRICHED_FIELDS}",
-        )
+        self.log = BatchLog(self.spark, f"{self.home}/purchase-enriched", _ENRICHED_RECORD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.log.append(enrich(batch, self.customers()), batch_id)
@@ -81,6 +83,66 @@ def purchase_enriched_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enriched(as_of(purchases, CUSTOMERS.versions(shop, *CUSTOMER_FIELDS), "customer_id"))
 
 
+class HistoricEnrichment(MicroBatchJob):
+    """Gives each purchase record its customer as of its own time, whichever of them arrives first.
+
+    A change that comes late revises that customer's stored records from its time on.
+    """
+
+    def __init__(
+        self,
+        purchases: DataFrame,
+        changes: DataFrame,
+        snapshot: DataFrame | None = None,
+        home: str | None = None,
+    ):
+        records, versions = purchases.select(*_PURCHASE_FIELDS), _customer_versions(changes)
+        super().__init__(interleave(purchase=records, version=versions), home, snapshot)
+        self.purchases, self.versions = [
+            KeyedTable(self.spark, f"{self.home}/{name}", rows.schema, ["customer_id"], keep_all())
+            for name, rows in (("purchases", records), ("versions", versions))
+        ]
+        self.table = ResultTable(self.spark, f"{self.home}/table", _ENRICHED_RECORD, ARRIVAL_ORDER)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id == SEED_BATCH:
+            self.versions.write(_customer_versions(batch), batch_id)
+            return
+        self.purchases.write(strand(batch, "purchase"), batch_id)
+        self.versions.write(strand(batch, "version"), batch_id)
+        new = self.purchases.written(batch_id)
+        if self.purchases.starts_at(batch_id):
+            self._revise(new, self.versions.read(batch_id), batch_id)
+            return
+        with cached(new.unionByName(self._overtaken(batch_id))) as due:
+            self._revise(due, self.versions.matching(due.select("customer_id"), batch_id), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _overtaken(self, batch_id: int) -> DataFrame:
+        """The earlier batches' purchases that are no older than a change in this one."""
+        # In a struct a snapshot row's missing time is the lowest value, where min would skip it.
+        earliest = F.min(F.struct("record_time")).alias("since")
+        changed = self.versions.written(batch_id).groupBy("customer_id").agg(earliest)
+        stored = self.purchases.matching(changed.select("customer_id"), batch_id - 1)
+        joined = lookup(stored, changed, ["customer_id"], "inner")
+        return joined.where(F.struct("record_time") >= F.col("since")).drop("since")
+
+    def _revise(self, purchases: DataFrame, versions: DataFrame, batch_id: int) -> None:
+        self.table.upsert(_enriched(as_of(purchases, versions, "customer_id")), batch_id)
+
+
+@job
+def purchase_enriched_asof_stream(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
+    """Keep purchases enriched as of their own time while both purchases and changes stream in."""
+    shop = Shop(spark, data_dir)
+    streams = shop.stream("purchases"), shop.stream(CUSTOMERS.changes)
+    return HistoricEnrichment(*streams, CUSTOMERS.seed(shop), home).catch_up().result()
+
+
 class EnrichedOrders(MicroBatchJob):
     """Joins two changing tables: an order's row is revised when it or its customer changes."""
 
@@ -92,7 +154,7 @@ class EnrichedOrders(MicroBatchJob):
         home: str | None = None,
     ):
         orders = purchases.drop("book_ids", "record_time")
-        customers = narrow_images(changes, "customer_id", CUSTOMER_FIELDS)
+        customers = _customer_versions(changes)
         super().__init__(interleave(order=orders, customer=customers), home, snapshot)
         self.orders = KeyedTable(
             self.spark,
@@ -118,7 +180,7 @@ class EnrichedOrders(MicroBatchJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id == SEED_BATCH:
-            self.customers.write(narrow_images(batch, "customer_id", CUSTOMER_FIELDS), batch_id)
+            self.customers.write(_customer_versions(batch), batch_id)
             return
         self.orders.write(strand(batch, "order"), batch_id)
         self.customers.write(strand(batch, "customer"), batch_id)

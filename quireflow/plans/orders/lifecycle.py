@@ -45,7 +45,7 @@ class OrderLifecycle(MicroBatchJob):
         time, statuses = F.col("record_time"), (UNDERWAY, DELIVERED, LOST)
         packing = F.when(F.col("packet").isNotNull(), F.struct(*TIME_ORDER)).alias("packing")
         placed = purchases.select("purchase_id", time.alias("placed_at"), "packet", packing)
-        paid = payments.select(F.col("reference_number").alias("purchase_id"), time.alias("paid_at"))
+        paid = payments.selectExpr("reference_number AS purchase_id", "record_time AS paid_at")
         orders = placed.unionByName(paid, allowMissingColumns=True)
         packets = shipments.where(has_status(*statuses)).select(
             "packet", *[F.when(has_status(s), time).alias(f"{s}_at") for s in statuses]

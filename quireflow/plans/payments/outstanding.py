@@ -40,7 +40,7 @@ def _credits(payments: DataFrame) -> DataFrame:
 
 
 def settled_debts(shop: Shop, within: timedelta) -> DataFrame:
-    """Each unshipped purchase record with its ``amount``, its ``matches`` and what they ``paid``."""
+    """Each unshipped purchase record with its ``amount``, ``matches`` and what they ``paid``."""
     band = Band.around(within)
     return band_sums(
         _debts(shop.read("purchases")),
@@ -54,7 +54,7 @@ def settled_debts(shop: Shop, within: timedelta) -> DataFrame:
 class OutstandingPayments(MatchingJob):
     """Keeps the balance, logged after each batch, and a table of the unpaid purchase records.
 
-    A purchase is listed in the batch that brings it, and withdrawn by the one that brings its match.
+    A purchase is listed by the batch that brings it, and withdrawn by the one that brings a match.
     """
 
     def __init__(

@@ -50,7 +50,8 @@ def books_bought_together(spark: SparkSession, data_dir: str, min_orders: int =
     for book, orders in (("book_a", "orders_a"), ("book_b", "orders_b")):
         pairs = lookup(pairs, singles.toDF(book, orders), [book], "inner")
     observed = F.col("pair_orders").cast("double") * baskets.count()
-    return pairs.withColumn("lift", observed / (F.col("orders_a").cast("double") * F.col("orders_b")))
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.withColumn("lift", observed / by_chance)
 
 
 @job

@@ -49,7 +49,7 @@ def purchase_export(enriched: DataFrame, home: str | None = None) -> LogExport:
 
 def balance_export(balances: DataFrame, home: str | None = None) -> LogExport:
     """The job that exports each value of the live outstanding balance as it is logged."""
-    values = balances.withColumnsRenamed({"amount": "amount_outstanding", "logged_at": "record_time"})
+    values = balances.selectExpr("*", "amount AS amount_outstanding", "logged_at AS record_time")
     doc_id = F.concat_ws("+", F.lit(BALANCE_INDEX), "record_key", "batch_id")
     return LogExport(values, home, BALANCE_INDEX, "amount_outstanding bigint", doc_id)
 

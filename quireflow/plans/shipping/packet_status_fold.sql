@@ -14,6 +14,8 @@ WITH RECURSIVE reports AS (
     JOIN reports r ON r.packet = s.packet AND r.status = m.status AND r.step > s.step
     GROUP BY s.packet, s.accepted_count
 )
-SELECT packet, packet_state, since_ms, accepted_count, report_count - accepted_count AS rejected_count
-FROM states JOIN (SELECT packet, count(*) AS report_count FROM shipments GROUP BY ALL) USING (packet)
+SELECT packet, packet_state, since_ms, accepted_count,
+       report_count - accepted_count AS rejected_count
+FROM states
+JOIN (SELECT packet, count(*) AS report_count FROM shipments GROUP BY ALL) USING (packet)
 QUALIFY step = max(step) OVER (PARTITION BY packet)

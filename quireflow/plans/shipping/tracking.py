@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.functions.times import shifted
+from quireflow.operators.folds import fold_moves
 from quireflow.operators.joins import lookup
-from quireflow.operators.ordered import running_count, scan
 from quireflow.operators.ranking import last_per_key
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import CARRIER_ORDER, DELIVERED, LOST, UNDERWAY, has_status
@@ -18,30 +18,18 @@ from quireflow.streaming.regroup import DeadlineJob, RegroupJob
 
 USUAL_TRIP = timedelta(minutes=5)
 
+NEW = "new"
+PACKET_MOVES = {NEW: [UNDERWAY], UNDERWAY: [DELIVERED, LOST]}
+
 
 def tracking_states(reports: DataFrame) -> DataFrame:
-    """Fold each packet's reports, in the carrier's order, into its tracking state.
-
-    A packet can go from ``new`` to ``underway`` and from there to ``delivered`` or ``lost``; every
-    other report is rejected. The accepted ones are therefore the first dispatch and the first
-    outcome after it, and both can be found without gathering the packet's reports in a list.
-    """
-    seen = scan(reports, ["packet"], CARRIER_ORDER, dispatches=running_count(has_status(UNDERWAY)))
-    report = F.struct(*CARRIER_ORDER, "status")
-    ends_trip = has_status(DELIVERED, LOST) & (F.col("dispatches") > 0)
-    moves = seen.groupBy("packet").agg(
-        F.min(F.when(has_status(UNDERWAY), report)).alias("dispatch"),
-        F.min(F.when(ends_trip, report)).alias("outcome"),
-        F.count("*").alias("reports"),
-    )
-    last_move = F.coalesce("outcome", "dispatch")
-    accepted = sum(F.col(move).isNotNull().cast("long") for move in ("dispatch", "outcome"))
-    return moves.select(
+    """Fold each packet's reports, in the carrier's order, into its tracking state."""
+    return fold_moves(reports, "packet", CARRIER_ORDER, "status", NEW, PACKET_MOVES).select(
         "packet",
-        F.coalesce(last_move["status"], F.lit("new")).alias("packet_state"),
-        last_move["status_ms"].alias("since_ms"),
-        accepted.alias("accepted_count"),
-        (F.col("reports") - accepted).alias("rejected_count"),
+        F.coalesce("last_move.status", F.lit(NEW)).alias("packet_state"),
+        F.col("last_move.status_ms").alias("since_ms"),
+        "accepted_count",
+        "rejected_count",
     )
 
 

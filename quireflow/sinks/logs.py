@@ -49,7 +49,7 @@ class BatchLog:
         if batch_ids is None:
             batch_ids = stored_batches(self.spark, self.path)
         folders = [batch_folder(self.path, batch_id) for batch_id in batch_ids]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return storage.read_folders(self.spark, self.schema, folders)
 
     def newest(self, through: int | None = None) -> DataFrame:
         """The records of the last batch, or of the last one not beyond batch ``through``."""

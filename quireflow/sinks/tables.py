@@ -22,7 +22,11 @@ from quireflow.operators.ranking import first_per_key, last_per_key
 from quireflow.sinks.logs import SEED_BATCH
 
 FOLDERS_PER_MERGE = 8
-ZONES = 1024
+
+# Merged folders are sorted by *zone*, a hash of the first key, so that Parquet can skip the row
+# groups that a lookup does not ask for. A lookup in more zones than the limit scans them all.
+ZONES = 2**20
+MAX_LISTED_ZONES = 10_000
 
 # Reduces rows to one per key. It must not matter in which order or grouping it meets them.
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -92,8 +96,7 @@ class KeyedTable:
     def matching(self, wanted: DataFrame, through: int) -> DataFrame:
         """The rows after batch ``through`` that agree with some row of ``wanted`` on its columns.
 
-        Only those rows are merged. When ``wanted`` names the first key, Parquet also skips the
-        parts of merged folders whose zone, a hash of that key, is not asked for.
+        Only those rows are merged, and when ``wanted`` names the first key only its zones are read.
         """
         spans = self._cover(through)
         rows = self._scan(spans)
@@ -101,9 +104,9 @@ class KeyedTable:
             return rows.drop("_zone")
         wanted, columns = wanted.distinct(), wanted.columns
         if self.keys[0] in columns:
-            zones = self._zoned(wanted).select("_zone").distinct().take(ZONES)
-            if len(zones) < ZONES / 2:
-                rows = rows.where(F.col("_zone").isin([zone for (zone,) in zones]))
+            zones = self._zoned(wanted).select("_zone").distinct().take(MAX_LISTED_ZONES + 1)
+            if len(zones) <= MAX_LISTED_ZONES:
+                rows = rows.where(f"_zone IN ({','.join(str(z) for (z,) in zones) or 'NULL'})")
         found = lookup(rows.drop("_zone"), wanted, columns, "left_semi")
         if set(columns) <= set(self.keys):
             return self._reduce(found)
@@ -169,7 +172,7 @@ class KeyedTable:
 
     def _scan(self, spans: Sequence[_Span]) -> DataFrame:
         stored = StructType(list(self.schema)).add("_zone", "integer")
-        return self.spark.read.schema(stored).parquet(*map(self._folder, spans))
+        return storage.read_folders(self.spark, stored, [self._folder(span) for span in spans])
 
     def _store(self, rows: DataFrame, span: _Span) -> bool:
         return storage.publish(self.spark, self._folder(span), rows.write.parquet)
@@ -182,7 +185,9 @@ class KeyedTable:
             merged = _Span(batch_id - width, batch_id - 1)
             parts = [span for span in self._cover(merged.last) if span.first >= merged.first]
             rows = self._zoned(self._reduce(self._scan(parts)))
-            self._store(rows.sortWithinPartitions("_zone"), merged)
+            # The second hash lets a key that keeps very many rows span several files.
+            ranges = rows.repartitionByRange("_zone", F.xxhash64(*self.schema.names))
+            self._store(ranges.sortWithinPartitions("_zone"), merged)
 
 
 class ResultTable:

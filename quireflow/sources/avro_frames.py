@@ -1,11 +1,13 @@
-"""Purchases in wire format: a zero byte, a four-byte schema id, then one Avro binary record.
+"""Records in wire format: a zero byte, a four-byte schema id, then one Avro binary record.
 
-Spark's ``from_avro`` is an optional package and accepts bytes left over after a record, which here
-mark a frame as damaged. The one record type is therefore read by a small Arrow function.
+Spark's Avro functions are an optional package, and ``from_avro`` accepts bytes left over after a
+record, which here mark a frame as damaged. Frames are therefore read by a small Arrow function and
+written by column expressions. Both know just the types that the shop's records use.
 """
 
 import sys
 from io import BytesIO
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,28 +16,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from quireflow.sources.schemas import PURCHASE
-
-PURCHASE_SCHEMA_ID = 21
-
 # This is the only code that runs in Python on the executors. Sending it along with the tasks
 # spares them an installation of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def decoded_purchase(payload: Column, schema_id: int = PURCHASE_SCHEMA_ID) -> Column:
-    """A struct of the purchase's fields, or of nulls and the ``reason`` why the frame is damaged."""
-    result = StructType.fromDDL(f"{PURCHASE}, reason string")
+class AvroField(NamedTuple):
+    """A ``string``, ``int``, ``bigint`` or ``array<string>``; if optional, in a union with null."""
+
+    column: str
+    type: str = "string"
+    required: bool = True
+
+
+class FrameSchema(NamedTuple):
+    """A record's fields in wire order, and the id under which they are registered."""
+
+    schema_id: int
+    fields: tuple[AvroField, ...]
+
+
+def encoded_frame(schema: FrameSchema) -> Column:
+    """The frame of a row's columns; null if a required value or a list item is null."""
+    parts = [F.lit(f"00{schema.schema_id:08x}")]
+    for column, type_name, required in schema.fields:
+        value = _hex_value(F.col(column), type_name)
+        optional = F.when(F.col(column).isNull(), "00").otherwise(F.concat(F.lit("02"), value))
+        parts.append(value if required else optional)
+    return F.unhex(F.concat(*parts))
+
+
+def decoded_frame(payload: Column, schema: FrameSchema) -> Column:
+    """A struct of the record's fields, or of nulls and the ``reason`` why the frame is damaged."""
+    columns = ", ".join(f"{field.column} {field.type}" for field in schema.fields)
+    result = StructType.fromDDL(f"{columns}, reason string")
     arrow_type = to_arrow_type(result)
 
     @F.arrow_udf(result)
     def decode(frames: pa.Array) -> pa.Array:
-        return pa.array([read_frame(frame, schema_id) for frame in frames.to_pylist()], arrow_type)
+        return pa.array([read_frame(frame, schema) for frame in frames.to_pylist()], arrow_type)
 
     return decode(payload)
 
 
-def read_frame(frame: bytes | None, schema_id: int) -> dict:
+def read_frame(frame: bytes | None, schema: FrameSchema) -> dict:
     """One frame's fields, or only a ``reason``. A tombstone has neither."""
     if frame is None:
         return {}
@@ -43,20 +67,37 @@ def read_frame(frame: bytes | None, schema_id: int) -> dict:
     try:
         if _take(data, 1) != b"\0":
             raise ValueError("unknown first byte")
-        if int.from_bytes(_take(data, 4), "big") != schema_id:
+        if int.from_bytes(_take(data, 4), "big") != schema.schema_id:
             raise ValueError("unknown schema id")
-        purchase = {
-            "purchase_id": _text(data),
-            "customer_id": _number(data, 64),
-            "book_ids": _texts(data),
-            "packet": _optional_text(data),
-            "total_amount": _number(data, 32),
+        record = {
+            column: _read_value(data, type_name) if required or _read_presence(data) else None
+            for column, type_name, required in schema.fields
         }
     except UnicodeDecodeError:
         return {"reason": "text is not UTF-8"}
     except ValueError as damage:
         return {"reason": str(damage)}
-    return {"reason": "bytes left over"} if data.read(1) else purchase
+    return {"reason": "bytes left over"} if data.read(1) else record
+
+
+def _hex_value(value: Column, type_name: str) -> Column:
+    if type_name == "string":
+        return F.concat(_hex_value(F.octet_length(value), "int"), F.hex(value))
+    if type_name == "array<string>":
+        items = F.array_join(F.transform(value, lambda item: _hex_value(item, "string")), "")
+        block = F.when(F.size(value) > 0, F.concat(_hex_value(F.size(value), "int"), items))
+        is_whole = F.forall(value, lambda item: item.isNotNull())
+        return F.when(is_whole, F.concat_ws("", block, F.lit("00")))
+
+    number = value.cast("long")
+    zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
+    groups = []
+    for shift in range(0, 32 if type_name == "int" else 64, 7):
+        rest = F.shiftrightunsigned(zigzag, shift)
+        more = F.when(F.shiftrightunsigned(rest, 7) != 0, 0x80).otherwise(0)
+        byte = F.lpad(F.hex(rest.bitwiseAND(0x7F) + more), 2, "0")
+        groups.append(F.when(rest != 0, byte).otherwise("") if shift else byte)
+    return F.concat(*groups)
 
 
 def _take(data: BytesIO, count: int) -> bytes:
@@ -68,7 +109,7 @@ def _take(data: BytesIO, count: int) -> bytes:
     return taken
 
 
-def _number(data: BytesIO, bits: int) -> int:
+def _read_number(data: BytesIO, bits: int = 64) -> int:
     """A zigzag integer in groups of seven bits, lowest first."""
     zigzag = 0
     for shift in range(0, bits, 7):
@@ -81,22 +122,22 @@ def _number(data: BytesIO, bits: int) -> int:
     return (zigzag >> 1) ^ -(zigzag & 1)
 
 
-def _text(data: BytesIO) -> str:
-    return _take(data, _number(data, 64)).decode()
-
-
-def _optional_text(data: BytesIO) -> str | None:
-    branch = _number(data, 64)
+def _read_presence(data: BytesIO) -> bool:
+    branch = _read_number(data)
     if branch not in (0, 1):
         raise ValueError("unknown union branch")
-    return _text(data) if branch else None
+    return branch == 1
 
 
-def _texts(data: BytesIO) -> list[str]:
-    """An array in blocks. A negative count is followed by the block's size in bytes."""
-    items: list[str] = []
-    while count := _number(data, 64):
+def _read_value(data: BytesIO, type_name: str) -> int | str | list[str]:
+    if type_name == "string":
+        return _take(data, _read_number(data)).decode()
+    if type_name != "array<string>":
+        return _read_number(data, 32 if type_name == "int" else 64)
+    items = []
+    while count := _read_number(data):
         if count < 0:
-            _number(data, 64)
-        items += [_text(data) for _ in range(abs(count))]
+            # A negative count is followed by the block's size in bytes.
+            _read_number(data)
+        items += [_read_value(data, "string") for _ in range(abs(count))]
     return items

@@ -64,4 +64,5 @@ def read_database_table(
     properties = dict(properties or {})
     bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) bounds"
     low, high = spark.read.jdbc(url, bounds, properties=properties).first()
-    return spark.read.jdbc(url, table, key, low or 0, (high or 0) + 1, slices, properties=properties)
+    start, end = low or 0, (high or 0) + 1
+    return spark.read.jdbc(url, table, key, start, end, slices, properties=properties)

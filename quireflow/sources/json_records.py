@@ -13,6 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quireflow.sources.shop import FILES_OF_ANY_AGE
+
 # For each declared type, LIKE patterns for the variant types that may stand for it.
 _ACCEPTED_KINDS = {
     "string": ["STRING"],
@@ -35,7 +37,7 @@ class JsonField:
 
 def stream_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file that arrives in ``folder`` as one row of ``file_name`` and ``body``."""
-    files = spark.readStream.text(folder, wholetext=True)
+    files = spark.readStream.options(**FILES_OF_ANY_AGE).text(folder, wholetext=True)
     return files.select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body")
     )

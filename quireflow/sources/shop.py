@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quireflow import storage
 from quireflow.sources.schemas import TABLES
 
+# By default a stream silently skips a file whose modification time is a week behind the newest.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Shop:
@@ -27,7 +30,7 @@ class Shop:
 
     def stream(self, table: str) -> DataFrame:
         """Everything the table holds now, and each file that is added later."""
-        reader = self.spark.readStream.schema(TABLES[table])
+        reader = self.spark.readStream.schema(TABLES[table]).options(**FILES_OF_ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         path = self._path(table)

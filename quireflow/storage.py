@@ -7,10 +7,12 @@ system with atomic renames.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def _locate(spark: SparkSession, path: str):
@@ -64,6 +66,16 @@ def publish_text(spark: SparkSession, target: str, text: str) -> None:
     publish(spark, target, write)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(1).limit(0).select(F.inline(F.lit(None).cast(ArrayType(schema))))
+
+
+def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    """The Parquet rows in ``folders``, of which there may be none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application exits."""
     context = spark.sparkContext

@@ -5,7 +5,7 @@ home it resumes; with a new one it replays its input from the start.
 
 State that grows with the calendar, such as window counts, lives in Spark's state store. State that
 grows with the traffic, such as one row per order, lives in Parquet tables: with no bound on
-lateness it could never be evicted, and there it can be queried and is not tied to a partition count.
+lateness it could never be evicted, and a table can be queried and repartitioned at will.
 """
 
 from abc import ABC, abstractmethod
@@ -85,7 +85,7 @@ class AppendJob(StreamJob):
 
     def result(self) -> DataFrame:
         paths = [self.path] if storage.exists(self.spark, self.path) else []
-        return self.spark.read.schema(self.records.schema).parquet(*paths)
+        return storage.read_folders(self.spark, self.records.schema, paths)
 
 
 class MicroBatchJob(StreamJob):
@@ -124,6 +124,34 @@ class LogJob(MicroBatchJob):
         return self.log.read()
 
 
+class CheckedLogJob(MicroBatchJob):
+    """Publishes the records whose ``reason`` is null, and quarantines the others with it.
+
+    ``published`` and ``quarantined`` are the columns that each of the two logs keeps.
+    """
+
+    def __init__(
+        self,
+        records: DataFrame,
+        home: str | None,
+        topic: str,
+        published: Sequence[str],
+        quarantined: Sequence[str],
+    ):
+        super().__init__(records, home)
+        sound, rejected = records.select(*published), records.select(*quarantined, "reason")
+        self.log = BatchLog(self.spark, f"{self.home}/{topic}", sound.schema)
+        self.quarantine = BatchLog(self.spark, f"{self.home}/quarantine", rejected.schema)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with storage.cached(batch) as records:
+            self.log.append(records.where(F.col("reason").isNull()), batch_id)
+            self.quarantine.append(records.where(F.col("reason").isNotNull()), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.log.read()
+
+
 class TableJob(MicroBatchJob):
     """Reads a stream as a table: its records are merged by key into one stored row each."""
 

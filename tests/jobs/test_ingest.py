@@ -7,17 +7,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quireflow.plans.ingest import files, messages
+from quireflow.plans.ingest import files, messages, quality
 from quireflow.sources.avro_frames import read_frame
 from quireflow.sources.json_records import stream_json_files
 from quireflow.sources.shop import Shop
-from tests.compare import bag
-from tests.shops import deliver, logged
+from tests.compare import STATEMENTS, bag, exactly
+from tests.shops import deliver, logged, purchase
 
 HEADER = b"\0\0\0\0\x15"
 FIELDS = ("purchase_id", "customer_id", "book_ids", "packet", "total_amount")
 
 
+def read(payload: bytes) -> dict:
+    return read_frame(payload, messages.PURCHASE_FRAME)
+
+
 def number(value: int) -> bytes:
     zigzag, encoded = 2 * value if value >= 0 else -2 * value - 1, b""
     while zigzag > 127:
@@ -30,7 +34,7 @@ def text(value: str) -> bytes:
     return number(len(value.encode())) + value.encode()
 
 
-def frame(purchase_id: str, customer_id: int, blocks: list, packet: str | None, total: int) -> bytes:
+def frame(purchase_id: str, customer_id: int, blocks: list, packet: str | None, due: int) -> bytes:
     """Every second block states its size in bytes, as a writer may choose to."""
     books = b""
     for index, block in enumerate(blocks):
@@ -38,7 +42,7 @@ def frame(purchase_id: str, customer_id: int, blocks: list, packet: str | None,
         books += number(-len(block)) + number(len(items)) if index % 2 else number(len(block))
         books += items
     branch = number(0) if packet is None else number(1) + text(packet)
-    return HEADER + text(purchase_id) + number(customer_id) + books + b"\0" + branch + number(total)
+    return HEADER + text(purchase_id) + number(customer_id) + books + b"\0" + branch + number(due)
 
 
 @settings(database=None, deadline=None)
@@ -49,16 +53,16 @@ def frame(purchase_id: str, customer_id: int, blocks: list, packet: str | None,
     st.none() | st.text(),
     st.integers(-(2**31), 2**31 - 1),
 )
-def test_a_frame_decodes_to_what_was_encoded_and_no_part_of_it_does(key, buyer, blocks, packet, due):
+def test_a_frame_decodes_exactly_and_no_part_of_it_decodes(key, buyer, blocks, packet, due):
     payload = frame(key, buyer, blocks, packet, due)
-    assert read_frame(payload, 21) == dict(zip(FIELDS, (key, buyer, sum(blocks, []), packet, due)))
-    assert all("reason" in read_frame(payload[:end], 21) for end in range(len(payload)))
+    assert read(payload) == dict(zip(FIELDS, (key, buyer, sum(blocks, []), packet, due)))
+    assert all("reason" in read(payload[:end]) for end in range(len(payload)))
 
 
 @settings(database=None, deadline=None, max_examples=2000)
 @given(st.binary())
 def test_no_payload_makes_the_decoder_fail(noise):
-    assert read_frame(HEADER + noise, 21)
+    assert read(HEADER + noise)
 
 
 def test_damaged_frames_are_set_aside_with_their_reason(spark, tmp_path):
@@ -106,6 +110,41 @@ def test_sample_frames_with_a_single_block_encode_back_to_the_same_bytes(spark,
             assert row.payload == frame(key, buyer, [books] if books else [], packet, due)
 
 
+def test_published_frames_are_byte_for_byte_those_of_a_plain_encoder(spark, tmp_path):
+    sound = [
+        ("", 0, [], None, 0),
+        ("📚" * 5000, -(2**63), ["", "é"] * 70, "", -(2**31)),
+        ("p", 2**63 - 1, ["b"], "k", 2**31 - 1),
+        *[("p", sign * 2**power, ["b"], None, 64) for power in range(63) for sign in (1, -1)],
+    ]
+    rows = [
+        purchase(0, offset, key, due, customer_id=buyer, book_ids=books, packet=packet)
+        for offset, (key, buyer, books, packet, due) in enumerate([*sound, ("x", 1, [None], "", 1)])
+    ]
+    job = messages.frame_log(Shop(spark, deliver(tmp_path, purchases=rows)).stream("purchases"))
+    assert bag(job.catch_up().result().select("payload")) == Counter(
+        (frame(key, buyer, [books] if books else [], packet, due),)
+        for key, buyer, books, packet, due in sound
+    )
+    assert [row.purchase_id for row in job.quarantine.read().collect()] == ["x"]
+
+
+def test_the_report_of_rejects_agrees_with_the_decoders_and_imports(spark, awkward_shop):
+    rejected, checked = Counter(), {}
+    for row in quality.rejected_input_report(spark, awkward_shop).collect():
+        rejected[row.source] += row.rejected
+        checked[row.source] = row.checked
+
+    def rows_of(job: str) -> list[tuple]:
+        return exactly(awkward_shop, STATEMENTS[job])
+
+    accepted = Counter(row[0] for row in rows_of("topic_decode") if row[3] == "ok")
+    accepted["catalog_files"] = len(rows_of("book_catalog_import"))
+    accepted["customer_files"] = len(rows_of("customer_file_import"))
+    accepted["schema-changes"] = len(rows_of("schema_change_feed"))
+    assert checked == accepted + rejected
+
+
 def test_catalogue_files_on_disk_are_imported_once_and_rejects_are_explained(spark, tmp_path):
     entries = [
         {"id": "a", "volumeInfo": {"title": "📚", "authors": [], "categories": ["x, y", "z"]}},
@@ -124,7 +163,11 @@ def test_catalogue_files_on_disk_are_imported_once_and_rejects_are_explained(spa
 
     books = job.result().select("entry_no", "record_key", "authors", "categories", "price")
     assert bag(books) == Counter(
-        [(1, "a", "", "x, y, z", 50 * 0xD83D), (3, "b", None, None, None), (5, "c", None, None, 101)]
+        [
+            (1, "a", "", "x, y, z", 50 * 0xD83D),
+            (3, "b", None, None, None),
+            (5, "c", None, None, 101),
+        ]
     )
     assert bag(job.quarantine.read()) == Counter(
         [
@@ -147,7 +190,7 @@ def test_merging_the_same_files_again_changes_no_book(spark, awkward_shop, tmp_p
 def test_an_amount_is_never_coerced(spark, amount):
     payload = f'{{"transactionId":"t","referenceNumber":"p","timestamp":1,"amount":{amount}}}'
     message = spark.sql("SELECT 'payment' AS topic, ? AS payload", [payload])
-    decoded = messages.decode_topic(message, "payment").select("outcome", "reason", "transaction_id")
+    decoded = messages.decode_topic(message, "payment").select("outcome", "reason", "event_ms")
     assert decoded.first() == ("invalid", "amount is not of type int", None)
 
 

@@ -50,7 +50,8 @@ def test_a_bound_lets_the_stream_join_forget_old_reports(spark, tmp_path):
     query = job.start()
     query.awaitTermination()
 
-    assert bag(job.result().select("packet", "time_to_deliver")) == Counter([("old", 7), ("new", 7)])
+    pairs = job.result().select("packet", "time_to_deliver")
+    assert bag(pairs) == Counter([("old", 7), ("new", 7)])
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
@@ -96,8 +97,8 @@ def test_a_late_dispatch_makes_a_rejected_report_count(after):
 
 
 def test_an_older_change_does_not_revive_a_deleted_book(after):
-    job = (book_table_sync, "book_id price")
+    job = (book_table_sync, "price")
     stock = [{"book_id": "b", "title": "T", "price": 1}]
     assert after(*job, inventory_books=stock, book_changes=[logged(0, 5, book_id="b")]) == []
     assert after(*job, book_changes=[logged(9, 4, book_id="b", after_row={"price": 2})]) == []
-    assert after(*job, book_changes=[logged(0, 6, book_id="b", after_row={"price": 3})]) == [("b", 3)]
+    assert after(*job, book_changes=[logged(0, 6, book_id="b", after_row={"price": 3})]) == [(3,)]

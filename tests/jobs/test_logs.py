@@ -1,5 +1,6 @@
 """Replays, republished logs, archives and exports."""
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
@@ -60,6 +61,16 @@ def test_the_archive_holds_whole_records_in_a_folder_per_day(spark, awkward_shop
     assert (tmp_path / "log" / "record_day=2024-03-03").is_dir()
 
 
+def test_a_file_restored_with_its_old_date_is_still_read(spark, tmp_path):
+    folder, home = tmp_path / "shop", str(tmp_path / "home")
+    copies.interaction_archive(spark, deliver(folder, interactions=[interaction(0, 0, "x")]), home)
+    known = set(folder.rglob("*"))
+    deliver(folder, interactions=[interaction(0, 1, "x")])
+    for restored in set(folder.rglob("*")) - known:
+        os.utime(restored, (10**9, 10**9))
+    assert copies.interaction_archive(spark, str(folder), home).first().record_count == 2
+
+
 def test_each_batch_emits_the_new_counts_of_its_own_titles(spark, tmp_path):
     stock = [{"book_id": key, "title": title, "price": 1} for key, title in ("aX", "bX", "cY")]
     shop = Shop(spark, deliver(tmp_path / "shop", inventory_books=stock))

@@ -37,3 +37,10 @@ def test_a_basket_of_the_whole_catalogue_counts_without_its_billion_pairs(spark)
     assert {items: n for items, n in found.items() if len(items) == 2} == dict.fromkeys(
         map(tuple, couples), 2
     )
+
+
+def test_copies_of_a_basket_are_combined_only_once(spark):
+    bundle = list("abcdefghijklmnopqrstuvwxyz")
+    found = mine(spark, [[*bundle, f"own{number}"] for number in range(30_000)], 3, 4)
+    subsets = [chosen for size in range(1, 5) for chosen in combinations(bundle, size)]
+    assert found == dict.fromkeys(subsets, 30_000)

@@ -6,3 +6,9 @@ from pyspark.sql import DataFrame
 def plan_of(rows: DataFrame) -> str:
     """The plan as text. After an action on ``rows`` it includes what adaptive execution chose."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the first scan gave in the last action, run without adaptive execution."""
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -81,8 +81,8 @@ def test_a_replay_starts_afresh_beside_the_earlier_outputs(spark, tmp_path, caps
 
 
 def test_a_job_takes_parameters_and_stores_its_result(spark, awkward_shop, tmp_path):
-    settings = ["--set", "log=payments", "--set", "count=2"]
-    cli.main(["run", "stream_head", "--data", awkward_shop, "--output", f"{tmp_path}/out", *settings])
+    settings = ["--set", "log=payments", "--set", "count=2", "--output", f"{tmp_path}/out"]
+    cli.main(["run", "stream_head", "--data", awkward_shop, *settings])
     assert spark.read.parquet(f"{tmp_path}/out").select("amount").count() == 2
 
 

@@ -41,6 +41,8 @@ STANDING_JOBS = [
     "packet_status_fold",
     "payment_table_latest",
     "payment_totals_5s",
+    "purchase_enriched_asof_stream",
+    "purchase_frames_publish",
     "purchase_table_latest",
     "purchase_velocity_alerts",
     "purchases_from_carts",

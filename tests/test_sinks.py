@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from quireflow import storage
 from quireflow.sinks.logs import BatchLog, Tally, write_edition
 from quireflow.sinks.search import BulkExport
-from quireflow.sinks.tables import KeyedTable, ResultTable, combine, keep_last
+from quireflow.sinks.tables import KeyedTable, ResultTable, combine, keep_all, keep_last
 from tests.compare import bag
+from tests.plans import rows_scanned
 from tests.shops import at
 
 
@@ -72,6 +73,19 @@ def test_merged_folders_replace_their_parts_exactly(spark, tmp_path, monkeypatch
     assert bag(table.matching(wanted, 12)) == Counter([("k3", 5), (None, 26)])
 
 
+def test_a_small_lookup_skips_most_of_a_merged_folder(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr("quireflow.sinks.tables.FOLDERS_PER_MERGE", 2)
+    configure("spark.sql.files.maxRecordsPerFile", 1000)
+    table = KeyedTable(spark, str(tmp_path), "key bigint", ["key"], keep_all())
+    for batch_id, size in enumerate([100_000, 0]):
+        table.write(spark.range(size).selectExpr("id div 10 AS key"), batch_id)
+
+    configure("spark.sql.adaptive.enabled", "false")
+    found = table.matching(spark.range(20).toDF("key"), 1)
+    assert len(found.collect()) == 200
+    assert rows_scanned(found) <= 25_000
+
+
 def test_matching_on_a_value_ignores_rows_that_have_moved_on(spark, tmp_path):
     schema = "key int, owner string, version int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], keep_last(["version"]))

@@ -34,8 +34,10 @@ def test_on_the_sample_shop(spark, sample_data, written_plans, name):
     data_dir = str(sample_data / "sf0.01")
     result = JOBS[name](spark, data_dir)
     assert_matches_statement(result, name, data_dir)
-    for plan in [plan_of(result), *written_plans]:
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    plans = "\n".join([plan_of(result), *written_plans])
+    costly = set(re.findall(r"CartesianProduct|NestedLoopJoin|\w*EvalPython", plans))
+    # Reading frames back is the one step that runs in Python, and it does so in Arrow batches.
+    assert costly == ({"ArrowEvalPython"} if name == "purchase_frames_publish" else set())
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

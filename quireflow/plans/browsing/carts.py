@@ -6,11 +6,12 @@ from 0 by the checkouts before them. Of records that share a ``record_key`` only
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.functions.numbers import total
-from quireflow.functions.times import HOUR, shifted
+from quireflow.functions.times import HOUR, TICK, shifted, window_number
+from quireflow.operators.joins import lookup
 from quireflow.operators.ordered import (
     KeyedOrder,
     following,
@@ -18,14 +19,13 @@ from quireflow.operators.ordered import (
     running_count,
     running_sum,
 )
-from quireflow.operators.ranking import first_per_key
+from quireflow.operators.ranking import first_per_key, last_per_key
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import CART, CHECKOUT, is_event, is_logged_in
-from quireflow.sinks.tables import keep_first
 from quireflow.sources.schemas import TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import materialize
-from quireflow.streaming.regroup import DeadlineJob, RegroupJob
+from quireflow.streaming.regroup import StreamClock, TimelineJob
 
 
 def cart_steps(interactions: DataFrame) -> DataFrame:
@@ -77,28 +77,44 @@ def cart_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.where(F.col("opened_at").isNotNull())
 
 
-class CartPurchases(RegroupJob):
+class CartPurchases(TimelineJob):
     """Turns each checkout into a purchase. A late checkout renumbers the visitor's later ones."""
 
     group = "customer_email"
     result_keys = ("customer_email", "cart_no")
+    result_time = "placed_at"
     result_schema = (
         "customer_email string, cart_no bigint, purchase_id string, book_ids array<string>, "
         "packet string, total_amount bigint, placed_at timestamp"
     )
 
     def __init__(self, interactions: DataFrame, home: str | None = None):
-        super().__init__(cart_steps(interactions), home, ["record_key"], keep_first(TIME_ORDER))
+        super().__init__(cart_steps(interactions), home, "record_key")
 
     def derive(self, facts: DataFrame, batch_id: int) -> DataFrame:
-        return assemble_carts(facts, only_closed=True).withColumns(
-            {
-                "purchase_id": F.sha2(F.concat_ws(":", "cart_no", "customer_email"), 256),
-                "packet": F.lit(None).cast("string"),
-                "total_amount": F.col("cart_amount"),
-                "placed_at": F.col("closed_at"),
-            }
+        names = {"cart_amount": "total_amount", "closed_at": "placed_at"}
+        carts = assemble_carts(facts, only_closed=True).withColumnsRenamed(names)
+        return self._with_id(carts.withColumn("packet", F.lit(None).cast("string")))
+
+    def restarts(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """At the visitor's last checkout before the change, which emptied the cart."""
+        stored = self.table.matching(changes.select(self.group), batch_id - 1)
+        untouched = lookup(stored, changes, [self.group], "inner").where("placed_at < changed_at")
+        last = first_per_key(untouched, [self.group], [F.desc("placed_at"), "cart_no"]).select(
+            self.group,
+            F.col("placed_at").alias("facts_from"),
+            shifted("placed_at", TICK).alias("results_from"),
+            F.col("cart_no").alias("carts_before"),
         )
+        return changes.join(last, self.group, "left").fillna(0, "carts_before")
+
+    def continued(self, results: DataFrame) -> DataFrame:
+        return self._with_id(results.withColumn("cart_no", F.expr("cart_no + carts_before")))
+
+    @staticmethod
+    def _with_id(carts: DataFrame) -> DataFrame:
+        identity = F.concat_ws(":", "cart_no", "customer_email")
+        return carts.withColumn("purchase_id", F.sha2(identity, 256))
 
 
 @job
@@ -107,33 +123,72 @@ def purchases_from_carts(spark: SparkSession, data_dir: str, home: str | None =
     return CartPurchases(Shop(spark, data_dir).stream("interactions"), home).catch_up().result()
 
 
-class AbandonedCarts(DeadlineJob):
-    """Alerts on each addition after which the visitor left the cart alone for the ``idle`` time."""
+class AbandonedCarts(TimelineJob):
+    """Alerts on each addition after which the visitor left the cart alone for the ``idle`` time.
+
+    Time is cut into cells that long, and the table holds the cart after a visitor's last step in
+    each cell. Every alert is such a step. The others are kept as places from which to restart.
+    """
 
     group = "customer_email"
-    result_keys = ("customer_email", "last_added_at")
+    result_keys = ("customer_email", "record_time")
+    result_time = "record_time"
     result_schema = (
-        "customer_email string, last_added_at timestamp, item_count bigint, cart_amount bigint"
+        "customer_email string, record_time timestamp, item_count bigint, cart_amount bigint, "
+        "is_alert boolean"
     )
 
     def __init__(self, interactions: DataFrame, home: str | None = None, idle: timedelta = HOUR):
-        super().__init__(cart_steps(interactions), home, ["record_key"], keep_first(TIME_ORDER))
-        self.idle = idle
+        super().__init__(cart_steps(interactions), home, "record_key")
+        self.clock = StreamClock(self.spark, f"{self.home}/clock")
+        self.idle, self.deadline = idle, shifted("record_time", idle)
 
-    def deadline(self) -> Column:
-        return shifted("record_time", self.idle)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.clock.advance(batch, batch_id)
+        super().apply(batch, batch_id)
+
+    def touched(self, batch_id: int) -> DataFrame:
+        due = self.facts.unmerged(batch_id).where(self.clock.just_passed(self.deadline, batch_id))
+        return super().touched(batch_id).unionByName(due)
 
     def derive(self, facts: DataFrame, batch_id: int) -> DataFrame:
-        closes, time = F.col("is_checkout"), F.col("record_time")
+        adds, time, next_at = ~F.col("is_checkout"), F.col("record_time"), F.col("next_at")
 
         def fill(rows: DataFrame, visitor: KeyedOrder) -> DataFrame:
-            steps = visitor.scan(rows, cart_no=running_count(closes), next_at=following(time))
-            contents = {"item_count": running_count(), "cart_amount": running_sum(F.col("price"))}
-            return visitor.scan(steps.where(~closes), "cart_no", **contents)
+            return visitor.scan(
+                visitor.scan(rows, checkouts=running_count(~adds), next_at=following(time)),
+                "checkouts",
+                item_count=running_count(adds),
+                cart_amount=running_sum(F.when(adds, F.col("price")).otherwise(0)),
+            )
+
+        steps = KeyedOrder.sampled(facts, [self.group], TIME_ORDER).apart(facts, fill)
+        ends_cell = ~window_number(time, self.idle).eqNullSafe(window_number(next_at, self.idle))
+        left_alone = adds & (next_at.isNull() | (next_at > self.deadline))
+        is_alert = left_alone & self.clock.has_passed(self.deadline, batch_id)
+        return steps.where(ends_cell).withColumn("is_alert", is_alert)
+
+    def restarts(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """After the visitor's last stored step whose deadline lies before the change."""
+        stored = self.table.matching(changes.select(self.group), batch_id - 1)
+        settled = lookup(stored, changes, [self.group], "inner").where(
+            self.deadline < F.col("changed_at")
+        )
+        last = last_per_key(settled, [self.group], ["record_time"]).select(
+            self.group,
+            shifted("record_time", TICK).alias("facts_from"),
+            shifted("record_time", TICK).alias("results_from"),
+            F.struct("item_count", "cart_amount").alias("held"),
+        )
+        return changes.join(last, self.group, "left")
+
+    def continued(self, results: DataFrame) -> DataFrame:
+        held = F.when(F.col("checkouts") == 0, F.col("held"))
+        figures = ("item_count", "cart_amount")
+        return results.withColumns({n: F.col(n) + F.coalesce(held[n], F.lit(0)) for n in figures})
 
-        additions = KeyedOrder.sampled(facts, ["customer_email"], TIME_ORDER).apart(facts, fill)
-        left_alone = F.col("next_at").isNull() | (F.col("next_at") > self.deadline())
-        alerts = additions.where(left_alone & self.is_overdue(batch_id))
+    def result(self) -> DataFrame:
+        alerts = self.table.read().where("is_alert").drop("is_alert")
         return alerts.withColumnRenamed("record_time", "last_added_at")
 
 

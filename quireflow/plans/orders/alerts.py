@@ -5,14 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quireflow.functions.times import shifted
 from quireflow.operators.bands import Band, band_sums
 from quireflow.operators.records import position_first
 from quireflow.plans.catalog import job
-from quireflow.sinks.tables import keep_first
-from quireflow.sources.schemas import TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.streaming.jobs import AppendJob
-from quireflow.streaming.regroup import RegroupJob
+from quireflow.streaming.regroup import TimelineJob
 
 BIG_PURCHASE_CENTS = 30_000
 BURST_ORDERS = 3
@@ -35,11 +34,12 @@ def big_purchase_alerts(
     return big_purchases(purchases, home, threshold).catch_up().result()
 
 
-class OrderBursts(RegroupJob):
+class OrderBursts(TimelineJob):
     """Flags each order that is at least its customer's ``orders``-th within ``span``."""
 
     group = "customer_id"
-    result_keys = ("customer_id", "purchase_id")
+    result_keys = ("customer_id", "placed_at", "purchase_id")
+    result_time = "placed_at"
     result_schema = (
         "purchase_id string, customer_id bigint, placed_at timestamp, recent_count bigint, "
         "recent_amount bigint"
@@ -53,7 +53,7 @@ class OrderBursts(RegroupJob):
         span: timedelta = BURST_SPAN,
     ):
         versions = purchases.drop("book_ids", "packet")
-        super().__init__(versions, home, ["purchase_id"], keep_first(TIME_ORDER))
+        super().__init__(versions, home, "purchase_id")
         self.orders, self.band = orders, Band.trailing(span)
 
     def derive(self, facts: DataFrame, batch_id: int) -> DataFrame:
@@ -67,6 +67,10 @@ class OrderBursts(RegroupJob):
         bursts = recent.where(F.col("recent_count") >= self.orders)
         return bursts.withColumnRenamed("record_time", "placed_at")
 
+    def restarts(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        lookback = shifted("changed_at", -self.band.before)
+        return changes.withColumns({"facts_from": lookback, "results_from": F.col("changed_at")})
+
 
 @job
 def purchase_velocity_alerts(

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.functions.times import shifted
@@ -14,7 +14,7 @@ from quireflow.plans.terms import CARRIER_ORDER, DELIVERED, LOST, UNDERWAY, has_
 from quireflow.sinks.tables import combine, keep_all
 from quireflow.sources.schemas import ARRIVAL_ORDER
 from quireflow.sources.shop import Shop
-from quireflow.streaming.regroup import DeadlineJob, RegroupJob
+from quireflow.streaming.regroup import RegroupJob, StreamClock
 
 USUAL_TRIP = timedelta(minutes=5)
 
@@ -56,7 +56,7 @@ def packet_status_fold(spark: SparkSession, data_dir: str, home: str | None = No
     return PacketTracking(Shop(spark, data_dir).stream("shipments"), home).catch_up().result()
 
 
-class StuckPackets(DeadlineJob):
+class StuckPackets(RegroupJob):
     """Alerts on packets with no outcome by ``patience`` after their first dispatch report."""
 
     group = "packet"
@@ -75,14 +75,20 @@ class StuckPackets(DeadlineJob):
         )
         milestones = combine(record_time=F.max, underway_at=F.min, resolved_at=F.min)
         super().__init__(reports, home, ["packet"], milestones)
-        self.patience = patience
+        self.clock = StreamClock(self.spark, f"{self.home}/clock")
+        self.deadline = shifted("underway_at", patience)
 
-    def deadline(self) -> Column:
-        return shifted("underway_at", self.patience)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.clock.advance(batch, batch_id)
+        super().apply(batch, batch_id)
+
+    def touched(self, batch_id: int) -> DataFrame:
+        due = self.facts.unmerged(batch_id).where(self.clock.just_passed(self.deadline, batch_id))
+        return super().touched(batch_id).unionByName(due)
 
     def derive(self, facts: DataFrame, batch_id: int) -> DataFrame:
-        unresolved = F.col("resolved_at").isNull() | (F.col("resolved_at") > self.deadline())
-        return facts.where(unresolved & self.is_overdue(batch_id))
+        unresolved = F.col("resolved_at").isNull() | (F.col("resolved_at") > self.deadline)
+        return facts.where(unresolved & self.clock.has_passed(self.deadline, batch_id))
 
 
 @job

@@ -54,6 +54,15 @@ def combine(**aggregates: Callable[[str], Column]) -> Merge:
     )
 
 
+def _agreeing(rows: DataFrame, wanted: DataFrame, at_least: str | None = None) -> DataFrame:
+    if at_least is None:
+        return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+    # Inside a struct null is the lowest value.
+    equal, value = wanted.drop(at_least).columns, F.struct(at_least)
+    bounds = wanted.groupBy(*equal).agg(F.min(value).alias("_lowest"))
+    return lookup(rows, bounds, equal, "inner").where(value >= F.col("_lowest")).drop("_lowest")
+
+
 class _Span(NamedTuple):
     """The batches that one folder holds, both ends included."""
 
@@ -93,30 +102,29 @@ class KeyedTable:
         rows = self._scan(spans).drop("_zone")
         return self._reduce(rows) if len(spans) > 1 else rows
 
-    def matching(self, wanted: DataFrame, through: int) -> DataFrame:
+    def matching(self, wanted: DataFrame, through: int, at_least: str | None = None) -> DataFrame:
         """The rows after batch ``through`` that agree with some row of ``wanted`` on its columns.
 
-        Only those rows are merged, and when ``wanted`` names the first key only its zones are read.
+        The column ``at_least`` is a lower bound instead, and null there means none. Only matching
+        rows are merged, and when ``wanted`` names the first key only its zones are read.
         """
         spans = self._cover(through)
         rows = self._scan(spans)
         if not spans:
             return rows.drop("_zone")
-        wanted, columns = wanted.distinct(), wanted.columns
-        if self.keys[0] in columns:
+        if self.keys[0] in wanted.columns:
             zones = self._zoned(wanted).select("_zone").distinct().take(MAX_LISTED_ZONES + 1)
             if len(zones) <= MAX_LISTED_ZONES:
                 rows = rows.where(f"_zone IN ({','.join(str(z) for (z,) in zones) or 'NULL'})")
-        found = lookup(rows.drop("_zone"), wanted, columns, "left_semi")
-        if set(columns) <= set(self.keys):
+        found = _agreeing(rows.drop("_zone"), wanted, at_least)
+        if set(wanted.columns) <= set(self.keys):
             return self._reduce(found)
         # Another batch may hold a row of the same key that wins the merge and no longer agrees.
-        rivals = self.matching(found.select(*self.keys), through)
-        return lookup(rivals, wanted, columns, "left_semi")
+        return _agreeing(self.matching(found.select(*self.keys), through), wanted, at_least)
 
     def affected(self, wanted: DataFrame, batch_id: int) -> DataFrame:
         """The rows after a batch whose key it touched, or that ever agreed with ``wanted``."""
-        related = lookup(self.unmerged(batch_id), wanted.distinct(), wanted.columns, "left_semi")
+        related = _agreeing(self.unmerged(batch_id), wanted)
         keys = self.written(batch_id).unionByName(related).select(*self.keys)
         return self.matching(keys, batch_id)
 
@@ -209,13 +217,10 @@ class ResultTable:
         }
         return self.revisions.write(rows.withColumns(marks), batch_id)
 
-    def replace(self, groups: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the only results of ``groups``, writing just what differs."""
-        whole = F.struct(*self.schema.names)
-        old = self.matching(groups, batch_id - 1).select(
-            F.struct(*self.keys).alias("key"), whole.alias("old")
-        )
-        new = rows.select(F.struct(*self.keys).alias("key"), whole.alias("new"))
+    def replace(self, stale: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+        """Put ``fresh`` in the place of the stored results ``stale``, writing just what differs."""
+        key, whole = F.struct(*self.keys).alias("key"), F.struct(*self.schema.names)
+        old, new = stale.select(key, whole.alias("old")), fresh.select(key, whole.alias("new"))
         differences = (
             new.join(old, "key", "full")
             .where(~F.col("new").eqNullSafe(F.col("old")))
@@ -227,9 +232,9 @@ class ResultTable:
         """The results in force."""
         return self._in_force(self.revisions.read())
 
-    def matching(self, wanted: DataFrame, through: int) -> DataFrame:
-        """The results in force after batch ``through`` that agree with a row of ``wanted``."""
-        return self._in_force(self.revisions.matching(wanted, through))
+    def matching(self, wanted: DataFrame, through: int, at_least: str | None = None) -> DataFrame:
+        """The results in force after batch ``through``, chosen as by ``KeyedTable.matching``."""
+        return self._in_force(self.revisions.matching(wanted, through, at_least))
 
     def updates(self, batch_id: int) -> DataFrame:
         """The changelog of one batch: new values, and removed rows flagged ``withdrawn``."""

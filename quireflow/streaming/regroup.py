@@ -1,24 +1,26 @@
 """Standing jobs whose results a late record can change in any way.
 
 Sessions, carts and folds depend on the order of a group's records, so a late record cannot simply
-be added to them. These jobs keep the facts they need, and after each batch work out afresh the
-results of just those groups that the batch touched.
+be added to them. These jobs keep the facts they need, and after each batch work out afresh just
+those results that the batch can have changed.
 """
 
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quireflow.operators.joins import lookup
 from quireflow.sinks.logs import Tally
-from quireflow.sinks.tables import KeyedTable, Merge, ResultTable
+from quireflow.sinks.tables import KeyedTable, Merge, ResultTable, keep_first
+from quireflow.sources.schemas import TIME_ORDER
 from quireflow.storage import cached
 from quireflow.streaming.jobs import MicroBatchJob
 
 
 class RegroupJob(MicroBatchJob):
-    """Merges records into a table of facts and keeps the results that ``derive`` draws from them.
+    """Merges records into a table of facts, and redoes the results of each group that gained one.
 
     Subclasses name the ``group`` column, which facts and results share, and describe the results.
     """
@@ -36,55 +38,89 @@ class RegroupJob(MicroBatchJob):
 
     @abstractmethod
     def derive(self, facts: DataFrame, batch_id: int) -> DataFrame:
-        """The results of some groups, from all the facts of those groups."""
+        """The results of some groups, from the facts of those groups."""
 
     def touched(self, batch_id: int) -> DataFrame:
-        """The groups whose results may have changed: those that gained or lost a fact."""
-        if self.group in self.facts.keys:
-            return self.facts.written(batch_id).select(self.group)
-        before, after = self.facts.before_and_after(batch_id)
-        return before.unionByName(after).select(self.group)
+        """The facts that call for new results."""
+        return self.facts.written(batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.facts.write(batch, batch_id)
-        has_group = F.col(self.group).isNotNull()
         if self.facts.starts_at(batch_id):
-            everything = self.facts.written(batch_id).where(has_group)
+            everything = self.facts.written(batch_id).where(F.col(self.group).isNotNull())
             self.table.upsert(self.derive(everything, batch_id), batch_id)
-            return
+        else:
+            self.revise(self.touched(batch_id).where(F.col(self.group).isNotNull()), batch_id)
+
+    def revise(self, touched: DataFrame, batch_id: int) -> None:
+        """Bring the stored results in line with the facts."""
         with (
-            cached(self.touched(batch_id).where(has_group).distinct()) as groups,
+            cached(touched.select(self.group).distinct()) as groups,
             cached(self.facts.matching(groups, batch_id)) as facts,
         ):
-            self.table.replace(groups, self.derive(facts, batch_id), batch_id)
+            stale = self.table.matching(groups, batch_id - 1)
+            self.table.replace(stale, self.derive(facts, batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class DeadlineJob(RegroupJob):
-    """A ``RegroupJob`` whose results also change when a deadline passes and nothing happens.
+class TimelineJob(RegroupJob):
+    """A ``RegroupJob`` for groups with a long history, of which a batch redoes only the end.
 
-    Time is the stream's own: the greatest ``record_time`` seen so far.
+    The facts are the earliest record of each ``record_id``. Each result belongs to one of them, and
+    has its time in the column that ``result_time`` names.
     """
 
-    def __init__(self, records: DataFrame, home: str | None, keys: Sequence[str], merge: Merge):
-        super().__init__(records, home, keys, merge)
-        self._clock = Tally(self.spark, f"{self.home}/clock", "record_time timestamp", F.max)
+    result_time: str
+
+    def __init__(self, records: DataFrame, home: str | None, record_id: str):
+        super().__init__(records, home, [record_id], keep_first(TIME_ORDER))
 
     @abstractmethod
-    def deadline(self) -> Column:
-        """A fact's deadline, or null if it has none."""
+    def restarts(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Where to restart each group, given the time at which it first changed, ``changed_at``.
 
-    def is_overdue(self, batch_id: int) -> Column:
-        """Whether the stream's time had passed a fact's deadline after the given batch."""
-        return F.coalesce(self._clock.read(batch_id).scalar() > self.deadline(), F.lit(False))
+        Results from ``results_from`` on are redone with the facts from ``facts_from`` on. Null
+        stands for the beginning. Further columns are passed to ``continued``.
+        """
 
-    def touched(self, batch_id: int) -> DataFrame:
-        just_passed = self.is_overdue(batch_id) & ~self.is_overdue(batch_id - 1)
-        expired = self.facts.unmerged(batch_id).where(just_passed).select(self.group)
-        return super().touched(batch_id).unionByName(expired)
+    def continued(self, results: DataFrame) -> DataFrame:
+        """Adjust results, derived as if nothing came before the restart, for what did."""
+        return results
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._clock.add(batch, batch_id)
-        super().apply(batch, batch_id)
+    def touched(self, batch_id: int) -> DataFrame:
+        # A copy that is older than the stored record takes its place, possibly in another group.
+        before, after = self.facts.before_and_after(batch_id)
+        return before.unionByName(after)
+
+    def revise(self, touched: DataFrame, batch_id: int) -> None:
+        changes = touched.groupBy(self.group).agg(F.min("record_time").alias("changed_at"))
+        with cached(self.restarts(changes, batch_id)) as restarts:
+            facts_from = restarts.selectExpr(self.group, "facts_from AS record_time")
+            results_from = restarts.selectExpr(self.group, f"results_from AS {self.result_time}")
+            stale = self.table.matching(results_from, batch_id - 1, at_least=self.result_time)
+            with cached(self.facts.matching(facts_from, batch_id, at_least="record_time")) as facts:
+                fresh = lookup(self.derive(facts, batch_id), restarts, [self.group], "inner").where(
+                    F.coalesce(F.col(self.result_time) >= F.col("results_from"), F.lit(True))
+                )
+                self.table.replace(stale, self.continued(fresh), batch_id)
+
+
+class StreamClock:
+    """A stream's own time, the greatest ``record_time`` so far, for deadlines that pass quietly."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._times = Tally(spark, path, "record_time timestamp", F.max)
+
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
+        """Take a batch's records into account."""
+        self._times.add(batch, batch_id)
+
+    def has_passed(self, deadline: Column, batch_id: int) -> Column:
+        """Whether the time was beyond ``deadline`` after the given batch."""
+        return F.coalesce(self._times.read(batch_id).scalar() > deadline, F.lit(False))
+
+    def just_passed(self, deadline: Column, batch_id: int) -> Column:
+        """Whether it was the given batch that took the time beyond ``deadline``."""
+        return self.has_passed(deadline, batch_id) & ~self.has_passed(deadline, batch_id - 1)

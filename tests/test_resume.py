@@ -1,5 +1,8 @@
 """Standing jobs stay exact across late records, stops, and failures in the middle of a batch."""
 
+from collections import defaultdict
+from random import Random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -91,3 +94,20 @@ def test_three_deliveries_in_random_order(spark, tmp_path, monkeypatch, name):
         deliver(tmp_path / "shop", **{table: rows[part::3] for table, rows in tables.items()})
         result = run_failing_after_every_write(monkeypatch, run) if part == 1 else run()
         assert_matches_statement(result, name, data_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["abandoned_cart_alerts", "purchase_velocity_alerts", "purchases_from_carts"]
+)
+def test_deliveries_roughly_in_time_order_continue_from_stored_results(spark, tmp_path, name):
+    tables, draw = awkward_tables(seed=3), Random(3)
+    deliveries = [defaultdict(list) for _ in range(5)]
+    for table in ("interactions", "purchases"):
+        rows = sorted(tables[table], key=lambda row: row["record_time"])
+        for place, row in enumerate(rows):
+            deliveries[int(4 * place / len(rows) + draw.random() ** 4)][table].append(row)
+
+    for delivery in deliveries:
+        data_dir = deliver(tmp_path / "shop", **delivery)
+        result = JOBS[name](spark, data_dir, str(tmp_path / "home"))
+        assert_matches_statement(result, name, data_dir)

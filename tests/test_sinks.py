@@ -99,7 +99,7 @@ def test_replacing_a_group_writes_only_the_differences(spark, tmp_path):
     columns = "grp, id, n"
     table.upsert(values(spark, columns, "'a', 1, 1", "'a', 2, 2", "'a', 3, 3", "'b', 1, 1"), 0)
     fresh = values(spark, columns, "'a', 1, 1", "'a', 2, NULL", "'a', 4, 4")
-    table.replace(values(spark, "grp", "'a'"), fresh, 1)
+    table.replace(table.matching(values(spark, "grp", "'a'"), 0), fresh, 1)
 
     assert bag(table.read()) == Counter([("a", 1, 1), ("a", 2, None), ("a", 4, 4), ("b", 1, 1)])
     updates = table.updates(1).select("id", "withdrawn")

@@ -27,6 +27,11 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
+def folder_name(name: Column) -> Column:
+    """``name`` itself if every file system can hold it, otherwise a digest of it."""
+    return F.when(name.rlike(r"\A[\w.-]{1,200}\z"), name).otherwise(F.sha2(name, 256))
+
+
 def alphanumeric_code(length: int, *seeds: Column) -> Column:
     """Up to ten ASCII letters and digits that depend on nothing but ``seeds``."""
     base = len(ALPHANUMERIC)

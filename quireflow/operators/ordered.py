@@ -160,15 +160,15 @@ class KeyedOrder:
     def scan(self, rows: DataFrame, *within: str, **measures: Measure) -> DataFrame:
         """Add one column per measure. ``within`` names further columns that restart them."""
         keys = [*self.keys, *within]
-        staged = rows.withColumns({name: m.value for name, m in measures.items()})
+        valued = rows.withColumns({name: m.value for name, m in measures.items()})
         if self.is_hot is None:
-            return _evaluate(staged, Window.partitionBy(*keys).orderBy(*self.order), measures)
+            return _evaluate(valued, Window.partitionBy(*keys).orderBy(*self.order), measures)
 
-        staged = self.with_slice(staged)
+        valued = self.with_slice(valued)
         order = F.struct(*self.order)
         across = Window.partitionBy(*keys).orderBy("_slice")
         edges = (
-            staged.where(self.is_hot)
+            valued.where(self.is_hot)
             .groupBy(*keys, "_slice")
             .agg(*[m.summary(F.col(name), order).alias(name) for name, m in measures.items()])
             .withColumns({name: m.inherited(F.col(name), across) for name, m in measures.items()})
@@ -177,7 +177,7 @@ class KeyedOrder:
                 {n: F.when(F.col("_edge") == m.edge, F.col(n)) for n, m in measures.items()}
             )
         )
-        padded = staged.withColumn("_edge", F.lit(_BODY)).unionByName(
+        padded = valued.withColumn("_edge", F.lit(_BODY)).unionByName(
             edges, allowMissingColumns=True
         )
         per_slice = Window.partitionBy(*keys, "_slice").orderBy("_edge", *self.order)

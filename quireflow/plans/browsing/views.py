@@ -14,7 +14,7 @@ from quireflow.plans.terms import BOOKS, VIEW, is_event
 from quireflow.sinks.tables import KeyedTable, ResultTable, combine
 from quireflow.sources.schemas import POSITION
 from quireflow.sources.shop import Shop
-from quireflow.storage import cached
+from quireflow.storage import staged
 from quireflow.streaming.jobs import MicroBatchJob, WindowJob
 
 VIEW_WINDOW = timedelta(seconds=30)
@@ -56,7 +56,7 @@ class TitleViews(MicroBatchJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         per_book = batch.groupBy("book_id").agg(F.count("*").alias("view_count"))
         titled = lookup(per_book, self.books().select("book_id", "title"), ["book_id"])
-        with cached(titled.drop("book_id")) as added:
+        with staged(titled.drop("book_id")) as added:
             so_far = self.table.matching(added.select("title"), batch_id - 1)
             by_title = added.unionByName(so_far).groupBy("title")
             self.table.upsert(by_title.agg(F.sum("view_count").alias("view_count")), batch_id)

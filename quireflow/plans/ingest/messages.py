@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quireflow.functions.text import folder_name
 from quireflow.operators.ordered import running_count, scan
 from quireflow.operators.records import Route, rekey, routed, union_all
 from quireflow.plans.catalog import job
@@ -184,4 +185,5 @@ def route_by_regex(
         "payload",
         "record_time",
     )
-    return write_edition(renamed, f"{home}/topics", "routed_topic")
+    filed = renamed.withColumn("folder", folder_name(F.col("routed_topic")))
+    return write_edition(filed, f"{home}/topics", "folder").drop("folder")

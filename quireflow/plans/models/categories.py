@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quireflow.functions.text import words
 from quireflow.operators.changes import unwrap
 from quireflow.operators.joins import lookup
-from quireflow.operators.ranking import first_per_key, top_per_key
+from quireflow.operators.ranking import first_per_key
 from quireflow.plans.catalog import job
 from quireflow.sources.schemas import POSITION
 from quireflow.sources.shop import Shop
@@ -15,12 +15,12 @@ from quireflow.sources.shop import Shop
 NO_CATEGORY = ("", "None")
 INSERT_OP = "c"
 
-# A word's eleventh category has under a tenth of its uses, and under a hundredth of a vote.
-VOTES_PER_WORD = 10
+# A word says nothing for a category with less than this share of it, so it has at most 20 votes.
+MIN_SHARE = 0.05
 
 
 def word_votes(books: DataFrame) -> DataFrame:
-    """The model: how strongly each title word speaks for the categories it is most used in.
+    """The model: how strongly each title word speaks for each category.
 
     A vote is the square of the category's share of the word's titles, so a word that is at home in
     one category outweighs several that occur everywhere. Counting one title more than there are
@@ -29,10 +29,10 @@ def word_votes(books: DataFrame) -> DataFrame:
     uses = books.select("categories", F.explode(words("title")).alias("word"))
     counts = uses.groupBy("word", "categories").count()
     totals = counts.groupBy("word").agg(F.sum("count").alias("titles"))
-    leading = top_per_key(counts, ["word"], [F.desc("count"), "categories"], VOTES_PER_WORD, "rank")
+    share = F.col("count") / (F.col("titles") + 1)
     # Decimals add up the same in any order, so ties between categories break the same every time.
-    vote = F.pow(F.col("count") / (F.col("titles") + 1), 2).cast("decimal(8, 7)").alias("vote")
-    return leading.join(totals, "word").select("word", "categories", vote)
+    vote = F.pow(share, 2).cast("decimal(8, 7)").alias("vote")
+    return counts.join(totals, "word").where(share >= MIN_SHARE).select("word", "categories", vote)
 
 
 def suggest_categories(titles: DataFrame, stock: DataFrame) -> DataFrame:

@@ -48,12 +48,13 @@ def labelled(trips: DataFrame, cutoff_ms: int) -> DataFrame:
     """
     finished = trips.where((F.col("delivered_ms") < cutoff_ms) & (F.col("duration") > 0))
     examples = finished.select(*NUMBERS, *CATEGORIES, F.log("duration").alias("label"))
-    quartiles = examples.approxQuantile("label", [0.25, 0.75], 0.001)
+    # Labels cut to hundredths take a few thousand values at most, so exact quartiles are cheap.
+    quartiles = examples.agg(F.percentile(F.floor("label", 2), [0.25, 0.75])).first()[0]
     if not quartiles:
         usual = F.log(F.lit(USUAL_TRIP.total_seconds() * 1000)).alias("label")
         stand_in = trips.sparkSession.range(1).select(usual)
         return examples.unionByName(stand_in, allowMissingColumns=True).fillna(0.0)
-    low, high = quartiles
+    low, high = quartiles[0], quartiles[1] + 0.01
     margin = OUTLIER_FENCE * (high - low)
     return examples.where(F.col("label").between(low - margin, high + margin))
 

@@ -21,8 +21,9 @@ from quireflow.sources.schemas import TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import materialize
 
+# What it takes for two books to be related. Shares add up to 1, so no book has over 50 neighbours.
 MIN_SHARED_VISITORS = 2
-NEIGHBOURS_PER_BOOK = 10
+MIN_SHARE_OF_STEPS = 0.02
 
 # Steps added to each book's real ones, so that a book with little traffic has weak neighbours.
 PRIOR_STEPS = 10
@@ -34,7 +35,7 @@ _INTEREST = ("customer_email", "book_id")
 
 
 def related_books(signals: DataFrame) -> DataFrame:
-    """Each book's nearest neighbours, scored by their share of the steps to and from it."""
+    """Each book's neighbours, scored by their share of the steps to and from it."""
     steps = scan(signals, ["customer_email"], TIME_ORDER, neighbour=previous(F.col("book_id")))
     pair = F.sort_array(F.array("book_id", "neighbour")).alias("pair")
     links = (
@@ -46,15 +47,13 @@ def related_books(signals: DataFrame) -> DataFrame:
     )
     links = materialize(links, "links")
     traffic = links.groupBy("book_id").agg(F.sum("visitors").alias("steps"))
-    nearest = top_per_key(
-        links.where(F.col("visitors") >= MIN_SHARED_VISITORS),
-        ["book_id"],
-        [F.desc("visitors"), "neighbour"],
-        NEIGHBOURS_PER_BOOK,
-        "rank",
+    shared = links.where(F.col("visitors") >= MIN_SHARED_VISITORS)
+    share = F.col("visitors") / (F.col("steps") + PRIOR_STEPS)
+    return (
+        lookup(shared, traffic, ["book_id"], "inner")
+        .select("book_id", "neighbour", share.alias("score"))
+        .where(F.col("score") >= MIN_SHARE_OF_STEPS)
     )
-    score = F.col("visitors") / (F.col("steps") + PRIOR_STEPS)
-    return nearest.join(traffic, "book_id").select("book_id", "neighbour", score.alias("score"))
 
 
 def popular_books(seen: DataFrame, count: int) -> DataFrame:

@@ -14,7 +14,7 @@ from quireflow.sinks.logs import SEED_BATCH, BatchLog
 from quireflow.sinks.tables import KeyedTable, ResultTable, keep_all, keep_last
 from quireflow.sources.schemas import ARRIVAL_ORDER, POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
-from quireflow.storage import cached
+from quireflow.storage import staged
 from quireflow.streaming.jobs import MicroBatchJob, interleave, strand
 
 CUSTOMER_FIELDS = ("first_name", "last_name", "email", "city", "country")
@@ -114,7 +114,7 @@ class HistoricEnrichment(MicroBatchJob):
         if self.purchases.starts_at(batch_id):
             self._revise(new, self.versions.read(batch_id), batch_id)
             return
-        with cached(new.unionByName(self._overtaken(batch_id))) as due:
+        with staged(new.unionByName(self._overtaken(batch_id))) as due:
             self._revise(due, self.versions.matching(due.select("customer_id"), batch_id), batch_id)
 
     def result(self) -> DataFrame:
@@ -188,7 +188,7 @@ class EnrichedOrders(MicroBatchJob):
             self._revise(self.orders.written(batch_id), self.customers.read(batch_id), batch_id)
             return
         changed = self.customers.written(batch_id).select("customer_id")
-        with cached(self.orders.affected(changed, batch_id)) as orders:
+        with staged(self.orders.affected(changed, batch_id)) as orders:
             customers = self.customers.matching(orders.select("customer_id"), batch_id)
             self._revise(orders, customers, batch_id)
 

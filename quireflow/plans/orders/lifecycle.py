@@ -9,7 +9,7 @@ from quireflow.plans.terms import DELIVERED, LOST, UNDERWAY, has_status
 from quireflow.sinks.tables import KeyedTable, ResultTable, combine, keep_last
 from quireflow.sources.schemas import ARRIVAL_ORDER, POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
-from quireflow.storage import cached
+from quireflow.storage import staged
 from quireflow.streaming.jobs import MicroBatchJob, TableJob, interleave, strand
 
 # An order is at the first of these stages that it has a time for.
@@ -81,7 +81,7 @@ class OrderLifecycle(MicroBatchJob):
         if self.orders.starts_at(batch_id):
             self._revise(self.orders.written(batch_id), reported, batch_id)
             return
-        with cached(self.orders.affected(reported.select("packet"), batch_id)) as orders:
+        with staged(self.orders.affected(reported.select("packet"), batch_id)) as orders:
             self._revise(orders, self.packets.matching(orders.select("packet"), batch_id), batch_id)
 
     def result(self) -> DataFrame:

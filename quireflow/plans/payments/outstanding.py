@@ -23,7 +23,7 @@ from quireflow.sinks.logs import Tally, write_edition
 from quireflow.sinks.tables import ResultTable
 from quireflow.sources.schemas import POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
-from quireflow.storage import cached, materialize, scratch_folder
+from quireflow.storage import materialize, scratch_folder, staged
 from quireflow.streaming.matching import MatchingJob
 
 logger = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ class OutstandingPayments(MatchingJob):
         change = F.when(is_new, amount - F.col("paid")).otherwise(-F.col("newly_paid"))
         opened = is_new & (F.col("matches") == 0)
         cleared = ~is_new & (F.col("matches") > 0) & (F.col("matches") == F.col("new_matches"))
-        with cached(sums) as debts:
+        with staged(sums) as debts:
             self.unpaid.upsert(debts.where(opened | cleared), batch_id, withdrawn=cleared)
             self.balance.add(debts.select(change.alias("amount")), batch_id)
         if logger.isEnabledFor(logging.INFO):

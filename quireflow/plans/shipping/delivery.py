@@ -93,7 +93,8 @@ class ShippingTimes(MatchingJob):
             added = added.unionByName(pair_totals(waiting, underway.where("is_new"), self.band))
         self.totals.add(added, batch_id)
         if logger.isEnabledFor(logging.INFO):
-            logger.info("average delivery time: %s ms", self.result().first().average_ms)
+            (average,) = self.totals.read(batch_id).select(_average()).first()
+            logger.info("average delivery time: %s ms", average)
 
     def result(self) -> DataFrame:
         return self.totals.read().select("*", _average())

@@ -53,6 +53,8 @@ class BatchLog:
 
     def newest(self, through: int | None = None) -> DataFrame:
         """The records of the last batch, or of the last one not beyond batch ``through``."""
+        if through is not None and storage.exists(self.spark, batch_folder(self.path, through)):
+            return self.read([through])
         stored = stored_batches(self.spark, self.path)
         return self.read([number for number in stored if through is None or number <= through][-1:])
 

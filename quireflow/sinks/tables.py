@@ -22,6 +22,7 @@ from quireflow.operators.ranking import first_per_key, last_per_key
 from quireflow.sinks.logs import SEED_BATCH
 
 FOLDERS_PER_MERGE = 8
+MERGE_LEVELS = 6
 
 # Merged folders are sorted by *zone*, a hash of the first key, so that Parquet can skip the row
 # groups that a lookup does not ask for. A lookup in more zones than the limit scans them all.
@@ -70,6 +71,17 @@ class _Span(NamedTuple):
     last: int
 
 
+def _spans_holding(batch_id: int) -> list[_Span]:
+    """The folders that hold a batch or one day will, from the widest to the batch's own."""
+    widths = [FOLDERS_PER_MERGE**level for level in range(MERGE_LEVELS, -1, -1)]
+    firsts = [batch_id - (batch_id - SEED_BATCH) % width for width in widths]
+    return [_Span(first, first + width - 1) for first, width in zip(firsts, widths)]
+
+
+def _spans_ending_with(batch_id: int) -> list[_Span]:
+    return [span for span in _spans_holding(batch_id) if span.last == batch_id]
+
+
 class KeyedTable:
     """A table whose rows for a key are reduced by a ``Merge`` rule, across all batches."""
 
@@ -89,7 +101,7 @@ class KeyedTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge a batch into the table unless it is there. Returns whether this call stored it."""
-        if any(span.first <= batch_id <= span.last for span in self._spans()):
+        if any(map(self._is_stored, _spans_holding(batch_id))):
             return False
         self._compact_before(batch_id)
         fields = self.schema.toNullable()
@@ -154,7 +166,9 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """Folders that a merged one has replaced, and that a retention policy may remove."""
-        return [self._folder(span) for span in sorted(set(self._spans()) - set(self._cover(None)))]
+        stored = set(self._spans())
+        needed = self._cover(max((span.last for span in stored), default=SEED_BATCH))
+        return [self._folder(span) for span in sorted(stored.difference(needed))]
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows, self.keys).select(*self.schema.names)
@@ -169,13 +183,20 @@ class KeyedTable:
         names = [n for n in storage.children(self.spark, self.path) if n.startswith("batches-")]
         return [_Span(*[int(end) + SEED_BATCH for end in name.split("-")[1:]]) for name in names]
 
+    def _is_stored(self, span: _Span) -> bool:
+        return storage.exists(self.spark, self._folder(span))
+
     def _cover(self, through: int | None) -> list[_Span]:
-        """The fewest folders that hold each batch up to ``through`` exactly once."""
-        cover: list[_Span] = []
-        for span in sorted(self._spans(), key=lambda span: (span.first, -span.last)):
-            in_reach = through is None or span.last <= through
-            if in_reach and (not cover or span.first > cover[-1].last):
-                cover.append(span)
+        """The fewest folders that hold each batch up to ``through`` exactly once.
+
+        Their names follow from that number, so a running job never lists all that it has written.
+        """
+        cover, last = [], self.next_batch() - 1 if through is None else through
+        while last >= SEED_BATCH:
+            if widest := next(filter(self._is_stored, _spans_ending_with(last)), None):
+                cover.append(widest)
+                last = widest.first
+            last -= 1
         return cover
 
     def _scan(self, spans: Sequence[_Span]) -> DataFrame:
@@ -186,11 +207,8 @@ class KeyedTable:
         return storage.publish(self.spark, self._folder(span), rows.write.parquet)
 
     def _compact_before(self, batch_id: int) -> None:
-        earlier, width = batch_id - SEED_BATCH, 1
-        while earlier and earlier % (width * FOLDERS_PER_MERGE) == 0:
-            width *= FOLDERS_PER_MERGE
-        if width > 1:
-            merged = _Span(batch_id - width, batch_id - 1)
+        merged = _spans_ending_with(batch_id - 1)[0]
+        if SEED_BATCH <= merged.first < merged.last:
             parts = [span for span in self._cover(merged.last) if span.first >= merged.first]
             rows = self._zoned(self._reduce(self._scan(parts)))
             # The second hash lets a key that keeps very many rows span several files.

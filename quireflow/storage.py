@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -98,17 +98,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint, the
     copy has a known size for join planning, and later passes read only the columns they need.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for all the actions inside the ``with`` block."""
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for a ``with`` block, so standing jobs pile nothing up."""
+    folder = scratch_folder(rows.sparkSession, "staged")
     try:
-        yield rows
+        yield _stored(rows, folder)
     finally:
-        rows.unpersist()
+        file_system, made_here = _locate(rows.sparkSession, folder)
+        file_system.delete(made_here, True)
+        file_system.cancelDeleteOnExit(made_here)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return read_folders(rows.sparkSession, rows.schema, [f"{folder}/rows"])

@@ -144,7 +144,7 @@ class CheckedLogJob(MicroBatchJob):
         self.quarantine = BatchLog(self.spark, f"{self.home}/quarantine", rejected.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with storage.cached(batch) as records:
+        with storage.staged(batch) as records:
             self.log.append(records.where(F.col("reason").isNull()), batch_id)
             self.quarantine.append(records.where(F.col("reason").isNotNull()), batch_id)
 

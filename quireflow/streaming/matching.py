@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quireflow.functions.times import micros
 from quireflow.operators.bands import Band
 from quireflow.sinks.tables import KeyedTable, keep_all
-from quireflow.storage import cached
+from quireflow.storage import staged
 from quireflow.streaming.jobs import MicroBatchJob
 
 
@@ -39,7 +39,7 @@ class MatchingJob(MicroBatchJob):
             self.settle(new, batch_id)
             return
         earlier = self._within_reach(new, batch_id).withColumn("is_new", F.lit(False))
-        with cached(new.unionByName(earlier)) as records:
+        with staged(new.unionByName(earlier)) as records:
             self.settle(records, batch_id)
 
     def _within_reach(self, new: DataFrame, batch_id: int) -> DataFrame:

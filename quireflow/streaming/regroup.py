@@ -15,7 +15,7 @@ from quireflow.operators.joins import lookup
 from quireflow.sinks.logs import Tally
 from quireflow.sinks.tables import KeyedTable, Merge, ResultTable, keep_first
 from quireflow.sources.schemas import TIME_ORDER
-from quireflow.storage import cached
+from quireflow.storage import staged
 from quireflow.streaming.jobs import MicroBatchJob
 
 
@@ -55,8 +55,8 @@ class RegroupJob(MicroBatchJob):
     def revise(self, touched: DataFrame, batch_id: int) -> None:
         """Bring the stored results in line with the facts."""
         with (
-            cached(touched.select(self.group).distinct()) as groups,
-            cached(self.facts.matching(groups, batch_id)) as facts,
+            staged(touched.select(self.group).distinct()) as groups,
+            staged(self.facts.matching(groups, batch_id)) as facts,
         ):
             stale = self.table.matching(groups, batch_id - 1)
             self.table.replace(stale, self.derive(facts, batch_id), batch_id)
@@ -96,11 +96,11 @@ class TimelineJob(RegroupJob):
 
     def revise(self, touched: DataFrame, batch_id: int) -> None:
         changes = touched.groupBy(self.group).agg(F.min("record_time").alias("changed_at"))
-        with cached(self.restarts(changes, batch_id)) as restarts:
+        with staged(self.restarts(changes, batch_id)) as restarts:
             facts_from = restarts.selectExpr(self.group, "facts_from AS record_time")
             results_from = restarts.selectExpr(self.group, f"results_from AS {self.result_time}")
             stale = self.table.matching(results_from, batch_id - 1, at_least=self.result_time)
-            with cached(self.facts.matching(facts_from, batch_id, at_least="record_time")) as facts:
+            with staged(self.facts.matching(facts_from, batch_id, at_least="record_time")) as facts:
                 fresh = lookup(self.derive(facts, batch_id), restarts, [self.group], "inner").where(
                     F.coalesce(F.col(self.result_time) >= F.col("results_from"), F.lit(True))
                 )

@@ -111,7 +111,7 @@ class _Maker(Random):
                 "source": {"file": "f", "pos": 4},
             },
             "payment-retry": {},
-            "a/b=c d": {},
+            "é/📚=c " * 50: {},
         }
         topic = self.choice(list(values))
         payload = self.maybe(self.serialized(self.damaged(values[topic])), 0.95)

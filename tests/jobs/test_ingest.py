@@ -206,5 +206,5 @@ def test_each_topic_gets_a_table_with_only_its_own_columns(spark, awkward_shop,
 def test_routes_are_parameters_and_each_destination_is_a_folder(spark, awkward_shop, tmp_path):
     routes = [("p.*", "money"), ("[^m].*", "rest")]
     messages.route_by_regex(spark, awkward_shop, str(tmp_path), routes)
-    folders = {path.name for path in tmp_path.glob("topics/batch-*/routed_topic=*")}
-    assert folders == {"routed_topic=money", "routed_topic=rest"}
+    folders = {path.name for path in tmp_path.glob("topics/batch-*/folder=*")}
+    assert folders == {"folder=money", "folder=rest"}

@@ -57,10 +57,13 @@ def _plain(value):
     return value
 
 
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as a multiset of tuples, with times in UTC and lists as tuples."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return Counter(_plain(row) for row in table.to_pylist())
+    return Counter(_plain(row) for row in _as_table(rows).to_pylist())
 
 
 def _type_name(data_type: pa.DataType) -> str:
@@ -71,9 +74,9 @@ def _type_name(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> int:
+def assert_matches_statement(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> int:
     """Check column names, column types and rows against the statement. Returns the row count."""
-    actual = result.toArrow()
+    actual = _as_table(result)
     with connect(data_dir) as session:
         expected = session.sql(STATEMENTS[name]).to_arrow_table()
     assert _type_name(pa.struct(actual.schema)) == _type_name(pa.struct(expected.schema))

@@ -1,6 +1,7 @@
 """The session and the data sets that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from quireflow.operators.skew import MIN_HOT_ROWS_SETTING
 from quireflow.session import build_session
 from tests.awkward import awkward_tables
+from tests.helpers import session_settings
 from tests.shops import deliver
 
 
@@ -24,18 +26,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    originals = {}
-
-    def change(name: str, value: object) -> None:
-        originals.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in originals.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_settings(spark, {name: value}))
 
 
 @pytest.fixture

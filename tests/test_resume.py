@@ -1,15 +1,19 @@
 """Standing jobs stay exact across late records, stops, and failures in the middle of a batch."""
 
 from collections import defaultdict
+from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quireflow import storage
+from quireflow.operators.skew import MIN_HOT_ROWS_SETTING
 from quireflow.plans.catalog import all_jobs
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_statement
+from tests.helpers import run_side_by_side, session_settings
 from tests.shops import deliver
 
 JOBS = all_jobs()
@@ -23,10 +27,12 @@ LOOKUP_JOBS = [
     "search_export_purchases",
     "views_per_title",
 ]
+# These write through Spark's own file sink, so they are stopped and resumed but not made to fail.
+FILE_SINK_JOBS = ["big_purchase_alerts", "delivery_times_stream", "interaction_archive"]
 STANDING_JOBS = [
     *LOOKUP_JOBS,
+    *FILE_SINK_JOBS,
     "abandoned_cart_alerts",
-    "big_purchase_alerts",
     "book_catalog_import",
     "book_table_sync",
     "browse_sessions_stream",
@@ -35,9 +41,7 @@ STANDING_JOBS = [
     "customer_file_import",
     "customer_table_sync",
     "customers_per_city_live",
-    "delivery_times_stream",
     "enriched_orders_refresh",
-    "interaction_archive",
     "interaction_dedup_stream",
     "order_lifecycle",
     "outstanding_payments_stream",
@@ -56,50 +60,55 @@ STANDING_JOBS = [
     "trending_books_sliding",
     "views_per_category_30s",
 ]
+TIMELINE_JOBS = ["abandoned_cart_alerts", "purchase_velocity_alerts", "purchases_from_carts"]
 
 
 class StagedFailure(Exception):
     """Stands for the loss of the whole application."""
 
 
-def run_failing_after_every_write(monkeypatch, run):
-    """Restart ``run`` until it gets through, failing it each time it has stored something new."""
-    publish = storage.publish
+class Saboteur:
+    """Stands in for ``storage.publish``, and fails chosen jobs after each new write."""
 
-    def publish_then_fail(*arguments) -> bool:
-        if publish(*arguments):
+    def __init__(self):
+        self._publish, self._homes = storage.publish, set()
+
+    def __call__(self, spark, target: str, write) -> bool:
+        is_new = self._publish(spark, target, write)
+        if is_new and target.startswith(tuple(self._homes)):
             raise StagedFailure("staged failure")
-        return False
+        return is_new
 
-    with monkeypatch.context() as patch:
-        patch.setattr(storage, "publish", publish_then_fail)
-        for _ in range(10):
+    def restart_until_done(self, run, home: str):
+        self._homes.add(home)
+        for attempt in range(10):
             try:
-                return run()
+                result = run()
             except (StagedFailure, StreamingQueryException) as failure:
                 assert "staged failure" in str(failure)
-    pytest.fail("the job keeps writing what it has written before")
+            else:
+                self._homes.remove(home)
+                return result, attempt
+        pytest.fail("the job keeps writing what it has written before")
 
 
-@pytest.mark.parametrize("name", STANDING_JOBS)
-def test_three_deliveries_in_random_order(spark, tmp_path, monkeypatch, name):
-    tables = awkward_tables(seed=2)
+def check_random_deliveries(spark, folder: Path, saboteur: Saboteur, name: str) -> None:
+    tables, home = awkward_tables(seed=2), str(folder / name / "home")
     whole = SNAPSHOTS | CHANGE_LOGS if name in LOOKUP_JOBS else SNAPSHOTS
-    data_dir = deliver(tmp_path / "shop", **{table: tables.pop(table) for table in whole})
-
-    def run():
-        return JOBS[name](spark, data_dir, str(tmp_path / "home"))
+    data_dir = deliver(folder / name, **{table: tables.pop(table) for table in whole})
+    run = partial(JOBS[name], spark, data_dir, home)
 
     for part in range(3):
-        deliver(tmp_path / "shop", **{table: rows[part::3] for table, rows in tables.items()})
-        result = run_failing_after_every_write(monkeypatch, run) if part == 1 else run()
+        deliver(folder / name, **{table: rows[part::3] for table, rows in tables.items()})
+        if part == 1:
+            result, failures = saboteur.restart_until_done(run, home)
+            assert failures > 0 or name in FILE_SINK_JOBS
+        else:
+            result = run()
         assert_matches_statement(result, name, data_dir)
 
 
-@pytest.mark.parametrize(
-    "name", ["abandoned_cart_alerts", "purchase_velocity_alerts", "purchases_from_carts"]
-)
-def test_deliveries_roughly_in_time_order_continue_from_stored_results(spark, tmp_path, name):
+def check_ordered_deliveries(spark, folder: Path, name: str) -> None:
     tables, draw = awkward_tables(seed=3), Random(3)
     deliveries = [defaultdict(list) for _ in range(5)]
     for table in ("interactions", "purchases"):
@@ -108,6 +117,30 @@ def test_deliveries_roughly_in_time_order_continue_from_stored_results(spark, tm
             deliveries[int(4 * place / len(rows) + draw.random() ** 4)][table].append(row)
 
     for delivery in deliveries:
-        data_dir = deliver(tmp_path / "shop", **delivery)
-        result = JOBS[name](spark, data_dir, str(tmp_path / "home"))
-        assert_matches_statement(result, name, data_dir)
+        data_dir = deliver(folder / name, **delivery)
+        assert_matches_statement(JOBS[name](spark, data_dir, f"{data_dir}/home"), name, data_dir)
+
+
+@pytest.fixture(scope="module")
+def random_deliveries(request, spark, tmp_path_factory):
+    folder, saboteur = tmp_path_factory.mktemp("random"), Saboteur()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "publish", saboteur)
+        return run_side_by_side(request, partial(check_random_deliveries, spark, folder, saboteur))
+
+
+@pytest.fixture(scope="module")
+def ordered_deliveries(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("ordered")
+    with session_settings(spark, {MIN_HOT_ROWS_SETTING: 0}):
+        return run_side_by_side(request, partial(check_ordered_deliveries, spark, folder))
+
+
+@pytest.mark.parametrize("name", STANDING_JOBS)
+def test_deliveries_in_random_order_with_a_failure_after_every_write(random_deliveries, name):
+    random_deliveries[name].result()
+
+
+@pytest.mark.parametrize("name", TIMELINE_JOBS)
+def test_deliveries_roughly_in_time_order_continue_from_stored_results(ordered_deliveries, name):
+    ordered_deliveries[name].result()

@@ -3,26 +3,49 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from quireflow.operators.skew import MIN_HOT_ROWS_SETTING
 from quireflow.plans.catalog import all_jobs
 from tests.compare import STATEMENTS, assert_matches_statement
+from tests.helpers import run_side_by_side, session_settings
 from tests.plans import plan_of
 
 JOBS = all_jobs()
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plan behind each Parquet write, intermediate results and micro-batches included."""
-    plans, write = [], DataFrameWriter.parquet
+def costly_steps(rows: DataFrame) -> set[str]:
+    return set(re.findall(r"CartesianProduct|NestedLoopJoin|\w*EvalPython", plan_of(rows)))
 
-    def record_then_write(writer: DataFrameWriter, path: str) -> None:
-        plans.append(plan_of(writer._df))
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_data):
+    """Each job's rows and final plan. A costly step in anything it writes on the way fails it."""
+    write = DataFrameWriter.parquet
+
+    def check_then_write(writer: DataFrameWriter, path: str) -> None:
+        assert not costly_steps(writer._df)
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_then_write)
-    return plans
+    def run(name: str):
+        result = JOBS[name](spark, str(sample_data / "sf0.01"))
+        return result.toArrow(), costly_steps(result)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_then_write)
+        return run_side_by_side(request, run)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_shop):
+    settings = {MIN_HOT_ROWS_SETTING: 0, "spark.sql.session.timeZone": "America/New_York"}
+    with session_settings(spark, settings):
+        return run_side_by_side(request, lambda name: JOBS[name](spark, awkward_shop).toArrow())
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_shop):
+    return run_side_by_side(request, lambda name: JOBS[name](spark, empty_shop).toArrow())
 
 
 def test_every_statement_belongs_to_a_job():
@@ -30,29 +53,22 @@ def test_every_statement_belongs_to_a_job():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_shop(spark, sample_data, written_plans, name):
-    data_dir = str(sample_data / "sf0.01")
-    result = JOBS[name](spark, data_dir)
-    assert_matches_statement(result, name, data_dir)
-    plans = "\n".join([plan_of(result), *written_plans])
-    costly = set(re.findall(r"CartesianProduct|NestedLoopJoin|\w*EvalPython", plans))
+def test_on_the_sample_shop(sample_results, sample_data, name):
+    rows, costly = sample_results[name].result()
+    assert_matches_statement(rows, name, sample_data / "sf0.01")
     # Reading frames back is the one step that runs in Python, and it does so in Arrow batches.
     assert costly == ({"ArrowEvalPython"} if name == "purchase_frames_publish" else set())
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_hot_keys_in_another_time_zone(
-    spark, awkward_shop, slicing, configure, name
-):
-    configure("spark.sql.session.timeZone", "America/New_York")
-    result = JOBS[name](spark, awkward_shop)
-    assert assert_matches_statement(result, name, awkward_shop) > 0
+def test_on_awkward_rows_with_hot_keys_in_another_time_zone(awkward_results, awkward_shop, name):
+    assert assert_matches_statement(awkward_results[name].result(), name, awkward_shop) > 0
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {"shop_application_run"}))
-def test_without_any_input(spark, empty_shop, name):
-    result = JOBS[name](spark, empty_shop)
+def test_without_any_input(empty_results, empty_shop, name):
+    rows = empty_results[name].result()
     if name in STATEMENTS:
-        assert_matches_statement(result, name, empty_shop)
+        assert_matches_statement(rows, name, empty_shop)
     else:
-        assert result.isEmpty()
+        assert len(rows) == 0

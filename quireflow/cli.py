@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[source, result], help="run a Spark SQL query")
     sql.add_argument("statement")
+    sql.add_argument("--home", help="the home given to follow, to query its jobs' results by name")
     sql.set_defaults(command=_sql)
     return parser
 
@@ -101,7 +102,8 @@ def _follow(arguments: argparse.Namespace) -> None:
 
 def _sql(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    register_views(Shop(spark, arguments.data))
+    home = arguments.home and generation(spark, arguments.home, replay=False)
+    register_views(Shop(spark, arguments.data), home)
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 

@@ -99,13 +99,13 @@ def _add_chained_jobs(app: Application, shop: Shop) -> None:
     )
     app.add(
         "views_per_title",
-        lambda books, home: views.TitleViews(shop.stream("interactions"), books.result, home),
+        lambda books, home: views.TitleViews(shop.stream("interactions"), books.rows_for, home),
         "book_table_sync",
     )
     app.add(
         "purchase_enriched",
         lambda customers, home: enrichment.PurchaseEnrichment(
-            shop.stream("purchases"), customers.result, home
+            shop.stream("purchases"), customers.rows_for, home
         ),
         "customer_table_sync",
     )

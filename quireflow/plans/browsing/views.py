@@ -1,6 +1,5 @@
 """Live counts of book views."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,7 @@ from quireflow.functions.times import micros, utc_text, window_number
 from quireflow.operators.joins import lookup
 from quireflow.operators.ranking import top_per_key
 from quireflow.plans.catalog import job
-from quireflow.plans.terms import BOOKS, VIEW, is_event
+from quireflow.plans.terms import BOOKS, VIEW, TableReader, is_event
 from quireflow.sinks.tables import KeyedTable, ResultTable, combine
 from quireflow.sources.schemas import POSITION
 from quireflow.sources.shop import Shop
@@ -40,13 +39,11 @@ def views_per_category_30s(
 class TitleViews(MicroBatchJob):
     """Counts views per title, and emits the new count of every title that a batch touched.
 
-    ``books`` is asked for the book table at each batch. Views are counted per book before they are
-    looked up, so a best seller is one row in the join.
+    ``books`` is asked afresh at each batch. Views are counted per book before they are looked up,
+    so a best seller is one row in the join.
     """
 
-    def __init__(
-        self, interactions: DataFrame, books: Callable[[], DataFrame], home: str | None = None
-    ):
+    def __init__(self, interactions: DataFrame, books: TableReader, home: str | None = None):
         super().__init__(interactions.where(is_event(VIEW)).select("book_id"), home)
         self.books = books
         self.table = ResultTable(
@@ -55,8 +52,8 @@ class TitleViews(MicroBatchJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         per_book = batch.groupBy("book_id").agg(F.count("*").alias("view_count"))
-        titled = lookup(per_book, self.books().select("book_id", "title"), ["book_id"])
-        with staged(titled.drop("book_id")) as added:
+        titled = lookup(per_book, self.books(per_book.select("book_id")), ["book_id"])
+        with staged(titled.select("title", "view_count")) as added:
             so_far = self.table.matching(added.select("title"), batch_id - 1)
             by_title = added.unionByName(so_far).groupBy("title")
             self.table.upsert(by_title.agg(F.sum("view_count").alias("view_count")), batch_id)
@@ -69,7 +66,7 @@ class TitleViews(MicroBatchJob):
 def views_per_title(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep a running count of views per current title. Unknown books share the null title."""
     shop = Shop(spark, data_dir)
-    counts = TitleViews(shop.stream("interactions"), lambda: BOOKS.current(shop, "title"), home)
+    counts = TitleViews(shop.stream("interactions"), lambda _: BOOKS.current(shop, "title"), home)
     return counts.catch_up().result()
 
 

@@ -34,6 +34,10 @@ class TableSync(TableJob):
     def result(self) -> DataFrame:
         return unwrap(self.table.read(), *self.table.keys)
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys, without merging the rest of the table."""
+        return unwrap(self.table.matching(keys), *self.table.keys)
+
 
 class CustomerSync(TableSync):
     """Keeps the customer table, and republishes its changes keyed by the customer's id."""

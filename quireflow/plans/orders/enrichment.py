@@ -1,7 +1,5 @@
 """Purchases together with their customer. An unknown or deleted customer leaves nulls."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from quireflow.functions.text import full_name
 from quireflow.operators.changes import narrow_images, unwrap
 from quireflow.operators.joins import as_of, lookup
 from quireflow.plans.catalog import job
-from quireflow.plans.terms import CUSTOMERS
+from quireflow.plans.terms import CUSTOMERS, TableReader
 from quireflow.sinks.logs import SEED_BATCH, BatchLog
 from quireflow.sinks.tables import KeyedTable, ResultTable, keep_all, keep_last
 from quireflow.sources.schemas import ARRIVAL_ORDER, POSITION, TIME_ORDER
@@ -43,19 +41,17 @@ def enrich(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 class PurchaseEnrichment(MicroBatchJob):
     """Appends each purchase record, with its customer, to a log that other jobs follow.
 
-    ``customers`` is asked for the table at each batch. A plain join of the stream to a table would
+    ``customers`` is asked afresh at each batch. A plain join of the stream to a table would
     keep the table's first file listing for ever, and could not split a hot customer.
     """
 
-    def __init__(
-        self, purchases: DataFrame, customers: Callable[[], DataFrame], home: str | None = None
-    ):
+    def __init__(self, purchases: DataFrame, customers: TableReader, home: str | None = None):
         super().__init__(purchases.select(*_PURCHASE_FIELDS), home)
         self.customers = customers
         self.log = BatchLog(self.spark, f"{self.home}/purchase-enriched", _ENRICHED_RECORD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(enrich(batch, self.customers()), batch_id)
+        self.log.append(enrich(batch, self.customers(batch.select("customer_id"))), batch_id)
 
     def result(self) -> DataFrame:
         return self.log.read()
@@ -64,7 +60,7 @@ class PurchaseEnrichment(MicroBatchJob):
 def enriched_log(shop: Shop, home: str | None) -> BatchLog:
     """Bring the log of enriched purchases up to date, against the customers after all changes."""
     enrichment = PurchaseEnrichment(
-        shop.stream("purchases"), lambda: CUSTOMERS.current(shop, *CUSTOMER_FIELDS), home
+        shop.stream("purchases"), lambda _: CUSTOMERS.current(shop, *CUSTOMER_FIELDS), home
     )
     return enrichment.catch_up().log
 

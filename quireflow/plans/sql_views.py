@@ -1,15 +1,18 @@
 """The shop's logs and tables under SQL names, for ad hoc queries."""
 
+from quireflow import storage
+from quireflow.plans.application import shop_application
 from quireflow.plans.terms import BOOKS, CUSTOMERS, latest_orders, latest_payments
 from quireflow.sources.schemas import TABLES
 from quireflow.sources.shop import Shop
 
 
-def register_views(shop: Shop) -> None:
+def register_views(shop: Shop, home: str | None = None) -> None:
     """Create temporary views for ``spark.sql``.
 
     Each input is a view under its own name and, as a stream, under that name plus ``_stream``.
-    ``book``, ``customer``, ``purchase`` and ``payment`` hold the current row for each key.
+    ``book``, ``customer``, ``purchase`` and ``payment`` hold the current row for each key. Given
+    the application's ``home``, what each standing job has stored so far is a view under its name.
     """
     views = {
         **{table: shop.read(table) for table in TABLES},
@@ -19,5 +22,9 @@ def register_views(shop: Shop) -> None:
         "purchase": latest_orders(shop.read("purchases")),
         "payment": latest_payments(shop.read("payments")),
     }
+    if home:
+        app = shop_application(shop, home)
+        started = app.inputs.keys() & storage.children(shop.spark, home)
+        views |= {name: app.job(name).result() for name in started}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

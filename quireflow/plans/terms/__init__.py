@@ -1,5 +1,6 @@
 """The shop's shared vocabulary: what counts as an order, a payment, a view or a current row."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -25,6 +26,9 @@ MATCH_WITHIN = timedelta(minutes=5)
 # The moment that jobs rewind to, restore, or train up to unless they are given another.
 DEFAULT_MOMENT = datetime(2024, 3, 4, tzinfo=UTC)
 
+# Gives a table's current rows: at least those of the keys that it is passed.
+TableReader = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class CapturedTable:

@@ -114,7 +114,9 @@ class KeyedTable:
         rows = self._scan(spans).drop("_zone")
         return self._reduce(rows) if len(spans) > 1 else rows
 
-    def matching(self, wanted: DataFrame, through: int, at_least: str | None = None) -> DataFrame:
+    def matching(
+        self, wanted: DataFrame, through: int | None = None, at_least: str | None = None
+    ) -> DataFrame:
         """The rows after batch ``through`` that agree with some row of ``wanted`` on its columns.
 
         The column ``at_least`` is a lower bound instead, and null there means none. Only matching

@@ -77,7 +77,7 @@ def test_each_batch_emits_the_new_counts_of_its_own_titles(spark, tmp_path):
     for books in ("ac", "b"):
         deliver(tmp_path / "shop", interactions=[interaction(0, ord(b), "view", b) for b in books])
         job = TitleViews(
-            shop.stream("interactions"), lambda: shop.read("inventory_books"), f"{tmp_path}/home"
+            shop.stream("interactions"), lambda _: shop.read("inventory_books"), f"{tmp_path}/home"
         ).catch_up()
     assert job.table.updates(1).select("title", "view_count").collect() == [("X", 2)]
 

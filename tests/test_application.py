@@ -117,6 +117,13 @@ def test_sql_sees_logs_and_current_tables(spark, awkward_shop, tmp_path):
     assert spark.table("payments_stream").isStreaming
 
 
+def test_sql_sees_what_standing_jobs_have_stored(spark, awkward_shop, tmp_path):
+    name, home, out = "payment_totals_5s", str(tmp_path / "home"), str(tmp_path / "out")
+    shop_application(Shop(spark, awkward_shop), cli.generation(spark, home, False)).catch_up([name])
+    cli.main(["sql", f"TABLE {name}", "--data", awkward_shop, "--home", home, "--output", out])
+    assert_matches_statement(spark.read.parquet(out), name, awkward_shop)
+
+
 def test_the_list_describes_every_job(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

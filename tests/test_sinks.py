@@ -107,6 +107,7 @@ def test_replacing_a_group_writes_only_the_differences(spark, tmp_path):
 
 
 def test_bulk_files_keep_any_text_and_can_be_split_anywhere(spark, tmp_path, configure):
+    # Made up for the test: one text poses as a delete action.
     texts = [None, "", '\n{ "delete": {"_id": "0"} }\n', 'quote " slash \\', "📚 \r\0"]
     rows = [(str(number), texts[number % 5], at(number)) for number in range(200)]
     export = BulkExport(spark, str(tmp_path), "notes", "note string")

@@ -99,16 +99,18 @@ def band_sums(
 
     Each keyword names a new column and gives a value of the right records and the band. A sum is
     the difference of two running totals, 0 without a match, so a key costs one sort whatever the
-    number of its pairs. Left records must be distinct, as their log positions make them.
+    number of its pairs. Left records must be distinct, as their log positions make them. Both sides
+    may be the same DataFrame, which is then read and sorted only once.
     """
     values = [value.alias(name) for name, (value, _) in sums.items()]
     bands = {name: band for name, (_, band) in sums.items()}
-    amounts = right.select(*keys, *TIME_ORDER, *values, F.lit(False).alias("_is_left"))
-    timeline = (
-        left.withColumn("_is_left", F.lit(True))
-        .unionByName(amounts, allowMissingColumns=True)
-        .withColumn("_at", F.unix_micros("record_time"))
-    )
+    timeline = left.withColumn("_is_left", F.lit(True))
+    if right is left:
+        timeline = timeline.select("*", *values)
+    else:
+        amounts = right.select(*keys, *TIME_ORDER, *values, F.lit(False).alias("_is_left"))
+        timeline = timeline.unionByName(amounts, allowMissingColumns=True)
+    timeline = timeline.withColumn("_at", F.unix_micros("record_time"))
 
     def add_up(rows: DataFrame, order: KeyedOrder) -> DataFrame:
         method = _sums_by_window if order.is_hot is None else _sums_by_slices
@@ -137,12 +139,13 @@ def _sums_by_slices(
 ) -> DataFrame:
     """A band may span slices, so a copy of the record reads the running totals at each edge."""
     all_edges = sorted({edge for band in bands.values() for edge in band.edges})
-    shifts = F.when(F.col("_is_left"), F.lit(all_edges)).otherwise(F.lit([0]))
-    copies = timeline.withColumn("_shift", F.explode(shifts))
-    readings = order.scan(
-        copies.withColumn("_at", F.col("_at") + F.col("_shift")),
-        **{name: running_sum(F.col(name)) for name in bands},
+    shifts = F.when(F.col("_is_left"), F.lit([None, *all_edges]))
+    reads = F.col("_shift").isNotNull()
+    copies = timeline.withColumn("_shift", F.explode_outer(shifts)).withColumns(
+        {"_at": F.col("_at") + F.coalesce("_shift", F.lit(0)), "_is_left": reads}
     )
+    totals = {name: running_sum(F.when(~reads, F.col(name))) for name in bands}
+    readings = order.scan(copies, **totals)
 
     def difference(name: str, edges: tuple[int, int]) -> Column:
         before, through = [total(F.when(F.col("_shift") == edge, F.col(name))) for edge in edges]

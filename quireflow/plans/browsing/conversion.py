@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quireflow.functions.times import DAY, TICK, shifted
 from quireflow.operators.joins import lookup
-from quireflow.operators.ordered import KeyedOrder, following, latest, running_sum, scan
+from quireflow.operators.ordered import KeyedOrder, following, latest, running_sum
+from quireflow.operators.records import union_all
 from quireflow.plans.catalog import job
 from quireflow.plans.orders.lines import addressed_orders
 from quireflow.plans.terms import CART, CHECKOUT, VIEW, is_event, is_logged_in
@@ -75,25 +76,19 @@ def with_recent_views(
         "left_semi",
         salt_by=POSITION,
     )
-    relevant = materialize(relevant, "views")
-    copies = KeyedOrder.sampled(relevant, [*keys, "record_key"], TIME_ORDER)
-    expiry = F.least("resent_at", shifted(time, lookback + TICK))
-    marks = [
-        F.struct(time.alias("record_time"), F.lit(1).alias("step"), time.alias("viewed_at")),
-        F.struct(
-            expiry.alias("record_time"), F.lit(-1).alias("step"), F.lit(None).alias("viewed_at")
-        ),
-    ]
-    steps = copies.scan(relevant, resent_at=following(time)).select(
-        *keys, *POSITION, F.inline(F.array(*marks))
+    relevant = materialize(relevant, "views").withColumn("is_event", F.lit(False))
+    asking = events.withColumn("is_event", F.lit(True))
+    order = KeyedOrder.sampled(
+        union_all([asking, relevant]), keys, ["record_time", "is_event", *POSITION]
     )
-    timeline = events.unionByName(steps, allowMissingColumns=True).withColumn(
-        "is_event", F.col("step").isNull()
+
+    expiry = F.least("resent_at", shifted(time, lookback + TICK))
+    marks = F.stack(F.lit(2), *(time, F.lit(1), time), *(expiry, F.lit(-1), F.lit(None)))
+    steps = order.scan(relevant, "record_key", resent_at=following(time)).select(
+        *keys, *POSITION, "is_event", marks.alias("record_time", "step", "viewed_at")
     )
-    seen = scan(
-        timeline,
-        keys,
-        ["record_time", "is_event", *POSITION],
+    seen = order.scan(
+        union_all([asking, steps]),
         in_force=running_sum(F.col("step")),
         viewed_at=latest(F.col("viewed_at")),
     )

@@ -97,10 +97,8 @@ def daily_archive(records: DataFrame, home: str | None = None) -> AppendJob:
     return AppendJob(dated, home, ["record_day"])
 
 
-@job
-def interaction_archive(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Archive the interactions not archived yet, and report what each day and partition holds."""
-    archive = daily_archive(Shop(spark, data_dir).stream("interactions"), home).catch_up().result()
+def archive_summary(archive: DataFrame) -> DataFrame:
+    """What an archive of interactions holds per day and partition, to check it against the log."""
     return archive.groupBy("record_day", "log_partition").agg(
         F.count("*").alias("record_count"),
         F.min("log_offset").alias("first_offset"),
@@ -109,6 +107,17 @@ def interaction_archive(spark: SparkSession, data_dir: str, home: str | None = N
     )
 
 
+@job
+def interaction_archive(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Archive the interactions not archived yet, and report what each day and partition holds.
+
+    The job may be stopped at any point. Started again with the same ``home`` it archives the rest,
+    each record exactly once; with a new one it builds a new archive from the start.
+    """
+    interactions = Shop(spark, data_dir).stream("interactions")
+    return archive_summary(daily_archive(interactions, home).catch_up().result())
+
+
 class ObservedPurchases(LogJob):
     """Passes purchases on unchanged, and measures each batch as it is being written."""
 

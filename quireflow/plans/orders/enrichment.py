@@ -1,7 +1,6 @@
 """Purchases together with their customer. An unknown or deleted customer leaves nulls."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quireflow.functions.text import full_name
 from quireflow.operators.changes import narrow_images, unwrap
@@ -110,21 +109,14 @@ class HistoricEnrichment(MicroBatchJob):
         if self.purchases.starts_at(batch_id):
             self._revise(new, self.versions.read(batch_id), batch_id)
             return
-        with staged(new.unionByName(self._overtaken(batch_id))) as due:
+        changed = self.versions.written(batch_id).select("customer_id", "record_time")
+        overtaken = self.purchases.matching(changed, batch_id - 1, at_least="record_time")
+        with staged(new.unionByName(overtaken)) as due:
             self._revise(due, self.versions.matching(due.select("customer_id"), batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _overtaken(self, batch_id: int) -> DataFrame:
-        """The earlier batches' purchases that are no older than a change in this one."""
-        # In a struct a snapshot row's missing time is the lowest value, where min would skip it.
-        earliest = F.min(F.struct("record_time")).alias("since")
-        changed = self.versions.written(batch_id).groupBy("customer_id").agg(earliest)
-        stored = self.purchases.matching(changed.select("customer_id"), batch_id - 1)
-        joined = lookup(stored, changed, ["customer_id"], "inner")
-        return joined.where(F.struct("record_time") >= F.col("since")).drop("since")
-
     def _revise(self, purchases: DataFrame, versions: DataFrame, batch_id: int) -> None:
         self.table.upsert(_enriched(as_of(purchases, versions, "customer_id")), batch_id)
 

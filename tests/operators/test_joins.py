@@ -56,14 +56,16 @@ def test_a_left_band_join_equals_nested_loops(spark, either_way, band):
     assert bag(joined) == Counter(expected)
 
 
-def test_band_sums_equal_nested_loops(spark, either_way):
-    left, right = records(1), records(2)
+@pytest.mark.parametrize("with_itself", [False, True])
+def test_band_sums_equal_nested_loops(spark, either_way, with_itself):
+    left, right = records(1), records(1 if with_itself else 2)
     sums = {f"sum_{number}": (F.col("value"), band) for number, band in enumerate(BANDS)}
     expected = [
         (*row, *[sum(other[1] for other in partners(row, right, band)) for band in BANDS])
         for row in left
     ]
-    summed = band_sums(as_log(spark, left), as_log(spark, right), ["key"], **sums)
+    log = as_log(spark, left)
+    summed = band_sums(log, log if with_itself else as_log(spark, right), ["key"], **sums)
     assert bag(summed) == Counter(expected)
 
 

@@ -8,6 +8,7 @@ import signal
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from fractions import Fraction
+from functools import partial
 from threading import Event
 from typing import get_args
 
@@ -19,6 +20,8 @@ from quireflow.plans.catalog import all_jobs
 from quireflow.plans.sql_views import register_views
 from quireflow.session import build_session
 from quireflow.sources.shop import Shop
+from quireflow.streaming.application import Application
+from quireflow.streaming.jobs import AppendJob, PrintJob
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument(
         "--replay", action="store_true", help="start from the beginning, beside earlier outputs"
     )
+    pace = argparse.ArgumentParser(add_help=False)
+    pace.add_argument("--every", type=float, default=5, help="seconds between looks for new input")
 
     parser = argparse.ArgumentParser(prog="quireflow", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -57,15 +62,16 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     follow = commands.add_parser(
-        "follow", parents=[source, replay], help="keep standing jobs running until interrupted"
+        "follow", parents=[source, replay, pace], help="keep standing jobs running until stopped"
     )
     follow.add_argument("jobs", nargs="*", help="by default all; their inputs are started too")
     follow.add_argument("--home", required=True, help="folder for outputs and progress")
-    follow.add_argument("--every", type=float, default=5, help="seconds between looks for input")
     follow.add_argument("--files-per-batch", type=int, help="most input files in one batch")
     follow.set_defaults(command=_follow)
 
-    sql = commands.add_parser("sql", parents=[source, result], help="run a Spark SQL query")
+    sql = commands.add_parser(
+        "sql", parents=[source, result, pace], help="run Spark SQL; on streams, until stopped"
+    )
     sql.add_argument("statement")
     sql.add_argument("--home", help="the home given to follow, to query its jobs' results by name")
     sql.set_defaults(command=_sql)
@@ -94,17 +100,28 @@ def _follow(arguments: argparse.Namespace) -> None:
     app = shop_application(shop, generation(spark, arguments.home, arguments.replay))
     if unknown := sorted(set(arguments.jobs) - app.inputs.keys()):
         raise SystemExit(f"no standing job {unknown[0]}; there are {', '.join(sorted(app.inputs))}")
-    stop = Event()
-    for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: stop.set())
-    app.follow(arguments.jobs or app.inputs, timedelta(seconds=arguments.every), stop)
+    app.follow(arguments.jobs or app.inputs, timedelta(seconds=arguments.every), _interruption())
 
 
 def _sql(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     home = arguments.home and generation(spark, arguments.home, replay=False)
     register_views(Shop(spark, arguments.data), home)
-    _deliver(spark.sql(arguments.statement), arguments.output)
+    result = spark.sql(arguments.statement)
+    if not result.isStreaming:
+        _deliver(result, arguments.output)
+        return
+    app = Application(arguments.output or storage.scratch_folder(spark, "job"))
+    app.add("query", partial(AppendJob if arguments.output else PrintJob, result))
+    app.follow(app.inputs, timedelta(seconds=arguments.every), _interruption())
+
+
+def _interruption() -> Event:
+    """An event that Ctrl-C or SIGTERM sets."""
+    stop = Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    return stop
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

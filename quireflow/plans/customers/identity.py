@@ -10,6 +10,7 @@ from quireflow.operators.graphs import connected_components
 from quireflow.operators.joins import lookup
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import CUSTOMERS
+from quireflow.sources.schemas import POSITION
 from quireflow.sources.shop import Shop
 from quireflow.storage import materialize
 
@@ -27,14 +28,15 @@ def identity_links(versions: DataFrame) -> DataFrame:
     # Null, which fails the filter, when the mark holds a null and no empty string.
     is_complete = ~F.array_contains("mark", "")
     holders = versions.select(
-        F.col("customer_id").alias("source"), F.explode(marks).alias("mark")
+        F.col("customer_id").alias("source"), F.explode(marks).alias("mark"), *POSITION
     ).where(is_complete)
     shared = (
         holders.groupBy("mark")
         .agg(F.min("source").alias("target"), F.max("source").alias("highest"))
         .where(F.col("target") < F.col("highest"))
     )
-    return lookup(holders, shared, ["mark"], "inner", salt_by=["source"]).select("source", "target")
+    links = lookup(holders, shared, ["mark"], "inner", salt_by=["source", *POSITION])
+    return links.select("source", "target")
 
 
 @job
@@ -43,7 +45,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A group is named by its lowest customer id. Deleted accounts stay in.
     """
-    versions = unwrap(CUSTOMERS.versions(Shop(spark, data_dir)), "customer_id")
+    versions = unwrap(CUSTOMERS.versions(Shop(spark, data_dir)), "customer_id", *POSITION)
     members = materialize(connected_components(identity_links(versions)), "components")
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")

@@ -89,8 +89,9 @@ class OrderLifecycle(MicroBatchJob):
 
     def _revise(self, orders: DataFrame, packets: DataFrame, batch_id: int) -> None:
         stage = F.coalesce(*[F.when(F.col(f"{name}_at").isNotNull(), name) for name in STAGES])
+        placed = orders.where(F.col("placed_at").isNotNull())
         rows = (
-            lookup(orders.where(F.col("placed_at").isNotNull()), packets, ["packet"])
+            lookup(placed, packets, ["packet"], salt_by=["purchase_id"])
             .withColumn("packed_at", F.col("packing.record_time"))
             .withColumn("stage", stage)
         )

@@ -12,7 +12,7 @@ from quireflow.operators.ranking import last_per_key
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import CARRIER_ORDER, DELIVERED, LOST, UNDERWAY, has_status
 from quireflow.sinks.tables import combine, keep_all
-from quireflow.sources.schemas import ARRIVAL_ORDER
+from quireflow.sources.schemas import ARRIVAL_ORDER, POSITION
 from quireflow.sources.shop import Shop
 from quireflow.streaming.regroup import RegroupJob, StreamClock
 
@@ -110,10 +110,10 @@ def lost_packet_claims(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(has_status(LOST))
         .select("packet", F.col("status_ms").alias("lost_ms"))
     )
-    # An inner join can be split on either side, so one packet may be named by very many orders.
-    versions = lookup(shop.read("purchases").dropna(subset="packet"), lost, ["packet"], "inner")
+    packed = shop.read("purchases").where(F.col("packet").isNotNull())
+    versions = lookup(packed, lost, ["packet"], "inner", salt_by=POSITION)
     claims = last_per_key(versions, ["packet", "purchase_id"], ARRIVAL_ORDER)
-    unclaimed = lost.join(shop.read("purchases").select("packet").distinct(), "packet", "left_anti")
+    unclaimed = lost.join(packed.select("packet").distinct(), "packet", "left_anti")
     return claims.unionByName(unclaimed, allowMissingColumns=True).select(
         "packet", "purchase_id", "lost_ms", "customer_id", "total_amount"
     )

@@ -14,14 +14,17 @@ def register_views(shop: Shop, home: str | None = None) -> None:
     ``book``, ``customer``, ``purchase`` and ``payment`` hold the current row for each key. Given
     the application's ``home``, what each standing job has stored so far is a view under its name.
     """
-    views = {
-        **{table: shop.read(table) for table in TABLES},
-        **{f"{table}_stream": shop.stream(table) for table in TABLES},
-        "book": BOOKS.current(shop),
-        "customer": CUSTOMERS.current(shop),
-        "purchase": latest_orders(shop.read("purchases")),
-        "payment": latest_payments(shop.read("payments")),
-    }
+    views = {}
+    for table in filter(shop.has, TABLES):
+        views |= {table: shop.read(table), f"{table}_stream": shop.stream(table)}
+    if shop.has(BOOKS.snapshot, BOOKS.changes):
+        views["book"] = BOOKS.current(shop)
+    if shop.has(CUSTOMERS.snapshot, CUSTOMERS.changes):
+        views["customer"] = CUSTOMERS.current(shop)
+    if shop.has("purchases"):
+        views["purchase"] = latest_orders(views["purchases"])
+    if shop.has("payments"):
+        views["payment"] = latest_payments(views["payments"])
     if home:
         app = shop_application(shop, home)
         started = app.inputs.keys() & storage.children(shop.spark, home)

@@ -24,6 +24,10 @@ class Shop:
     data_dir: str
     files_per_batch: int | None = None
 
+    def has(self, *tables: str) -> bool:
+        """Whether the folder holds all of these tables."""
+        return all(storage.exists(self.spark, self._path(table)) for table in tables)
+
     def read(self, table: str) -> DataFrame:
         """Everything the table holds now."""
         return self.spark.read.schema(TABLES[table]).parquet(self._path(table))

@@ -213,6 +213,21 @@ class WindowJob(MicroBatchJob):
         return self.table.read()
 
 
+class PrintJob(MicroBatchJob):
+    """Prints the first new or updated rows of each batch, to watch a query. It keeps nothing."""
+
+    def writer(self) -> DataStreamWriter:
+        return super().writer().outputMode("update")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Showing computes only part of a batch, and state advances only if all of it is computed.
+        with storage.staged(batch) as updates:
+            updates.show(truncate=40)
+
+    def result(self) -> DataFrame:
+        return storage.no_rows(self.spark, self.records.schema)
+
+
 def interleave(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that a single checkpoint covers them all; see ``strand``."""
     return union_all(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())

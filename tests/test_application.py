@@ -1,5 +1,6 @@
 """The standing jobs together, and the command line."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -11,9 +12,10 @@ import pytest
 from quireflow import cli
 from quireflow.plans.application import shop_application, shop_application_run
 from quireflow.plans.catalog import all_jobs
+from quireflow.plans.sql_views import register_views
 from quireflow.sources.shop import Shop
 from quireflow.streaming.application import Application
-from quireflow.streaming.jobs import AppendJob
+from quireflow.streaming.jobs import AppendJob, PrintJob
 from tests.compare import STATEMENTS, assert_matches_statement
 from tests.shops import START, deliver, logged, purchase, report
 
@@ -124,6 +126,15 @@ def test_sql_sees_what_standing_jobs_have_stored(spark, awkward_shop, tmp_path):
     assert_matches_statement(spark.read.parquet(out), name, awkward_shop)
 
 
+def test_a_continuous_query_prints_each_new_value(spark, tmp_path, capsys):
+    for offset in range(2):
+        data_dir = deliver(tmp_path, shipments=[report(0, offset, "k", "lost")])
+    register_views(Shop(spark, data_dir, files_per_batch=1))
+    counts = spark.sql("SELECT status, count(*) AS n FROM shipments_stream GROUP BY status")
+    PrintJob(counts, None).catch_up()
+    assert re.findall(r"lost\| +(\d)", capsys.readouterr().out) == ["1", "2"]
+
+
 def test_the_list_describes_every_job(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -8,7 +8,7 @@ system with atomic renames.
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +113,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.cancelDeleteOnExit(made_here)
 
 
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stages any number of tables until the ``with`` block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(staged(rows))
+
+
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return read_folders(rows.sparkSession, rows.schema, [f"{folder}/rows"])

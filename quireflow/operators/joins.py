@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quireflow.operators.ordered import latest, scan
 from quireflow.operators.skew import salted
+from quireflow.session import recommend
 from quireflow.sources.schemas import POSITION
 
 
@@ -20,13 +21,15 @@ def lookup(
     """Join ``rows``, whose keys may be very uneven, to ``table``. Null is a key like any other.
 
     Nothing is broadcast by hint: Spark decides from the measured size. Given ``salt_by``, columns
-    that identify a row, hot keys are found in an extra pass over ``rows`` and salted.
+    that identify a row, hot keys are found in an extra pass over ``rows`` and salted, unless the
+    table is so small that ``rows`` will not be shuffled at all.
 
     Otherwise adaptive execution splits them, which it does only if both sides come straight from a
     shuffle. A table that was just grouped by the same key does not, under plain equality; under the
     null-safe comparison it does.
     """
-    if salt_by:
+    recommend(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin")
+    if salt_by and not _will_be_broadcast(table):
         rows, table, keys = salted(rows, table, keys, salt_by)
     aliases = {key: f"_table_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -34,6 +37,13 @@ def lookup(
     return joined.drop("_salt", *aliases.values())
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    execution = table._jdf.queryExecution()
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    is_hinted = execution.analyzed().nodeName() == "ResolvedHint"
+    return not is_hinted and execution.optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def as_of(events: DataFrame, versions: DataFrame, key: str) -> DataFrame:
     """Add to each event the fields of its key's ``after_row`` at the event's ``record_time``.
 

@@ -30,7 +30,22 @@ def build_session(
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name in RECOMMENDED_SETTINGS:
+        recommend(spark, name)
     return spark
+
+
+def recommend(spark: SparkSession, name: str) -> None:
+    """Give a setting its recommended value, unless the session has one of its own."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, RECOMMENDED_SETTINGS[name])
+
+
+def side_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, but in UTC and with temporary views of its own."""
+    side = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name.startswith("spark.quireflow."):
+            side.conf.set(name, value)
+    side.conf.set("spark.sql.session.timeZone", "UTC")
+    return side

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -66,6 +68,16 @@ def publish_text(spark: SparkSession, target: str, text: str) -> None:
     publish(spark, target, write)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(1).limit(0).select(F.inline(F.lit(None).cast(ArrayType(schema))))
@@ -121,5 +133,13 @@ def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    """Nothing reads a write's shuffles again, so Spark need not keep them until it collects garbage."""
+    settings = rows.sparkSession.conf
+    if is_unset := settings.get(_RELEASE_SHUFFLES, None) is None:
+        settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(f"{folder}/rows")
+    finally:
+        if is_unset:
+            settings.unset(_RELEASE_SHUFFLES)
     return read_folders(rows.sparkSession, rows.schema, [f"{folder}/rows"])

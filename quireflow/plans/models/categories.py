@@ -10,14 +10,12 @@ from quireflow.operators.ranking import first_per_key
 from quireflow.plans.catalog import job
 from quireflow.sources.schemas import POSITION
 from quireflow.sources.shop import Shop
+from quireflow.storage import materialize
 
 # How the book table spells a missing category, besides null.
 NO_CATEGORY = ("", "None")
 INSERT_OP = "c"
 
-# A word says nothing for a category with less than this share of it, so it has at most 20 votes.
-MIN_SHARE = 0.05
-
 
 def word_votes(books: DataFrame) -> DataFrame:
     """The model: how strongly each title word speaks for each category.
@@ -27,12 +25,13 @@ def word_votes(books: DataFrame) -> DataFrame:
     tempers words that were seen only once or twice.
     """
     uses = books.select("categories", F.explode(words("title")).alias("word"))
-    counts = uses.groupBy("word", "categories").count()
+    counts = materialize(uses.groupBy("word", "categories").count(), "uses")
     totals = counts.groupBy("word").agg(F.sum("count").alias("titles"))
     share = F.col("count") / (F.col("titles") + 1)
     # Decimals add up the same in any order, so ties between categories break the same every time.
     vote = F.pow(share, 2).cast("decimal(8, 7)").alias("vote")
-    return counts.join(totals, "word").where(share >= MIN_SHARE).select("word", "categories", vote)
+    shares = lookup(counts, totals, ["word"], "inner", salt_by=["categories"])
+    return materialize(shares.select("word", "categories", vote), "votes")
 
 
 def suggest_categories(titles: DataFrame, stock: DataFrame) -> DataFrame:
@@ -43,14 +42,14 @@ def suggest_categories(titles: DataFrame, stock: DataFrame) -> DataFrame:
     books = stock.where(~F.col("categories").isin(*NO_CATEGORY))
     title_words = titles.select("title").distinct().withColumn("word", F.explode(words("title")))
     tallies = (
-        lookup(title_words, word_votes(books), ["word"], "inner")
+        lookup(title_words, word_votes(books), ["word"], "inner", salt_by=["title"])
         .groupBy("title", F.col("categories").alias("suggested_categories"))
         .agg(F.sum("vote").alias("votes"))
     )
     winners = first_per_key(tallies, ["title"], [F.desc("votes"), "suggested_categories"])
     sizes = books.groupBy("categories").count()
     most_common = sizes.agg(F.max_by("categories", F.struct("count", "categories"))).scalar()
-    return lookup(titles, winners.drop("votes"), ["title"]).withColumn(
+    return lookup(titles, winners.drop("votes"), ["title"], salt_by=titles.columns).withColumn(
         "suggested_categories", F.coalesce("suggested_categories", most_common)
     )
 

@@ -19,9 +19,6 @@ from quireflow.storage import materialize, scratch_folder
 NUMBERS = ("log_copies", "has_order")
 CATEGORIES = ("country",)
 
-# Trips more than this many interquartile ranges beyond the quartiles are mishaps, not the rule.
-OUTLIER_FENCE = 3
-
 
 def trip_features(shop: Shop) -> DataFrame:
     """Each dispatched packet with what was known of its order and customer at dispatch."""
@@ -42,21 +39,23 @@ def trip_features(shop: Shop) -> DataFrame:
 
 
 def labelled(trips: DataFrame, cutoff_ms: int) -> DataFrame:
-    """The ordinary trips that ended before the cutoff, with their log duration as ``label``.
+    """All trips that ended before the cutoff, with their log duration as ``label``.
 
-    Without any, a single trip of the usual length stands in for them.
+    Each has its Huber ``weight``: beyond an interquartile range from the median a trip's pull on the
+    model stops growing, so a packet that lay around for days counts like any other slow one.
+    Without any trips, a single one of the usual length stands in for them.
     """
     finished = trips.where((F.col("delivered_ms") < cutoff_ms) & (F.col("duration") > 0))
     examples = finished.select(*NUMBERS, *CATEGORIES, F.log("duration").alias("label"))
     # Labels cut to hundredths take a few thousand values at most, so exact quartiles are cheap.
-    quartiles = examples.agg(F.percentile(F.floor("label", 2), [0.25, 0.75])).first()[0]
+    quartiles = examples.agg(F.percentile(F.floor("label", 2), [0.25, 0.5, 0.75])).first()[0]
     if not quartiles:
         usual = F.log(F.lit(USUAL_TRIP.total_seconds() * 1000)).alias("label")
-        stand_in = trips.sparkSession.range(1).select(usual)
+        stand_in = trips.sparkSession.range(1).select(usual, F.lit(1.0).alias("weight"))
         return examples.unionByName(stand_in, allowMissingColumns=True).fillna(0.0)
-    low, high = quartiles[0], quartiles[1] + 0.01
-    margin = OUTLIER_FENCE * (high - low)
-    return examples.where(F.col("label").between(low - margin, high + margin))
+    low, median, high = quartiles
+    spread = F.lit(high - low + 0.01)
+    return examples.withColumn("weight", spread / F.greatest(F.abs(examples.label - median), spread))
 
 
 @job
@@ -74,7 +73,10 @@ def delivery_time_forecast(
     # The exact solver refuses to regularize when all durations are the same.
     size, spread = examples.agg(F.count("*"), F.max("label") - F.min("label")).first()
     learner = LinearRegression(
-        regParam=1 / size if spread else 0.0, standardization=False, solver="normal"
+        regParam=1 / size if spread else 0.0,
+        standardization=False,
+        solver="normal",
+        weightCol="weight",
     )
     path = f"{home or scratch_folder(spark, 'job')}/model"
     model = train_and_store(examples, NUMBERS, CATEGORIES, learner, path)

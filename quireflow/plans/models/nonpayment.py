@@ -12,7 +12,7 @@ from quireflow.functions.times import utc_hour
 from quireflow.operators.joins import as_of
 from quireflow.plans.catalog import job
 from quireflow.plans.models.training import log_scale, train_and_store
-from quireflow.plans.terms import CUSTOMERS, DEFAULT_MOMENT, MATCH_WITHIN, placed_orders
+from quireflow.plans.terms import CUSTOMERS, DEFAULT_MOMENT, placed_orders
 from quireflow.sources.shop import Shop
 from quireflow.storage import materialize, scratch_folder
 
@@ -36,7 +36,7 @@ def order_features(shop: Shop) -> DataFrame:
 
 
 def labelled(orders: DataFrame, payments: DataFrame, cutoff: datetime) -> DataFrame:
-    """The orders that had their usual time to pay by the cutoff; ``label`` 1 if they had not.
+    """All orders from before the cutoff, with ``label`` 1 if they had not been paid by then.
 
     Two nearly weightless rows, one of each outcome, keep the model defined when history is empty
     or one-sided.
@@ -47,7 +47,7 @@ def labelled(orders: DataFrame, payments: DataFrame, cutoff: datetime) -> DataFr
         .distinct()
     )
     history = (
-        orders.where(F.col("record_time") < cutoff - MATCH_WITHIN)
+        orders.where(F.col("record_time") < cutoff)
         .join(paid, "purchase_id", "left")
         .select(*NUMBERS, *CATEGORIES, "label", F.lit(1.0).alias("weight"))
     )

@@ -1,9 +1,12 @@
 """Recommending books that a visitor has not come across yet.
 
-The model is a neighbourhood: two books are related when several visitors went from one straight to
-the other. A visitor's candidates are the neighbours of their books, filled up with the most popular
-books. That keeps the work proportional to the log, where a factor model would have to score every
-book for every visitor.
+The model is a set of *charts*. Each book has a chart of all books that visitors went to or came from
+directly, scored by their share of those steps, and one more chart scores all books by popularity.
+For a visitor, a book scores its best in the popularity chart and the charts of their own books.
+
+Every step counts, and the result is that of scoring every book for every visitor. It just takes
+less work: among the first ``count`` plus ``n`` places of a chart are ``count`` books that a visitor
+of ``n`` books has not seen, so no later place can be needed.
 """
 
 from datetime import datetime
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.operators.joins import lookup
-from quireflow.operators.ordered import previous, running_count, scan
+from quireflow.operators.ordered import overall_count, previous, running_count, scan
 from quireflow.operators.ranking import top_per_key
 from quireflow.operators.records import union_all
 from quireflow.plans.catalog import job
@@ -21,9 +24,8 @@ from quireflow.sources.schemas import TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import materialize
 
-# What it takes for two books to be related. Shares add up to 1, so no book has over 50 neighbours.
-MIN_SHARED_VISITORS = 2
-MIN_SHARE_OF_STEPS = 0.02
+# Taken off the visitors of every link, since a single step between two books is mostly chance.
+CHANCE_STEPS = 0.75
 
 # Steps added to each book's real ones, so that a book with little traffic has weak neighbours.
 PRIOR_STEPS = 10
@@ -35,7 +37,7 @@ _INTEREST = ("customer_email", "book_id")
 
 
 def related_books(signals: DataFrame) -> DataFrame:
-    """Each book's neighbours, scored by their share of the steps to and from it."""
+    """Each book's ``chart``: its neighbours, scored by their share of the steps to and from it."""
     steps = scan(signals, ["customer_email"], TIME_ORDER, neighbour=previous(F.col("book_id")))
     pair = F.sort_array(F.array("book_id", "neighbour")).alias("pair")
     links = (
@@ -47,51 +49,48 @@ def related_books(signals: DataFrame) -> DataFrame:
     )
     links = materialize(links, "links")
     traffic = links.groupBy("book_id").agg(F.sum("visitors").alias("steps"))
-    shared = links.where(F.col("visitors") >= MIN_SHARED_VISITORS)
-    share = F.col("visitors") / (F.col("steps") + PRIOR_STEPS)
-    return (
-        lookup(shared, traffic, ["book_id"], "inner")
-        .select("book_id", "neighbour", share.alias("score"))
-        .where(F.col("score") >= MIN_SHARE_OF_STEPS)
+    share = (F.col("visitors") - CHANCE_STEPS) / (F.col("steps") + PRIOR_STEPS)
+    return lookup(links, traffic, ["book_id"], "inner", salt_by=["neighbour"]).select(
+        F.col("book_id").alias("chart"), F.col("neighbour").alias("book_id"), share.alias("score")
     )
 
 
-def popular_books(seen: DataFrame, count: int) -> DataFrame:
-    """For each visitor so many of the most popular books that ``count`` must be new to them."""
+def popular_books(seen: DataFrame) -> DataFrame:
+    """All books, scored by their share of the audience. This chart has no book of its own."""
     audiences = seen.groupBy("book_id").agg(F.count("*").alias("audience"))
-    audiences = materialize(audiences, "audiences")
-    order = {"scarcity": -F.col("audience"), "draw": F.xxhash64("book_id")}
-    share = F.col("audience") / audiences.agg(F.sum("audience")).scalar()
-    chart = scan(audiences.withColumns(order), [], list(order), place=running_count()).select(
-        "place", "book_id", (POPULARITY_WEIGHT * share).alias("score")
-    )
-    # The first places for every visitor, and one further place for each book they have seen.
-    drawn = seen.withColumn("draw", F.xxhash64("book_id"))
-    numbered = scan(drawn, ["customer_email"], ["draw"], nth=running_count())
-    further = F.col("nth") + count
-    places = F.sequence(F.when(F.col("nth") == 1, 1).otherwise(further), further)
-    wanted = numbered.select("customer_email", F.explode(places).alias("place"))
-    return lookup(wanted, chart, ["place"], "inner").drop("place")
+    share = F.col("audience") / seen.agg(F.count("*")).scalar()
+    return audiences.select("book_id", (POPULARITY_WEIGHT * share).alias("score"))
 
 
 def recommend(signals: DataFrame, count: int) -> DataFrame:
     """The ``count`` best unseen books for each visitor in ``signals``, or all that there are."""
-    seen = materialize(signals.select(*_INTEREST).distinct(), "seen")
-    neighbours = related_books(signals)
-    related = lookup(seen, neighbours, ["book_id"], "inner", salt_by=["customer_email"]).select(
-        "customer_email", F.col("neighbour").alias("book_id"), "score"
+    draw = F.xxhash64("book_id")
+    seen = materialize(signals.select(*_INTEREST).distinct(), "seen").withColumn("draw", draw)
+    entries = materialize(union_all([related_books(signals), popular_books(seen)]), "entries")
+    order = {"weakness": (-F.col("score") * 2.0**60).cast("long"), "draw": draw}
+    charts = scan(entries.withColumns(order), ["chart"], list(order), place=running_count())
+    charts = materialize(charts.drop(*order), "charts")
+
+    counted = scan(
+        seen, ["customer_email"], ["draw"], nth=running_count(), books=overall_count(F.lit(True))
     )
-    # Seen books join the vote without a score, which vetoes them. Scores are summed as decimals,
-    # so that the order of summation cannot change a ranking.
-    score = F.sum(F.col("score").cast("decimal(8, 7)")).cast("double")
+    own_charts = F.when(F.col("nth") == 1, F.array("book_id", F.lit(None))).otherwise(F.array("book_id"))
+    consulted = counted.select("customer_email", "books", F.explode(own_charts).alias("chart"))
+    lengths = charts.groupBy("chart").agg(F.count("*").alias("places"))
+    consulted = materialize(consulted, "consulted")
+    consulted = lookup(consulted, lengths, ["chart"], "inner", salt_by=["customer_email"])
+    places = F.sequence(F.lit(1), F.least("places", F.col("books") + count))
+    wanted = consulted.select("customer_email", "chart", F.explode(places).alias("place"))
+    offers = lookup(wanted, charts, ["chart", "place"], "inner", salt_by=["customer_email"])
+
+    # Seen books join the offers without a score, which vetoes them.
     candidates = (
-        union_all([related, popular_books(seen, count), seen])
+        union_all([offers, seen])
         .groupBy(*_INTEREST)
-        .agg(score.alias("score"), F.every(F.col("score").isNotNull()).alias("is_unseen"))
+        .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_unseen"))
         .where("is_unseen")
     )
-    order = [F.desc("score"), "book_id"]
-    best = top_per_key(candidates, ["customer_email"], order, count, "book_rank")
+    best = top_per_key(candidates, ["customer_email"], [F.desc("score"), draw], count, "book_rank")
     return best.select("customer_email", "book_rank", "book_id", "score")
 
 

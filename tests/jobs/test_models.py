@@ -8,13 +8,13 @@ import numpy as np
 import pytest
 
 from quireflow.plans.models.categories import book_category_suggestions
-from quireflow.plans.models.delivery_forecast import delivery_time_forecast
+from quireflow.plans.models.delivery_forecast import delivery_time_forecast, labelled
 from quireflow.plans.models.nonpayment import nonpayment_risk_scores
 from quireflow.plans.models.recommendations import book_recommendations
 from quireflow.plans.models.segments import customer_segments
 from tests.awkward import awkward_tables
 from tests.compare import exactly
-from tests.shops import START, deliver, logged, purchase, report
+from tests.shops import START, deliver, interaction, logged, purchase, report
 
 CUTOFF, CUTOFF_MS = "TIMESTAMPTZ '2024-03-04 00:00:00+00'", int(START.timestamp() * 1000)
 
@@ -61,6 +61,33 @@ def test_visitors_who_have_seen_nearly_everything_get_what_is_left(spark, awkwar
     assert checked_recommendations(spark, awkward_shop)
 
 
+def test_a_hub_with_a_thousand_even_neighbours_shapes_recommendations(spark, tmp_path, slicing):
+    walks = {f"{n}-{twin}": ["hub", f"near{n}"] for n in range(1000) for twin in range(2)}
+    walks |= {f"loner{n}": [f"far{n % 20}"] for n in range(60)}
+    walks |= {f"crowd{n}": ["hub"] for n in range(6000)} | {"new": ["hub"]}
+    steps = [(email, book) for email, books in walks.items() for book in books]
+    views = [interaction(-1, n, "view", b, customer_email=email) for n, (email, b) in enumerate(steps)]
+    result = book_recommendations(spark, deliver(tmp_path, interactions=views))
+    kinds = result.selectExpr("customer_email", "left(book_id, 3)")
+    assert Counter(kinds.where("customer_email IN ('new', 'loner0')").collect()) == {
+        ("new", "nea"): 10,
+        ("loner0", "hub"): 1,
+        ("loner0", "far"): 9,
+    }
+
+
+def test_every_finished_trip_has_a_say_in_the_forecast(spark):
+    trips = spark.range(100).selectExpr(
+        "0 AS delivered_ms",
+        "if(id = 0, 1e9, 1000 + id) AS duration",
+        "0d AS log_copies",
+        "1d AS has_order",
+        "'' AS country",
+    )
+    weights = [row.weight for row in labelled(trips, 1).orderBy("label").collect()]
+    assert len(weights) == 100 and 0 < weights[-1] < 0.01 and weights[50] == 1
+
+
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.55), ("sf0.1", 0.66)])
 def test_risk_separates_unpaid_orders_from_paid_ones(spark, sample_data, scale, least_area):
     data_dir = str(sample_data / scale)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quireflow.functions.times import DAY, shifted
 from quireflow.operators.changes import validity_periods
-from quireflow.operators.joins import as_of
+from quireflow.operators.joins import as_of, lookup
 from quireflow.operators.ordered import running_sum, scan
 from quireflow.operators.records import union_all
 from quireflow.plans.browsing.conversion import with_recent_views
@@ -26,6 +26,7 @@ POINTS = {
     "contact_just_changed": 30,
     "no_browsing": 25,
     "unusually_large": 20,
+    "raised_since_placing": 20,
     "first_order": 20,
 }
 HOLD_FROM = 50
@@ -43,52 +44,60 @@ def _warning_signs() -> dict[str, Column]:
         "leaves_orders_unpaid": (earlier > 0) & (2 * F.col("unpaid_orders") >= earlier),
         "contact_just_changed": F.col("contact_since") >= shifted("record_time", -RECENTLY),
         "no_browsing": F.col("view_count") == 0,
-        "unusually_large": F.col("highest_amount") > UNUSUAL_FACTOR * usual_amount,
+        "unusually_large": F.col("total_amount") > UNUSUAL_FACTOR * usual_amount,
+        "raised_since_placing": F.col("total_amount") > UNUSUAL_FACTOR * F.col("placed_amount"),
         "first_order": earlier == 0,
     }
 
 
-def _big_orders_with_record(shop: Shop, threshold: int) -> DataFrame:
-    """Orders with a version above the threshold, and their customer's orders strictly before."""
+def _orders(shop: Shop) -> DataFrame:
+    """Each order's ``placing``, and ``paid_at``: the time from which it was known to be paid."""
     placing = F.struct(*TIME_ORDER, "customer_id", "total_amount")
     first_payments = (
         shop.read("payments")
         .groupBy(F.col("reference_number").alias("purchase_id"))
         .agg(F.min("record_time").alias("paid_at"))
     )
-    orders = (
+    paid_at = F.when(F.col("paid_at").isNotNull(), F.greatest("paid_at", "placing.record_time"))
+    return (
         shop.read("purchases")
         .groupBy("purchase_id")
-        .agg(F.min(placing).alias("placing"), F.max("total_amount").alias("highest_amount"))
+        .agg(F.min(placing).alias("placing"))
         .join(first_payments, "purchase_id", "left")
-        .select("purchase_id", "placing.*", "highest_amount", "paid_at")
-    )
-    orders = materialize(orders, "orders")
-    big = orders.where(F.col("highest_amount") > threshold).drop("total_amount", "paid_at")
-    placed = orders.select(
-        "customer_id",
-        *TIME_ORDER,
-        F.lit(1).alias("earlier_orders"),
-        F.col("total_amount").alias("earlier_amount"),
-        F.lit(1).alias("unpaid_orders"),
-    )
-    paid = orders.dropna(subset="paid_at").select(
-        "customer_id",
-        F.greatest("record_time", "paid_at").alias("record_time"),
-        *POSITION,
-        F.lit(-1).alias("unpaid_orders"),
+        .withColumn("paid_at", paid_at)
     )
+
+
+def _with_record(alerts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add the amount first placed, and the customer's other orders strictly before the alert."""
+    placed = orders.select("placing.*").withColumnRenamed("total_amount", "earlier_amount")
+    placed = placed.withColumns({"earlier_orders": F.lit(1), "unpaid_orders": F.lit(1)})
+    paid = orders.dropna(subset="paid_at").select("placing.*", "paid_at").drop("total_amount")
+    paid = paid.withColumns({"record_time": F.col("paid_at"), "unpaid_orders": F.lit(-1)})
     figures = ["earlier_orders", "earlier_amount", "unpaid_orders"]
     record = scan(
-        union_all([big, placed, paid]).withColumn("is_history", F.col("purchase_id").isNull()),
+        union_all([alerts, placed, paid]).withColumn("is_history", F.col("purchase_id").isNull()),
         ["customer_id"],
         ["record_time", "is_history", *POSITION],
         **{name: running_sum(F.coalesce(name, F.lit(0))) for name in figures},
     )
-    return materialize(record.where(~F.col("is_history")).drop("is_history"), "big-orders")
+    record = record.where(~F.col("is_history")).select(*alerts.columns, *figures)
 
+    # The running sums include the alert's own order if an earlier version placed it.
+    time, placed_amount = F.col("record_time"), F.col("placing.total_amount").cast("long")
+    same_customer = F.col("placing.customer_id") == F.col("customer_id")
+    counted = (same_customer & (F.col("placing.record_time") < time)).cast("int")
+    unpaid = F.coalesce(F.col("paid_at") >= time, F.lit(True)).cast("int")
+    own = zip(figures, [counted, counted * placed_amount, counted * unpaid])
+    joined = lookup(materialize(record, "alerts"), orders, ["purchase_id"], "inner", POSITION)
+    return joined.select(
+        *alerts.columns,
+        placed_amount.alias("placed_amount"),
+        *[(F.col(name) - part).alias(name) for name, part in own],
+    )
 
-def _with_contact(orders: DataFrame, shop: Shop) -> DataFrame:
+
+def _with_contact(alerts: DataFrame, shop: Shop) -> DataFrame:
     """Add the customer's email at the time, and since when their contact details had stood."""
     versions = CUSTOMERS.versions(shop, *CONTACT_FIELDS)
     contacts = validity_periods(versions, "customer_id", "after_row", "contact_no").select(
@@ -98,8 +107,8 @@ def _with_contact(orders: DataFrame, shop: Shop) -> DataFrame:
     )
     in_force = F.col("valid_to").isNull() | (F.col("record_time") < F.col("valid_to"))
     names = {"email": "customer_email", "contact_no": "contact_no", "valid_from": "contact_since"}
-    return as_of(orders, materialize(contacts, "contacts"), "customer_id").select(
-        *orders.columns, *[F.when(in_force, F.col(old)).alias(new) for old, new in names.items()]
+    return as_of(alerts, materialize(contacts, "contacts"), "customer_id").select(
+        *alerts.columns, *[F.when(in_force, F.col(old)).alias(new) for old, new in names.items()]
     )
 
 
@@ -107,22 +116,26 @@ def _with_contact(orders: DataFrame, shop: Shop) -> DataFrame:
 def big_purchase_fraud_review(
     spark: SparkSession, data_dir: str, threshold: int = BIG_PURCHASE_CENTS
 ) -> DataFrame:
-    """Score each order that raised a big-purchase alert, and decide to hold or release it.
+    """Score each big-purchase alert, and decide to hold or release its order.
 
-    Only what was known when the order was placed counts: the customer's earlier orders and
-    payments, their browsing in the last day, and changes to their address or email.
+    Only what was known at the alert's own time counts: the customer's other orders and payments,
+    their browsing in the last day, and changes to their address or email. An order that is amended
+    raises a new alert, and so is judged again.
     """
     shop = Shop(spark, data_dir)
-    orders = materialize(_with_contact(_big_orders_with_record(shop, threshold), shop), "cases")
+    alerts = shop.read("purchases").where(F.col("total_amount") > threshold)
+    alerts = _with_record(alerts.drop("book_ids", "packet"), materialize(_orders(shop), "orders"))
+    cases = materialize(_with_contact(alerts, shop), "cases")
     views = shop.read("interactions").where(is_event(VIEW) & is_logged_in())
     signs = _warning_signs()
     score = sum(F.when(sign, POINTS[name]).otherwise(0) for name, sign in signs.items())
     reasons = F.array_compact(F.array(*[F.when(sign, name) for name, sign in signs.items()]))
-    return with_recent_views(orders, views, ("customer_email",), RECENTLY).select(
+    return with_recent_views(cases, views, ("customer_email",), RECENTLY).select(
+        *POSITION,
+        "record_time",
         "purchase_id",
         "customer_id",
-        F.col("record_time").alias("placed_at"),
-        "highest_amount",
+        "total_amount",
         "earlier_orders",
         "unpaid_orders",
         F.col("view_count").alias("recent_views"),

@@ -1,21 +1,24 @@
 """Serialized messages. A dump of them may hold the same row twice; copies collapse."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.functions.text import folder_name
 from quireflow.operators.ordered import running_count, scan
-from quireflow.operators.records import Route, rekey, routed, union_all
+from quireflow.operators.records import Route, position_first, rekey, routed, union_all
 from quireflow.plans.catalog import job
-from quireflow.sinks.logs import write_edition
-from quireflow.sources.avro_frames import AvroField, FrameSchema, decoded_frame, encoded_frame
-from quireflow.sources.json_records import JsonField, read_objects
-from quireflow.sources.schemas import POSITION, TIME_ORDER
+from quireflow.sinks.logs import BatchLog, write_edition
+from quireflow.sinks.tables import KeyedTable, keep_all
+from quireflow.sources.avro_frames import AvroField, FrameSchema, encoded_frame, with_decoded_frame
+from quireflow.sources.json_records import JsonField, read_objects, read_tagged_objects
+from quireflow.sources.schemas import LOG, POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
-from quireflow.storage import materialize, scratch_folder
-from quireflow.streaming.jobs import CheckedLogJob
+from quireflow.storage import materialize, scratch_folder, staged
+from quireflow.streaming.jobs import CheckedLogJob, MicroBatchJob
+
+TopicSchemas = Mapping[str, Sequence[JsonField]]
 
 TOPIC_SCHEMAS = {
     "interaction": (
@@ -82,10 +85,48 @@ def _quarantine(decoded: DataFrame, originals: Sequence[str], home: str) -> Data
     return write_edition(invalid, f"{home}/quarantine")
 
 
-def decode_topic(messages: DataFrame, topic: str) -> DataFrame:
-    """One topic's messages with its typed columns, an ``outcome`` and, if invalid, a ``reason``."""
-    own = messages.where(F.col("topic") == topic)
-    return read_objects(own, "payload", TOPIC_SCHEMAS[topic]).withColumn("outcome", _outcome())
+def decode_topics(messages: DataFrame, schemas: TopicSchemas = TOPIC_SCHEMAS) -> DataFrame:
+    """These topics' messages with typed columns, an ``outcome`` and, if invalid, a ``reason``."""
+    decoded = read_tagged_objects(messages, "payload", "topic", schemas)
+    return decoded.withColumn("outcome", _outcome())
+
+
+class TopicDecoding(MicroBatchJob):
+    """Decodes a stream of JSON messages into one typed log per topic, for standing jobs to follow.
+
+    A message that is delivered again, in whichever batch, counts once. Tombstones are skipped, and
+    invalid messages go to the ``quarantine`` with their payload and the reason.
+    """
+
+    def __init__(
+        self, messages: DataFrame, home: str | None = None, schemas: TopicSchemas = TOPIC_SCHEMAS
+    ):
+        own = messages.where(F.col("topic").isin(*schemas)).dropna(subset="payload")
+        super().__init__(own.withColumn("payload", F.col("payload").cast("string")), home)
+        self.depending_on(topics=sorted(schemas))
+        self.schemas = schemas
+        identity = own.select("log_offset", "log_partition", "topic").schema
+        self.seen = KeyedTable(self.spark, f"{self.home}/seen", identity, identity.names, keep_all())
+        rejected = self.records.withColumn("reason", F.lit("")).schema
+        self.quarantine = BatchLog(self.spark, f"{self.home}/quarantine", rejected)
+        self.logs = {}
+        for topic, schema in schemas.items():
+            columns = ", ".join([*(f"{field.column} {field.type}" for field in schema), LOG])
+            self.logs[topic] = BatchLog(self.spark, f"{self.home}/topics/{topic}", columns)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.seen.write(batch, batch_id)
+        known = self.seen.matching(self.seen.written(batch_id), batch_id - 1)
+        fresh = batch.join(known, self.seen.keys, "left_anti").distinct()
+        with staged(decode_topics(fresh, self.schemas)) as decoded:
+            is_sound = F.col("outcome") == "ok"
+            self.quarantine.append(decoded.where(~is_sound), batch_id)
+            for topic, log in self.logs.items():
+                log.append(decoded.where(is_sound & (F.col("topic") == topic)), batch_id)
+
+    def result(self) -> DataFrame:
+        logs = self.logs.items()
+        return union_all(log.read().withColumn("topic", F.lit(topic)) for topic, log in logs)
 
 
 @job
@@ -98,7 +139,7 @@ def topic_decode(spark: SparkSession, data_dir: str, home: str | None = None) ->
     home = home or scratch_folder(spark, "job")
     messages = Shop(spark, data_dir).read("raw_messages").distinct()
     envelope = ["topic", "record_key", *TIME_ORDER, "outcome"]
-    decoded = materialize(union_all(decode_topic(messages, t) for t in TOPIC_SCHEMAS), "decoded")
+    decoded = materialize(decode_topics(messages), "decoded")
     stored = [_quarantine(decoded, messages.columns, home)]
     for topic, schema in TOPIC_SCHEMAS.items():
         sound = decoded.where((F.col("topic") == topic) & (F.col("outcome") != "invalid"))
@@ -110,8 +151,7 @@ def topic_decode(spark: SparkSession, data_dir: str, home: str | None = None) ->
 
 def decode_frames(frames: DataFrame, schema: FrameSchema = PURCHASE_FRAME) -> DataFrame:
     """Binary messages with their typed columns, an ``outcome`` and, if damaged, a ``reason``."""
-    unpacked = frames.withColumn("record", decoded_frame(F.col("payload"), schema))
-    return unpacked.select(*frames.columns, "record.*").withColumn("outcome", _outcome())
+    return with_decoded_frame(frames, "payload", schema).withColumn("outcome", _outcome())
 
 
 @job
@@ -141,10 +181,9 @@ def frame_log(purchases: DataFrame, home: str | None = None) -> CheckedLogJob:
 def purchase_frames_publish(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
-    """Publish purchases in the wire format that their consumers read, and decode them again."""
-    frames = frame_log(Shop(spark, data_dir).stream("purchases"), home).catch_up().result()
-    fields = [field.column for field in PURCHASE_FRAME.fields]
-    return decode_frames(frames).select(*POSITION, "record_key", *fields)
+    """Publish purchases in the wire format that their consumers read, and list the frames."""
+    purchases = Shop(spark, data_dir).stream("purchases")
+    return position_first(frame_log(purchases, home).catch_up().result())
 
 
 def decode_schema_changes(messages: DataFrame) -> DataFrame:

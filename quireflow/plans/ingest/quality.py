@@ -14,26 +14,29 @@ def rejected_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the imports and decoders reject, per source and reason, to take up with senders.
 
     ``checked`` counts all the source's entries or messages, tombstones aside. A file that cannot be
-    read counts as one entry.
+    read counts as one entry. A source without rejects has one row, with no reason and a count of 0.
     """
     shop = Shop(spark, data_dir)
     dump, frames = [
         shop.read(table).dropna(subset="payload").distinct()
         for table in ("raw_messages", "purchase_frames")
     ]
-    sources = {
+    schemas = {**messages.TOPIC_SCHEMAS, messages.SCHEMA_CHANGE_TOPIC: messages.SCHEMA_CHANGE}
+    tables = {
         "catalog_files": files.book_entries(shop.read("catalog_files")),
         "customer_files": files.customer_entries(shop.read("customer_files")),
         "purchase_frames": messages.decode_frames(frames),
-        messages.SCHEMA_CHANGE_TOPIC: messages.decode_schema_changes(dump),
-        **{topic: messages.decode_topic(dump, topic) for topic in messages.TOPIC_SCHEMAS},
     }
-    verdicts = union_all(
-        rows.select(F.lit(name).alias("source"), "reason") for name, rows in sources.items()
-    )
+    verdicts = [rows.select(F.lit(name).alias("source"), "reason") for name, rows in tables.items()]
+    verdicts.append(messages.decode_topics(dump, schemas).selectExpr("topic AS source", "reason"))
+    every_source = spark.range(1).select(F.explode(F.lit([*tables, *schemas])).alias("source"))
+    source = Window.partitionBy("source")
     return (
-        verdicts.groupBy("source", "reason")
-        .agg(F.count("*").alias("rejected"))
-        .withColumn("checked", F.sum("rejected").over(Window.partitionBy("source")))
-        .dropna(subset="reason")
+        union_all([union_all(verdicts).withColumn("was_read", F.lit(True)), every_source])
+        .groupBy("source", "reason")
+        .agg(F.count("reason").alias("rejected"), F.count("was_read").alias("checked"))
+        .withColumn("checked", F.sum("checked").over(source))
+        .withColumn("is_clean", F.sum("rejected").over(source) == 0)
+        .where("is_clean OR rejected > 0")
+        .drop("is_clean")
     )

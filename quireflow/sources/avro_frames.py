@@ -1,23 +1,20 @@
 """Records in wire format: a zero byte, a four-byte schema id, then one Avro binary record.
 
 Spark's Avro functions are an optional package, and ``from_avro`` accepts bytes left over after a
-record, which here mark a frame as damaged. Frames are therefore read by a small Arrow function and
-written by column expressions. Both know just the types that the shop's records use.
+record, which here mark a frame as damaged. Frames are therefore written by column expressions, and
+read a field at a time for a whole batch of them. Both know just the types of the shop's records.
 """
 
 import sys
-from io import BytesIO
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-# This is the only code that runs in Python on the executors. Sending it along with the tasks
-# spares them an installation of the package.
+# Sending the reader along with the tasks spares the executors an installation of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -46,38 +43,49 @@ def encoded_frame(schema: FrameSchema) -> Column:
     return F.unhex(F.concat(*parts))
 
 
-def decoded_frame(payload: Column, schema: FrameSchema) -> Column:
-    """A struct of the record's fields, or of nulls and the ``reason`` why the frame is damaged."""
-    columns = ", ".join(f"{field.column} {field.type}" for field in schema.fields)
-    result = StructType.fromDDL(f"{columns}, reason string")
-    arrow_type = to_arrow_type(result)
-
-    @F.arrow_udf(result)
-    def decode(frames: pa.Array) -> pa.Array:
-        return pa.array([read_frame(frame, schema) for frame in frames.to_pylist()], arrow_type)
-
-    return decode(payload)
-
-
-def read_frame(frame: bytes | None, schema: FrameSchema) -> dict:
-    """One frame's fields, or only a ``reason``. A tombstone has neither."""
-    if frame is None:
-        return {}
-    data = BytesIO(frame)
-    try:
-        if _take(data, 1) != b"\0":
-            raise ValueError("unknown first byte")
-        if int.from_bytes(_take(data, 4), "big") != schema.schema_id:
-            raise ValueError("unknown schema id")
-        record = {
-            column: _read_value(data, type_name) if required or _read_presence(data) else None
-            for column, type_name, required in schema.fields
-        }
-    except UnicodeDecodeError:
-        return {"reason": "text is not UTF-8"}
-    except ValueError as damage:
-        return {"reason": str(damage)}
-    return {"reason": "bytes left over"} if data.read(1) else record
+def with_decoded_frame(rows: DataFrame, payload: str, schema: FrameSchema) -> DataFrame:
+    """Add the record's fields, or nulls and the ``reason`` why the frame is damaged.
+
+    A tombstone has neither. Only the bodies of frames with a sound header go to Python.
+    """
+    frame, size = F.col(payload), F.length(payload)
+    header_fault = (
+        F.when((size > 0) & (frame.substr(1, 1) != F.lit(b"\0")), "unknown first byte")
+        .when(size < 5, "cut short")
+        .when(frame.substr(2, 4) != F.lit(schema.schema_id.to_bytes(4)), "unknown schema id")
+    )
+    undecoded = [f"{f.column} {f.type.replace('string', 'binary')}" for f in schema.fields]
+
+    @F.arrow_udf(", ".join([*undecoded, "reason string"]))
+    def read(bodies: pa.Array) -> pa.Array:
+        return read_records(bodies, schema.fields)
+
+    values = {f.column: F.col("_record")[f.column].cast(f.type) for f in schema.fields}
+    texts = F.concat_ws(" ", *[values[f.column] for f in schema.fields if "string" in f.type])
+    text_fault = F.when(~F.is_valid_utf8(texts), "text is not UTF-8")
+    return (
+        rows.withColumn("_record", read(F.when(header_fault.isNull(), F.substr(frame, F.lit(6)))))
+        .withColumn("reason", F.coalesce(header_fault, text_fault, "_record.reason"))
+        .withColumns({name: F.when(F.col("reason").isNull(), v) for name, v in values.items()})
+        .drop("_record")
+    )
+
+
+def read_records(bodies: pa.Array, fields: tuple[AvroField, ...]) -> pa.Array:
+    """Each body's fields, with strings as bytes, as far as they can be read, and any ``reason``."""
+    cursors, columns = _Cursors(bodies), {}
+    for column, type_name, required in fields:
+        rows = np.flatnonzero(cursors.sound)
+        if not required:
+            branch = cursors.numbers(rows)
+            cursors.fail(rows[(branch < 0) | (branch > 1)], "unknown union branch")
+            rows = rows[branch == 1]
+        places = np.full(len(bodies), -1)
+        places[rows] = np.arange(len(rows))
+        columns[column] = cursors.values(rows, type_name).take(pa.array(places, mask=places < 0))
+    cursors.fail(np.flatnonzero(cursors.at < cursors.end), "bytes left over")
+    columns["reason"] = pa.array(cursors.reasons, pa.string())
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 def _hex_value(value: Column, type_name: str) -> Column:
@@ -100,44 +108,79 @@ def _hex_value(value: Column, type_name: str) -> Column:
     return F.concat(*groups)
 
 
-def _take(data: BytesIO, count: int) -> bytes:
-    if count < 0:
-        raise ValueError("negative length")
-    taken = data.read(count)
-    if len(taken) < count:
-        raise ValueError("cut short")
-    return taken
-
-
-def _read_number(data: BytesIO, bits: int = 64) -> int:
-    """A zigzag integer in groups of seven bits, lowest first."""
-    zigzag = 0
-    for shift in range(0, bits, 7):
-        byte = _take(data, 1)[0]
-        zigzag |= (byte & 0x7F) << shift
-        if byte < 0x80:
-            break
-    if byte >= 0x80 or zigzag >> bits:
-        raise ValueError("number out of range")
-    return (zigzag >> 1) ^ -(zigzag & 1)
-
-
-def _read_presence(data: BytesIO) -> bool:
-    branch = _read_number(data)
-    if branch not in (0, 1):
-        raise ValueError("unknown union branch")
-    return branch == 1
-
-
-def _read_value(data: BytesIO, type_name: str) -> int | str | list[str]:
-    if type_name == "string":
-        return _take(data, _read_number(data)).decode()
-    if type_name != "array<string>":
-        return _read_number(data, 32 if type_name == "int" else 64)
-    items = []
-    while count := _read_number(data):
-        if count < 0:
+class _Cursors:
+    """A read position in each body of a batch. Each method advances those of the given ``rows``.
+
+    A body stops at its first damage, and from then on reads as zeros and empty strings.
+    """
+
+    def __init__(self, bodies: pa.Array):
+        filled = bodies.cast(pa.large_binary()).fill_null(b"")
+        _, offsets, data = filled.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[filled.offset :][: len(filled) + 1]
+        self.data = np.frombuffer(data or b"", np.uint8)
+        self.at, self.end = offsets[:-1].copy(), offsets[1:]
+        self.sound = np.array(bodies.is_valid())
+        self.reasons = np.full(len(bodies), None)
+
+    def fail(self, rows: np.ndarray, reason: str) -> None:
+        self.reasons[rows[self.sound[rows]]] = reason
+        self.sound[rows] = False
+
+    def values(self, rows: np.ndarray, type_name: str) -> pa.Array:
+        if type_name == "string":
+            return self._gathered(*self._spans(rows))
+        if type_name == "array<string>":
+            return self._lists(rows)
+        bits = 32 if type_name == "int" else 64
+        return pa.array(self.numbers(rows, bits).astype(f"int{bits}"))
+
+    def numbers(self, rows: np.ndarray, bits: int = 64) -> np.ndarray:
+        """Zigzag integers in groups of seven bits, lowest first."""
+        zigzag, unfinished = np.zeros(len(rows), np.uint64), np.flatnonzero(self.sound[rows])
+        for shift in range(0, bits, 7):
+            reading = rows[unfinished]
+            self.fail(reading[self.at[reading] == self.end[reading]], "cut short")
+            unfinished, reading = unfinished[self.sound[reading]], reading[self.sound[reading]]
+            if not len(reading):
+                break
+            byte = self.data[self.at[reading]].astype(np.uint64)
+            self.at[reading] += 1
+            zigzag[unfinished] |= (byte & 0x7F) << shift
+            if shift + 7 >= bits:
+                self.fail(reading[byte >> (bits - shift) > 0], "number out of range")
+            unfinished = unfinished[byte >= 0x80]
+        return ((zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)) * self.sound[rows]
+
+    def _spans(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length of each row's next string."""
+        lengths = self.numbers(rows)
+        starts = self.at[rows]
+        self.fail(rows[lengths < 0], "negative length")
+        self.fail(rows[lengths > self.end[rows] - starts], "cut short")
+        lengths *= self.sound[rows]
+        self.at[rows] += lengths
+        return starts, lengths
+
+    def _gathered(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        offsets = np.append(0, lengths.cumsum())
+        data = self.data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+    def _lists(self, rows: np.ndarray) -> pa.Array:
+        """Lists come in counted blocks up to an empty one. Each pass reads one item of each."""
+        left, unfinished, items = np.zeros(len(rows), np.int64), np.arange(len(rows)), []
+        while len(unfinished) or not items:
+            between = unfinished[left[unfinished] == 0]
+            counts = self.numbers(rows[between])
             # A negative count is followed by the block's size in bytes.
-            _read_number(data)
-        items += [_read_value(data, "string") for _ in range(abs(count))]
-    return items
+            self.numbers(rows[between[counts < 0]])
+            left[between] = np.abs(np.maximum(counts, 1 - 2**63))
+            unfinished = unfinished[(left[unfinished] > 0) & self.sound[rows[unfinished]]]
+            items.append([unfinished, *self._spans(rows[unfinished])])
+            left[unfinished] -= 1
+        owners, starts, lengths = np.hstack(items)
+        order = np.argsort(owners, kind="stable")
+        offsets = np.searchsorted(owners[order], np.arange(len(rows) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, self._gathered(starts[order], lengths[order]))

@@ -3,9 +3,12 @@
 ``from_json`` turns any value into a string when asked for one, so it cannot tell ``"1010"`` from
 ``1010``. Reading through Spark's variant type keeps each value's own JSON type, and a record can
 then be rejected, with a reason, instead of being coerced.
+
+Of a repeated key the last value counts. Spark has only a session setting for that, so reading JSON
+turns on ``spark.sql.variant.allowDuplicateKeys``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -24,6 +27,14 @@ _ACCEPTED_KINDS = {
     "array<string>": ["ARRAY<STRING>", "ARRAY<VOID>"],
 }
 
+# Spark's parser may refuse a longer text for its size alone. Such a text is parsed again with each
+# string cut short, which spoils only the records that need one of those strings. If it is refused
+# again and is still that long, the job stops rather than calling it malformed.
+MAX_TEXT_BYTES = 16 << 20
+CUT_STRINGS_AT = 1 << 20
+
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+
 
 @dataclass(frozen=True)
 class JsonField:
@@ -49,8 +60,19 @@ def read_objects(rows: DataFrame, text: str, schema: Sequence[JsonField]) -> Dat
     ``reason`` says why a record is invalid and is null for a valid one. The columns of an invalid
     record are all null.
     """
-    parsed = _with_document(rows, text)
-    return _with_fields(parsed, schema, F.when(F.col("_document").isNull(), "malformed JSON"))
+    return _with_fields(_with_document(rows, text), [(F.lit(True), schema)], _if_malformed())
+
+
+def read_tagged_objects(
+    rows: DataFrame, text: str, tag: str, schemas: Mapping[str, Sequence[JsonField]]
+) -> DataFrame:
+    """Like ``read_objects`` in one pass over several kinds of record, each named in column ``tag``.
+
+    Rows of other kinds are left out. A column that a row's own schema lacks is null.
+    """
+    parsed = _with_document(rows.where(F.col(tag).isin(*schemas)), text)
+    cases = [(F.col(tag) == name, schema) for name, schema in schemas.items()]
+    return _with_fields(parsed, cases, _if_malformed())
 
 
 def read_arrays(rows: DataFrame, text: str, schema: Sequence[JsonField]) -> DataFrame:
@@ -65,55 +87,78 @@ def read_arrays(rows: DataFrame, text: str, schema: Sequence[JsonField]) -> Data
     others = [name for name in rows.columns if name != text]
     unreadable = F.when(F.col("_entries").isNull(), F.col(text))
     entries = arrays.withColumn("payload", unreadable).select(
-        *others, "payload", F.posexplode_outer("_entries").alias("entry_no", "_document")
+        *others, "payload", "_was_cut", F.posexplode_outer("_entries").alias("entry_no", "_document")
     )
     entries = entries.where(F.col("entry_no").isNotNull() | F.col("payload").isNotNull())
     checked = _with_fields(
         entries.withColumns({"entry_no": F.col("entry_no") + 1, "_entry": F.col("_document")}),
-        schema,
+        [(F.lit(True), schema)],
         F.when(F.col("entry_no").isNull(), "not a well-formed JSON array"),
     )
     rejected = F.when(F.col("reason").isNotNull(), F.coalesce("payload", F.to_json("_entry")))
     return checked.withColumn("payload", rejected).drop("_entry")
 
 
+def _if_malformed() -> Column:
+    return F.when(F.col("_document").isNull(), "malformed JSON")
+
+
 def _with_document(rows: DataFrame, text: str) -> DataFrame:
-    # Spark stops parsing after the first complete value. Placing the text in an array, ahead of a
-    # checksum of itself, exposes anything that trails that value.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+
+    def parsed(body: Column) -> Column:
+        # Spark stops parsing after the first complete value. Placing the text in an array, ahead of
+        # a checksum of itself, exposes anything that trails that value.
+        closing = F.concat(F.lit(","), checksum.cast("string"), F.lit("]"))
+        return F.try_parse_json(F.concat(F.lit("["), body, closing))
+
+    string = rf'((?<!\\)"{_STRING_CHARACTER}{{0,{CUT_STRINGS_AT}}}+){_STRING_CHARACTER}*+"'
+    needs_cutting = F.col("_document").isNull() & (F.octet_length(text) > MAX_TEXT_BYTES)
+    refusal = f"a JSON text of more than {MAX_TEXT_BYTES} bytes cannot be parsed; split or mend it"
+    give_up = F.when(F.octet_length("_cut") > MAX_TEXT_BYTES, F.raise_error(refusal))
     intact = F.try_variant_get("_document", "$[1]", "bigint") == checksum
-    return rows.withColumn("_document", F.try_parse_json(wrapped)).withColumn(
-        "_document", F.when(intact, F.try_variant_get("_document", "$[0]", "variant"))
+    return (
+        rows.withColumn("_document", parsed(F.col(text)))
+        .withColumn("_cut", F.when(needs_cutting, F.regexp_replace(text, string, '$1"')))
+        .withColumn("_document", F.coalesce("_document", parsed(F.col("_cut")), give_up))
+        .withColumn("_document", F.when(intact, F.try_variant_get("_document", "$[0]", "variant")))
+        .withColumn("_was_cut", F.col("_cut").isNotNull())
+        .drop("_cut")
     )
 
 
-def _with_fields(rows: DataFrame, schema: Sequence[JsonField], unreadable: Column) -> DataFrame:
-    kinds = {
-        f"_kind_{field.column}": F.schema_of_variant(
-            F.try_variant_get("_document", f"$.{field.path}", "variant")
-        )
-        for field in schema
-    }
-    values = {
-        field.column: F.try_variant_get("_document", f"$.{field.path}", field.type)
-        for field in schema
-    }
-    faults = [_fault(field, F.col(kind)) for field, kind in zip(schema, kinds)]
+def _with_fields(
+    rows: DataFrame, cases: Sequence[tuple[Column, Sequence[JsonField]]], unreadable: Column
+) -> DataFrame:
+    """``cases`` pairs each schema with the condition under which a row has it."""
+    kinds, values = {}, {}
+    for applies, schema in cases:
+        for field in schema:
+            path, kind = f"$.{field.path}", f"_kind_{field.column}"
+            found = F.schema_of_variant(F.try_variant_get("_document", path, "variant"))
+            value = F.try_variant_get("_document", path, field.type)
+            kinds[kind] = F.when(applies, found).otherwise(kinds.get(kind))
+            values[field.column] = F.when(applies, value).otherwise(values.get(field.column))
+    faults = [F.when(applies, F.coalesce(*map(_fault, schema))) for applies, schema in cases]
     return (
         rows.withColumns(kinds | values)
         .withColumn("reason", F.coalesce(unreadable, *faults))
         .withColumns({name: F.when(F.col("reason").isNull(), F.col(name)) for name in values})
-        .drop("_document", *kinds)
+        .drop("_document", "_was_cut", *kinds)
     )
 
 
-def _fault(field: JsonField, kind: Column) -> Column:
-    value = F.col(field.column)
+def _fault(field: JsonField) -> Column:
+    value, kind = F.col(field.column), F.col(f"_kind_{field.column}")
     fits = reduce(or_, map(kind.like, _ACCEPTED_KINDS[field.type])) & value.isNotNull()
     if field.type.startswith("array"):
         fits &= ~F.exists(value, lambda item: item.isNull())
+    # Two escapes may stand for one character, so a string that was cut has at least half as many.
+    may_be_cut = F.col("_was_cut") & (F.length(value.cast("string")) >= CUT_STRINGS_AT // 2)
     missing = f"{field.path} is missing" if field.required else None
-    return F.when(kind.isNull() | (kind == "VOID"), missing).when(
-        ~fits, f"{field.path} is not of type {field.type}"
+    return (
+        F.when(kind.isNull() | (kind == "VOID"), missing)
+        .when(~fits, f"{field.path} is not of type {field.type}")
+        .when(may_be_cut, f"{field.path} is too long for a text of over {MAX_TEXT_BYTES} bytes")
     )

@@ -3,13 +3,14 @@
 import json
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quireflow.plans.ingest import files, messages, quality
-from quireflow.sources.avro_frames import read_frame
-from quireflow.sources.json_records import stream_json_files
+from quireflow.sources.avro_frames import read_records
+from quireflow.sources.json_records import MAX_TEXT_BYTES, stream_json_files
 from quireflow.sources.shop import Shop
 from tests.compare import STATEMENTS, bag, exactly
 from tests.shops import deliver, logged, purchase
@@ -18,8 +19,8 @@ HEADER = b"\0\0\0\0\x15"
 FIELDS = ("purchase_id", "customer_id", "book_ids", "packet", "total_amount")
 
 
-def read(payload: bytes) -> dict:
-    return read_frame(payload, messages.PURCHASE_FRAME)
+def read(bodies: list[bytes]) -> list[dict]:
+    return read_records(pa.array(bodies, pa.binary()), messages.PURCHASE_FRAME.fields).to_pylist()
 
 
 def number(value: int) -> bytes:
@@ -54,15 +55,20 @@ def frame(purchase_id: str, customer_id: int, blocks: list, packet: str | None,
     st.integers(-(2**31), 2**31 - 1),
 )
 def test_a_frame_decodes_exactly_and_no_part_of_it_decodes(key, buyer, blocks, packet, due):
-    payload = frame(key, buyer, blocks, packet, due)
-    assert read(payload) == dict(zip(FIELDS, (key, buyer, sum(blocks, []), packet, due)))
-    assert all("reason" in read(payload[:end]) for end in range(len(payload)))
+    body = frame(key, buyer, blocks, packet, due).removeprefix(HEADER)
+    *parts, whole = read([body[:end] for end in range(len(body) + 1)])
+    books = [book.encode() for block in blocks for book in block]
+    values = key.encode(), buyer, books, None if packet is None else packet.encode(), due
+    assert whole == dict(zip(FIELDS, values), reason=None)
+    assert all(part["reason"] for part in parts)
 
 
-@settings(database=None, deadline=None, max_examples=2000)
-@given(st.binary())
-def test_no_payload_makes_the_decoder_fail(noise):
-    assert read(HEADER + noise)
+@settings(database=None, deadline=None, max_examples=200)
+@given(st.lists(st.binary(), min_size=10))
+def test_no_payload_makes_the_decoder_fail_or_disturbs_its_neighbour(noise):
+    sound = frame("p", 1, [["a"]], None, 2).removeprefix(HEADER)
+    records = read([body for each in noise for body in (each, sound)])
+    assert records[1::2] == read([sound]) * len(noise)
 
 
 def test_damaged_frames_are_set_aside_with_their_reason(spark, tmp_path):
@@ -178,6 +184,59 @@ def test_catalogue_files_on_disk_are_imported_once_and_rejects_are_explained(spa
     )
 
 
+def test_a_repeated_key_loses_nothing_in_a_session_without_our_settings(spark, tmp_path):
+    def noisy(value: dict) -> str:
+        return '{"x": 1, "x": 2, ' + json.dumps(value)[1:]
+
+    book = {"id": "b", "volumeInfo": {"title": "T"}, "saleInfo": {"listPrice": {"amount": 1}}}
+    customer = {field.path: "" for field in files.CUSTOMER_ENTRY} | {"id": 1}
+    payloads = {
+        "shipping": {"packet": "k", "timestamp": 1, "status": "lost"},
+        "schema-changes": {"databaseName": "d", "ddl": "", "source": {"file": "f", "pos": 1}},
+    }
+    data_dir = deliver(
+        tmp_path,
+        catalog_files=[{"file_name": "f", "body": f"[{noisy(book)}]"}],
+        customer_files=[{"file_name": "f", "body": f"[{noisy(customer)}]"}],
+        raw_messages=[logged(0, 0, topic=t, payload=noisy(value)) for t, value in payloads.items()],
+    )
+    for job in (
+        files.book_catalog_import,
+        files.customer_file_import,
+        files.catalog_inventory_merge,
+        messages.schema_change_feed,
+    ):
+        assert job(spark.newSession(), data_dir).count() == 1
+    assert messages.topic_decode(spark.newSession(), data_dir).first().outcome == "ok"
+    report = quality.rejected_input_report(spark.newSession(), data_dir).drop("source")
+    assert bag(report) == {(None, 0, 1): 4, (None, 0, 0): 4}
+
+
+def test_a_huge_file_is_never_called_malformed(spark, tmp_path):
+    huge = 'a"\\' * 7_000_000
+    entries = [{"id": "a", "volumeInfo": {"title": "T"}, "scan": huge}]
+    entries.append({"id": "b", "volumeInfo": {"title": "x" * 2**21}})
+
+    def read_entries(name: str, body: str) -> list:
+        shop = Shop(spark, deliver(tmp_path / name, catalog_files=[{"file_name": "f", "body": body}]))
+        return files.book_entries(shop.read("catalog_files")).select("book_id", "reason").collect()
+
+    assert read_entries("valid", json.dumps(entries)) == [
+        ("a", None),
+        (None, f"volumeInfo.title is too long for a text of over {MAX_TEXT_BYTES} bytes"),
+    ]
+    with pytest.raises(Exception, match=f"more than {MAX_TEXT_BYTES} bytes"):
+        read_entries("cut", "[" + " " * MAX_TEXT_BYTES)
+
+
+def test_prices_beyond_the_range_of_cents_stop_at_its_ends(spark):
+    entry = '{"id": "b", "volumeInfo": {"title": ""}, "saleInfo": {"listPrice": {"amount": %s}}}'
+    amounts = ["3e7", "1e39", "1e999", "9" * 60, "-1e999"]
+    body = f"[{','.join(entry % amount for amount in amounts)}]"
+    books = files.book_entries(spark.sql("SELECT 'f' AS file_name, ? AS body", [body])).collect()
+    assert [book.price for book in books] == [2**31 - 1] * 4 + [-(2**31)]
+
+
 def test_merging_the_same_files_again_changes_no_book(spark, awkward_shop, tmp_path):
     first = files.catalog_inventory_merge(spark, awkward_shop, str(tmp_path))
     second = files.catalog_inventory_merge(spark, awkward_shop, str(tmp_path))
@@ -190,7 +249,7 @@ def test_merging_the_same_files_again_changes_no_book(spark, awkward_shop, tmp_p
 def test_an_amount_is_never_coerced(spark, amount):
     payload = f'{{"transactionId":"t","referenceNumber":"p","timestamp":1,"amount":{amount}}}'
     message = spark.sql("SELECT 'payment' AS topic, ? AS payload", [payload])
-    decoded = messages.decode_topic(message, "payment").select("outcome", "reason", "event_ms")
+    decoded = messages.decode_topics(message).select("outcome", "reason", "event_ms")
     assert decoded.first() == ("invalid", "amount is not of type int", None)
 
 

@@ -1,10 +1,15 @@
 """Whole-number arithmetic for counts, cents and durations."""
 
+from collections.abc import Iterable
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
+MAX_PUSHED_RANGES = 128
+
 
 def total(values: Column | str) -> Column:
     """The sum of a group's values; 0 rather than null when it has none."""
@@ -30,3 +35,18 @@ def to_cents(amount: Column) -> Column:
     product = (amount.cast("float") * F.lit(100).cast("float")).cast("double")
     bounded = F.greatest(F.least(product + 0.5, F.lit(INT_MAX)), F.lit(INT_MIN))
     return F.when(amount.isNotNull(), F.floor(bounded).cast("int"))
+
+
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """Whether ``column`` is one of ``numbers``, put so that Parquet skips the pages in between.
+
+    Of a long list Parquet uses only the ends. The list is therefore also stated as ranges, parted
+    at its widest gaps, and as one text, which spares a call into the JVM for each number.
+    """
+    values = sorted(numbers)
+    if not values:
+        return F.lit(False)
+    widest_first = sorted(range(1, len(values)), key=lambda n: values[n - 1] - values[n])
+    cuts = [0, *sorted(widest_first[: MAX_PUSHED_RANGES - 1]), len(values)]
+    ranges = [f"{column} >= {values[a]} AND {column} <= {values[b - 1]}" for a, b in pairwise(cuts)]
+    return F.expr(f"{column} IN ({','.join(map(str, values))}) AND ({' OR '.join(ranges)})")

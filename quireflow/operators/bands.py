@@ -54,39 +54,30 @@ def band_join(
     finds none. The join is on the key and a cell of time, so records that are far apart are never
     compared; a right record reaches at most two cells. Hot keys are salted as well, because the
     pairs of a busy cell grow with the square of its records.
-
-    Both sides may be streams. With watermarks on them, Spark forgets what can no longer match.
     """
     cell = max(2 * (band.before + band.after), SECOND)
     reach = F.sequence(
         window_number(shifted("record_time", -band.after), cell),
         window_number(shifted("record_time", band.before), cell),
     )
-    # A stream may have only one watermarked column, so the time inside the struct is a fresh one.
-    whole = F.struct("*").withField("record_time", shifted("record_time", timedelta(0)))
     candidates = right.select(
         key,
         F.col("record_time").alias("_time"),
-        whole.alias(partner),
+        F.struct("*").alias(partner),
         F.explode(reach).alias("_cell"),
     )
-    keys = [key]
-    if not left.isStreaming:
-        left, candidates, keys = salted(left, candidates, keys, POSITION, MAX_CELL_COPIES)
+    left, candidates, keys = salted(left, candidates, [key], POSITION, MAX_CELL_COPIES)
     if keys != [key]:
         # Spark sizes tasks by their input, which here says little about their output.
         spread = [*keys, window_number("record_time", cell)]
         left = left.repartition(shuffle_partitions(left), *spread).hint("merge")
 
     aliases = {name: f"_right_{name}" for name in keys}
-    # Spark derives what to forget from intervals. Those of seconds alone ignore the time zone.
-    before, after = [
-        F.make_interval(secs=F.lit(span.total_seconds())) for span in (band.before, band.after)
-    ]
+    earliest, latest = shifted("record_time", -band.before), shifted("record_time", band.after)
     matches = [
         *[F.col(name) == F.col(alias) for name, alias in aliases.items()],
         window_number("record_time", cell) == F.col("_cell"),
-        F.col("_time").between(F.col("record_time") - before, F.col("record_time") + after),
+        F.col("_time").between(earliest, latest),
     ]
     pairs = left.join(candidates.withColumnsRenamed(aliases), matches, how)
     return pairs.drop("_time", "_cell", "_salt", *aliases.values())

@@ -20,12 +20,14 @@ from quireflow.operators.ordered import (
     running_sum,
 )
 from quireflow.operators.ranking import first_per_key, last_per_key
+from quireflow.operators.records import union_all
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import CART, CHECKOUT, is_event, is_logged_in
 from quireflow.sources.schemas import TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import materialize
-from quireflow.streaming.regroup import StreamClock, TimelineJob
+from quireflow.streaming.deadlines import Deadlines
+from quireflow.streaming.regroup import TimelineJob
 
 
 def cart_steps(interactions: DataFrame) -> DataFrame:
@@ -41,6 +43,7 @@ def cart_steps(interactions: DataFrame) -> DataFrame:
         *[F.when(matters, F.col(name)).alias(name) for name in details],
         is_event(CHECKOUT).alias("is_checkout"),
         *TIME_ORDER,
+        *{"is_resend"}.intersection(interactions.columns),
     )
 
 
@@ -99,7 +102,8 @@ class CartPurchases(TimelineJob):
     def restarts(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """At the visitor's last checkout before the change, which emptied the cart."""
         stored = self.table.matching(changes.select(self.group), batch_id - 1)
-        untouched = lookup(stored, changes, [self.group], "inner").where("placed_at < changed_at")
+        compared = lookup(stored, changes, [self.group], "inner", salt_by=["cart_no"])
+        untouched = compared.where("placed_at < changed_at")
         last = first_per_key(untouched, [self.group], [F.desc("placed_at"), "cart_no"]).select(
             self.group,
             F.col("placed_at").alias("facts_from"),
@@ -140,16 +144,18 @@ class AbandonedCarts(TimelineJob):
 
     def __init__(self, interactions: DataFrame, home: str | None = None, idle: timedelta = HOUR):
         super().__init__(cart_steps(interactions), home, "record_key")
-        self.clock = StreamClock(self.spark, f"{self.home}/clock")
+        self.depending_on(idle=idle)
+        subject = "customer_email string, record_time timestamp"
+        self.deadlines = Deadlines(self.spark, self.home, subject)
         self.idle, self.deadline = idle, shifted("record_time", idle)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.clock.advance(batch, batch_id)
-        super().apply(batch, batch_id)
+    def store_facts(self, batch: DataFrame, batch_id: int) -> None:
+        super().store_facts(batch, batch_id)
+        additions = self.facts.written(batch_id).where(~F.col("is_checkout"))
+        self.deadlines.advance(batch, additions.withColumn("deadline", self.deadline), batch_id)
 
     def touched(self, batch_id: int) -> DataFrame:
-        due = self.facts.unmerged(batch_id).where(self.clock.just_passed(self.deadline, batch_id))
-        return super().touched(batch_id).unionByName(due)
+        return union_all([super().touched(batch_id), self.deadlines.due(batch_id)])
 
     def derive(self, facts: DataFrame, batch_id: int) -> DataFrame:
         adds, time, next_at = ~F.col("is_checkout"), F.col("record_time"), F.col("next_at")
@@ -165,13 +171,13 @@ class AbandonedCarts(TimelineJob):
         steps = KeyedOrder.sampled(facts, [self.group], TIME_ORDER).apart(facts, fill)
         ends_cell = ~window_number(time, self.idle).eqNullSafe(window_number(next_at, self.idle))
         left_alone = adds & (next_at.isNull() | (next_at > self.deadline))
-        is_alert = left_alone & self.clock.has_passed(self.deadline, batch_id)
+        is_alert = left_alone & self.deadlines.has_passed(self.deadline, batch_id)
         return steps.where(ends_cell).withColumn("is_alert", is_alert)
 
     def restarts(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """After the visitor's last stored step whose deadline lies before the change."""
         stored = self.table.matching(changes.select(self.group), batch_id - 1)
-        settled = lookup(stored, changes, [self.group], "inner").where(
+        settled = lookup(stored, changes, [self.group], "inner", salt_by=["record_time"]).where(
             self.deadline < F.col("changed_at")
         )
         last = last_per_key(settled, [self.group], ["record_time"]).select(

@@ -14,17 +14,17 @@ from quireflow.sinks.tables import KeyedTable, ResultTable, combine
 from quireflow.sources.schemas import POSITION
 from quireflow.sources.shop import Shop
 from quireflow.storage import staged
-from quireflow.streaming.jobs import MicroBatchJob, WindowJob
+from quireflow.streaming.jobs import MicroBatchJob, StreamJob, window_totals
 
 VIEW_WINDOW = timedelta(seconds=30)
 
 
 def category_views(
     interactions: DataFrame, home: str | None = None, lateness: timedelta | None = None
-) -> WindowJob:
+) -> StreamJob:
     """The job that counts views per window and ``categories`` value, which is never split."""
-    views, count = interactions.where(is_event(VIEW)), F.count("*").alias("num_views")
-    return WindowJob(views, home, VIEW_WINDOW, ["categories"], [count], lateness)
+    views = interactions.where(is_event(VIEW))
+    return window_totals(views, home, VIEW_WINDOW, ["categories"], lateness, num_views=F.lit(1))
 
 
 @job
@@ -104,6 +104,7 @@ class TrendingBooks(MicroBatchJob):
             F.lit(1).cast("long").alias("view_count"),
         )
         super().__init__(views, home)
+        self.depending_on(width=width, slide=slide, places=places)
         self.slide, self.panes_per_window, self.places = slide, width // slide, places
         self.panes = KeyedTable(
             self.spark,

@@ -12,6 +12,7 @@ from quireflow.sinks.tables import combine, keep_first
 from quireflow.sources.schemas import POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.streaming.jobs import TableJob
+from quireflow.streaming.originals import DeduplicationJob
 from quireflow.streaming.regroup import RegroupJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -31,6 +32,11 @@ def original_interactions(interactions: DataFrame, home: str | None = None) -> T
     return TableJob(interactions, home, ["record_key"], keep_first(TIME_ORDER))
 
 
+def marked_interactions(interactions: DataFrame, home: str | None = None) -> DeduplicationJob:
+    """The same, for other jobs to follow: it also logs each record with whether it is a resend."""
+    return DeduplicationJob(interactions, home, "record_key")
+
+
 @job
 def interaction_dedup_stream(
     spark: SparkSession, data_dir: str, home: str | None = None
@@ -69,6 +75,7 @@ class BrowseSessions(RegroupJob):
             is_event(CHECKOUT).cast("long").alias("order_count"),
         )
         super().__init__(records, home, ["customer_email", "cell"], _join_stretches)
+        self.depending_on(gap=gap)
         self.gap = gap
 
     def derive(self, facts: DataFrame, batch_id: int) -> DataFrame:

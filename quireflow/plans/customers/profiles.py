@@ -62,6 +62,7 @@ def customer_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("customer_email").alias("email"))
         .agg(F.count_distinct("record_key").alias("view_count"))
     )
-    customers = CUSTOMERS.current(shop, "email").join(spending, "customer_id", "left")
+    customers = lookup(CUSTOMERS.current(shop, "email"), browsing, ["email"], salt_by=["customer_id"])
+    profiles = customers.join(spending, "customer_id", "left")
     counts = ["order_count", "ordered_amount", "unpaid_orders", "view_count"]
-    return lookup(customers, browsing, ["email"]).fillna(0, counts)
+    return profiles.select("customer_id", "email", *spending.columns[1:], "view_count").fillna(0, counts)

@@ -22,7 +22,8 @@ def big_purchases(
     purchases: DataFrame, home: str | None = None, threshold: int = BIG_PURCHASE_CENTS
 ) -> AppendJob:
     """The job that logs every purchase record whose total is strictly above ``threshold`` cents."""
-    return AppendJob(position_first(purchases.where(F.col("total_amount") > threshold)), home)
+    alerts = position_first(purchases.where(F.col("total_amount") > threshold))
+    return AppendJob(alerts, home).depending_on(threshold=threshold)
 
 
 @job
@@ -54,6 +55,7 @@ class OrderBursts(TimelineJob):
     ):
         versions = purchases.drop("book_ids", "packet")
         super().__init__(versions, home, "purchase_id")
+        self.depending_on(orders=orders, span=span)
         self.orders, self.band = orders, Band.trailing(span)
 
     def derive(self, facts: DataFrame, batch_id: int) -> DataFrame:

@@ -13,6 +13,7 @@ from quireflow.sources.schemas import ARRIVAL_ORDER, POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import staged
 from quireflow.streaming.jobs import MicroBatchJob, interleave, strand
+from quireflow.streaming.referrers import Referrers
 
 CUSTOMER_FIELDS = ("first_name", "last_name", "email", "city", "country")
 CUSTOMER_DETAILS = "full_name string, email string, city string, country string"
@@ -151,6 +152,7 @@ class EnrichedOrders(MicroBatchJob):
             ["purchase_id"],
             keep_last(ARRIVAL_ORDER),
         )
+        self.orders_by_customer = Referrers(self.orders, "customer_id")
         self.customers = KeyedTable(
             self.spark,
             f"{self.home}/customers",
@@ -171,12 +173,13 @@ class EnrichedOrders(MicroBatchJob):
             self.customers.write(_customer_versions(batch), batch_id)
             return
         self.orders.write(strand(batch, "order"), batch_id)
+        self.orders_by_customer.note(batch_id)
         self.customers.write(strand(batch, "customer"), batch_id)
         if self.orders.starts_at(batch_id):
             self._revise(self.orders.written(batch_id), self.customers.read(batch_id), batch_id)
             return
-        changed = self.customers.written(batch_id).select("customer_id")
-        with staged(self.orders.affected(changed, batch_id)) as orders:
+        changed = self.customers.written(batch_id)
+        with staged(self.orders_by_customer.affected(changed, batch_id)) as orders:
             customers = self.customers.matching(orders.select("customer_id"), batch_id)
             self._revise(orders, customers, batch_id)
 

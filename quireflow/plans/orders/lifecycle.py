@@ -11,6 +11,7 @@ from quireflow.sources.schemas import ARRIVAL_ORDER, POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import staged
 from quireflow.streaming.jobs import MicroBatchJob, TableJob, interleave, strand
+from quireflow.streaming.referrers import Referrers
 
 # An order is at the first of these stages that it has a time for.
 STAGES = (DELIVERED, LOST, UNDERWAY, "packed", "paid", "placed")
@@ -62,6 +63,7 @@ class OrderLifecycle(MicroBatchJob):
         self.orders = KeyedTable(
             self.spark, f"{self.home}/orders", orders.schema, ["purchase_id"], order_milestones
         )
+        self.orders_by_packet = Referrers(self.orders, "packet")
         self.packets = KeyedTable(
             self.spark, f"{self.home}/packets", packets.schema, ["packet"], packet_milestones
         )
@@ -76,12 +78,13 @@ class OrderLifecycle(MicroBatchJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.write(strand(batch, "order"), batch_id)
+        self.orders_by_packet.note(batch_id)
         self.packets.write(strand(batch, "report"), batch_id)
         reported = self.packets.written(batch_id)
         if self.orders.starts_at(batch_id):
             self._revise(self.orders.written(batch_id), reported, batch_id)
             return
-        with staged(self.orders.affected(reported.select("packet"), batch_id)) as orders:
+        with staged(self.orders_by_packet.affected(reported, batch_id)) as orders:
             self._revise(orders, self.packets.matching(orders.select("packet"), batch_id), batch_id)
 
     def result(self) -> DataFrame:

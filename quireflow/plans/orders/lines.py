@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quireflow.functions.numbers import total
 from quireflow.operators.joins import as_of, lookup
 from quireflow.operators.ranking import last_per_key
+from quireflow.operators.records import union_all
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import (
     BOOKS,
@@ -14,8 +15,10 @@ from quireflow.plans.terms import (
     CUSTOMERS,
     latest_orders,
     placed_orders,
+    unshipped,
 )
 from quireflow.sinks.logs import write_edition
+from quireflow.sources.schemas import TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import materialize, scratch_folder
 
@@ -77,17 +80,18 @@ def denormalized_purchases(
 ) -> DataFrame:
     """Store one nested document per order, with its current books and its packet's last status."""
     shop = Shop(spark, data_dir)
-    header = ["purchase_id", "packet", "total_amount"]
-    lines = order_lines(latest_orders(shop.read("purchases")).select(*header, "book_ids"))
+    orders = materialize(latest_orders(shop.read("purchases")), "orders")
+    reports = last_per_key(shop.read("shipments"), ["packet"], CARRIER_ORDER)
+    packed = orders.where(F.col("packet").isNotNull())
+    tracked = lookup(packed, reports.drop(*TIME_ORDER), ["packet"], salt_by=["purchase_id"])
+    header = ["purchase_id", "packet", "status", "status_ms", "total_amount"]
+    lines = order_lines(union_all([tracked, unshipped(orders)]).select(*header, "book_ids"))
     line = F.struct("line_no", F.struct(*BOOK_FIELDS).alias("book"))
     in_order = F.sort_array(F.collect_list(F.when(F.col("line_no").isNotNull(), line)))
-    baskets = (
+    documents = (
         lookup(lines, BOOKS.current(shop), ["book_id"], salt_by=["purchase_id", "line_no"])
         .groupBy(*header)
         .agg(in_order["book"].alias("books"))
-    )
-    reports = last_per_key(shop.read("shipments"), ["packet"], CARRIER_ORDER)
-    documents = lookup(baskets, reports, ["packet"]).select(
-        "purchase_id", "books", "packet", "status", "status_ms", "total_amount"
+        .select("purchase_id", "books", *header[1:])
     )
     return write_edition(documents, f"{home or scratch_folder(spark, 'job')}/documents")

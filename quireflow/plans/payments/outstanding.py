@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.functions.numbers import total
-from quireflow.functions.times import SECOND, TICK, shifted, window_start
 from quireflow.operators.bands import Band, band_join, band_sums
-from quireflow.operators.ordered import KeyedOrder, latest, running_count, running_sum, scan
+from quireflow.operators.ordered import running_count, running_sum, scan
 from quireflow.operators.records import union_all
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import MATCH_WITHIN, unshipped
@@ -39,7 +38,8 @@ def _credits(payments: DataFrame) -> DataFrame:
     return payments.select(purchase_id, F.col("amount").cast("long"), *TIME_ORDER)
 
 
-def _debts_and_credits(purchases: DataFrame, payments: DataFrame) -> DataFrame:
+def debts_and_credits(purchases: DataFrame, payments: DataFrame) -> DataFrame:
+    """The unshipped purchases and the payments as one log, told apart by ``is_debt``."""
     sides = {True: _debts(purchases), False: _credits(payments)}
     return union_all(rows.withColumn("is_debt", F.lit(is_debt)) for is_debt, rows in sides.items())
 
@@ -69,7 +69,7 @@ class OutstandingPayments(MatchingJob):
         home: str | None = None,
         within: timedelta = MATCH_WITHIN,
     ):
-        super().__init__(_debts_and_credits(purchases, payments), home, "purchase_id", within)
+        super().__init__(debts_and_credits(purchases, payments), home, "purchase_id", within)
         self.balance = Tally(self.spark, f"{self.home}/outstanding-amount", "amount bigint", total)
         self.unpaid = ResultTable(
             self.spark, f"{self.home}/unpaid", _debts(purchases).schema, POSITION
@@ -205,50 +205,3 @@ def outstanding_balance_changelog(
     return ledger.select(
         "entry_no", "changed_at", kind, "purchase_id", "delta", "amount_outstanding"
     )
-
-
-def balance_per_second(shop: Shop, within: timedelta) -> DataFrame:
-    """The balance and the number of unpaid records at the end of each second with a ledger entry.
-
-    A match takes effect at the later of its two records, so each record sums up its matches with
-    earlier ones, and the matches themselves are never listed.
-    """
-    records = _debts_and_credits(shop.read("purchases"), shop.read("payments")).drop("customer_id")
-    is_debt, amount, time = F.col("is_debt"), F.col("amount"), F.col("record_time")
-    sums = band_sums(
-        records,
-        records,
-        ["purchase_id"],
-        advances=((~is_debt).cast("int"), Band.trailing(within)),
-        advanced=(F.when(~is_debt, amount), Band.trailing(within)),
-        waiting=(is_debt.cast("int"), Band(within, -TICK)),
-    )
-    countdown = -F.unix_micros(time)
-    backwards = KeyedOrder.sampled(
-        records.withColumn("countdown", countdown), ["purchase_id"], ["countdown", *POSITION]
-    )
-    next_payment = latest(F.when(~is_debt, time))
-    entries = backwards.scan(sums.withColumn("countdown", countdown), paid_at=next_payment)
-
-    opens = is_debt & (F.col("advances") == 0)
-    delta = F.when(is_debt, amount - F.col("advanced")).otherwise(-amount * F.col("waiting"))
-    entered_at = F.when(is_debt | (F.col("waiting") > 0), time)
-    cleared_at = F.when(opens & (F.col("paid_at") <= shifted(time, within)), F.col("paid_at"))
-    effects = F.stack(
-        F.lit(2),
-        *(entered_at, delta, opens.cast("int")),
-        *(cleared_at, F.lit(0).cast("long"), F.lit(-1)),
-    )
-    seconds = (
-        entries.select(effects.alias("at", "delta", "opened"))
-        .dropna(subset="at")
-        .groupBy(window_start("at", SECOND).alias("record_time"))
-        .agg(F.sum("delta").alias("delta"), F.sum("opened").alias("opened"))
-    )
-    return scan(
-        materialize(seconds, "seconds"),
-        [],
-        ["record_time"],
-        amount_outstanding=running_sum(F.col("delta")),
-        unpaid_count=running_sum(F.col("opened")),
-    )

@@ -12,9 +12,9 @@ from quireflow.operators.ranking import first_per_key
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import latest_orders, latest_payments
 from quireflow.sinks.tables import keep_last
-from quireflow.sources.schemas import ARRIVAL_ORDER, TIME_ORDER
+from quireflow.sources.schemas import ARRIVAL_ORDER, POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
-from quireflow.streaming.jobs import TableJob, WindowJob
+from quireflow.streaming.jobs import StreamJob, TableJob, window_totals
 
 PAYMENT_WINDOW = timedelta(seconds=5)
 
@@ -34,10 +34,9 @@ def payment_table_latest(spark: SparkSession, data_dir: str, home: str | None =
 
 def payment_totals(
     payments: DataFrame, home: str | None = None, lateness: timedelta | None = None
-) -> WindowJob:
+) -> StreamJob:
     """The job that sums the amounts of all payment records per window."""
-    amount = F.sum("amount").alias("total_amount")
-    return WindowJob(payments, home, PAYMENT_WINDOW, [], [amount], lateness)
+    return window_totals(payments, home, PAYMENT_WINDOW, [], lateness, total_amount=F.col("amount"))
 
 
 @job
@@ -109,12 +108,12 @@ def shipped_before_paid(spark: SparkSession, data_dir: str) -> DataFrame:
         "purchase_id", "packet", F.col("record_time").alias("shipped_at"), "total_amount"
     )
     payments = latest_payments(shop.read("payments")).select(
-        F.col("reference_number").alias("purchase_id"), "amount", "record_time"
+        F.col("reference_number").alias("purchase_id"), "amount", *TIME_ORDER
     )
     in_time = F.when(F.col("record_time") <= F.col("shipped_at"), F.col("amount"))
-    # The payments drive the join, so that Spark can split an order that has very many of them.
+    # The payments drive the join, so that an order with very many of them can be split.
     return (
-        lookup(payments, shipped, ["purchase_id"], "inner")
+        lookup(payments, shipped, ["purchase_id"], "inner", salt_by=POSITION)
         .unionByName(shipped, allowMissingColumns=True)
         .groupBy(*shipped.columns)
         .agg(total(in_time).alias("paid_by_then"), total("amount").alias("paid_in_all"))

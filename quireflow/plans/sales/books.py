@@ -48,7 +48,7 @@ def books_bought_together(spark: SparkSession, data_dir: str, min_orders: int =
         .toDF("book_a", "book_b", "pair_orders")
     )
     for book, orders in (("book_a", "orders_a"), ("book_b", "orders_b")):
-        pairs = lookup(pairs, singles.toDF(book, orders), [book], "inner")
+        pairs = lookup(pairs, singles.toDF(book, orders), [book], "inner", ["book_a", "book_b"])
     observed = F.col("pair_orders").cast("double") * baskets.count()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.withColumn("lift", observed / by_chance)

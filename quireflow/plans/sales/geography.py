@@ -15,17 +15,16 @@ from quireflow.plans.terms import CUSTOMERS
 from quireflow.sources.schemas import POSITION, TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import materialize, scratch_folder
-from quireflow.streaming.jobs import WindowJob
+from quireflow.streaming.jobs import StreamJob, window_totals
 
 CITY_WINDOW = timedelta(minutes=30)
 
 
 def city_counts(
     enriched: DataFrame, home: str | None = None, lateness: timedelta | None = None
-) -> WindowJob:
+) -> StreamJob:
     """The job that counts enriched purchase records per window and city."""
-    count = F.count("*").alias("purchase_count")
-    return WindowJob(enriched, home, CITY_WINDOW, ["city"], [count], lateness)
+    return window_totals(enriched, home, CITY_WINDOW, ["city"], lateness, purchase_count=F.lit(1))
 
 
 @job

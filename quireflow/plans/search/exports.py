@@ -1,6 +1,4 @@
-"""Purchases, the outstanding balance and books as search-index documents."""
-
-from datetime import timedelta
+"""Purchases and books as search-index documents."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +6,7 @@ from pyspark.sql import functions as F
 from quireflow.operators.changes import unwrap
 from quireflow.plans.catalog import job
 from quireflow.plans.orders.enrichment import ENRICHED_FIELDS, enriched_log
-from quireflow.plans.payments.outstanding import balance_per_second
-from quireflow.plans.terms import BOOKS, MATCH_WITHIN
-from quireflow.sinks.logs import next_batch
+from quireflow.plans.terms import BOOKS
 from quireflow.sinks.search import BulkExport, position_id
 from quireflow.sinks.tables import keep_last
 from quireflow.sources.schemas import BOOK, POSITION, TIME_ORDER
@@ -47,13 +43,6 @@ def purchase_export(enriched: DataFrame, home: str | None = None) -> LogExport:
     return LogExport(enriched, home, PURCHASE_INDEX, ENRICHED_FIELDS, position_id(ENRICHED_TOPIC))
 
 
-def balance_export(balances: DataFrame, home: str | None = None) -> LogExport:
-    """The job that exports each value of the live outstanding balance as it is logged."""
-    values = balances.selectExpr("*", "amount AS amount_outstanding", "logged_at AS record_time")
-    doc_id = F.concat_ws("+", F.lit(BALANCE_INDEX), "record_key", "batch_id")
-    return LogExport(values, home, BALANCE_INDEX, "amount_outstanding bigint", doc_id)
-
-
 @job
 def search_export_purchases(
     spark: SparkSession, data_dir: str, home: str | None = None
@@ -64,22 +53,6 @@ def search_export_purchases(
     return purchase_export(enriched.stream(), f"{home}/export").catch_up().result()
 
 
-@job
-def search_export_outstanding(
-    spark: SparkSession, data_dir: str, home: str | None = None, within: timedelta = MATCH_WITHIN
-) -> DataFrame:
-    """Export the outstanding balance as one document per second in which it moved.
-
-    A document's id is its second, so a later export replaces what late records have changed.
-    """
-    path = f"{home or scratch_folder(spark, 'job')}/bulk"
-    fields = "amount_outstanding bigint, unpaid_count bigint"
-    export, batch_id = BulkExport(spark, path, BALANCE_INDEX, fields), next_batch(spark, path)
-    doc_id = F.concat_ws("+", F.lit(BALANCE_INDEX), F.unix_seconds("record_time"))
-    export.write(balance_per_second(Shop(spark, data_dir), within), batch_id, doc_id)
-    return export.read([batch_id]).select("index_name", "doc_id", "extract_ts", *export.fields)
-
-
 class BookIndexSync(TableJob):
     """Exports an index or delete action for each change that is newer than all before it."""
 

@@ -6,16 +6,18 @@ reports make further pairs.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.functions.numbers import total, whole_mean
-from quireflow.functions.times import interval, utc_date
+from quireflow.functions.times import utc_date
 from quireflow.operators.bands import Band, band_join, band_sums
 from quireflow.operators.joins import as_of
 from quireflow.operators.ordered import running_count, running_sum, scan
+from quireflow.operators.records import union_all
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import (
     CUSTOMERS,
@@ -25,11 +27,10 @@ from quireflow.plans.terms import (
     has_status,
     packed_orders,
 )
-from quireflow.sinks.logs import Tally
+from quireflow.sinks.logs import BatchLog, Tally
 from quireflow.sources.schemas import TIME_ORDER
 from quireflow.sources.shop import Shop
 from quireflow.storage import materialize
-from quireflow.streaming.jobs import AppendJob
 from quireflow.streaming.matching import MatchingJob
 
 logger = logging.getLogger(__name__)
@@ -40,18 +41,21 @@ QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 # A reported quantile is off by at most one part in this many of the day's packets.
 QUANTILE_ACCURACY = 1000
 
+Pairing = Callable[[DataFrame, DataFrame, Band], DataFrame]
 
-def _reports(shipments: DataFrame, status: str) -> DataFrame:
-    return shipments.where(has_status(status)).drop("status")
+
+def _sides(shipments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The delivery reports and the dispatch reports."""
+    delivered, underway = (shipments.where(has_status(status)) for status in (DELIVERED, UNDERWAY))
+    return delivered.drop("status"), underway.drop("status")
 
 
 def _average() -> Column:
     return whole_mean("time_to_deliver", "pair_count").alias("average_ms")
 
 
-def delivery_pairs(shipments: DataFrame, band: Band) -> DataFrame:
+def delivery_pairs(delivered: DataFrame, underway: DataFrame, band: Band) -> DataFrame:
     """Every pair, with its duration and ``changed_at``, the time of its later record."""
-    delivered, underway = _reports(shipments, DELIVERED), _reports(shipments, UNDERWAY)
     return band_join(delivered, underway, "packet", band, "dispatch").selectExpr(
         "log_partition AS delivered_partition",
         "log_offset AS delivered_offset",
@@ -75,23 +79,33 @@ def pair_totals(delivered: DataFrame, underway: DataFrame, band: Band) -> DataFr
     return paired.select("packet", "pair_count", duration.alias("time_to_deliver"))
 
 
-class ShippingTimes(MatchingJob):
+class PairingJob(MatchingJob):
+    """Pairs the reports of a stream, each pair in the batch that brings the second of them."""
+
+    def __init__(self, shipments: DataFrame, home: str | None, within: timedelta):
+        super().__init__(shipments.where(has_status(UNDERWAY, DELIVERED)), home, "packet", within)
+
+    def of_new_pairs(self, pair_up: Pairing, records: DataFrame, batch_id: int) -> DataFrame:
+        """What ``pair_up`` makes of the pairs in which at least one report is new."""
+        delivered, underway = _sides(records)
+        sides = [(delivered.where("is_new"), underway)]
+        if not self.history.starts_at(batch_id):
+            sides.append((delivered.where(~F.col("is_new")), underway.where("is_new")))
+        return union_all(pair_up(*both, self.band) for both in sides)
+
+
+class ShippingTimes(PairingJob):
     """Keeps the sum of durations and the number of pairs, and logs them after each batch."""
 
     def __init__(
         self, shipments: DataFrame, home: str | None = None, within: timedelta = MATCH_WITHIN
     ):
-        super().__init__(shipments.where(has_status(UNDERWAY, DELIVERED)), home, "packet", within)
+        super().__init__(shipments, home, within)
         figures = "time_to_deliver bigint, pair_count bigint"
         self.totals = Tally(self.spark, f"{self.home}/shipping-times", figures, total)
 
     def settle(self, records: DataFrame, batch_id: int) -> None:
-        delivered, underway = _reports(records, DELIVERED), _reports(records, UNDERWAY)
-        added = pair_totals(delivered.where("is_new"), underway, self.band)
-        if not self.history.starts_at(batch_id):
-            waiting = delivered.where(~F.col("is_new"))
-            added = added.unionByName(pair_totals(waiting, underway.where("is_new"), self.band))
-        self.totals.add(added, batch_id)
+        self.totals.add(self.of_new_pairs(pair_totals, records, batch_id), batch_id)
         if logger.isEnabledFor(logging.INFO):
             (average,) = self.totals.read(batch_id).select(_average()).first()
             logger.info("average delivery time: %s ms", average)
@@ -115,36 +129,37 @@ def delivery_times(
 ) -> DataFrame:
     """List every pair of a packet's dispatch and delivery reports, with the time taken."""
     shipments = Shop(spark, data_dir).read("shipments")
-    return delivery_pairs(shipments, Band.around(within)).drop("changed_at")
+    return delivery_pairs(*_sides(shipments), Band.around(within)).drop("changed_at")
 
 
-def delivery_log(
-    shipments: DataFrame,
-    home: str | None = None,
-    within: timedelta = MATCH_WITHIN,
-    lateness: timedelta | None = None,
-) -> AppendJob:
-    """The job that appends each pair to a log as soon as both of its reports have arrived.
+class DeliveryLog(PairingJob):
+    """Appends each pair to a log as soon as both of its reports have arrived, however late."""
 
-    Reports wait in Spark's state store: for ever by default, or with ``lateness`` until they are
-    that much older than the newest one, after which a still later partner is ignored.
-    """
-    if lateness is not None:
-        shipments = shipments.withWatermark("record_time", interval(lateness))
-    return AppendJob(delivery_pairs(shipments, Band.around(within)), home)
+    def __init__(
+        self, shipments: DataFrame, home: str | None = None, within: timedelta = MATCH_WITHIN
+    ):
+        super().__init__(shipments, home, within)
+        self.log = BatchLog(
+            self.spark,
+            f"{self.home}/delivery-times",
+            "delivered_partition int, delivered_offset bigint, underway_partition int, "
+            "underway_offset bigint, packet string, time_to_deliver bigint, changed_at timestamp",
+        )
+
+    def settle(self, records: DataFrame, batch_id: int) -> None:
+        self.log.append(self.of_new_pairs(delivery_pairs, records, batch_id), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.log.read()
 
 
 @job
 def delivery_times_stream(
-    spark: SparkSession,
-    data_dir: str,
-    home: str | None = None,
-    within: timedelta = MATCH_WITHIN,
-    lateness: timedelta | None = None,
+    spark: SparkSession, data_dir: str, home: str | None = None, within: timedelta = MATCH_WITHIN
 ) -> DataFrame:
     """Publish each packet's delivery time live, for consumers that need more than the average."""
     shipments = Shop(spark, data_dir).stream("shipments")
-    return delivery_log(shipments, home, within, lateness).catch_up().result()
+    return DeliveryLog(shipments, home, within).catch_up().result()
 
 
 @job
@@ -152,7 +167,7 @@ def shipping_time_changelog(
     spark: SparkSession, data_dir: str, within: timedelta = MATCH_WITHIN
 ) -> DataFrame:
     """Rebuild every successive value of the delivery-time sum, count and average."""
-    pairs = delivery_pairs(Shop(spark, data_dir).read("shipments"), Band.around(within))
+    pairs = delivery_pairs(*_sides(Shop(spark, data_dir).read("shipments")), Band.around(within))
     values = scan(
         materialize(pairs.drop("packet"), "pairs"),
         [],
@@ -169,8 +184,7 @@ def delivery_by_country(
 ) -> DataFrame:
     """Compare delivery times by the country the customer lived in when the order was packed."""
     shop = Shop(spark, data_dir)
-    shipments = shop.read("shipments")
-    delivered, underway = _reports(shipments, DELIVERED), _reports(shipments, UNDERWAY)
+    delivered, underway = _sides(shop.read("shipments"))
     sums = [F.sum(name).alias(name) for name in ("pair_count", "time_to_deliver")]
     per_packet = pair_totals(delivered, underway, Band.around(within)).groupBy("packet").agg(*sums)
 

@@ -9,12 +9,14 @@ from quireflow.functions.times import shifted
 from quireflow.operators.folds import fold_moves
 from quireflow.operators.joins import lookup
 from quireflow.operators.ranking import last_per_key
+from quireflow.operators.records import union_all
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import CARRIER_ORDER, DELIVERED, LOST, UNDERWAY, has_status
 from quireflow.sinks.tables import combine, keep_all
 from quireflow.sources.schemas import ARRIVAL_ORDER, POSITION
 from quireflow.sources.shop import Shop
-from quireflow.streaming.regroup import RegroupJob, StreamClock
+from quireflow.streaming.deadlines import Deadlines
+from quireflow.streaming.regroup import RegroupJob
 
 USUAL_TRIP = timedelta(minutes=5)
 
@@ -75,20 +77,21 @@ class StuckPackets(RegroupJob):
         )
         milestones = combine(record_time=F.max, underway_at=F.min, resolved_at=F.min)
         super().__init__(reports, home, ["packet"], milestones)
-        self.clock = StreamClock(self.spark, f"{self.home}/clock")
+        self.depending_on(patience=patience)
+        self.deadlines = Deadlines(self.spark, self.home, "packet string")
         self.deadline = shifted("underway_at", patience)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.clock.advance(batch, batch_id)
-        super().apply(batch, batch_id)
+    def store_facts(self, batch: DataFrame, batch_id: int) -> None:
+        super().store_facts(batch, batch_id)
+        packets = self.facts.written(batch_id)
+        self.deadlines.advance(packets, packets.withColumn("deadline", self.deadline), batch_id)
 
     def touched(self, batch_id: int) -> DataFrame:
-        due = self.facts.unmerged(batch_id).where(self.clock.just_passed(self.deadline, batch_id))
-        return super().touched(batch_id).unionByName(due)
+        return union_all([super().touched(batch_id), self.deadlines.due(batch_id)])
 
     def derive(self, facts: DataFrame, batch_id: int) -> DataFrame:
         unresolved = F.col("resolved_at").isNull() | (F.col("resolved_at") > self.deadline)
-        return facts.where(unresolved & self.clock.has_passed(self.deadline, batch_id))
+        return facts.where(unresolved & self.deadlines.has_passed(self.deadline, batch_id))
 
 
 @job

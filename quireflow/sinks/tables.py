@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quireflow import storage
+from quireflow.functions.numbers import is_among
+from quireflow.functions.times import MINUTE, window_number
 from quireflow.operators.joins import lookup
 from quireflow.operators.ranking import first_per_key, last_per_key
 from quireflow.sinks.logs import SEED_BATCH
@@ -24,10 +26,12 @@ from quireflow.sinks.logs import SEED_BATCH
 FOLDERS_PER_MERGE = 8
 MERGE_LEVELS = 6
 
-# Merged folders are sorted by *zone*, a hash of the first key, so that Parquet can skip the row
-# groups that a lookup does not ask for. A lookup in more zones than the limit scans them all.
+# Files are sorted by *zone*, a hash of the first key or else its minute if it is a time, so that
+# Parquet can skip the pages that a lookup does not ask for. A lookup in more zones than the limit
+# scans them all.
 ZONES = 2**20
 MAX_LISTED_ZONES = 10_000
+ROWS_PER_PAGE = 2000
 
 # Reduces rows to one per key. It must not matter in which order or grouping it meets them.
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -111,7 +115,7 @@ class KeyedTable:
     def read(self, through: int | None = None) -> DataFrame:
         """The table after batch ``through``, by default after the newest."""
         spans = self._cover(through)
-        rows = self._scan(spans).drop("_zone")
+        rows = self._scan(spans)
         return self._reduce(rows) if len(spans) > 1 else rows
 
     def matching(
@@ -119,36 +123,25 @@ class KeyedTable:
     ) -> DataFrame:
         """The rows after batch ``through`` that agree with some row of ``wanted`` on its columns.
 
-        The column ``at_least`` is a lower bound instead, and null there means none. Only matching
-        rows are merged, and when ``wanted`` names the first key only its zones are read.
+        ``wanted`` has the first key, whose zones are all that is read, and maybe further keys. The
+        column ``at_least`` is a lower bound instead, and null there means none.
         """
-        spans = self._cover(through)
-        rows = self._scan(spans)
+        spans, within = self._cover(through), None
         if not spans:
-            return rows.drop("_zone")
-        if self.keys[0] in wanted.columns:
-            zones = self._zoned(wanted).select("_zone").distinct().take(MAX_LISTED_ZONES + 1)
-            if len(zones) <= MAX_LISTED_ZONES:
-                rows = rows.where(f"_zone IN ({','.join(str(z) for (z,) in zones) or 'NULL'})")
-        found = _agreeing(rows.drop("_zone"), wanted, at_least)
-        if set(wanted.columns) <= set(self.keys):
-            return self._reduce(found)
-        # Another batch may hold a row of the same key that wins the merge and no longer agrees.
-        return _agreeing(self.matching(found.select(*self.keys), through), wanted, at_least)
-
-    def affected(self, wanted: DataFrame, batch_id: int) -> DataFrame:
-        """The rows after a batch whose key it touched, or that ever agreed with ``wanted``."""
-        related = _agreeing(self.unmerged(batch_id), wanted)
-        keys = self.written(batch_id).unionByName(related).select(*self.keys)
-        return self.matching(keys, batch_id)
+            return self._scan(spans)
+        zones = self._zoned(wanted).select("_zone").distinct().take(MAX_LISTED_ZONES + 1)
+        if len(zones) <= MAX_LISTED_ZONES:
+            within = is_among("_zone", [zone for (zone,) in zones])
+        return self._reduce(_agreeing(self._scan(spans, within), wanted, at_least))
+
+    def since(self, start: Column, through: int) -> DataFrame:
+        """The rows after batch ``through`` whose first key, a time, is ``start`` or later."""
+        rows = self._scan(self._cover(through), F.col("_zone") >= self._zone(start))
+        return self._reduce(rows.where(F.col(self.keys[0]) >= start))
 
     def written(self, batch_id: int) -> DataFrame:
         """What one batch contributed."""
-        return self._scan([_Span(batch_id, batch_id)]).drop("_zone")
-
-    def unmerged(self, through: int) -> DataFrame:
-        """The stored rows up to a batch, superseded ones included: a superset with no shuffle."""
-        return self._scan(self._cover(through)).drop("_zone")
+        return self._scan([_Span(batch_id, batch_id)])
 
     def before_and_after(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the keys that a batch touched, as they were before it and are after it."""
@@ -175,8 +168,12 @@ class KeyedTable:
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows, self.keys).select(*self.schema.names)
 
+    def _zone(self, key: Column) -> Column:
+        is_time = self.schema[self.keys[0]].dataType.typeName() == "timestamp"
+        return window_number(key, MINUTE) if is_time else F.pmod(F.xxhash64(key), F.lit(ZONES))
+
     def _zoned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_zone", F.pmod(F.xxhash64(self.keys[0]), F.lit(ZONES)).cast("int"))
+        return rows.withColumn("_zone", self._zone(F.col(self.keys[0])))
 
     def _folder(self, span: _Span) -> str:
         return f"{self.path}/batches-{span.first - SEED_BATCH:09d}-{span.last - SEED_BATCH:09d}"
@@ -201,12 +198,15 @@ class KeyedTable:
             last -= 1
         return cover
 
-    def _scan(self, spans: Sequence[_Span]) -> DataFrame:
-        stored = StructType(list(self.schema)).add("_zone", "integer")
-        return storage.read_folders(self.spark, stored, [self._folder(span) for span in spans])
+    def _scan(self, spans: Sequence[_Span], zones: Column | None = None) -> DataFrame:
+        stored = StructType(list(self.schema)).add("_zone", "long")
+        rows = storage.read_folders(self.spark, stored, [self._folder(span) for span in spans])
+        return (rows if zones is None else rows.where(zones)).drop("_zone")
 
     def _store(self, rows: DataFrame, span: _Span) -> bool:
-        return storage.publish(self.spark, self._folder(span), rows.write.parquet)
+        writer = rows.sortWithinPartitions("_zone").write
+        writer = writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        return storage.publish(self.spark, self._folder(span), writer.parquet)
 
     def _compact_before(self, batch_id: int) -> None:
         merged = _spans_ending_with(batch_id - 1)[0]
@@ -214,8 +214,7 @@ class KeyedTable:
             parts = [span for span in self._cover(merged.last) if span.first >= merged.first]
             rows = self._zoned(self._reduce(self._scan(parts)))
             # The second hash lets a key that keeps very many rows span several files.
-            ranges = rows.repartitionByRange("_zone", F.xxhash64(*self.schema.names))
-            self._store(ranges.sortWithinPartitions("_zone"), merged)
+            self._store(rows.repartitionByRange("_zone", F.xxhash64(*self.schema.names)), merged)
 
 
 class ResultTable:

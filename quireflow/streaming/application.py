@@ -39,6 +39,15 @@ class Application:
         """These jobs and all that they read from, however indirectly."""
         return {found for name in names for found in (name, *self.with_inputs(self.inputs[name]))}
 
+    def run(
+        self, every: timedelta | None = None, stop: Event | None = None, names: Iterable[str] = ()
+    ) -> None:
+        """Run the named jobs, or all: until they are idle or, with ``every``, until stopped."""
+        if every is None:
+            self.catch_up(names or self.inputs, stop)
+        else:
+            self.follow(names or self.inputs, every, stop or Event())
+
     def catch_up(self, names: Iterable[str], stop: Event | None = None) -> None:
         """Process everything that has arrived, each job after those that it reads from."""
         order = TopologicalSorter({name: self.inputs[name] for name in self.with_inputs(names)})

@@ -1,28 +1,31 @@
 """The shapes that standing jobs take.
 
 A job keeps its progress and all its outputs in one folder, its *home*. Started again with the same
-home it resumes; with a new one it replays its input from the start.
+home it resumes; with a new one it replays its input from the start. A home belongs to the
+parameters that it was first used with, and refuses any others.
 
-State that grows with the calendar, such as window counts, lives in Spark's state store. State that
-grows with the traffic, such as one row per order, lives in Parquet tables: with no bound on
-lateness it could never be evicted, and a table can be queried and repartitioned at will.
+With no bound on lateness state can never be evicted, so it lives in Parquet tables, which can also
+be queried and repartitioned at will. Spark's state store serves where a watermark bounds it, and
+for the aggregates of users' own statements.
 """
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from threading import Event
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from quireflow import storage
-from quireflow.functions.times import interval, utc_text
+from quireflow.functions.times import interval, utc_text, window_start
 from quireflow.operators.records import union_all
-from quireflow.sinks.logs import SEED_BATCH, BatchLog
-from quireflow.sinks.tables import KeyedTable, Merge, ResultTable
+from quireflow.sinks.logs import SEED_BATCH, SHOP_WIDE_KEY, BatchLog
+from quireflow.sinks.tables import KeyedTable, Merge, ResultTable, combine
 
 POLL_SECONDS = 0.5
 
@@ -34,6 +37,12 @@ class StreamJob(ABC):
         self.spark = records.sparkSession
         self.records = records
         self.home = home or storage.scratch_folder(self.spark, "job")
+        self.parameters: dict[str, object] = {}
+
+    def depending_on(self, **parameters: object) -> Self:
+        """Name values that shape what the job stores, and so must not change when it resumes."""
+        self.parameters |= parameters
+        return self
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -45,6 +54,8 @@ class StreamJob(ABC):
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume. With ``every`` the job keeps polling, otherwise it ends when idle."""
+        if self.parameters:
+            claim_home(self.spark, self.home, self.parameters)
         writer = self.writer().option("checkpointLocation", f"{self.home}/checkpoint")
         if every is None:
             return writer.trigger(availableNow=True).start()
@@ -56,6 +67,19 @@ class StreamJob(ABC):
         return self
 
 
+def claim_home(spark: SparkSession, home: str, parameters: Mapping[str, object]) -> None:
+    """Record the parameters of a new home, or check them against those of one in use."""
+    text, path = json.dumps(parameters, default=str, indent=2), f"{home}/parameters.json"
+    storage.publish_text(spark, path, text)
+    given, stored = json.loads(text), json.loads(storage.read_text(spark, path))
+    for name in given | stored:
+        if given.get(name) != stored.get(name):
+            raise ValueError(
+                f"{home} was built with {name}={stored.get(name)}, not {given.get(name)}; "
+                "replay into a new home to change it"
+            )
+
+
 def catch_up(*jobs: StreamJob, stop: Event | None = None) -> None:
     """Let independent jobs process all that has arrived, side by side, unless ``stop`` is set."""
     queries = []
@@ -87,6 +111,10 @@ class AppendJob(StreamJob):
         paths = [self.path] if storage.exists(self.spark, self.path) else []
         return storage.read_folders(self.spark, self.records.schema, paths)
 
+    def stream(self) -> DataFrame:
+        """The log, for another job to follow once this one has been started."""
+        return self.spark.readStream.schema(self.records.schema).parquet(self.path)
+
 
 class MicroBatchJob(StreamJob):
     """Runs batch code on each micro-batch. A ``seed`` is applied once, ahead of the stream."""
@@ -173,33 +201,26 @@ class TableJob(MicroBatchJob):
         return self.table.read()
 
 
-class WindowJob(MicroBatchJob):
-    """Aggregates a stream by tumbling window and keeps each group's newest value in a table.
+class AggregateJob(MicroBatchJob):
+    """Keeps the newest row of each group of any streaming aggregate in a table.
 
-    By default a record revises its window however late it comes. With ``lateness`` Spark forgets
-    windows that much older than the newest record, and ignores further records for them.
+    ``keys`` are the columns that tell its rows apart: none, if it has a single row.
     """
 
-    def __init__(
-        self,
-        records: DataFrame,
-        home: str | None,
-        width: timedelta,
-        groups: Sequence[str],
-        aggregates: Sequence[Column],
-        lateness: timedelta | None = None,
-    ):
-        if lateness is not None:
-            records = records.withWatermark("record_time", interval(lateness))
-        updates = (
-            records.groupBy(F.window("record_time", interval(width)), *groups)
-            .agg(*aggregates)
-            .select(utc_text("window.start").alias("window_start"), "*")
-            .drop("window")
-        )
-        super().__init__(updates, home)
-        keys = ["window_start", *groups]
-        self.table = ResultTable(self.spark, f"{self.home}/table", updates.schema, keys)
+    def __init__(self, aggregate: DataFrame, home: str | None, keys: Sequence[str]):
+        if not keys:
+            aggregate = aggregate.withColumn("record_key", F.lit(SHOP_WIDE_KEY))
+        keys = aggregate.select(*keys or ["record_key"]).columns
+        super().__init__(aggregate, home)
+        self.depending_on(keys=keys, schema=aggregate.schema.toNullable().jsonValue())
+        self.table = ResultTable(self.spark, f"{self.home}/table", aggregate.schema, keys)
+
+    @staticmethod
+    def stored_in(spark: SparkSession, home: str) -> DataFrame:
+        """The table in such a job's home, for readers that do not have the job's query."""
+        stored = json.loads(storage.read_text(spark, f"{home}/parameters.json"))
+        schema = StructType.fromJson(stored["schema"])
+        return ResultTable(spark, f"{home}/table", schema, stored["keys"]).read()
 
     def writer(self) -> DataStreamWriter:
         return super().writer().outputMode("update")
@@ -213,6 +234,38 @@ class WindowJob(MicroBatchJob):
         return self.table.read()
 
 
+def window_totals(
+    records: DataFrame,
+    home: str | None,
+    width: timedelta,
+    groups: Sequence[str],
+    lateness: timedelta | None,
+    **values: Column,
+) -> StreamJob:
+    """The job that keeps the sum of each of ``values`` per tumbling window and group.
+
+    By default a record revises its window however late it comes. Sums merge, so each batch just
+    adds its own to the table and there is no other state. With ``lateness`` Spark keeps the recent
+    windows, and ignores records for those that much older than the newest record.
+    """
+    keys = ["window_start", *groups]
+    amounts = [value.cast("long").alias(name) for name, value in values.items()]
+    if lateness is None:
+        start = utc_text(window_start("record_time", width)).alias("window_start")
+        added = combine(**dict.fromkeys(values, F.sum))
+        totals = TableJob(records.select(start, *groups, *amounts), home, keys, added)
+    else:
+        sums = (
+            records.select("record_time", *groups, *amounts)
+            .withWatermark("record_time", interval(lateness))
+            .groupBy(F.window("record_time", interval(width)), *groups)
+            .agg(*[F.sum(name).alias(name) for name in values])
+            .select(utc_text("window.start").alias("window_start"), *groups, *values)
+        )
+        totals = AggregateJob(sums, home, keys)
+    return totals.depending_on(width=width, lateness=lateness)
+
+
 class PrintJob(MicroBatchJob):
     """Prints the first new or updated rows of each batch, to watch a query. It keeps nothing."""
 

@@ -19,10 +19,16 @@ from quireflow.streaming.jobs import MicroBatchJob
 
 
 class MatchingJob(MicroBatchJob):
-    """Shows ``settle`` each batch together with the earlier records that it could pair with."""
+    """Shows ``settle`` each batch together with the earlier records that it could pair with.
+
+    A job that also needs those records' own partners sets ``hops`` to 2.
+    """
+
+    hops = 1
 
     def __init__(self, records: DataFrame, home: str | None, key: str, within: timedelta):
         super().__init__(records, home)
+        self.depending_on(within=within)
         self.band = Band.around(within)
         self.history = KeyedTable(
             self.spark, f"{self.home}/history", records.schema, [key], keep_all()
@@ -43,7 +49,7 @@ class MatchingJob(MicroBatchJob):
             self.settle(records, batch_id)
 
     def _within_reach(self, new: DataFrame, batch_id: int) -> DataFrame:
-        time, reach = F.unix_micros("record_time"), micros(self.band.before)
+        time, reach = F.unix_micros("record_time"), self.hops * micros(self.band.before)
         first, last = new.agg(F.min(time) - reach, F.max(time) + reach).first()
         same_key = self.history.matching(new.select(*self.history.keys), batch_id - 1)
         bounds = [F.timestamp_micros(F.lit(end)) for end in (first, last)]

@@ -2,36 +2,47 @@
 
 Sessions, carts and folds depend on the order of a group's records, so a late record cannot simply
 be added to them. These jobs keep the facts they need, and after each batch work out afresh just
-those results that the batch can have changed.
+those results that the batch can have changed. Facts and results are stored by group, so a batch
+reads only what its own groups hold.
 """
 
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quireflow.operators.joins import lookup
-from quireflow.sinks.logs import Tally
-from quireflow.sinks.tables import KeyedTable, Merge, ResultTable, keep_first
+from quireflow.sinks.tables import KeyedTable, Merge, ResultTable, keep_last
 from quireflow.sources.schemas import TIME_ORDER
-from quireflow.storage import staged
+from quireflow.storage import staged, workspace
 from quireflow.streaming.jobs import MicroBatchJob
+from quireflow.streaming.originals import Originals
 
 
 class RegroupJob(MicroBatchJob):
     """Merges records into a table of facts, and redoes the results of each group that gained one.
 
-    Subclasses name the ``group`` column, which facts and results share, and describe the results.
+    Subclasses name the ``group`` column, the first key of facts and results, and describe the
+    results. Facts have the columns of the records unless a ``schema`` says otherwise.
     """
 
     group: str
     result_schema: str
     result_keys: Sequence[str]
 
-    def __init__(self, records: DataFrame, home: str | None, keys: Sequence[str], merge: Merge):
+    def __init__(
+        self,
+        records: DataFrame,
+        home: str | None,
+        keys: Sequence[str],
+        merge: Merge,
+        schema: StructType | None = None,
+    ):
         super().__init__(records, home)
-        self.facts = KeyedTable(self.spark, f"{self.home}/facts", records.schema, keys, merge)
+        schema = schema or records.schema
+        self.facts = KeyedTable(self.spark, f"{self.home}/facts", schema, keys, merge)
         self.table = ResultTable(
             self.spark, f"{self.home}/table", self.result_schema, self.result_keys
         )
@@ -44,11 +55,18 @@ class RegroupJob(MicroBatchJob):
         """The facts that call for new results."""
         return self.facts.written(batch_id)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def store_facts(self, batch: DataFrame, batch_id: int) -> None:
+        """Store all that results will be derived from."""
         self.facts.write(batch, batch_id)
+
+    def first_facts(self, batch_id: int) -> DataFrame:
+        """All facts after the first batch, which need no merging."""
+        return self.facts.written(batch_id).where(F.col(self.group).isNotNull())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.store_facts(batch, batch_id)
         if self.facts.starts_at(batch_id):
-            everything = self.facts.written(batch_id).where(F.col(self.group).isNotNull())
-            self.table.upsert(self.derive(everything, batch_id), batch_id)
+            self.table.upsert(self.derive(self.first_facts(batch_id), batch_id), batch_id)
         else:
             self.revise(self.touched(batch_id).where(F.col(self.group).isNotNull()), batch_id)
 
@@ -68,14 +86,20 @@ class RegroupJob(MicroBatchJob):
 class TimelineJob(RegroupJob):
     """A ``RegroupJob`` for groups with a long history, of which a batch redoes only the end.
 
-    The facts are the earliest record of each ``record_id``. Each result belongs to one of them, and
-    has its time in the column that ``result_time`` names.
+    The facts are the earliest record of each ``record_id``. The job finds those itself, unless the
+    records come with ``is_resend`` from a ``DeduplicationJob`` that several jobs share. Each result
+    belongs to one fact, and has its time in the column that ``result_time`` names.
     """
 
     result_time: str
 
     def __init__(self, records: DataFrame, home: str | None, record_id: str):
-        super().__init__(records, home, [record_id], keep_first(TIME_ORDER))
+        facts = records.withColumn("is_resend", F.lit(False)).schema
+        # A record that has once turned out to be a resend never becomes an original again.
+        super().__init__(records, home, [self.group, *TIME_ORDER], keep_last(["is_resend"]), facts)
+        self.originals = None
+        if "is_resend" not in records.columns:
+            self.originals = Originals(self.spark, f"{self.home}/originals", records.schema, record_id)
 
     @abstractmethod
     def restarts(self, changes: DataFrame, batch_id: int) -> DataFrame:
@@ -89,38 +113,24 @@ class TimelineJob(RegroupJob):
         """Adjust results, derived as if nothing came before the restart, for what did."""
         return results
 
-    def touched(self, batch_id: int) -> DataFrame:
-        # A copy that is older than the stored record takes its place, possibly in another group.
-        before, after = self.facts.before_and_after(batch_id)
-        return before.unionByName(after)
+    def store_facts(self, batch: DataFrame, batch_id: int) -> None:
+        if self.originals:
+            batch = self.originals.changes(batch, batch_id)
+        super().store_facts(batch.where(F.col(self.group).isNotNull()), batch_id)
+
+    def first_facts(self, batch_id: int) -> DataFrame:
+        return super().first_facts(batch_id).where(~F.col("is_resend"))
 
     def revise(self, touched: DataFrame, batch_id: int) -> None:
         changes = touched.groupBy(self.group).agg(F.min("record_time").alias("changed_at"))
-        with staged(self.restarts(changes, batch_id)) as restarts:
+        with workspace() as stage:
+            restarts = stage(self.restarts(stage(changes), batch_id))
             facts_from = restarts.selectExpr(self.group, "facts_from AS record_time")
             results_from = restarts.selectExpr(self.group, f"results_from AS {self.result_time}")
+            facts = self.facts.matching(facts_from, batch_id, at_least="record_time")
+            derived = self.derive(stage(facts.where(~F.col("is_resend"))), batch_id)
+            fresh = lookup(derived, restarts, [self.group], "inner", [self.result_time]).where(
+                F.coalesce(F.col(self.result_time) >= F.col("results_from"), F.lit(True))
+            )
             stale = self.table.matching(results_from, batch_id - 1, at_least=self.result_time)
-            with staged(self.facts.matching(facts_from, batch_id, at_least="record_time")) as facts:
-                fresh = lookup(self.derive(facts, batch_id), restarts, [self.group], "inner").where(
-                    F.coalesce(F.col(self.result_time) >= F.col("results_from"), F.lit(True))
-                )
-                self.table.replace(stale, self.continued(fresh), batch_id)
-
-
-class StreamClock:
-    """A stream's own time, the greatest ``record_time`` so far, for deadlines that pass quietly."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._times = Tally(spark, path, "record_time timestamp", F.max)
-
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
-        """Take a batch's records into account."""
-        self._times.add(batch, batch_id)
-
-    def has_passed(self, deadline: Column, batch_id: int) -> Column:
-        """Whether the time was beyond ``deadline`` after the given batch."""
-        return F.coalesce(self._times.read(batch_id).scalar() > deadline, F.lit(False))
-
-    def just_passed(self, deadline: Column, batch_id: int) -> Column:
-        """Whether it was the given batch that took the time beyond ``deadline``."""
-        return self.has_passed(deadline, batch_id) & ~self.has_passed(deadline, batch_id - 1)
+            self.table.replace(stale, self.continued(fresh), batch_id)

@@ -26,7 +26,7 @@ from quireflow.llm.arrays import (
     owners,
     piecewise,
 )
-from quireflow.llm.documents import read_table, whole_text
+from quireflow.llm.documents import read_table, spread_out, whole_text
 from quireflow.llm.vocabulary import Vocabulary, load_vocabulary
 
 MAX_REMEMBERED_PAIRS = 300_000
@@ -78,7 +78,7 @@ def digests() -> dict[str, Column]:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's token count, and the SHA-256 of its ids and of their decoded text."""
-    coded = encode_and_decode(read_table(spark, data_dir), tokenizer)
+    coded = encode_and_decode(spread_out(read_table(spark, data_dir)), tokenizer)
     return coded.select("doc_id", *[value.alias(name) for name, value in digests().items()])
 
 

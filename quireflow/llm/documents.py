@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 # What identifies a document in a table of results.
 KEY = ["doc_id", "fingerprint"]
 
+# Stored bytes that are worth a task, and the fewest that Spark by default cuts a file into.
+_LEAST_TASK_BYTES, _LEAST_SPLIT_BYTES = 1 << 20, 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """The table that is stored as ``<table>.parquet``, a file or a folder, in ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def spread_out(docs: DataFrame) -> DataFrame:
+    """Deal a corpus that is too small to give every core a part of its files over all cores."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    size = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(size // _LEAST_TASK_BYTES, cores) if size < cores * _LEAST_SPLIT_BYTES else 0
+    return docs.repartition(tasks, "doc_id") if tasks > 1 else docs
+
+
 def whole_text() -> Column:
     """A document's text, with null as the empty one."""
     return F.coalesce(F.col("text"), F.lit(""))

@@ -55,7 +55,7 @@ def cosine_join(
             "item", "key", (F.col("place") % (PROBES + 1) == 0).alias("at_home")
         )
         links = link_items(items, keys, partial(similar_vectors, threshold))
-        return materialize(with_links(rows.drop("embedding"), links, "vec_id"), "cosine")
+        return materialize(with_links(stage(rows.drop("embedding")), links, "vec_id"), "cosine")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quireflow.llm.documents import KEY, ascii_lower, fingerprint, read_table, whole_text
+from quireflow.llm.documents import (
+    KEY,
+    ascii_lower,
+    fingerprint,
+    read_table,
+    spread_out,
+    whole_text,
+)
 from quireflow.llm.license_notices import PHRASES, TEMPLATES, Template
 from quireflow.operators.joins import lookup
 from quireflow.operators.skew import constant
@@ -83,7 +90,7 @@ def scan_licenses(
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels, from phrases and from notices that match a template."""
-    return scan_licenses(read_table(spark, data_dir)).select(
+    return scan_licenses(spread_out(read_table(spark, data_dir))).select(
         "doc_id",
         "n_words",
         F.size("places").cast("long").alias("n_base"),

@@ -28,6 +28,7 @@ from quireflow.llm.documents import (
     KEY,
     fingerprint,
     read_table,
+    spread_out,
     whole_text,
     with_new_text,
     with_results,
@@ -123,7 +124,7 @@ def clean_documents(
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, its boilerplate lines, and whether it is kept."""
-    return assess_quality(read_table(spark, data_dir)).select(
+    return assess_quality(spread_out(read_table(spark, data_dir))).select(
         "doc_id",
         *MEASURES,
         "base_failed",

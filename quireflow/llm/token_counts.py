@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quireflow.llm.arrays import flat_bytes, offsets_of, piecewise, run_offsets
 from quireflow.llm.bpe import TrieCodec
-from quireflow.llm.documents import read_table, whole_text
+from quireflow.llm.documents import read_table, spread_out, whole_text
 from quireflow.llm.vocabulary import Vocabulary, load_vocabulary
 
 CONTEXT_TOKENS = 1024
@@ -45,7 +45,7 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = CONTEXT_TOKENS
 ) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it has more than ``limit``."""
-    return count_tokens(read_table(spark, data_dir), tokenizer).select(
+    return count_tokens(spread_out(read_table(spark, data_dir)), tokenizer).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         "n_tokens",

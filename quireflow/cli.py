@@ -10,7 +10,7 @@ from datetime import UTC, datetime, timedelta
 from fractions import Fraction
 from functools import partial
 from threading import Event
-from typing import get_args
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +18,11 @@ from quireflow import storage
 from quireflow.plans.application import shop_application
 from quireflow.plans.catalog import all_jobs
 from quireflow.plans.sql_views import register_views
+from quireflow.plans.statements.chains import Statement, statement_job
 from quireflow.session import build_session
 from quireflow.sources.shop import Shop
 from quireflow.streaming.application import Application
-from quireflow.streaming.jobs import AppendJob, PrintJob
+from quireflow.streaming.jobs import AggregateJob, PrintJob
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -43,7 +44,9 @@ def _parser() -> argparse.ArgumentParser:
         "--replay", action="store_true", help="start from the beginning, beside earlier outputs"
     )
     pace = argparse.ArgumentParser(add_help=False)
-    pace.add_argument("--every", type=float, default=5, help="seconds between looks for new input")
+    pace.add_argument(
+        "--every", type=float, default=5, help="seconds between looks for input; 0 ends when idle"
+    )
 
     parser = argparse.ArgumentParser(prog="quireflow", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -74,6 +77,18 @@ def _parser() -> argparse.ArgumentParser:
     )
     sql.add_argument("statement")
     sql.add_argument("--home", help="the home given to follow, to query its jobs' results by name")
+    sql.add_argument(
+        "--key",
+        nargs="*",
+        help="store a streaming aggregate in --output as a table with these key columns",
+    )
+    sql.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        metavar="NAME=FOLDER",
+        help="query a table that was stored with --key under this name",
+    )
     sql.set_defaults(command=_sql)
     return parser
 
@@ -100,20 +115,26 @@ def _follow(arguments: argparse.Namespace) -> None:
     app = shop_application(shop, generation(spark, arguments.home, arguments.replay))
     if unknown := sorted(set(arguments.jobs) - app.inputs.keys()):
         raise SystemExit(f"no standing job {unknown[0]}; there are {', '.join(sorted(app.inputs))}")
-    app.follow(arguments.jobs or app.inputs, timedelta(seconds=arguments.every), _interruption())
+    app.run(timedelta(seconds=arguments.every) or None, _interruption(), arguments.jobs)
 
 
 def _sql(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     home = arguments.home and generation(spark, arguments.home, replay=False)
     register_views(Shop(spark, arguments.data), home)
+    for name, _, folder in (table.partition("=") for table in arguments.table):
+        AggregateJob.stored_in(spark, f"{folder}/query").createOrReplaceTempView(name)
     result = spark.sql(arguments.statement)
     if not result.isStreaming:
         _deliver(result, arguments.output)
         return
+    store = partial(statement_job, spark, Statement("query", arguments.statement, arguments.key))
     app = Application(arguments.output or storage.scratch_folder(spark, "job"))
-    app.add("query", partial(AppendJob if arguments.output else PrintJob, result))
-    app.follow(app.inputs, timedelta(seconds=arguments.every), _interruption())
+    app.add("query", store if arguments.output else partial(PrintJob, result))
+    try:
+        app.run(timedelta(seconds=arguments.every) or None, _interruption())
+    except ValueError as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def _interruption() -> Event:
@@ -154,7 +175,7 @@ def parse_option(entry: Callable, setting: str) -> tuple[str, object]:
             return name, moment if moment.tzinfo else moment.replace(tzinfo=UTC)
         if Fraction in types:
             return name, Fraction(text)
-        value = text if str in types else json.loads(text)
+        value = text if types & {str, Literal[text]} else json.loads(text)
         return name, {int(k): v for k, v in value.items()} if isinstance(value, dict) else value
     except ValueError as error:
         raise SystemExit(f"cannot read {setting}: {error}") from error

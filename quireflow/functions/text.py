@@ -27,6 +27,12 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
+def loose_form(text: Column | str) -> Column:
+    """Without outer spaces and with A to Z in lower case; null if nothing is left."""
+    lowered = F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+    return F.nullif(lowered, F.lit(""))
+
+
 def folder_name(name: Column) -> Column:
     """``name`` itself if every file system can hold it, otherwise a digest of it."""
     return F.when(name.rlike(r"\A[\w.-]{1,200}\z"), name).otherwise(F.sha2(name, 256))

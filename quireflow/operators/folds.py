@@ -1,13 +1,56 @@
-"""Folding each key's ordered rows through a table of allowed moves."""
+"""Folding each key's ordered rows: through a table of allowed moves, or by the caller's own rule."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from graphlib import TopologicalSorter
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from quireflow.operators.ordered import KeyedOrder, first_earlier
 
+State = TypeVar("State")
+
+
+def fold_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    inputs: Sequence[Column | str],
+    start: Callable[[], State],
+    update: Callable[..., tuple[State, tuple]],
+    outputs: str,
+) -> DataFrame:
+    """Add the columns that ``outputs`` declares, by taking a state through each key's rows.
+
+    A key begins with ``start()``, which may be any Python value. For each row in ``order``,
+    ``update(state, *inputs)`` gives the next state and the row's outputs.
+
+    Rows stream past in Spark's spilling sort, so only one state is in memory at a time. An arbitrary
+    rule has to see a key's rows one after the other, though: where a running measure or
+    ``fold_moves`` can state it, use those, which also split hot keys.
+    """
+    result = StructType.fromDDL(outputs)
+    result_type = to_arrow_type(result)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = None
+        for batch in batches:
+            carried, *arguments = batch.columns
+            emitted = []
+            for is_first, *values in zip(*[column.to_pylist() for column in arguments]):
+                state, output = update(start() if is_first else state, *values)
+                emitted.append(output)
+            yield pa.record_batch([carried, pa.array(emitted, result_type)], ["row", "output"])
+
+    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+    ordered = rows.select(F.struct("*").alias("row"), is_first, *inputs)
+    folded = ordered.mapInArrow(fold, StructType([ordered.schema["row"]]).add("output", result))
+    return folded.select("row.*", "output.*")
+
 
 def fold_moves(
     rows: DataFrame,

@@ -11,10 +11,10 @@ from quireflow.plans.catalog import job
 from quireflow.plans.changes import feeds, tables
 from quireflow.plans.ingest import files, messages
 from quireflow.plans.logs import copies
-from quireflow.plans.orders import alerts, enrichment, lifecycle
+from quireflow.plans.orders import alerts, credit, enrichment, lifecycle
 from quireflow.plans.payments import outstanding, transactions
 from quireflow.plans.sales import geography
-from quireflow.plans.search import exports
+from quireflow.plans.search import balance, exports
 from quireflow.plans.shipping import delivery, tracking
 from quireflow.plans.terms import BOOKS, CUSTOMERS
 from quireflow.sources.shop import Shop
@@ -39,10 +39,8 @@ def shop_application(shop: Shop, home: str) -> Application:
     on_logs("trending_books_sliding", views.TrendingBooks, "interactions")
     on_logs("approx_heavy_hitter_books", sketches.HeavyHitters, "interactions")
     on_logs("interaction_archive", copies.daily_archive, "interactions")
-    on_logs("interaction_dedup_stream", visits.original_interactions, "interactions")
+    on_logs("interaction_dedup_stream", visits.marked_interactions, "interactions")
     on_logs("browse_sessions_stream", visits.BrowseSessions, "interactions")
-    on_logs("purchases_from_carts", carts.CartPurchases, "interactions")
-    on_logs("abandoned_cart_alerts", carts.AbandonedCarts, "interactions")
 
     on_logs("purchase_table_latest", lifecycle.purchase_table, "purchases")
     on_logs("purchase_frames_publish", messages.frame_log, "purchases")
@@ -54,16 +52,18 @@ def shop_application(shop: Shop, home: str) -> Application:
     on_logs("payment_table_latest", transactions.payment_table, "payments")
     on_logs("payment_totals_5s", transactions.payment_totals, "payments")
     on_logs("outstanding_payments_stream", outstanding.OutstandingPayments, "purchases", "payments")
+    on_logs("search_export_outstanding", balance.BalanceSeries, "purchases", "payments")
+    on_logs("credit_limit_holds", credit.CreditDecisions, "purchases", "payments")
 
     on_logs("shipping_time_stream", delivery.ShippingTimes, "shipments")
-    on_logs("delivery_times_stream", delivery.delivery_log, "shipments")
+    on_logs("delivery_times_stream", delivery.DeliveryLog, "shipments")
     on_logs("packet_status_fold", tracking.PacketTracking, "shipments")
     on_logs("stuck_packet_alerts", tracking.StuckPackets, "shipments")
     return app
 
 
 def _add_chained_jobs(app: Application, shop: Shop) -> None:
-    """From database changes through tables and analyses to the search index."""
+    """The jobs that read what others store, and the feeds that they start from."""
     app.add("book_flat_feed", lambda home: feeds.flat_feed(shop, BOOKS, home))
     app.add("book_raw_feed", lambda home: feeds.raw_feed(shop, BOOKS, home))
     app.add("customer_flat_feed", lambda home: feeds.flat_feed(shop, CUSTOMERS, home))
@@ -120,9 +120,14 @@ def _add_chained_jobs(app: Application, shop: Shop) -> None:
         "purchase_enriched",
     )
     app.add(
-        "search_export_balance",
-        lambda tracker, home: exports.balance_export(tracker.balance.log.stream(), home),
-        "outstanding_payments_stream",
+        "purchases_from_carts",
+        lambda marked, home: carts.CartPurchases(marked.log.stream(), home),
+        "interaction_dedup_stream",
+    )
+    app.add(
+        "abandoned_cart_alerts",
+        lambda marked, home: carts.AbandonedCarts(marked.log.stream(), home),
+        "interaction_dedup_stream",
     )
 
 

@@ -1,8 +1,10 @@
 """Reading logs, and passing their records on to other logs."""
 
+import hashlib
 import logging
 from collections.abc import Mapping
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from quireflow.sinks.logs import BatchLog, write_edition
 from quireflow.sources.schemas import POSITION
 from quireflow.sources.shop import Shop
 from quireflow.storage import scratch_folder
-from quireflow.streaming.jobs import AppendJob, LogJob
+from quireflow.streaming.jobs import AppendJob, LogJob, claim_home
 
 logger = logging.getLogger(__name__)
 
@@ -44,19 +46,22 @@ def replay_from_offset(
     data_dir: str,
     home: str | None = None,
     log: str = "interactions",
-    start: datetime | Mapping[int, int] | None = DEFAULT_MOMENT,
+    start: datetime | Mapping[int, int] | Literal["latest"] | None = DEFAULT_MOMENT,
 ) -> DataFrame:
-    """Replay a log from a time, from an offset per partition, or with ``None`` from its beginning.
+    """Replay a log from a time, an offset per partition, its ``latest`` end, or its beginning.
 
     A time only picks each partition's first offset. Late records that lie past it are replayed too,
-    just as a rewound consumer would receive them.
+    just as a rewound consumer would receive them. If a later delivery moves those offsets, records
+    that were passed over may now be due, so the replay begins again in a folder of its own.
     """
-    shop = Shop(spark, data_dir)
-    records = shop.stream(log)
-    if isinstance(start, datetime):
+    shop, home = Shop(spark, data_dir), home or scratch_folder(spark, "job")
+    claim_home(spark, home, {"log": log, "start": start})
+    if start == "latest":
+        shop, start = shop.from_current_end(home, [log]), None
+    elif isinstance(start, datetime):
         start = offsets_at(shop.read(log), start)
-    if start is not None:
-        records = from_offsets(records, start)
+        home += f"/from-{hashlib.sha256(repr(sorted(start.items())).encode()).hexdigest()[:16]}"
+    records = shop.stream(log) if start is None else from_offsets(shop.stream(log), start)
     return AppendJob(position_first(records), home).catch_up().result()
 
 

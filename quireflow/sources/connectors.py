@@ -7,22 +7,25 @@ The Kafka package and the database's JDBC jar have to be on the cluster's class
 import json
 from collections.abc import Mapping
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import IntegralType
 
 
 def topic_options(
-    servers: str, topic: str, start: datetime | Mapping[int, int] | None = None
+    servers: str, topic: str, start: datetime | Mapping[int, int] | Literal["latest"] | None = None
 ) -> dict[str, str]:
-    """Kafka options to read from a time, from an offset per partition, or from the beginning."""
+    """Kafka options to read from a time, an offset per partition, the end or the beginning."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
     if isinstance(start, datetime):
         return options | {
             "startingTimestamp": str(int(start.timestamp() * 1000)),
             "startingOffsetsByTimestampStrategy": "latest",
         }
-    offsets = "earliest" if start is None else json.dumps({topic: dict(start)})
+    offsets = json.dumps({topic: dict(start)}) if isinstance(start, Mapping) else start or "earliest"
     return options | {"startingOffsets": offsets}
 
 
@@ -52,6 +55,12 @@ def to_kafka_columns(rows: DataFrame, topic: str, key: str = "record_key") -> Da
     )
 
 
+def topic_writer(messages: DataFrame, servers: str) -> DataStreamWriter:
+    """A writer that sends a stream of ``topic``, ``record_key`` and ``payload`` on to Kafka."""
+    columns = messages.selectExpr("topic", "record_key AS key", "payload AS value")
+    return columns.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+
+
 def read_database_table(
     spark: SparkSession,
     url: str,
@@ -59,9 +68,19 @@ def read_database_table(
     key: str,
     slices: int,
     properties: Mapping[str, str] | None = None,
+    text_hash: str = "CRC32({})",
 ) -> DataFrame:
-    """A snapshot of a relational table, read in ``slices`` ranges of its numeric ``key``."""
+    """A snapshot of a relational table, read in ``slices`` parts side by side.
+
+    A whole-number ``key`` is cut into ranges, which its index serves. Any other key is dealt out by
+    ``text_hash``, the database's own function from a value to a whole number.
+    """
     properties = dict(properties or {})
+    (field,) = spark.read.jdbc(url, table, properties=properties).select(key).schema
+    if not isinstance(field.dataType, IntegralType):
+        part = f"COALESCE(ABS(MOD({text_hash.format(key)}, {slices})), 0)"
+        predicates = [f"{part} = {number}" for number in range(slices)]
+        return spark.read.jdbc(url, table, predicates=predicates, properties=properties)
     bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) bounds"
     low, high = spark.read.jdbc(url, bounds, properties=properties).first()
     start, end = low or 0, (high or 0) + 1

@@ -1,9 +1,12 @@
 """The shop's input tables, read in batch or as streams."""
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quireflow import storage
 from quireflow.sources.schemas import TABLES
@@ -23,6 +26,17 @@ class Shop:
     spark: SparkSession
     data_dir: str
     files_per_batch: int | None = None
+    ends: str | None = None
+
+    def from_current_end(self, home: str, logs: Iterable[str]) -> Self:
+        """The same shop, with streams of ``logs`` that give only what arrives from now on.
+
+        Each partition's last offset is stored in ``home`` the first time, so a job that resumes
+        there still gets all that has arrived since.
+        """
+        for log in logs:
+            storage.publish(self.spark, f"{home}/ends/{log}", self._last_offsets(log).write.parquet)
+        return replace(self, ends=f"{home}/ends")
 
     def has(self, *tables: str) -> bool:
         """Whether the folder holds all of these tables."""
@@ -41,7 +55,20 @@ class Shop:
         if storage.is_file(self.spark, path):
             # The file source takes a folder or a pattern, but not the name of one file.
             path = re.sub(r"([\\{}\[\]*?])", r"\\\1", path.removesuffix("parquet")) + "{parquet}"
-        return reader.parquet(path)
+        records = reader.parquet(path)
+        if not (self.ends and storage.exists(self.spark, f"{self.ends}/{table}")):
+            return records
+        ends = self.spark.read.parquet(f"{self.ends}/{table}")
+        return (
+            records.join(ends, ends.drop("last_offset").columns, "left")
+            .where("last_offset IS NULL OR log_offset > last_offset")
+            .select(*records.columns)
+        )
+
+    def _last_offsets(self, log: str) -> DataFrame:
+        records = self.read(log)
+        partition = [name for name in ("topic", "log_partition") if name in records.columns]
+        return records.groupBy(*partition).agg(F.max("log_offset").alias("last_offset"))
 
     def _path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"

@@ -150,7 +150,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def payment() -> dict:
         return {
             "transaction_id": f"t{make.randrange(300)}",
-            "reference_number": make.skewed([*orders, "", "stray"]),
+            "reference_number": make.skewed([*orders, "", " P7"]),
             "paid_ms": epoch_ms + make.time(),
             "amount": make.choice(amounts),
         }

@@ -9,6 +9,7 @@ import pytest
 from quireflow.operators.skew import MIN_HOT_ROWS_SETTING
 from quireflow.session import build_session
 from tests.awkward import awkward_tables
+from tests.compare import bag
 from tests.helpers import session_settings
 from tests.shops import deliver
 
@@ -39,6 +40,8 @@ def slicing(configure):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample shops sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,3 +53,15 @@ def awkward_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def after(spark, tmp_path):
+    """Deliver records, resume a job, and return some columns of its result as sorted rows."""
+
+    def run(job, columns: str, options: dict | None = None, **delivery) -> list[tuple]:
+        data_dir = deliver(tmp_path / "shop", **delivery)
+        result = job(spark, data_dir, str(tmp_path / "home"), **(options or {}))
+        return sorted(bag(result.select(*columns.split())).elements())
+
+    return run

@@ -9,27 +9,19 @@ from quireflow.plans.browsing.carts import abandoned_cart_alerts, purchases_from
 from quireflow.plans.browsing.views import views_per_category_30s
 from quireflow.plans.browsing.visits import browse_sessions_stream
 from quireflow.plans.changes.tables import book_table_sync
-from quireflow.plans.shipping.delivery import delivery_log
+from quireflow.plans.orders.alerts import big_purchase_alerts
+from quireflow.plans.orders.credit import credit_limit_holds
+from quireflow.plans.search.balance import search_export_outstanding
+from quireflow.plans.shipping.delivery import DeliveryLog
 from quireflow.plans.shipping.tracking import packet_status_fold, stuck_packet_alerts
 from quireflow.sources.shop import Shop
 from tests.compare import bag
-from tests.shops import deliver, interaction, logged, report
+from tests.plans import plan_of
+from tests.shops import deliver, interaction, logged, payment, purchase, report
 
 MINUTE, HOUR = 60_000, 3_600_000
 
 
-@pytest.fixture
-def after(spark, tmp_path):
-    """Deliver records, resume a job, and return some columns of its result as sorted rows."""
-
-    def run(job, columns: str, options: dict | None = None, **delivery) -> list[tuple]:
-        data_dir = deliver(tmp_path / "shop", **delivery)
-        result = job(spark, data_dir, str(tmp_path / "home"), **(options or {}))
-        return sorted(bag(result.select(*columns.split())).elements())
-
-    return run
-
-
 @pytest.mark.parametrize(("lateness", "counted"), [(None, 3), (timedelta(minutes=10), 2)])
 def test_a_late_view_revises_its_window_unless_a_bound_is_set(after, lateness, counted):
     job = (views_per_category_30s, "window_start num_views", {"lateness": lateness})
@@ -40,19 +32,62 @@ def test_a_late_view_revises_its_window_unless_a_bound_is_set(after, lateness, c
     ]
 
 
-def test_a_bound_lets_the_stream_join_forget_old_reports(spark, tmp_path):
-    def trip(packet: str, ms: int) -> list[dict]:
-        return [report(ms, ms, packet, "underway"), report(ms + 7, ms + 1, packet, "delivered")]
-
-    data_dir = deliver(tmp_path / "shop", shipments=trip("old", 0) + trip("new", 610 * MINUTE))
-    shipments = Shop(spark, data_dir).stream("shipments")
-    job = delivery_log(shipments, str(tmp_path / "home"), lateness=timedelta(hours=1))
+def test_reports_pair_up_however_late_with_no_state_store_and_hot_packets_split(
+    spark, tmp_path, slicing, monkeypatch
+):
+    dispatches = [report(0, 0, "old", "underway"), report(99 * HOUR, 1, "hot", "underway")]
+    scans = [report(99 * HOUR + 7, offset, "hot", "delivered") for offset in range(2, 302)]
+    shop, plans = Shop(spark, deliver(tmp_path / "shop", shipments=dispatches + scans)), []
+    job = DeliveryLog(shop.stream("shipments"), str(tmp_path / "home"))
+    append = job.log.append
+    monkeypatch.setattr(job.log, "append", lambda *batch: [plans.append(plan_of(batch[0])), append(*batch)])
+    job.catch_up()
+    deliver(tmp_path / "shop", shipments=[report(5, 302, "old", "delivered")])
     query = job.start()
     query.awaitTermination()
 
     pairs = job.result().select("packet", "time_to_deliver")
-    assert bag(pairs) == Counter([("old", 7), ("new", 7)])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert bag(pairs) == Counter({("old", 5): 1, ("hot", 7): 300})
+    assert not query.lastProgress.stateOperators
+    assert "_salt" in plans[0]
+
+
+def test_a_late_payment_has_the_balance_exported_again_from_its_own_second(after, tmp_path):
+    job = (search_export_outstanding, "amount_outstanding unpaid_count")
+    orders = [purchase(1000 * second, second, f"p{second}") for second in range(4)]
+    assert after(*job, purchases=orders) == [(100, 1), (200, 2), (300, 3), (400, 4)]
+    assert after(*job, payments=[payment(2999, 0, "p0", 60)]) == [(100, 1), (200, 2), (240, 2), (340, 3)]
+    newest = max(tmp_path.glob("home/bulk/batch-*"))
+    assert sum(file.read_text().count('"index"') for file in newest.glob("part-*")) == 2
+
+
+def test_a_late_payment_frees_credit_and_so_has_a_later_order_held(after):
+    job = (credit_limit_holds, "purchase_id open_amount decision", {"limit": 300})
+    orders = [purchase(0, 0, "a", 200), purchase(10, 1, "b", 300), purchase(20, 2, "c", 100)]
+    assert after(*job, purchases=orders, payments=[payment(21, 0, "b")]) == [
+        ("a", 0, "accept"),
+        ("b", 200, "hold"),
+        ("c", 200, "accept"),
+    ]
+    assert after(*job, payments=[payment(10, 1, "a", 1)]) == [
+        ("a", 0, "accept"),
+        ("b", 0, "accept"),
+        ("c", 300, "hold"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "value"),
+    [
+        (big_purchase_alerts, "threshold", 100_000),
+        (browse_sessions_stream, "gap", timedelta(minutes=1)),
+        (views_per_category_30s, "lateness", timedelta(minutes=1)),
+    ],
+)
+def test_a_job_does_not_resume_with_another_parameter(spark, empty_shop, tmp_path, job, name, value):
+    job(spark, empty_shop, str(tmp_path))
+    with pytest.raises(ValueError, match=f"was built with {name}="):
+        job(spark, empty_shop, str(tmp_path), **{name: value})
 
 
 def test_a_late_record_joins_two_sessions(after):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quireflow.plans.browsing.views import TitleViews
 from quireflow.plans.logs import copies
-from quireflow.plans.search import exports
+from quireflow.plans.search import balance, exports
 from quireflow.sinks.logs import stored_batches
 from quireflow.sources.shop import Shop
 from tests.awkward import awkward_tables
@@ -31,6 +31,19 @@ def test_a_replay_starts_where_it_is_told_to(spark, tmp_path, start, replayed):
     assert "".join(sorted(row.book_id for row in result.collect())) == replayed
 
 
+def test_a_replay_from_the_end_takes_all_that_arrives_after_its_first_start(after):
+    job = (copies.replay_from_offset, "book_id", {"start": "latest"})
+    assert after(*job, interactions=[interaction(9, 0, "view", "old")]) == []
+    assert after(*job, interactions=[interaction(0, 1, "view", "a")]) == [("a",)]
+    assert after(*job, interactions=[interaction(0, 0, "view", "b", partition=1)]) == [("a",), ("b",)]
+
+
+def test_a_replay_gets_records_that_it_passed_over_before_its_start_was_known(after):
+    job = (copies.replay_from_offset, "log_offset")
+    assert after(*job, interactions=[interaction(-1, 5, "view")]) == []
+    assert after(*job, interactions=[interaction(0, 3, "view")]) == [(3,), (5,)]
+
+
 def test_rekeyed_payments_survive_and_are_numbered_without_gaps(spark, awkward_shop, slicing):
     published = copies.payments_rekey_publish(spark, awkward_shop)
     source = Shop(spark, awkward_shop).read("payments")
@@ -102,7 +115,7 @@ def test_loading_the_bulk_files_in_order_gives_the_actions_in_force(spark, tmp_p
 
 
 def test_a_second_export_of_the_balance_uses_the_same_ids(spark, awkward_shop, tmp_path):
-    first = exports.search_export_outstanding(spark, awkward_shop, str(tmp_path))
-    second = exports.search_export_outstanding(spark, awkward_shop, str(tmp_path))
+    first = balance.search_export_outstanding(spark, awkward_shop, str(tmp_path))
+    second = balance.search_export_outstanding(spark, awkward_shop, str(tmp_path))
     assert bag(first) == bag(second)
     assert first.select("doc_id").distinct().count() == first.count()

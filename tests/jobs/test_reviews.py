@@ -1,0 +1,103 @@
+"""Fraud reviews, repaired references and erasures. All people and payments are made up."""
+
+from quireflow.plans.customers.erasure import deleted_customer_erasure
+from quireflow.plans.orders.fraud import big_purchase_fraud_review
+from quireflow.plans.payments.references import payment_reference_repair
+from quireflow.sources.shop import Shop
+from tests.compare import assert_matches_statement, bag
+from tests.shops import deliver, interaction, logged, payment, purchase
+
+DAY = 86_400_000
+
+
+def test_each_alert_is_judged_by_what_was_known_at_its_own_time(spark, tmp_path):
+    regular, unknown, debtor, mover, blind, splurger, amender = range(7)
+    now, everyone = 3 * DAY, range(7)
+    # All but the amender have an earlier order, and each has an alert whose offset is 100 + their id.
+    usual = {customer: 100 if customer == splurger else 20_000 for customer in range(amender)}
+    earlier = [purchase(0, c, f"old{c}", amount, customer_id=c) for c, amount in usual.items()]
+    placed_small = purchase(0, 50, f"big{amender}", 100, customer_id=amender)
+    alerts = [purchase(now, 100 + c, f"big{c}", 90_000, customer_id=c) for c in everyone]
+    moves = [(mover, now - DAY), (amender, now - 1000), (regular, now + 1), (blind, now - DAY - 1)]
+    data_dir = deliver(
+        tmp_path,
+        crm_customers=[{"customer_id": c, "email": f"{c}@x.test"} for c in everyone if c != unknown],
+        customer_changes=[
+            logged(ms, c, customer_id=c, after_row={"email": f"{c}@x.test", "city": "New"})
+            for c, ms in moves
+        ],
+        purchases=[*earlier, placed_small, *alerts],
+        payments=[payment(now + 1 if c == debtor else now - 1, c, f"old{c}") for c in usual],
+        interactions=[
+            interaction(now - DAY - (c == blind), c, "view", customer_email=f"{c}@x.test")
+            for c in everyone
+        ],
+    )
+    result = big_purchase_fraud_review(spark, data_dir).collect()
+    assert sorted((row.log_offset - 100, row.decision, *row.reasons) for row in result) == [
+        (regular, "release"),
+        (unknown, "hold", "unknown_customer", "no_browsing"),
+        (debtor, "release", "leaves_orders_unpaid"),
+        (mover, "release", "contact_just_changed"),
+        (blind, "release", "no_browsing"),
+        (splurger, "release", "unusually_large"),
+        (amender, "hold", "contact_just_changed", "raised_since_placing", "first_order"),
+    ]
+
+
+def test_references_are_repaired_only_where_one_order_is_nearest(spark, tmp_path):
+    ids = ["order-77", "aab", "twin", "TWIN ", "x1", "x2", "é📚z", " ", "q"]
+    expected = {
+        " ORDER-77 ": (1, "order-77"),
+        "rder-77": (1, "order-77"),
+        "order-777": (1, "order-77"),
+        "order-7!": (1, "order-77"),
+        "odrer-77": (0, None),
+        "ab": (1, "aab"),
+        "Twin": (2, None),
+        "X1": (1, "x1"),
+        "x3": (2, None),
+        "é📖z": (1, "é📚z"),
+        "É📚y": (0, None),
+        "": (0, None),
+        "w" * 3000: (0, None),
+    }
+    payments = [payment(0, n, reference) for n, reference in enumerate([*expected, "x1", "corrected"])]
+    payments.append(payments[-1] | {"log_offset": 99, "reference_number": "x2"})
+    orders = [purchase(0, n, purchase_id) for n, purchase_id in enumerate(ids)]
+    data_dir = deliver(tmp_path, purchases=orders, payments=payments)
+    result = payment_reference_repair(spark, data_dir)
+    assert {row[1]: (row.candidate_count, row.purchase_id) for row in result.collect()} == expected
+    assert_matches_statement(result, "payment_reference_repair", data_dir)
+
+
+def test_erasure_takes_every_old_address_that_nobody_else_has(spark, tmp_path):
+    def change(offset: int, customer_id: int, before: str | None, after: str | None) -> dict:
+        images = {"before_row": before and {"email": before}, "after_row": after and {"email": after}}
+        return logged(offset, offset, customer_id=customer_id, **images)
+
+    erased = {" FIRST@x.test": True, "missed@x.test": True, "shared@x.test": False, " ": False}
+    erased |= {"back@x.test": False, None: False}
+    emails = {1: "first@x.test", 2: "Shared@x.test", 3: "back@x.test"}
+    data_dir = deliver(
+        tmp_path / "shop",
+        crm_customers=[{"customer_id": key, "email": email} for key, email in emails.items()],
+        customer_changes=[
+            change(0, 1, "missed@x.test", "shared@x.test"),
+            change(1, 1, " ", None),
+            change(2, 3, "back@x.test", None),
+            change(3, 3, None, "returned@x.test"),
+        ],
+        interactions=[interaction(0, n, "view", customer_email=e) for n, e in enumerate(erased)],
+    )
+    first, second = (deleted_customer_erasure(spark, data_dir, f"{tmp_path}/home") for _ in range(2))
+    expected = [(n, None if gone else e, gone) for n, (e, gone) in enumerate(erased.items())]
+    assert sorted(first.select("log_offset", "customer_email", "erased").collect()) == expected
+    assert bag(second) == bag(first)
+
+    (copy,) = (tmp_path / "home").iterdir()
+    cleaned = Shop(spark, str(copy))
+    assert sorted(cleaned.read("crm_customers").select("customer_id").collect()) == [(2,), (3,)]
+    images = cleaned.read("customer_changes").selectExpr("customer_id", "nvl(before_row, after_row) IS NULL")
+    assert bag(images) == {(1, True): 2, (3, False): 2}
+    assert bag(deleted_customer_erasure(spark, str(copy)).drop("erased")) == bag(first.drop("erased"))

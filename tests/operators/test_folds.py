@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from quireflow.operators.folds import fold_moves
+from quireflow.operators.folds import fold_by_key, fold_moves
 
 MOVES = {"new": ["a", "b"], "a": ["b", "end"], "b": ["c"], "c": ["end"]}
 
@@ -36,3 +36,18 @@ def test_equals_a_loop_over_each_keys_rows(spark, slicing):
 def test_moves_that_form_a_cycle_are_refused(spark):
     with pytest.raises(CycleError):
         fold_moves(spark.range(1), "id", ["id"], "id", "on", {"on": ["off"], "off": ["on"]})
+
+
+def test_a_state_of_the_callers_own_goes_through_each_key_across_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+
+    def toggle(held: frozenset, item: int) -> tuple[frozenset, tuple]:
+        return held ^ {item}, (sorted(held ^ {item}),)
+
+    rows = spark.range(200).selectExpr("nullif(id % 3, 0) AS key", "-id AS turn", "id * id % 5 AS item")
+    folded = fold_by_key(rows, ["key"], ["turn"], ["item"], frozenset, toggle, "held array<int>")
+    states = {}
+    for row in sorted(folded.collect(), key=lambda row: row.turn):
+        states[row.key], (expected,) = toggle(states.get(row.key, frozenset()), row.item)
+        assert row.held == expected
+    assert len(states) == 3

@@ -96,6 +96,7 @@ def test_a_job_takes_parameters_and_stores_its_result(spark, awkward_shop, tmp_p
         ("replay_from_offset", "start=2024-03-04T01:00+01:00", START),
         ("replay_from_offset", 'start={"0": 7}', {0: 7}),
         ("replay_from_offset", "start=null", None),
+        ("replay_from_offset", "start=latest", "latest"),
         ("frequent_book_sets", "min_share=0.001", Fraction(1, 1000)),
         ("route_by_regex", 'routes=[["a", "b"]]', [["a", "b"]]),
     ],
@@ -126,6 +127,18 @@ def test_sql_sees_what_standing_jobs_have_stored(spark, awkward_shop, tmp_path):
     assert_matches_statement(spark.read.parquet(out), name, awkward_shop)
 
 
+def test_sql_stores_a_streaming_aggregate_that_resumes_and_can_be_queried(spark, tmp_path, capsys):
+    counts = "SELECT status, count(*) FROM shipments_stream GROUP BY status"
+    data, table = ["--data", deliver(tmp_path / "shop")], f"{tmp_path}/counts"
+    with pytest.raises(SystemExit, match="--key"):
+        cli.main(["sql", counts, *data, "--output", table, "--every", "0"])
+    for offset in range(2):
+        deliver(tmp_path / "shop", shipments=[report(-offset, offset, "k", "lost")])
+        cli.main(["sql", counts, *data, "--output", table, "--every", "0", "--key", "status"])
+    cli.main(["sql", "TABLE counts", *data, "--table", f"counts={table}"])
+    assert re.search(r"lost\| +2\|", capsys.readouterr().out)
+
+
 def test_a_continuous_query_prints_each_new_value(spark, tmp_path, capsys):
     for offset in range(2):
         data_dir = deliver(tmp_path, shipments=[report(0, offset, "k", "lost")])

@@ -28,7 +28,7 @@ LOOKUP_JOBS = [
     "views_per_title",
 ]
 # These write through Spark's own file sink, so they are stopped and resumed but not made to fail.
-FILE_SINK_JOBS = ["big_purchase_alerts", "delivery_times_stream", "interaction_archive"]
+FILE_SINK_JOBS = ["big_purchase_alerts", "interaction_archive", "replay_from_offset"]
 STANDING_JOBS = [
     *LOOKUP_JOBS,
     *FILE_SINK_JOBS,
@@ -38,9 +38,11 @@ STANDING_JOBS = [
     "browse_sessions_stream",
     "cdc_flat_feed",
     "cdc_raw_feed",
+    "credit_limit_holds",
     "customer_file_import",
     "customer_table_sync",
     "customers_per_city_live",
+    "delivery_times_stream",
     "enriched_orders_refresh",
     "interaction_dedup_stream",
     "order_lifecycle",
@@ -53,14 +55,24 @@ STANDING_JOBS = [
     "purchase_table_latest",
     "purchase_velocity_alerts",
     "purchases_from_carts",
+    "search_export_outstanding",
     "search_upsert_by_key",
     "shipping_time_stream",
     "stream_observe",
     "stuck_packet_alerts",
+    "topic_to_topic_run",
     "trending_books_sliding",
+    "user_sql_tables",
     "views_per_category_30s",
 ]
-TIMELINE_JOBS = ["abandoned_cart_alerts", "purchase_velocity_alerts", "purchases_from_carts"]
+TIMELINE_JOBS = [
+    "abandoned_cart_alerts",
+    "credit_limit_holds",
+    "purchase_velocity_alerts",
+    "purchases_from_carts",
+    "search_export_outstanding",
+    "stuck_packet_alerts",
+]
 
 
 class StagedFailure(Exception):
@@ -81,7 +93,7 @@ class Saboteur:
 
     def restart_until_done(self, run, home: str):
         self._homes.add(home)
-        for attempt in range(10):
+        for attempt in range(15):
             try:
                 result = run()
             except (StagedFailure, StreamingQueryException) as failure:
@@ -111,7 +123,7 @@ def check_random_deliveries(spark, folder: Path, saboteur: Saboteur, name: str)
 def check_ordered_deliveries(spark, folder: Path, name: str) -> None:
     tables, draw = awkward_tables(seed=3), Random(3)
     deliveries = [defaultdict(list) for _ in range(5)]
-    for table in ("interactions", "purchases"):
+    for table in ("interactions", "purchases", "payments", "shipments"):
         rows = sorted(tables[table], key=lambda row: row["record_time"])
         for place, row in enumerate(rows):
             deliveries[int(4 * place / len(rows) + draw.random() ** 4)][table].append(row)

@@ -12,6 +12,7 @@ from quireflow import storage
 from quireflow.sinks.logs import BatchLog, Tally, write_edition
 from quireflow.sinks.search import BulkExport
 from quireflow.sinks.tables import KeyedTable, ResultTable, combine, keep_all, keep_last
+from quireflow.streaming.referrers import Referrers
 from tests.compare import bag
 from tests.plans import rows_scanned
 from tests.shops import at
@@ -86,12 +87,16 @@ def test_a_small_lookup_skips_most_of_a_merged_folder(spark, tmp_path, monkeypat
     assert rows_scanned(found) <= 25_000
 
 
-def test_matching_on_a_value_ignores_rows_that_have_moved_on(spark, tmp_path):
+def test_rows_that_ever_referred_to_a_value_are_found_as_they_are_now(spark, tmp_path):
     schema = "key int, owner string, version int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], keep_last(["version"]))
-    table.write(values(spark, "key, owner, version", "1, 'ann', 1", "2, 'ann', 5", "3, 'bo', 5"), 0)
-    table.write(values(spark, "key, owner, version", "1, 'bo', 2", "2, 'bo', 4", "3, 'ann', 4"), 1)
-    assert table.matching(values(spark, "owner", "'ann'"), 1).collect() == [(2, "ann", 5)]
+    table = KeyedTable(spark, f"{tmp_path}/table", schema, ["key"], keep_last(["version"]))
+    by_owner = Referrers(table, "owner")
+    batches = [["1, 'ann', 1", "2, 'ann', 5", "3, 'bo', 5"], ["1, 'bo', 2", "2, 'bo', 4"], ["4, NULL, 1"]]
+    for batch_id, rows in enumerate(batches):
+        table.write(values(spark, "key, owner, version", *rows), batch_id)
+        by_owner.note(batch_id)
+    affected = by_owner.affected(values(spark, "owner", "'ann'"), 2)
+    assert sorted(affected.collect()) == [(1, "bo", 2), (2, "ann", 5), (4, None, 1)]
 
 
 def test_replacing_a_group_writes_only_the_differences(spark, tmp_path):

@@ -56,8 +56,7 @@ def test_every_statement_belongs_to_a_job():
 def test_on_the_sample_shop(sample_results, sample_data, name):
     rows, costly = sample_results[name].result()
     assert_matches_statement(rows, name, sample_data / "sf0.01")
-    # Reading frames back is the one step that runs in Python, and it does so in Arrow batches.
-    assert costly == ({"ArrowEvalPython"} if name == "purchase_frames_publish" else set())
+    assert not costly
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -70,5 +69,7 @@ def test_without_any_input(empty_results, empty_shop, name):
     rows = empty_results[name].result()
     if name in STATEMENTS:
         assert_matches_statement(rows, name, empty_shop)
+    elif name == "rejected_input_report":
+        assert rows["checked"].to_pylist() == rows["rejected"].to_pylist() == [0] * 8
     else:
         assert len(rows) == 0

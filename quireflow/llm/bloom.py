@@ -37,11 +37,11 @@ class BlockedBloomFilter:
 
     def possible_hits(self, rows: DataFrame, key: str) -> DataFrame:
         """All rows whose ``key`` is in the filter, and a few others. Nothing is shuffled."""
-        all_set = reduce(and_, [bit.bitwiseAND(F.col(word)) != 0 for word, bit in _bits(key).items()])
+        is_set = [bit.bitwiseAND(F.col(word)) != 0 for word, bit in _bits(key).items()]
         return (
             rows.withColumn("_block", _block(key, self.block_count))
             .join(F.broadcast(self.blocks), "_block")
-            .where(all_set)
+            .where(reduce(and_, is_set))
             .drop("_block", *_WORDS)
         )
 

@@ -65,7 +65,7 @@ def scan_licenses(
     if not 0 < threshold <= 1 or not tokens or not all(tokens):
         raise ValueError("it takes a threshold in (0, 1], and templates of two words or more")
     if sum(map(len, tokens)) > MAX_TEMPLATE_TOKENS:
-        raise ValueError(f"templates may have {MAX_TEMPLATE_TOKENS} tokens; scan with fewer at once")
+        raise ValueError(f"templates may have {MAX_TEMPLATE_TOKENS} tokens; use fewer at once")
     share = Fraction(threshold).limit_denominator(1_000_000)
     needed = [math.ceil(share * len(each)) for each in tokens]
 
@@ -168,7 +168,9 @@ def _join(
     )
 
     long_enough = F.size("held") >= F.col("needed")
-    remaining = F.least(F.size("held") - F.col("held_at"), F.col("wanted_size") - F.col("wanted_at"))
+    remaining = F.least(
+        F.size("held") - F.col("held_at"), F.col("wanted_size") - F.col("wanted_at")
+    )
     shared = F.array_intersect("held", "wanted")
     return (
         blocks.where(F.size("tokens") >= min(needed))

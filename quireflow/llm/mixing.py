@@ -46,11 +46,11 @@ class Mixture:
 
 
 def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """Each document's ``size`` in words, the ``copies`` that the mix takes, and the words ``taken``.
+    """Each document's ``size`` in words, its ``copies`` in the mix, and the words so ``taken``.
 
     ``source_size`` and ``target`` are those of its ``source``; null is a source like any other. A
-    document without words gets no copy. Repeated rows count, and are drawn, separately. Documents of
-    one size stand in an order that the seed decides, so a rerun draws the same.
+    document without words gets no copy. Repeated rows count, and are drawn, separately. Documents
+    of one size stand in an order that the seed decides, so a rerun draws the same.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     with workspace() as stage:
@@ -85,7 +85,7 @@ def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix with the weights 5, 2, 1 takes of each document, and its source's target."""
+    """The words that a mix weighted 5, 2, 1 takes of each document, and its source's target."""
     plan = plan_mix(read_table(spark, data_dir))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 

@@ -51,7 +51,8 @@ class SecretRule(NamedTuple):
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -123,7 +124,7 @@ def scan_secrets(
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """One row for each blob of each run: the rule versions it was ``scanned`` with, and findings."""
+    """One row for each blob of each run: the rule versions ``scanned``, and their findings."""
     runs = [name for name in storage.children(spark, ledger) if name.startswith("scan-")]
     return storage.read_folders(spark, StructType.fromDDL(_LEDGER), [f"{ledger}/{r}" for r in runs])
 

@@ -43,6 +43,11 @@ class KeyRange(NamedTuple):
     first: list[int]
     last: list[int]
 
+    @property
+    def is_one_key(self) -> bool:
+        """Whether the range can be subdivided only by parting the records of a key."""
+        return self.first[0] == self.last[0]
+
 
 def assign_shards(
     docs: DataFrame, shards: int = SHARDS, key: Column | None = None, tolerance: float = TOLERANCE
@@ -87,7 +92,8 @@ def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS) -> None:
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """A manifest of shards with equal bytes: each document's size, checksum, shard and slot."""
-    docs = read_table(spark, data_dir).withColumn("text_crc32", F.crc32(whole_text().cast("binary")))
+    checksum = F.crc32(whole_text().cast("binary"))
+    docs = read_table(spark, data_dir).withColumn("text_crc32", checksum)
     return assign_shards(docs, shards).select(
         "doc_id",
         "size",
@@ -113,7 +119,7 @@ def _find_splitters(
             return splitters, ranges
         quantiles = _sampled_quantiles(placed, overfull, new_ranges, seed=len(splitters))
         # Parting each range before its last key as well guarantees progress, whatever was drawn.
-        last_keys = [(r.last[0], r.last[1] if r.first[0] == r.last[0] else _LOWEST) for r in overfull]
+        last_keys = [(r.last[0], r.last[1] if r.is_one_key else _LOWEST) for r in overfull]
         splitters = sorted({*splitters, *quantiles, *last_keys})
 
 
@@ -138,7 +144,7 @@ def _sampled_quantiles(
     ``new_ranges`` and not the data.
     """
     step = sum(each.size for each in overfull) / (new_ranges * SAMPLES_PER_RANGE)
-    is_one_key = {each.number: each.first[0] == each.last[0] for each in overfull}
+    is_one_key = {each.number: each.is_one_key for each in overfull}
     flags = [is_one_key.get(number) for number in range(overfull[-1].number + 1)]
     within_key = F.get(constant(flags, "array<boolean>"), F.col("range"))
     chance = F.pmod(F.xxhash64(F.lit(seed), "point"), F.lit(2**52)) / 2**52

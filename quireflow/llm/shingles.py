@@ -67,7 +67,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         tokens, frequencies, _ = _unpacked(repeated)
         order = np.argsort(tokens)
         # A last entry above every token spares the search a check of its bounds.
-        tokens, frequencies = np.append(tokens[order], parts << 32), np.append(frequencies[order], 1)
+        tokens = np.append(tokens[order], parts << 32)
+        frequencies = np.append(frequencies[order], 1)
         described = []
         for shingles, offsets in _sorted_sets(batch, width):
             wanted = _tokens(shingles, parts)

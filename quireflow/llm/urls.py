@@ -26,7 +26,7 @@ _LISTED = "#"
 
 
 class UrlRule(NamedTuple):
-    """To ``allow`` or ``block`` the paths that start with ``path``, on ``host`` and its subdomains."""
+    """To ``allow`` or ``block`` paths that start with ``path``, on ``host`` and its subdomains."""
 
     action: str
     host: str
@@ -70,29 +70,30 @@ def canonical_url(url: Column) -> Column:
 def judge_urls(
     pages: DataFrame, listed: DataFrame, rules: DataFrame, max_filter_blocks: int = MAX_BLOCKS
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``listed`` to rows of ``page_id`` and ``url``.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``listed`` to each page.
 
-    ``listed`` has a ``url`` for each blocked page, and ``rules`` the columns of ``UrlRule``. The
-    longest rule that fits decides, with ``block`` winning a tie. Without one, a page is blocked if
-    its canonical URL is that of a listed one, and else allowed.
+    ``pages`` have a ``page_id`` and a ``url``, ``listed`` has the ``url`` of each blocked page, and
+    ``rules`` the columns of ``UrlRule``. The longest rule that fits decides, with ``block`` winning
+    a tie. Without one, a page is blocked if its canonical URL is a listed one's, and else allowed.
 
-    A URL that is null or has no ``://`` has an empty host and path, and is allowed. Such URLs in the
-    list, and rules without a host, are ignored. Repeated pages each get their row.
+    A URL that is null or has no ``://`` has an empty host and path, and is allowed. Such URLs in
+    the list, and rules without a host, are ignored. Repeated pages each get their row.
     """
     with workspace() as stage:
         entries = stage(_entries(listed, rules))
-        count, labels, folders = entries.agg(F.count("*"), F.max("labels"), F.max("folders")).first()
+        extent = F.count("*"), F.max("labels"), F.max("folders")
+        count, labels, folders = entries.agg(*extent).first()
         bloom = BlockedBloomFilter.of(entries, "entry", count, max_filter_blocks)
         spelled = _spellings(pages.select("url"), labels or 0, folders or 0)
         hits = stage(bloom.possible_hits(spelled, "entry").distinct())
 
         is_listed = F.col("rule").isNull()
-        precedence = F.struct(F.length("rule"), "action", "rule")
+        precedence = F.when(~is_listed, F.struct(F.length("rule"), "action", "rule"))
         found = materialize(
             lookup(hits, entries.hint("shuffle_hash"), ["entry"], "inner", salt_by=["url"])
             .where(is_listed | path_of(F.col("url")).startswith(F.col("path")))
             .groupBy("url")
-            .agg(F.max(F.when(~is_listed, precedence)).alias("best"), F.max(is_listed).alias("hit")),
+            .agg(F.max(precedence).alias("best"), F.max(is_listed).alias("hit")),
             "urls",
         )
 
@@ -142,7 +143,7 @@ def _entries(listed: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _spellings(urls: DataFrame, max_labels: int, max_folders: int) -> DataFrame:
-    """Each ``url`` with every ``entry`` that could concern it. No rule is deeper than the limits."""
+    """Each ``url`` with every ``entry`` that could concern it, to the depth of the rules."""
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     labels = F.sequence(F.lit(1), F.least(_count(host, ".") + 1, F.lit(max(max_labels, 1))))
     depths = F.sequence(F.lit(0), F.least(_count(path, "/"), F.lit(max_folders)))

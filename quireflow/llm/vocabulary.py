@@ -42,8 +42,8 @@ def _load(path: str) -> Vocabulary:
     config = json.loads(Path(path).read_text("utf-8"))
     if unsupported := _unsupported_features(config):
         raise ValueError(f"{path} is not plain byte-level BPE: it has {', '.join(unsupported)}")
-    ids = config["model"]["vocab"]
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in config["model"]["merges"])
+    ids, listed = config["model"]["vocab"], config["model"]["merges"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
     merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).reshape(-1, 3)
     special_ids = {token["content"].encode(): token["id"] for token in config["added_tokens"]}
 

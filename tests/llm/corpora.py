@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+    {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 # Names that the operators use for columns of their own.
 CLASHING = (
@@ -22,7 +22,9 @@ CLASHING = (
 def prose(seed: int, words: int) -> str:
     """Words that no other seed gives in this order."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("ghilmnoprstuéß", k=draw.randint(2, 9))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices("ghilmnoprstuéß", k=draw.randint(2, 9))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -32,7 +32,9 @@ def all_pairs(rows: pa.Table) -> list[tuple]:
             by_length.setdefault(len(vector), {})[row] = np.array(vector) / math.hypot(*vector)
     for group in by_length.values():
         units, places = np.array(list(group.values())), list(group)
-        links += [(places[a], places[b]) for a, b in np.argwhere(np.triu(units @ units.T >= 0.95, 1))]
+        links += [
+            (places[a], places[b]) for a, b in np.argwhere(np.triu(units @ units.T >= 0.95, 1))
+        ]
     linked = links_and_components(ids, links)
     return [(own, count, first, own == first) for own, (count, first) in zip(ids, linked)]
 
@@ -49,11 +51,14 @@ def test_groups_chains_and_odd_vectors(spark, slicing, monkeypatch):
         *[spread[41].tolist()] * 90,
         *(spread[42] * scale for scale in (1e200, 1e-200, -1)),
         *chain,
-        *[None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]] * 2,
+        *[None, [], [0.0, -0.0], [1.0, 0.0, 0.0]] * 2,
+        *[[1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2,
     ]
     ids = list(range(len(vectors), 0, -1))
     rows = table([*ids, ids[50], None, None], [*vectors, vectors[50], vectors[51], [3.0]])
-    joined = embeddings.cosine_join(with_clashing_columns(spark.createDataFrame(rows)), recall=0.99999)
+    joined = embeddings.cosine_join(
+        with_clashing_columns(spark.createDataFrame(rows)), recall=0.99999
+    )
     assert_same_rows(joined.select("vec_id", "n_links", "component_id", "kept"), all_pairs(rows))
 
 

@@ -80,7 +80,9 @@ def test_the_job_matches_its_statement(spark, sample_data, tmp_path):
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 100)
-    rows = [(7, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (8, ""), (9, "")]
+    rows = [
+        (7, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (8, ""), (9, "")
+    ]
     docs = documents(spark, [*rows, (None, prose(2, 9))])
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

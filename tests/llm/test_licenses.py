@@ -28,8 +28,11 @@ def all_matches(text: str, templates: list[Template], threshold: Fraction) -> li
 
 
 def test_the_job_on_sample_and_odd_documents(spark, sample_data, tmp_path):
-    texts = ["CC-BY", "cc cc by by cc.\nby", "ALL\n\nrights, reserved", "écc by cc byé cc", "cc by " * 9000]
-    rows = [*sample_rows(sample_data / "sf0.01"), *odd_rows(), *enumerate(texts, 5000), (5000, "CC-BY")]
+    texts = ["CC-BY", "cc cc by by cc.\nby", "ALL\n\nrights, reserved", "écc by cc byé cc"]
+    texts.append("cc by " * 9000)
+    rows = [
+        *sample_rows(sample_data / "sf0.01"), *odd_rows(), *enumerate(texts, 5000), (5000, "CC-BY")
+    ]
     expected = []
     for doc_id, text, *_ in rows:
         words = words_of(text or "")
@@ -62,7 +65,9 @@ def test_no_filter_loses_a_match(spark, threshold):
     texts = [".\n".join(babble(draw.randint(0, 30)) for _ in range(3)) for _ in range(150)]
     found = scan_licenses(documents(spark, list(enumerate(texts))), templates, float(threshold), {})
     matches = found.selectExpr("doc_id", "inline(matches)").drop("label", "best")
-    expected = [(n, *m) for n, text in enumerate(texts) for m in all_matches(text, templates, threshold)]
+    expected = [
+        (n, *m) for n, text in enumerate(texts) for m in all_matches(text, templates, threshold)
+    ]
     assert len(expected) > 100
     assert_same_rows(matches, expected)
 

@@ -74,10 +74,8 @@ def test_slicing_a_hot_source_and_reordering_change_nothing(spark, configure):
 
 def test_equal_documents_are_drawn_evenly_and_by_the_seed(spark):
     docs = documents(spark, [(number, "two words") for number in range(1000)])
-    first, second = (
-        set(tuples(plan_mix(docs, Mixture(budget=0.25, seed=seed)).where("copies > 0").select("doc_id")))
-        for seed in (1, 2)
-    )
+    plans = [plan_mix(docs, Mixture(budget=0.25, seed=seed)) for seed in (1, 2)]
+    first, second = (set(tuples(plan.where("copies > 0").select("doc_id"))) for plan in plans)
     assert len(first) == len(second) == 250
     assert len(first & second) < 100
 

@@ -23,7 +23,9 @@ def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path):
         (34, f"{prose(34, 40)} password=madeup123"),
         *[(doc_id, text) for doc_id, text, _ in odd_rows()],
     ]
-    result = tuples(corpus_pipeline.run(spark, stored(tmp_path, rows)).select("doc_id", "token_ids"))
+    result = tuples(
+        corpus_pipeline.run(spark, stored(tmp_path, rows)).select("doc_id", "token_ids")
+    )
     texts = TrieCodec(load_vocabulary()).decode(pa.array([ids for _, ids in result])).to_pylist()
 
     # With a single source the mix takes every document once.

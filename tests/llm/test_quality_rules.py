@@ -3,7 +3,12 @@
 import re
 from collections import Counter, defaultdict
 
-from quireflow.llm.quality_rules import QualityRules, assess_quality, clean_documents, quality_verdicts
+from quireflow.llm.quality_rules import (
+    QualityRules,
+    assess_quality,
+    clean_documents,
+    quality_verdicts,
+)
 from tests.llm.corpora import (
     assert_same_rows,
     documents,
@@ -32,9 +37,13 @@ def plain_verdicts(rows: list[tuple]) -> list[tuple]:
         worded = [line for line in lines if line.encode().split()]
         windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
         counts = Counter(windows)
-        repeats = len({n + k for n, each in enumerate(windows) if counts[each] > 1 for k in range(8)})
+        repeats = len(
+            {n + k for n, each in enumerate(windows) if counts[each] > 1 for k in range(8)}
+        )
         limit = max(4, len(texts_of[host]) / 100)
-        gone = [x for x in lines if normal_form(x) and len(texts_with[host, normal_form(x)]) > limit]
+        gone = [
+            x for x in lines if normal_form(x) and len(texts_with[host, normal_form(x)]) > limit
+        ]
         lost = sum(len(line.encode().split()) for line in gone)
         failed = len(words) < 20 or 100 * repeats > 30 * len(words)
         kept = not failed and len(words) - lost >= 20 and 2 * lost <= len(words)

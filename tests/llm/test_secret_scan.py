@@ -22,7 +22,8 @@ TEXTS = [
     HEX,
 ]
 BASE = {
-    "assign": r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": "(?ai)(password|passwd|secret|token|api_?key)"
+    r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
     "access": "AKIA[A-Z0-9]+",
     "hex": "[0-9a-f]+",
 }
@@ -48,7 +49,9 @@ def test_the_job_on_sample_and_odd_documents(spark, sample_data, tmp_path, slici
         spans = [f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text or "")]
         base = [span for span in spans if span.partition(":")[0] in BASE]
         counts = [sum(span.startswith(kind) for span in base) for kind in BASE]
-        expected.append((doc_id, *counts, sha256(",".join(base).encode()).hexdigest(), ",".join(spans)))
+        expected.append(
+            (doc_id, *counts, sha256(",".join(base).encode()).hexdigest(), ",".join(spans))
+        )
     assert {kind for text in TEXTS for kind, _, _ in plain_spans(text)} == {r.kind for r in RULES}
     assert_same_rows(secret_scan.secret_findings(spark, stored(tmp_path, rows)), expected)
 
@@ -58,7 +61,9 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
 
     def scan(rules, *commits) -> tuple[int, dict]:
         history.extend(commits)
-        versions = spark.createDataFrame(history, "file string, commit int, text string").coalesce(1)
+        versions = spark.createDataFrame(history, "file string, commit int, text string").coalesce(
+            1
+        )
         found = secret_scan.scan_secrets(versions, ledger, rules, path=["file", "commit"])
         pairs = secret_scan.read_ledger(spark, ledger).agg(F.sum(F.size("scanned"))).first()[0]
         rows = tuples(found.select("file", "commit", "findings.kind"))

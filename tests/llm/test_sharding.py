@@ -36,7 +36,9 @@ def test_a_huge_group_of_copies_is_parted_and_small_ones_are_not(spark):
     number = F.col("id")
     group = F.floor(number / 6)
     text = F.when(number % 3 == 0, "hot").otherwise(F.repeat(group.cast("string"), group % 9 + 1))
-    docs = spark.range(30_000).select(number.alias("doc_id"), F.concat(text, F.lit(".")).alias("text"))
+    docs = spark.range(30_000).select(
+        number.alias("doc_id"), F.concat(text, F.lit(".")).alias("text")
+    )
     rows = assign_shards(docs, 12).collect()
     assert_even_and_gapless(rows, 12)
     homes = defaultdict(set)
@@ -56,5 +58,7 @@ def test_fewer_documents_than_shards_and_none(spark, tmp_path):
     rows = [(1, "a"), (1, "a"), (None, None)]
     write_shards(documents(spark, rows), str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert_same_rows(written.select("doc_id", "text", "slot"), [(1, "a", 0), (1, "a", 1), (None, None, 0)])
+    assert_same_rows(
+        written.select("doc_id", "text", "slot"), [(1, "a", 0), (1, "a", 1), (None, None, 0)]
+    )
     assert assign_shards(documents(spark, [])).collect() == []

@@ -43,7 +43,8 @@ def codec() -> bpe.TrieCodec:
 def corpus(sample_data, tmp_path_factory, library) -> tuple[str, list[tuple]]:
     """A data folder, and the id, text and library encoding of each of its documents."""
     one_word = "".join(random.Random(0).choices("abcdefghijklmnop", k=50_000))
-    texts = [one_word, " " * 20_001, "=" * 777, "a<|endoftext|> <|endoftext|>'s", " a" * 1024, " a" * 1025]
+    texts = [one_word, " " * 20_001, "=" * 777, "a<|endoftext|> <|endoftext|>'s"]
+    texts += [" a" * 1024, " a" * 1025]
     rows = [*sample_rows(sample_data / "sf0.001"), *odd_rows(), *enumerate(texts, 5000)]
     encoded = [(n, text or "", library.encode(text or "").ids) for n, text, *_ in rows]
     return stored(tmp_path_factory.mktemp("tokens"), rows), encoded
@@ -89,7 +90,9 @@ def test_empty_tables(spark):
 def test_bytes_that_are_not_utf8(spark, library):
     # Deliberately corrupted text, made up for the test.
     docs = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
-    assert tuples(bpe.encode_documents(docs).select("token_ids")) == [(library.encode("a\ufffdb").ids,)]
+    assert tuples(bpe.encode_documents(docs).select("token_ids")) == [
+        (library.encode("a\ufffdb").ids,)
+    ]
 
 
 @settings(deadline=None, max_examples=150)
@@ -125,7 +128,9 @@ def with_merges(folder: Path, merges: list[tuple[str, str]]) -> str:
 
 
 def test_a_vocabulary_string_that_merges_another_way_is_not_whole(spark, tmp_path):
-    merges = [("b", "c"), ("a", "b"), ("ab", "c"), ("a", "a"), ("a", "aa"), ("aa", "aa"), ("c", "ab")]
+    merges = [
+        ("b", "c"), ("a", "b"), ("ab", "c"), ("a", "a"), ("a", "aa"), ("aa", "aa"), ("c", "ab")
+    ]
     path = with_merges(tmp_path, merges)
     codec, library = bpe.TrieCodec(load_vocabulary(path)), Tokenizer.from_file(path)
     whole = {token for token in token_counts.whole_tokens(codec).to_pylist() if len(token) > 1}

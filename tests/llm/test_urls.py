@@ -47,7 +47,9 @@ def plain_verdict(url: str | None, listed: bool) -> tuple:
 def test_verdicts(spark, sample_data, slicing, filter_blocks):
     hosts = ["net", "Example.NET", "a.example.net", "badexample.net", "planet", "x.net:81", ".net"]
     hosts += ["É.example.com", "x.org", "tie.test", "w.whole.test", "", "a." * 5000 + "net"]
-    tails = ["", "/", "/en", "/en/", "/EN/x", "/en/private/", "/de/1?a=/fr/", "?x=/en/", "#/", "//en/"]
+    tails = [
+        "", "/", "/en", "/en/", "/EN/x", "/en/private/", "/de/1?a=/fr/", "?x=/en/", "#/", "//en/"
+    ]
     urls = [f"https://{host}{tail}" for host, tail in product(hosts, [*tails, "/fr" + "/x" * 5000])]
     urls += [None, "", "example.net/en/", "a?u=http://b.net/c://d", "x://line\nbreak.net/\n"]
     urls += pq.read_table(sample_data / "sf0.01/pages.parquet")["url"].to_pylist()
@@ -85,6 +87,7 @@ def test_empty_pages_and_empty_lists(spark):
 def test_the_filter_passes_all_members_and_few_others(spark):
     bloom = BlockedBloomFilter.of(spark.range(20_000), "id", 20_000)
     passed = bloom.possible_hits(spark.range(220_000), "id")
-    members, others = passed.agg(F.count_if(passed.id < 20_000), F.count_if(passed.id >= 20_000)).first()
+    is_member = F.col("id") < 20_000
+    members, others = passed.agg(F.count_if(is_member), F.count_if(~is_member)).first()
     assert members == 20_000
     assert others < 0.003 * 200_000

@@ -1,4 +1,4 @@
-"""Folding each key's ordered rows: through a table of allowed moves, or by the caller's own rule."""
+"""Folding each key's ordered rows: through a table of allowed moves, or by any rule."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from graphlib import TopologicalSorter
@@ -29,8 +29,8 @@ def fold_by_key(
     A key begins with ``start()``, which may be any Python value. For each row in ``order``,
     ``update(state, *inputs)`` gives the next state and the row's outputs.
 
-    Rows stream past in Spark's spilling sort, so only one state is in memory at a time. An arbitrary
-    rule has to see a key's rows one after the other, though: where a running measure or
+    Rows stream past in Spark's spilling sort, so only one state is in memory at a time. An
+    arbitrary rule has to see a key's rows one after the other, though: where a running measure or
     ``fold_moves`` can state it, use those, which also split hot keys.
     """
     result = StructType.fromDDL(outputs)

@@ -20,9 +20,9 @@ _IMAGES = ("before_row", "after_row")
 def write_cleaned_copy(shop: Shop, folder: str) -> None:
     """Write the interactions, the customers and their changes, cleaned, as a new data folder.
 
-    Deleted customers lose their snapshot row and the images of their changes. Interactions lose each
-    email that one of them ever had, unless a current customer has it now, and are marked ``erased``.
-    Every log record keeps its position, and cleaning a cleaned copy changes none of their values.
+    Deleted customers lose their snapshot row and the images of their changes. Interactions lose
+    each email that one of them ever had, unless a current customer has it now, and are marked
+    ``erased``. Every log record keeps its position, and cleaning a copy again changes no value.
     """
     with storage.workspace() as stage:
         last = last_per_key(CUSTOMERS.versions(shop, "email"), [CUSTOMERS.key], CUSTOMERS.order)

@@ -62,7 +62,10 @@ def customer_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("customer_email").alias("email"))
         .agg(F.count_distinct("record_key").alias("view_count"))
     )
-    customers = lookup(CUSTOMERS.current(shop, "email"), browsing, ["email"], salt_by=["customer_id"])
-    profiles = customers.join(spending, "customer_id", "left")
-    counts = ["order_count", "ordered_amount", "unpaid_orders", "view_count"]
-    return profiles.select("customer_id", "email", *spending.columns[1:], "view_count").fillna(0, counts)
+    customers = CUSTOMERS.current(shop, "email")
+    return (
+        lookup(customers, browsing, ["email"], salt_by=["customer_id"])
+        .join(spending, "customer_id", "left")
+        .select(*customers.columns, *spending.columns[1:], "view_count")
+        .fillna(0, ["order_count", "ordered_amount", "unpaid_orders", "view_count"])
+    )

@@ -106,7 +106,9 @@ class TopicDecoding(MicroBatchJob):
         self.depending_on(topics=sorted(schemas))
         self.schemas = schemas
         identity = own.select("log_offset", "log_partition", "topic").schema
-        self.seen = KeyedTable(self.spark, f"{self.home}/seen", identity, identity.names, keep_all())
+        self.seen = KeyedTable(
+            self.spark, f"{self.home}/seen", identity, identity.names, keep_all()
+        )
         rejected = self.records.withColumn("reason", F.lit("")).schema
         self.quarantine = BatchLog(self.spark, f"{self.home}/quarantine", rejected)
         self.logs = {}

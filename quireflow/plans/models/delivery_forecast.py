@@ -41,8 +41,8 @@ def trip_features(shop: Shop) -> DataFrame:
 def labelled(trips: DataFrame, cutoff_ms: int) -> DataFrame:
     """All trips that ended before the cutoff, with their log duration as ``label``.
 
-    Each has its Huber ``weight``: beyond an interquartile range from the median a trip's pull on the
-    model stops growing, so a packet that lay around for days counts like any other slow one.
+    Each has its Huber ``weight``: beyond an interquartile range from the median a trip's pull on
+    the model stops growing, so a packet that lay around for days counts like any other slow one.
     Without any trips, a single one of the usual length stands in for them.
     """
     finished = trips.where((F.col("delivered_ms") < cutoff_ms) & (F.col("duration") > 0))
@@ -55,7 +55,8 @@ def labelled(trips: DataFrame, cutoff_ms: int) -> DataFrame:
         return examples.unionByName(stand_in, allowMissingColumns=True).fillna(0.0)
     low, median, high = quartiles
     spread = F.lit(high - low + 0.01)
-    return examples.withColumn("weight", spread / F.greatest(F.abs(examples.label - median), spread))
+    distance = F.abs(F.col("label") - median)
+    return examples.withColumn("weight", spread / F.greatest(distance, spread))
 
 
 @job

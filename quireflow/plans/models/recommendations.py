@@ -1,7 +1,7 @@
 """Recommending books that a visitor has not come across yet.
 
-The model is a set of *charts*. Each book has a chart of all books that visitors went to or came from
-directly, scored by their share of those steps, and one more chart scores all books by popularity.
+The model is a set of *charts*. One scores all books by popularity. Each book has another, of all
+books that visitors went to or came from directly, which adds their share of those steps to that.
 For a visitor, a book scores its best in the popularity chart and the charts of their own books.
 
 Every step counts, and the result is that of scoring every book for every visitor. It just takes
@@ -37,7 +37,7 @@ _INTEREST = ("customer_email", "book_id")
 
 
 def related_books(signals: DataFrame) -> DataFrame:
-    """Each book's ``chart``: its neighbours, scored by their share of the steps to and from it."""
+    """Each book's ``chart``: its neighbours, with their ``share`` of the steps to and from it."""
     steps = scan(signals, ["customer_email"], TIME_ORDER, neighbour=previous(F.col("book_id")))
     pair = F.sort_array(F.array("book_id", "neighbour")).alias("pair")
     links = (
@@ -51,7 +51,7 @@ def related_books(signals: DataFrame) -> DataFrame:
     traffic = links.groupBy("book_id").agg(F.sum("visitors").alias("steps"))
     share = (F.col("visitors") - CHANCE_STEPS) / (F.col("steps") + PRIOR_STEPS)
     return lookup(links, traffic, ["book_id"], "inner", salt_by=["neighbour"]).select(
-        F.col("book_id").alias("chart"), F.col("neighbour").alias("book_id"), share.alias("score")
+        F.col("book_id").alias("chart"), F.col("neighbour").alias("book_id"), share.alias("share")
     )
 
 
@@ -66,7 +66,10 @@ def recommend(signals: DataFrame, count: int) -> DataFrame:
     """The ``count`` best unseen books for each visitor in ``signals``, or all that there are."""
     draw = F.xxhash64("book_id")
     seen = materialize(signals.select(*_INTEREST).distinct(), "seen").withColumn("draw", draw)
-    entries = materialize(union_all([related_books(signals), popular_books(seen)]), "entries")
+    popular = materialize(popular_books(seen), "popular")
+    related = lookup(related_books(signals), popular, ["book_id"], "inner", salt_by=["chart"])
+    boosted = related.withColumn("score", F.col("score") + F.col("share")).drop("share")
+    entries = materialize(union_all([boosted, popular]), "entries")
     order = {"weakness": (-F.col("score") * 2.0**60).cast("long"), "draw": draw}
     charts = scan(entries.withColumns(order), ["chart"], list(order), place=running_count())
     charts = materialize(charts.drop(*order), "charts")
@@ -74,7 +77,8 @@ def recommend(signals: DataFrame, count: int) -> DataFrame:
     counted = scan(
         seen, ["customer_email"], ["draw"], nth=running_count(), books=overall_count(F.lit(True))
     )
-    own_charts = F.when(F.col("nth") == 1, F.array("book_id", F.lit(None))).otherwise(F.array("book_id"))
+    with_popularity = F.array("book_id", F.lit(None))
+    own_charts = F.when(F.col("nth") == 1, with_popularity).otherwise(F.array("book_id"))
     consulted = counted.select("customer_email", "books", F.explode(own_charts).alias("chart"))
     lengths = charts.groupBy("chart").agg(F.count("*").alias("places"))
     consulted = materialize(consulted, "consulted")

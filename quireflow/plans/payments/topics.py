@@ -70,8 +70,10 @@ class PublishedBalance(OutstandingPayments):
 def payment_application(
     messages: DataFrame, home: str, topics: PaymentTopics = PaymentTopics()
 ) -> Application:
-    """The jobs ``decoded``, ``totals`` and ``balance`` over a stream of messages from any source."""
-    schemas = {topics.purchases: TOPIC_SCHEMAS["purchase"], topics.payments: TOPIC_SCHEMAS["payment"]}
+    """The jobs ``decoded``, ``totals`` and ``balance`` over any stream of messages."""
+    schemas = {
+        topics.purchases: TOPIC_SCHEMAS["purchase"], topics.payments: TOPIC_SCHEMAS["payment"]
+    }
 
     def totals(decoded: TopicDecoding, own_home: str) -> PublishedTotals:
         return PublishedTotals(decoded.logs[topics.payments].stream(), own_home, topics.totals)
@@ -100,7 +102,7 @@ def topic_to_topic_run(
     """Decode purchases and payments as they arrive, and publish window totals and the balance.
 
     Returns the amount in each key's last message. With ``from_end`` only messages that arrive after
-    the first start count. With ``every`` the jobs run until they are interrupted or ``stop`` is set.
+    the first start count. With ``every`` the jobs run until interrupted, or until ``stop`` is set.
     """
     shop, home = Shop(spark, data_dir), home or scratch_folder(spark, "job")
     claim_home(spark, home, {"topics": topics, "from_end": from_end})

@@ -1,4 +1,4 @@
-"""The outstanding balance as a series of search-index documents, one per second in which it moved."""
+"""The outstanding balance as search-index documents, one per second in which it moved."""
 
 from datetime import timedelta
 
@@ -125,7 +125,7 @@ class BalanceSeries(MatchingJob):
 def search_export_outstanding(
     spark: SparkSession, data_dir: str, home: str | None = None, within: timedelta = MATCH_WITHIN
 ) -> DataFrame:
-    """Export the outstanding balance as one document per second in which it moved, and list them."""
+    """Export the outstanding balance as one document per second in which it moved."""
     shop = Shop(spark, data_dir)
     series = BalanceSeries(shop.stream("purchases"), shop.stream("payments"), home, within)
     return series.catch_up().result()

@@ -25,8 +25,8 @@ def topic_options(
             "startingTimestamp": str(int(start.timestamp() * 1000)),
             "startingOffsetsByTimestampStrategy": "latest",
         }
-    offsets = json.dumps({topic: dict(start)}) if isinstance(start, Mapping) else start or "earliest"
-    return options | {"startingOffsets": offsets}
+    offsets = json.dumps({topic: dict(start)}) if isinstance(start, Mapping) else start
+    return options | {"startingOffsets": offsets or "earliest"}
 
 
 def stream_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:

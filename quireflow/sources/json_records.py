@@ -86,9 +86,8 @@ def read_arrays(rows: DataFrame, text: str, schema: Sequence[JsonField]) -> Data
     )
     others = [name for name in rows.columns if name != text]
     unreadable = F.when(F.col("_entries").isNull(), F.col(text))
-    entries = arrays.withColumn("payload", unreadable).select(
-        *others, "payload", "_was_cut", F.posexplode_outer("_entries").alias("entry_no", "_document")
-    )
+    each = F.posexplode_outer("_entries").alias("entry_no", "_document")
+    entries = arrays.withColumn("payload", unreadable).select(*others, "payload", "_was_cut", each)
     entries = entries.where(F.col("entry_no").isNotNull() | F.col("payload").isNotNull())
     checked = _with_fields(
         entries.withColumns({"entry_no": F.col("entry_no") + 1, "_entry": F.col("_document")}),

@@ -133,7 +133,7 @@ def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    """Nothing reads a write's shuffles again, so Spark need not keep them until it collects garbage."""
+    """Nothing reads a write's shuffles again, so Spark is told to release them at once."""
     settings = rows.sparkSession.conf
     if is_unset := settings.get(_RELEASE_SHUFFLES, None) is None:
         settings.set(_RELEASE_SHUFFLES, "true")

@@ -23,7 +23,7 @@ class Deadlines:
         self._time_after = lru_cache(2)(self._read_time)
 
     def advance(self, batch: DataFrame, subjects: DataFrame, batch_id: int) -> None:
-        """Move the time on by a batch, and note each ``deadline`` in ``subjects`` that lies ahead."""
+        """Move the time on by a batch, and note each ``deadline`` of ``subjects`` still ahead."""
         self._times.add(batch, batch_id)
         ahead = F.col("deadline") >= self._time_after(batch_id)
         self._pending.write(subjects.where(ahead), batch_id)

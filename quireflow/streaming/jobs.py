@@ -72,7 +72,7 @@ def claim_home(spark: SparkSession, home: str, parameters: Mapping[str, object])
     text, path = json.dumps(parameters, default=str, indent=2), f"{home}/parameters.json"
     storage.publish_text(spark, path, text)
     given, stored = json.loads(text), json.loads(storage.read_text(spark, path))
-    for name in given | stored:
+    for name in stored | given:
         if given.get(name) != stored.get(name):
             raise ValueError(
                 f"{home} was built with {name}={stored.get(name)}, not {given.get(name)}; "

@@ -18,7 +18,7 @@ class Originals:
         self.table = KeyedTable(spark, path, schema, [record_id], keep_first(TIME_ORDER))
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch. Gives its originals and, with ``is_resend``, the records that they oust."""
+        """Store a batch. Gives its originals and, with ``is_resend``, the records they oust."""
         self.table.write(batch, batch_id)
         new, keys = self.table.written(batch_id), self.table.keys
         if self.table.starts_at(batch_id):

@@ -28,7 +28,7 @@ class Referrers:
         self._pairs.write(self.table.written(batch_id).dropna(subset=self.column), batch_id)
 
     def affected(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """The rows after a batch whose key it wrote, or that ever referred to one of ``changed``."""
+        """The rows after a batch whose key it wrote, or that ever referred to ``changed``."""
         keys = self.table.keys
         referring = self._pairs.matching(changed.select(self.column), batch_id - 1).select(*keys)
         touched = self.table.written(batch_id).select(*keys)

@@ -99,7 +99,8 @@ class TimelineJob(RegroupJob):
         super().__init__(records, home, [self.group, *TIME_ORDER], keep_last(["is_resend"]), facts)
         self.originals = None
         if "is_resend" not in records.columns:
-            self.originals = Originals(self.spark, f"{self.home}/originals", records.schema, record_id)
+            path = f"{self.home}/originals"
+            self.originals = Originals(self.spark, path, records.schema, record_id)
 
     @abstractmethod
     def restarts(self, changes: DataFrame, batch_id: int) -> DataFrame:

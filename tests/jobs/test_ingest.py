@@ -148,7 +148,7 @@ def test_the_report_of_rejects_agrees_with_the_decoders_and_imports(spark, awkwa
     accepted["catalog_files"] = len(rows_of("book_catalog_import"))
     accepted["customer_files"] = len(rows_of("customer_file_import"))
     accepted["schema-changes"] = len(rows_of("schema_change_feed"))
-    assert checked == accepted + rejected
+    assert checked == {**(accepted + rejected), "purchase_frames": 0}
 
 
 def test_catalogue_files_on_disk_are_imported_once_and_rejects_are_explained(spark, tmp_path):
@@ -218,7 +218,9 @@ def test_a_huge_file_is_never_called_malformed(spark, tmp_path):
     entries.append({"id": "b", "volumeInfo": {"title": "x" * 2**21}})
 
     def read_entries(name: str, body: str) -> list:
-        shop = Shop(spark, deliver(tmp_path / name, catalog_files=[{"file_name": "f", "body": body}]))
+        shop = Shop(
+            spark, deliver(tmp_path / name, catalog_files=[{"file_name": "f", "body": body}])
+        )
         return files.book_entries(shop.read("catalog_files")).select("book_id", "reason").collect()
 
     assert read_entries("valid", json.dumps(entries)) == [

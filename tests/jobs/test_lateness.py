@@ -40,7 +40,12 @@ def test_reports_pair_up_however_late_with_no_state_store_and_hot_packets_split(
     shop, plans = Shop(spark, deliver(tmp_path / "shop", shipments=dispatches + scans)), []
     job = DeliveryLog(shop.stream("shipments"), str(tmp_path / "home"))
     append = job.log.append
-    monkeypatch.setattr(job.log, "append", lambda *batch: [plans.append(plan_of(batch[0])), append(*batch)])
+
+    def note_plan_and_append(pairs, batch_id: int) -> bool:
+        plans.append(plan_of(pairs))
+        return append(pairs, batch_id)
+
+    monkeypatch.setattr(job.log, "append", note_plan_and_append)
     job.catch_up()
     deliver(tmp_path / "shop", shipments=[report(5, 302, "old", "delivered")])
     query = job.start()
@@ -56,7 +61,9 @@ def test_a_late_payment_has_the_balance_exported_again_from_its_own_second(after
     job = (search_export_outstanding, "amount_outstanding unpaid_count")
     orders = [purchase(1000 * second, second, f"p{second}") for second in range(4)]
     assert after(*job, purchases=orders) == [(100, 1), (200, 2), (300, 3), (400, 4)]
-    assert after(*job, payments=[payment(2999, 0, "p0", 60)]) == [(100, 1), (200, 2), (240, 2), (340, 3)]
+    assert after(*job, payments=[payment(2999, 0, "p0", 60)]) == [
+        (100, 1), (200, 2), (240, 2), (340, 3)
+    ]
     newest = max(tmp_path.glob("home/bulk/batch-*"))
     assert sum(file.read_text().count('"index"') for file in newest.glob("part-*")) == 2
 
@@ -84,7 +91,9 @@ def test_a_late_payment_frees_credit_and_so_has_a_later_order_held(after):
         (views_per_category_30s, "lateness", timedelta(minutes=1)),
     ],
 )
-def test_a_job_does_not_resume_with_another_parameter(spark, empty_shop, tmp_path, job, name, value):
+def test_a_job_does_not_resume_with_another_parameter(
+    spark, empty_shop, tmp_path, job, name, value
+):
     job(spark, empty_shop, str(tmp_path))
     with pytest.raises(ValueError, match=f"was built with {name}="):
         job(spark, empty_shop, str(tmp_path), **{name: value})

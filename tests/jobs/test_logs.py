@@ -35,7 +35,9 @@ def test_a_replay_from_the_end_takes_all_that_arrives_after_its_first_start(afte
     job = (copies.replay_from_offset, "book_id", {"start": "latest"})
     assert after(*job, interactions=[interaction(9, 0, "view", "old")]) == []
     assert after(*job, interactions=[interaction(0, 1, "view", "a")]) == [("a",)]
-    assert after(*job, interactions=[interaction(0, 0, "view", "b", partition=1)]) == [("a",), ("b",)]
+    assert after(*job, interactions=[interaction(0, 0, "view", "b", partition=1)]) == [
+        ("a",), ("b",)
+    ]
 
 
 def test_a_replay_gets_records_that_it_passed_over_before_its_start_was_known(after):

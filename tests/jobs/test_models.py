@@ -66,7 +66,9 @@ def test_a_hub_with_a_thousand_even_neighbours_shapes_recommendations(spark, tmp
     walks |= {f"loner{n}": [f"far{n % 20}"] for n in range(60)}
     walks |= {f"crowd{n}": ["hub"] for n in range(6000)} | {"new": ["hub"]}
     steps = [(email, book) for email, books in walks.items() for book in books]
-    views = [interaction(-1, n, "view", b, customer_email=email) for n, (email, b) in enumerate(steps)]
+    views = [
+        interaction(-1, n, "view", b, customer_email=email) for n, (email, b) in enumerate(steps)
+    ]
     result = book_recommendations(spark, deliver(tmp_path, interactions=views))
     kinds = result.selectExpr("customer_email", "left(book_id, 3)")
     assert Counter(kinds.where("customer_email IN ('new', 'loner0')").collect()) == {

@@ -13,7 +13,7 @@ DAY = 86_400_000
 def test_each_alert_is_judged_by_what_was_known_at_its_own_time(spark, tmp_path):
     regular, unknown, debtor, mover, blind, splurger, amender = range(7)
     now, everyone = 3 * DAY, range(7)
-    # All but the amender have an earlier order, and each has an alert whose offset is 100 + their id.
+    # All but the amender have an earlier order, and each has an alert at offset 100 + their id.
     usual = {customer: 100 if customer == splurger else 20_000 for customer in range(amender)}
     earlier = [purchase(0, c, f"old{c}", amount, customer_id=c) for c, amount in usual.items()]
     placed_small = purchase(0, 50, f"big{amender}", 100, customer_id=amender)
@@ -21,7 +21,9 @@ def test_each_alert_is_judged_by_what_was_known_at_its_own_time(spark, tmp_path)
     moves = [(mover, now - DAY), (amender, now - 1000), (regular, now + 1), (blind, now - DAY - 1)]
     data_dir = deliver(
         tmp_path,
-        crm_customers=[{"customer_id": c, "email": f"{c}@x.test"} for c in everyone if c != unknown],
+        crm_customers=[
+            {"customer_id": c, "email": f"{c}@x.test"} for c in everyone if c != unknown
+        ],
         customer_changes=[
             logged(ms, c, customer_id=c, after_row={"email": f"{c}@x.test", "city": "New"})
             for c, ms in moves
@@ -62,7 +64,9 @@ def test_references_are_repaired_only_where_one_order_is_nearest(spark, tmp_path
         "": (0, None),
         "w" * 3000: (0, None),
     }
-    payments = [payment(0, n, reference) for n, reference in enumerate([*expected, "x1", "corrected"])]
+    payments = [
+        payment(0, n, reference) for n, reference in enumerate([*expected, "x1", "corrected"])
+    ]
     payments.append(payments[-1] | {"log_offset": 99, "reference_number": "x2"})
     orders = [purchase(0, n, purchase_id) for n, purchase_id in enumerate(ids)]
     data_dir = deliver(tmp_path, purchases=orders, payments=payments)
@@ -73,7 +77,9 @@ def test_references_are_repaired_only_where_one_order_is_nearest(spark, tmp_path
 
 def test_erasure_takes_every_old_address_that_nobody_else_has(spark, tmp_path):
     def change(offset: int, customer_id: int, before: str | None, after: str | None) -> dict:
-        images = {"before_row": before and {"email": before}, "after_row": after and {"email": after}}
+        images = {
+            "before_row": before and {"email": before}, "after_row": after and {"email": after}
+        }
         return logged(offset, offset, customer_id=customer_id, **images)
 
     erased = {" FIRST@x.test": True, "missed@x.test": True, "shared@x.test": False, " ": False}
@@ -90,7 +96,8 @@ def test_erasure_takes_every_old_address_that_nobody_else_has(spark, tmp_path):
         ],
         interactions=[interaction(0, n, "view", customer_email=e) for n, e in enumerate(erased)],
     )
-    first, second = (deleted_customer_erasure(spark, data_dir, f"{tmp_path}/home") for _ in range(2))
+    first = deleted_customer_erasure(spark, data_dir, f"{tmp_path}/home")
+    second = deleted_customer_erasure(spark, data_dir, f"{tmp_path}/home")
     expected = [(n, None if gone else e, gone) for n, (e, gone) in enumerate(erased.items())]
     assert sorted(first.select("log_offset", "customer_email", "erased").collect()) == expected
     assert bag(second) == bag(first)
@@ -98,6 +105,9 @@ def test_erasure_takes_every_old_address_that_nobody_else_has(spark, tmp_path):
     (copy,) = (tmp_path / "home").iterdir()
     cleaned = Shop(spark, str(copy))
     assert sorted(cleaned.read("crm_customers").select("customer_id").collect()) == [(2,), (3,)]
-    images = cleaned.read("customer_changes").selectExpr("customer_id", "nvl(before_row, after_row) IS NULL")
+    images = cleaned.read("customer_changes").selectExpr(
+        "customer_id", "nvl(before_row, after_row) IS NULL"
+    )
     assert bag(images) == {(1, True): 2, (3, False): 2}
-    assert bag(deleted_customer_erasure(spark, str(copy)).drop("erased")) == bag(first.drop("erased"))
+    cleaned_again = deleted_customer_erasure(spark, str(copy))
+    assert bag(cleaned_again.drop("erased")) == bag(first.drop("erased"))

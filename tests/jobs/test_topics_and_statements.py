@@ -35,13 +35,16 @@ def test_topics_are_followed_from_their_end_and_copies_count_once(spark, after,
     sums = spark.read.parquet(f"{tmp_path}/home/totals/topics/sums/batch-*").orderBy("batch_id")
     assert [json.loads(row.payload)["amount"] for row in sums.collect()] == [30, 35]
     (rejected,) = spark.read.parquet(f"{tmp_path}/home/decoded/quarantine/batch-*").collect()
-    assert (rejected.payload, rejected.reason) == (messages[2]["payload"], "amount is not of type int")
+    assert rejected.payload == messages[2]["payload"]
+    assert rejected.reason == "amount is not of type int"
 
 
 def test_other_statements_need_no_new_code_and_leave_no_views_behind(spark, after):
     statements = [
         Statement("refunds", "SELECT -amount AS cents FROM payments_stream WHERE amount < 0"),
-        Statement("refunded", "SELECT sum(cents) AS cents, max(cents) AS most FROM refunds", keys=[]),
+        Statement(
+            "refunded", "SELECT sum(cents) AS cents, max(cents) AS most FROM refunds", keys=[]
+        ),
     ]
     job = (user_sql_tables, "cents most", {"statements": statements, "from_end": True})
     after(*job, payments=[payment(0, 0, "p", -1000)])

@@ -44,7 +44,9 @@ def test_a_state_of_the_callers_own_goes_through_each_key_across_batches(spark,
     def toggle(held: frozenset, item: int) -> tuple[frozenset, tuple]:
         return held ^ {item}, (sorted(held ^ {item}),)
 
-    rows = spark.range(200).selectExpr("nullif(id % 3, 0) AS key", "-id AS turn", "id * id % 5 AS item")
+    rows = spark.range(200).selectExpr(
+        "nullif(id % 3, 0) AS key", "-id AS turn", "id * id % 5 AS item"
+    )
     folded = fold_by_key(rows, ["key"], ["turn"], ["item"], frozenset, toggle, "held array<int>")
     states = {}
     for row in sorted(folded.collect(), key=lambda row: row.turn):

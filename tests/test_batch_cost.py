@@ -32,12 +32,16 @@ def traffic(numbers: range, shift: int = 0) -> dict[str, list[dict]]:
     for n in numbers:
         ms, offset, email = (n + shift) * HOUR, 2 * (n + shift), f"{n}@x.test"
         for step, event_type in enumerate(("cart", "order")):
-            logs["interactions"].append(interaction(ms, offset + step, event_type, customer_email=email))
+            logs["interactions"].append(
+                interaction(ms, offset + step, event_type, customer_email=email)
+            )
         logs["purchases"].append(purchase(ms, offset, f"p{n}", customer_id=n, packet=f"k{n}"))
         logs["purchases"].append(purchase(ms, offset + 1, f"q{n + shift}", customer_id=n))
         logs["payments"].append(payment(ms, offset, f"q{n}"))
         logs["shipments"].append(report(ms, offset, f"k{n}", "underway"))
-        logs["customer_changes"].append(logged(ms, offset, customer_id=n, after_row={"email": email}))
+        logs["customer_changes"].append(
+            logged(ms, offset, customer_id=n, after_row={"email": email})
+        )
     return logs
 
 

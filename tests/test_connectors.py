@@ -27,7 +27,9 @@ def test_a_numeric_key_is_cut_into_ranges(spark):
 def test_a_text_key_puts_each_row_in_exactly_one_even_slice(spark):
     predicates = last_read(spark, "code", text_hash="hash({})")[1]["predicates"]
     books = "SELECT nullif('b' || range, 'b0') AS code FROM range(1000)"
-    slices = [duckdb.sql(f"FROM ({books}) WHERE {predicate}").fetchall() for predicate in predicates]
+    slices = [
+        duckdb.sql(f"FROM ({books}) WHERE {predicate}").fetchall() for predicate in predicates
+    ]
     assert len(sum(slices, [])) == len(set(sum(slices, []))) == 1000
     assert min(map(len, slices)) > 200
 

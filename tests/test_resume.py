@@ -25,6 +25,7 @@ LOOKUP_JOBS = [
     "purchase_enriched",
     "purchases_per_city_30m",
     "search_export_purchases",
+    "user_sql_tables",
     "views_per_title",
 ]
 # These write through Spark's own file sink, so they are stopped and resumed but not made to fail.
@@ -62,7 +63,6 @@ STANDING_JOBS = [
     "stuck_packet_alerts",
     "topic_to_topic_run",
     "trending_books_sliding",
-    "user_sql_tables",
     "views_per_category_30s",
 ]
 TIMELINE_JOBS = [

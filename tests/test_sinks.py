@@ -91,7 +91,9 @@ def test_rows_that_ever_referred_to_a_value_are_found_as_they_are_now(spark, tmp
     schema = "key int, owner string, version int"
     table = KeyedTable(spark, f"{tmp_path}/table", schema, ["key"], keep_last(["version"]))
     by_owner = Referrers(table, "owner")
-    batches = [["1, 'ann', 1", "2, 'ann', 5", "3, 'bo', 5"], ["1, 'bo', 2", "2, 'bo', 4"], ["4, NULL, 1"]]
+    batches = [
+        ["1, 'ann', 1", "2, 'ann', 5", "3, 'bo', 5"], ["1, 'bo', 2", "2, 'bo', 4"], ["4, NULL, 1"]
+    ]
     for batch_id, rows in enumerate(batches):
         table.write(values(spark, "key, owner, version", *rows), batch_id)
         by_owner.note(batch_id)

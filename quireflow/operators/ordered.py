@@ -134,14 +134,17 @@ class KeyedOrder:
         return cls(keys, ["log_offset"], F.lit(True), lambda df: df.withColumn("_slice", slices))
 
     @classmethod
-    def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def sampled(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], any_size: bool = False
+    ) -> Self:
         """Cut the hot keys of ``rows`` at sampled rows, so that even ties in time are parted.
 
-        ``order`` takes whole numbers, booleans and timestamps.
+        ``order`` takes whole numbers, booleans and timestamps. With ``any_size`` a key with a large
+        share is cut even if it has few rows.
         """
         types = dict(rows.dtypes)
         values = [_as_long(name, types[name]) for name in order]
-        hot = find_hot_keys(rows, keys, values)
+        hot = find_hot_keys(rows, keys, values, any_size)
         if hot is None:
             return cls(keys, order)
         point = F.when(hot.is_hot(), F.array(hot.key_hash, *values))

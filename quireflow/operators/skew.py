@@ -52,17 +52,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], values: Sequence[Column]) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[Column], any_size: bool = False
+) -> HotKeys | None:
     """Look for hot keys in one pass over the keys and ``values``, numbers that tell rows apart.
 
-    Without keys, all rows count as one hot key.
+    Without keys, all rows count as one hot key. With ``any_size`` only a key's share decides.
     """
     key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
     size = min(max(SAMPLES_PER_PARTITION * shuffle_partitions(rows), MIN_SAMPLES), MAX_SAMPLES)
     sample, row_count = _sample(rows, [key_hash, *values], size)
 
     setting = rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))
-    min_rows = int(setting) if keys else 0
+    min_rows = int(setting) if keys and not any_size else 0
     hot = {
         key
         for key, drawn in Counter(point[0] for point in sample).items()

@@ -6,11 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from quireflow.operators.skew import MIN_HOT_ROWS_SETTING
 from quireflow.session import build_session
 from tests.awkward import awkward_tables
 from tests.compare import bag
-from tests.helpers import session_settings
+from tests.helpers import ALWAYS_SPLIT, session_settings
 from tests.shops import deliver
 
 
@@ -33,8 +32,9 @@ def configure(spark):
 
 @pytest.fixture
 def slicing(configure):
-    """Slice keys with a large share of the rows however few rows there are."""
-    configure(MIN_HOT_ROWS_SETTING, 0)
+    """Slice and salt keys with a large share of the rows however few rows there are."""
+    for name, value in ALWAYS_SPLIT.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,11 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from quireflow.operators.skew import MIN_HOT_ROWS_SETTING
+
+# Under these settings a few hundred rows take the plans that billions would.
+ALWAYS_SPLIT = {MIN_HOT_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def run_side_by_side(request: pytest.FixtureRequest, run: Callable) -> dict[str, Future]:
     """Call ``run`` with the ``name`` of every selected test that uses the requesting fixture.

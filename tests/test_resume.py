@@ -9,11 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quireflow import storage
-from quireflow.operators.skew import MIN_HOT_ROWS_SETTING
 from quireflow.plans.catalog import all_jobs
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_statement
-from tests.helpers import run_side_by_side, session_settings
+from tests.helpers import ALWAYS_SPLIT, run_side_by_side, session_settings
 from tests.shops import deliver
 
 JOBS = all_jobs()
@@ -144,7 +143,7 @@ def random_deliveries(request, spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def ordered_deliveries(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("ordered")
-    with session_settings(spark, {MIN_HOT_ROWS_SETTING: 0}):
+    with session_settings(spark, ALWAYS_SPLIT):
         return run_side_by_side(request, partial(check_ordered_deliveries, spark, folder))
 
 

@@ -5,10 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from quireflow.operators.skew import MIN_HOT_ROWS_SETTING
 from quireflow.plans.catalog import all_jobs
 from tests.compare import STATEMENTS, assert_matches_statement
-from tests.helpers import run_side_by_side, session_settings
+from tests.helpers import ALWAYS_SPLIT, run_side_by_side, session_settings
 from tests.plans import plan_of
 
 JOBS = all_jobs()
@@ -38,7 +37,7 @@ def sample_results(request, spark, sample_data):
 
 @pytest.fixture(scope="module")
 def awkward_results(request, spark, awkward_shop):
-    settings = {MIN_HOT_ROWS_SETTING: 0, "spark.sql.session.timeZone": "America/New_York"}
+    settings = ALWAYS_SPLIT | {"spark.sql.session.timeZone": "America/New_York"}
     with session_settings(spark, settings):
         return run_side_by_side(request, lambda name: JOBS[name](spark, awkward_shop).toArrow())
 

@@ -5,13 +5,14 @@ its result is written to the shared scratch folder, so a lost executor costs one
 """
 
 import math
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quireflow.operators.joins import lookup
 from quireflow.operators.records import union_all
-from quireflow.storage import materialize
+from quireflow.storage import materialize, staged
 
 WALK_STEPS_PER_PASS = 6
 
@@ -85,20 +86,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     node_count, jump = nodes.agg(F.count("*"), F.avg("jumps")).first()
     if not node_count:
         return scores.select("node", "score")
-    while True:
-        for _ in range(WALK_STEPS_PER_PASS - 1):
-            scores = step(scores, jump)
-        scores = materialize(step(scores, jump, nodes, scores.toDF("node", "earlier")), "scores")
-        error, mass, jumping = scores.agg(
-            _error_bound(node_count, damping, jump),
-            F.sum("score"),
-            F.avg(F.col("score") * F.col("jumps")),
-        ).first()
-        # Scaling to a sum of 1 can double the error.
-        if error <= tolerance / (2 + tolerance):
-            return scores.select("node", (F.col("score") / mass).alias("score"))
-        # Landing as much as now jumps off keeps the sum steady, which speeds up convergence.
-        jump = jumping
+    with ExitStack() as last_pass:
+        while True:
+            for _ in range(WALK_STEPS_PER_PASS - 1):
+                scores = step(scores, jump)
+            scores = step(scores, jump, nodes, scores.toDF("node", "earlier"))
+            # The scores of the pass before are released as soon as the new ones are stored.
+            with last_pass.pop_all():
+                scores = last_pass.enter_context(staged(scores))
+            error, mass, jumping = scores.agg(
+                _error_bound(node_count, damping, jump),
+                F.sum("score"),
+                F.avg(F.col("score") * F.col("jumps")),
+            ).first()
+            # Scaling to a sum of 1 can double the error.
+            if error <= tolerance / (2 + tolerance):
+                shares = scores.select("node", (F.col("score") / mass).alias("score"))
+                return materialize(shares, "scores")
+            # Landing as much as now jumps off keeps the sum steady, which speeds up convergence.
+            jump = jumping
 
 
 def _error_bound(node_count: int, damping: float, jump: float) -> Column:

@@ -14,7 +14,7 @@ from quireflow.plans.sql_views import register_views
 from quireflow.session import side_session
 from quireflow.sources.schemas import LOG, TABLES
 from quireflow.sources.shop import Shop
-from quireflow.storage import scratch_folder
+from quireflow.storage import read_folders, scratch_folder
 from quireflow.streaming.application import Application
 from quireflow.streaming.jobs import AggregateJob, AppendJob, StreamJob, claim_home
 
@@ -115,4 +115,7 @@ def user_sql_tables(
         shop = shop.from_current_end(home, logs)
     app = statement_chain(shop, statements, home)
     app.run(every, stop)
-    return app.job(names[-1]).result()
+    last = app.job(names[-1])
+    if statements[-1].keys is None:
+        return read_folders(spark, last.records.schema, [last.path])
+    return AggregateJob.stored_in(spark, last.home)

@@ -46,9 +46,10 @@ def with_results(docs: DataFrame, results: DataFrame, how: str, *others: str) ->
     This is the one shuffle that texts need in order to have a decision applied to them. It is even,
     since the key holds the id. ``others`` are the columns that went into the fingerprint.
     """
-    key = F.struct("doc_id", fingerprint(*others))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.join(results.withColumn("key", F.struct(*KEY)).drop(*KEY), "key", how)
+    results = results.withColumn("key", F.struct(*KEY)).drop(*KEY)
+    # If the join had to cast the key, a later grouping by it would shuffle the texts again.
+    key = F.struct("doc_id", fingerprint(*others)).cast(results.schema["key"].dataType)
+    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(results, "key", how)
 
 
 def with_new_text(rows: DataFrame, text: Column) -> DataFrame:

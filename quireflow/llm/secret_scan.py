@@ -112,7 +112,7 @@ def scan_secrets(
             .where(F.size("scanned") > 0)
         )
         if not unseen.isEmpty():
-            copy = F.struct(place.alias("place"), blob_id).alias("copy")
+            copy = F.struct(place, blob_id).cast(unseen.schema["copy"].dataType).alias("copy")
             texts = versions.select(copy, whole_text().alias("text"))
             entries = _scan(texts.join(unseen, "copy").dropDuplicates(["copy"]), rules)
             storage.publish(spark, f"{ledger}/scan-{uuid.uuid4().hex}", entries.write.parquet)

@@ -17,6 +17,7 @@ from tests.llm.corpora import (
     stored,
     tuples,
 )
+from tests.plans import plan_of
 
 
 def reshared(sizes: dict, weights: dict, budget: Fraction, max_epochs: int = 3) -> dict:
@@ -59,16 +60,19 @@ def test_each_source_comes_within_a_document_of_its_target(spark, sample_data, t
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own)
 
 
-def test_slicing_a_hot_source_and_reordering_change_nothing(spark, configure):
+def test_other_slices_and_another_row_order_give_the_same_mix(spark, configure, slicing):
     rows = uneven_rows() + odd_rows()
     copies = Counter()
     for doc_id, count in tuples(plan_mix(documents(spark, rows)).select("doc_id", "copies")):
         copies[doc_id, "mine"] += count
 
-    configure("spark.quireflow.minHotKeyRows", 0)
+    configure("spark.sql.shuffle.partitions", 13)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     docs = documents(spark, rows[::-1]).repartition(5)
     mixed = mix_documents(docs)
     assert mixed.columns == docs.columns
+    assert plan_of(mixed).count("Exchange hashpartitioning(key") == 2
+    assert "hashpartitioning(cast" not in plan_of(mixed)
     assert Counter(tuples(mixed.select("doc_id", "copies"))) == +copies
 
 

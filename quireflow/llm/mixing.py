@@ -62,7 +62,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
         rate = F.least(F.col("target") / F.col("source_size"), F.lit(mixture.max_epochs))
         expected = F.when(F.col("size") > 0, rate).otherwise(0).cast(_COPIES)
-        line_up = KeyedOrder.sampled(sized, ["source"], ["size", "draw"])
+        line_up = KeyedOrder.sampled(sized, ["source"], ["size", "draw"], any_size=True)
         summed = line_up.scan(stage(rows), reached=running_sum(expected))
 
         random = F.pmod(F.xxhash64(F.lit(mixture.seed), "source"), F.lit(10**12))

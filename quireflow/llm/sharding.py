@@ -24,7 +24,7 @@ RECORD_BYTES = 8
 # A shard may miss its share of the bytes by this fraction, or by one record if that is more.
 TOLERANCE = 0.005
 
-# A round of sampling aims at this many new ranges for each shard or task, and at most at the limit.
+# A pass of sampling aims at this many new ranges for each shard or task, and at most at the limit.
 RANGES_PER_PART, MAX_NEW_RANGES = 32, 32_768
 SAMPLES_PER_RANGE = 8
 
@@ -64,24 +64,20 @@ def assign_shards(
     if shards < 1 or tolerance <= 0:
         raise ValueError("there must be a shard, and a tolerance above 0")
     key = F.xxhash64(whole_text()) if key is None else F.coalesce(key.cast("long"), F.lit(_LOWEST))
-    records = docs.select(
-        F.array(key, F.xxhash64("doc_id", "text")).alias("point"),
-        (F.octet_length(whole_text()).cast("long") + RECORD_BYTES).alias("size"),
-        F.struct("*").alias("row"),
-    )
-    with staged(records.drop("row")) as points:
+    size = F.octet_length(whole_text()).cast("long") + RECORD_BYTES
+    # Until they are known, ``slot`` holds a record's point and ``shard`` its range. No other names
+    # are taken, and texts stay out of the shuffle unless the caller asks for them.
+    records = docs.withColumns({"size": size, "slot": F.array(key, F.xxhash64("doc_id", "text"))})
+    with staged(records.selectExpr("size", "slot AS point")) as points:
         splitters, ranges = _find_splitters(points, shards, tolerance)
 
-    place = F.get(constant(_places(ranges, shards), "array<array<bigint>>"), F.col("range"))
-    number = F.row_number().over(Window.partitionBy("range").orderBy("point"))
-    numbered = records.withColumn("range", _range_of(splitters)).withColumn("number", number)
-    row = (
-        F.col("row")
-        .withField("size", F.col("size"))
-        .withField("shard", place[0].cast("int"))
-        .withField("slot", place[1] + F.col("number") - 1)
+    place = F.get(constant(_places(ranges, shards), "array<array<bigint>>"), F.col("shard"))
+    number = F.row_number().over(Window.partitionBy("shard").orderBy("slot"))
+    return (
+        records.withColumn("shard", _range_of(F.col("slot"), splitters))
+        .withColumn("slot", number)
+        .withColumns({"shard": place[0].cast("int"), "slot": place[1] + F.col("slot") - 1})
     )
-    return numbered.select(row.alias("row")).select("row.*")
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS) -> None:
@@ -112,7 +108,7 @@ def _find_splitters(
     new_ranges = min(RANGES_PER_PART * max(shards, tasks), MAX_NEW_RANGES)
     splitters: list[Point] = []
     while True:
-        placed = points.withColumn("range", _range_of(splitters))
+        placed = points.withColumn("range", _range_of(F.col("point"), splitters))
         measures = F.sum("size"), F.count("*"), F.min("point"), F.max("point")
         ranges = sorted(KeyRange(*row) for row in placed.groupBy("range").agg(*measures).collect())
         if not (overfull := _overfull(ranges, shards, tolerance, tasks)):
@@ -179,12 +175,12 @@ def _places(ranges: list[KeyRange], shards: int) -> list[tuple[int, int] | None]
     return [places.get(number) for number in range(max(places, default=0) + 1)]
 
 
-def _range_of(splitters: list[Point]) -> Column:
+def _range_of(point: Column, splitters: list[Point]) -> Column:
     """How many of the sorted ``splitters`` are at or below ``point``, by binary search."""
     table = constant(splitters, "array<array<bigint>>")
     steps = [2**power for power in reversed(range(len(splitters).bit_length()))]
 
     def advance(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(table, passed + step - 1) <= F.col("point"), step).otherwise(0)
+        return passed + F.when(F.get(table, passed + step - 1) <= point, step).otherwise(0)
 
     return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)

@@ -1,5 +1,6 @@
 """Shards are even in bytes, follow the key, and number their records without gaps."""
 
+import re
 import zlib
 from collections import defaultdict
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quireflow.llm.sharding import TOLERANCE, assign_shards, document_shards, write_shards
 from tests.llm.corpora import assert_same_rows, documents, odd_rows, sample_rows, stored, tuples
+from tests.plans import plan_of
 
 
 def assert_even_and_gapless(rows: list, shards: int) -> None:
@@ -30,6 +32,8 @@ def test_the_manifest_of_sample_and_odd_documents(spark, sample_data, tmp_path):
         [(doc_id, len(data) + 8, zlib.crc32(data), "bytes", None) for doc_id, data in encoded],
     )
     assert_even_and_gapless(manifest.collect(), 24)
+    shuffled = re.search(r"Exchange.*\n.*Project \[(.*)", plan_of(manifest))[1]
+    assert not re.search(r"(^|, )text#\d+(, [a-z(]|\])", shuffled)
 
 
 def test_a_huge_group_of_copies_is_parted_and_small_ones_are_not(spark):

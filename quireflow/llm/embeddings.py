@@ -5,16 +5,18 @@ cosine in double precision. Buckets are matched up by id alone; a vector travels
 candidate.
 """
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.llm.arrays import as_lists, flat_values, piecewise
 from quireflow.llm.documents import read_table
-from quireflow.llm.linking import copies_and_first, link_items, with_links
+from quireflow.llm.linking import Likeness, copies_and_first, link_items, with_links
 from quireflow.llm.polytopes import PROBES, PolytopeHash, unit_rows
 from quireflow.storage import materialize, workspace
 
@@ -54,7 +56,8 @@ def cosine_join(
         keys = hashed.select("item", F.posexplode("buckets").alias("place", "key")).select(
             "item", "key", (F.col("place") % (PROBES + 1) == 0).alias("at_home")
         )
-        links = link_items(items, keys, partial(similar_vectors, threshold))
+        likeness = Likeness(partial(similar_vectors, threshold), partial(_is_near, threshold))
+        links = link_items(items, keys, likeness)
         return materialize(with_links(stage(rows.drop("embedding")), links, "vec_id"), "cosine")
 
 
@@ -76,6 +79,22 @@ def similar_vectors(
     return pairs & close
 
 
+def _is_near(threshold: float, own: Column, leader: Column) -> Column:
+    """Whether the angle is under half of that at the threshold, with room to spare for rounding."""
+    least = math.cos(0.499 * math.acos(threshold))
+
+    @F.arrow_udf("boolean")
+    def is_near(vectors: pa.Array, leaders: pa.Array) -> pa.Array:
+        near = np.array(pc.equal(vectors.value_lengths(), leaders.value_lengths()))
+        comparable = np.flatnonzero(near)
+        theirs = _by_length(leaders.take(comparable))
+        for length, (rows, ours) in _by_length(vectors.take(comparable)).items():
+            near[comparable[rows]] = np.vecdot(ours, theirs[length][1]) > least
+        return pa.array(near)
+
+    return is_near(own, leader)
+
+
 def _has_direction(vector: Column) -> Column:
     """Looking for NaN gives null, and so no direction, where there is none but a null instead."""
     reach = F.greatest(F.array_max(vector), -F.array_min(vector))

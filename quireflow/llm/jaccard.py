@@ -15,12 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.llm.arrays import count_per_row, flat_values, owners
 from quireflow.llm.documents import KEY, read_table, with_results
-from quireflow.llm.linking import copies_and_first, link_items, with_links
+from quireflow.llm.linking import Likeness, copies_and_first, link_items, with_links
 from quireflow.llm.shingles import MAX_FREQUENCY, shingle_sets
 from quireflow.storage import materialize, workspace
 
@@ -57,7 +57,8 @@ def jaccard_join(
                 F.first("prefix").alias("prefix"),
             )
         )
-        links = link_items(items, _banded_keys(items, least), partial(similar_sets, least))
+        likeness = Likeness(partial(similar_sets, least), partial(_is_near, least))
+        links = link_items(items, _banded_keys(items, least), likeness)
         rows = sets.select(*KEY, F.col("size").alias("n_shingles"), "item")
         return materialize(with_links(rows, links, "doc_id"), "jaccard")
 
@@ -95,6 +96,16 @@ def _banded_keys(items: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _is_near(threshold: Fraction, own: Column, leader: Column) -> Column:
+    """Two sets link if they differ in at most ``(1 - t) / (1 + t)`` of their sizes together.
+
+    They do if each differs from the leader in no more than that share of its own size.
+    """
+    allowed, size = (1 - threshold) / (1 + threshold), F.size(own).cast("long")
+    differing = size + F.size(leader) - 2 * F.size(F.array_intersect(own, leader))
+    return differing * allowed.denominator <= size * allowed.numerator
+
+
 def similar_sets(
     threshold: Fraction, left: pa.Array, right: pa.Array, pairs: np.ndarray
 ) -> np.ndarray:

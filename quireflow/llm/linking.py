@@ -1,33 +1,54 @@
 """From candidate keys to verified links and their components, without ever listing pairs.
 
-Items that share a key are candidates. The lowest item at home in a key is its *leader*, and all
-keys with one leader make one *block*, so near copies that share hundreds of keys travel only a few
-times. A block is cut into parts of bounded size, and each pair of parts is a *tile*: one task's
-unit of work. A pair of items is judged only in the first block that holds both, so each link is
-counted once. A tile reports one row for each linked item, however many links it found.
+Items that share a key are candidates. The lowest of them is the key's *leader*, and all keys with
+one leader make one *block*, so near copies that share hundreds of keys travel only a few times. A
+block is cut into parts of bounded size, and each pair of parts is a *tile*: one task's unit of
+work. A pair of items is judged only in the first block that holds both, so each link is counted
+once. A tile reports one row for each linked item, however many links it found.
+
+Members of a crowded block are first measured against its leader. Those within half the linking
+distance of it form a *clique*: by the triangle inequality all of them link with each other, so they
+are counted and never compared. A tight group of near copies thus costs no more than its size.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quireflow.llm.arrays import flat_values, owners
 from quireflow.operators.graphs import connected_components
 from quireflow.operators.joins import lookup
-from quireflow.storage import materialize, staged, workspace
+from quireflow.storage import materialize, no_rows, staged, workspace
 
 # A part of a block holds about this many items, or this many numbers in their payloads, at most.
 PART_ITEMS = 1024
 PART_VALUES = 1 << 20
+# A block is crowded if it is the first of more items than this.
+CROWD_ITEMS = 256
+
+_FOUND = "item bigint, root bigint, links bigint"
 
-# Takes two columns of payloads and a matrix of the pairs to judge; gives the matrix of links.
 Verifier = Callable[[pa.Array, pa.Array, np.ndarray], np.ndarray]
+Stage = Callable[[DataFrame], DataFrame]
+
 
+class Likeness(NamedTuple):
+    """How payloads are compared.
+
+    ``verify`` takes two Arrow columns and a matrix of the pairs to judge, and gives that of the
+    links. ``is_near`` takes a payload and a leader's, and says if it is near enough for a clique.
+    """
 
-def link_items(items: DataFrame, keys: DataFrame, verify: Verifier) -> DataFrame:
+    verify: Verifier
+    is_near: Callable[[Column, Column], Column]
+
+
+def link_items(items: DataFrame, keys: DataFrame, likeness: Likeness) -> DataFrame:
     """Each ``item`` that has copies or links, with its ``n_links`` and ``component_id``.
 
     An item stands for ``copies`` equal rows, of which ``first_id`` is the smallest id, and has a
@@ -37,7 +58,9 @@ def link_items(items: DataFrame, keys: DataFrame, verify: Verifier) -> DataFrame
     """
     with workspace() as stage:
         seats = stage(_blocks_of_items(keys).join(items.select("item", "size"), "item"))
-        found = stage(_verified(_tiles(seats, items), verify))
+        cliques = _cliques(seats, items, likeness, stage)
+        seats = seats.join(cliques.select("item", F.col("root").alias("clique")), "item", "left")
+        found = stage(_verified(_tiles(seats, items), likeness.verify).unionByName(cliques))
         edges = found.select(F.col("item").alias("source"), F.col("root").alias("target"))
         components = connected_components(edges).withColumnRenamed("node", "item")
         links = found.groupBy("item").agg(F.sum("links").alias("links"))
@@ -71,32 +94,60 @@ def with_links(rows: DataFrame, links: DataFrame, row_id: str) -> DataFrame:
 
 
 def _blocks_of_items(keys: DataFrame) -> DataFrame:
-    leader = F.min(F.when(F.col("at_home"), F.col("item")))
-    leaders = (
-        keys.groupBy("key")
-        .agg(leader.alias("block"), (F.min("item") < F.max("item")).alias("shared"))
-        .where(F.col("shared") & F.col("block").isNotNull())
-    )
-    led = lookup(keys, leaders, ["key"], "inner", salt_by=["item"])
+    has_candidates = (F.min("item") < F.max("item")) & F.max("at_home")
+    leaders = keys.groupBy("key").agg(F.min("item").alias("block"), has_candidates.alias("shared"))
+    led = lookup(keys, leaders.where("shared"), ["key"], "inner", salt_by=["item"])
     return led.groupBy("item").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
 
 
+def _cliques(seats: DataFrame, items: DataFrame, likeness: Likeness, stage: Stage) -> DataFrame:
+    """Each item of a clique, its ``links`` within it, and the leader as its ``root``."""
+    followers = seats.select("item", F.col("blocks")[0].alias("root"))
+    crowded = followers.groupBy("root").count().where(F.col("count") > CROWD_ITEMS)
+    if crowded.isEmpty():
+        return no_rows(seats.sparkSession, StructType.fromDDL(_FOUND))
+    leaders = items.select(F.col("item").alias("root"), F.col("payload").alias("leader"))
+    leaders = stage(leaders.join(stage(crowded), "root", "left_semi"))
+    near = stage(
+        lookup(followers, leaders, ["root"], "inner", salt_by=["item"])
+        .join(items, "item")
+        .where(likeness.is_near(F.col("payload"), F.col("leader")))
+        .select("item", "root", "copies")
+    )
+    sizes = near.groupBy("root").agg(F.sum("copies").alias("rows"))
+    sized = lookup(near, sizes, ["root"], "inner", salt_by=["item"])
+    return sized.select("item", "root", (F.col("rows") - F.col("copies")).alias("links"))
+
+
 def _tiles(seats: DataFrame, items: DataFrame) -> DataFrame:
-    """A row for each item and each tile that it is in."""
-    members = seats.select("item", "size", "blocks", F.posexplode("blocks").alias("rank", "block"))
-    first = F.col("blocks")[0]
-    settled_earlier = (F.min(first) == F.max(first)) & (F.min("rank") > 0)
-    parts = F.ceil(F.greatest(F.count("*") / PART_ITEMS, F.sum("size") / PART_VALUES))
-    blocks = (
-        members.groupBy("block")
-        .agg(parts.alias("parts"), settled_earlier.alias("settled"))
-        .where(~F.col("settled"))
+    """A row for each item and each tile that it is in.
+
+    A block's only clique gets parts of its own, numbered below 0, which meet just the other parts.
+    """
+
+    def parts_for(chosen: Column) -> Column:
+        values = F.sum(F.when(chosen, F.col("size")))
+        return F.ceil(F.greatest(F.count_if(chosen) / PART_ITEMS, values / PART_VALUES))
+
+    members = seats.select("*", F.posexplode("blocks").alias("rank", "block"))
+    first, in_clique = F.col("blocks")[0], F.col("clique").isNotNull()
+    one_clique = F.min("clique") == F.max("clique")
+    blocks = members.groupBy("block").agg(
+        ((F.min(first) == F.max(first)) & (F.min("rank") > 0)).alias("settled_earlier"),
+        F.when(one_clique, parts_for(in_clique)).otherwise(0).alias("clique_parts"),
+        F.when(one_clique, parts_for(~in_clique)).otherwise(parts_for(F.lit(True))).alias("parts"),
     )
-    part = F.pmod(F.xxhash64("item"), F.col("parts"))
+    blocks = blocks.where(~F.col("settled_earlier") & (F.col("parts") > 0))
+
+    is_apart, draw = in_clique & (F.col("clique_parts") > 0), F.xxhash64("item")
+    part = F.when(is_apart, -1 - F.pmod(draw, "clique_parts")).otherwise(F.pmod(draw, "parts"))
+    others = F.sequence(F.when(is_apart, 0).otherwise(-F.col("clique_parts")), F.col("parts") - 1)
+    # A clique counts as one more block in which its members have already met.
+    earlier_blocks = F.array_append(F.slice("blocks", 1, F.col("rank")), F.bitwise_not("clique"))
     return (
         lookup(members, blocks, ["block"], "inner", salt_by=["item"])
         .join(items.select("item", "copies", "payload"), "item")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("other", F.explode(others))
         .select(
             "block",
             F.least(part, "other").alias("low"),
@@ -104,7 +155,7 @@ def _tiles(seats: DataFrame, items: DataFrame) -> DataFrame:
             part.alias("part"),
             "item",
             "copies",
-            F.slice("blocks", 1, F.col("rank")).alias("earlier_blocks"),
+            F.array_compact(earlier_blocks).alias("earlier_blocks"),
             "payload",
         )
     )
@@ -133,7 +184,7 @@ def _verified(tiles: DataFrame, verify: Verifier) -> DataFrame:
         return pa.table({"item": item[linked], "root": roots[linked], "links": links[linked]})
 
     by_tile = tiles.groupBy("block", "low", "high")
-    return by_tile.applyInArrow(verify_tile, "item bigint, root bigint, links bigint")
+    return by_tile.applyInArrow(verify_tile, _FOUND)
 
 
 def _met_earlier(earlier_blocks: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Cross-polytope hashing of directions.
 
-A vector is turned by a pseudo-random rotation, three rounds of random signs and a fast Hadamard
+A vector is turned by a pseudo-random rotation, three layers of random signs and a fast Hadamard
 transform, and hashed to the signed axis that it then lies nearest to (Andoni, Indyk, Laarhoven,
 Razenshteyn and Schmidt, "Practical and optimal LSH for angular distance", 2015). Several such
 hashes name a bucket. A vector also *probes* the buckets that it only just missed.

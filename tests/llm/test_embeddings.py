@@ -41,6 +41,7 @@ def all_pairs(rows: pa.Table) -> list[tuple]:
 
 def test_groups_chains_and_odd_vectors(spark, slicing, monkeypatch):
     monkeypatch.setattr(linking, "PART_ITEMS", 16)
+    monkeypatch.setattr(linking, "CROWD_ITEMS", 5)
     spread = np.random.default_rng(0).standard_normal((60, 48))
     chain = [[math.cos(step / 4), math.sin(step / 4)] for step in range(12)]
     vectors = [
@@ -48,6 +49,8 @@ def test_groups_chains_and_odd_vectors(spark, slicing, monkeypatch):
         *at_cosine(spread[:20], 0.9501, 1).tolist(),
         *at_cosine(spread[20:40], 0.9499, 2).tolist(),
         *at_cosine(spread[[40] * 70], 0.975, 3).tolist(),
+        *at_cosine(spread[[41] * 80], 0.995, 4).tolist(),
+        *at_cosine(spread[[41] * 4], 0.955, 5).tolist(),
         *[spread[41].tolist()] * 90,
         *(spread[42] * scale for scale in (1e200, 1e-200, -1)),
         *chain,

@@ -51,6 +51,7 @@ def hard_rows() -> list[tuple]:
         *(" ".join(prose(3, 130).split()[:length]) for length in range(1, 130)),
         *(edited(prose(4, 120), seed, seed % 4) for seed in range(70)),
         *(f"{prose(100 + seed, seed)} {footer}" for seed in range(30)),
+        *(f"{prose(6, 150)} {prose(200 + seed, seed % 8 or seed)}" for seed in range(80)),
         *[prose(5, 30)] * 130,
         *["One TWO", "one\ttwo\n", "ÉTÉ", "éTé", "été", "a a a a a", "a " * 50, "a a a a"],
         edited(prose(905, 60_000), 1, 900),
@@ -63,6 +64,7 @@ def hard_rows() -> list[tuple]:
 def test_links_are_exact_when_everything_is_split(spark, slicing, monkeypatch, width, threshold):
     monkeypatch.setattr(shingles, "BATCH_BYTES", 100_000)
     monkeypatch.setattr(linking, "PART_ITEMS", 16)
+    monkeypatch.setattr(linking, "CROWD_ITEMS", 5)
     rows = hard_rows()
     joined = jaccard.jaccard_join(documents(spark, rows), width, float(threshold))
     result = joined.select("doc_id", "n_shingles", "n_links", "component_id")
@@ -78,6 +80,13 @@ def test_the_job_matches_its_statement(spark, sample_data, tmp_path):
     assert_same_rows(jaccard.near_duplicate_documents(spark, folder), expected)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "similar_sets", lambda *_: pytest.fail("pairs were compared"))
+    docs = documents(spark, [(number, f"{prose(1, 50)} {number}") for number in range(3000)])
+    joined = jaccard.jaccard_join(docs).select("n_links", "component_id")
+    assert_same_rows(joined, [(2999, 0)] * 3000)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [

@@ -57,7 +57,7 @@ def cosine_join(
             "item", "key", (F.col("place") % (PROBES + 1) == 0).alias("at_home")
         )
         likeness = Likeness(partial(similar_vectors, threshold), partial(_is_near, threshold))
-        links = link_items(items, keys, likeness)
+        links = link_items(items, keys, likeness, pack=True)
         return materialize(with_links(stage(rows.drop("embedding")), links, "vec_id"), "cosine")
 
 

@@ -30,6 +30,8 @@ PART_ITEMS = 1024
 PART_VALUES = 1 << 20
 # A block is crowded if it is the first of more items than this.
 CROWD_ITEMS = 256
+# Blocks of up to this many items may be packed together, with about PACK_ITEMS to a tile.
+TINY_ITEMS, PACK_ITEMS = 8, 96
 
 _FOUND = "item bigint, root bigint, links bigint"
 
@@ -48,19 +50,23 @@ class Likeness(NamedTuple):
     is_near: Callable[[Column, Column], Column]
 
 
-def link_items(items: DataFrame, keys: DataFrame, likeness: Likeness) -> DataFrame:
+def link_items(
+    items: DataFrame, keys: DataFrame, likeness: Likeness, pack: bool = False
+) -> DataFrame:
     """Each ``item`` that has copies or links, with its ``n_links`` and ``component_id``.
 
     An item stands for ``copies`` equal rows, of which ``first_id`` is the smallest id, and has a
     ``payload``: a list of ``size`` numbers. ``keys`` has a row for each ``item`` and ``key``, with
     ``at_home`` false where the item only looks for partners. Links are counted between rows, and a
-    component is named after its smallest id.
+    component is named after its smallest id. Where keys also meet by chance, ``pack`` has the many
+    tiny blocks share tiles.
     """
     with workspace() as stage:
         seats = stage(_blocks_of_items(keys).join(items.select("item", "size"), "item"))
+        packs = seats.count() // PACK_ITEMS + 1 if pack else None
         cliques = _cliques(seats, items, likeness, stage)
         seats = seats.join(cliques.select("item", F.col("root").alias("clique")), "item", "left")
-        found = stage(_verified(_tiles(seats, items), likeness.verify).unionByName(cliques))
+        found = stage(_verified(_tiles(seats, items, packs), likeness.verify).unionByName(cliques))
         edges = found.select(F.col("item").alias("source"), F.col("root").alias("target"))
         components = connected_components(edges).withColumnRenamed("node", "item")
         links = found.groupBy("item").agg(F.sum("links").alias("links"))
@@ -119,7 +125,7 @@ def _cliques(seats: DataFrame, items: DataFrame, likeness: Likeness, stage: Stag
     return sized.select("item", "root", (F.col("rows") - F.col("copies")).alias("links"))
 
 
-def _tiles(seats: DataFrame, items: DataFrame) -> DataFrame:
+def _tiles(seats: DataFrame, items: DataFrame, packs: int | None) -> DataFrame:
     """A row for each item and each tile that it is in.
 
     A block's only clique gets parts of its own, numbered below 0, which meet just the other parts.
@@ -132,7 +138,9 @@ def _tiles(seats: DataFrame, items: DataFrame) -> DataFrame:
     members = seats.select("*", F.posexplode("blocks").alias("rank", "block"))
     first, in_clique = F.col("blocks")[0], F.col("clique").isNotNull()
     one_clique = F.min("clique") == F.max("clique")
+    pack = F.when(F.count("*") <= TINY_ITEMS, F.pmod("block", F.lit(packs)))
     blocks = members.groupBy("block").agg(
+        F.coalesce(pack, "block").alias("pack"),
         ((F.min(first) == F.max(first)) & (F.min("rank") > 0)).alias("settled_earlier"),
         F.when(one_clique, parts_for(in_clique)).otherwise(0).alias("clique_parts"),
         F.when(one_clique, parts_for(~in_clique)).otherwise(parts_for(F.lit(True))).alias("parts"),
@@ -149,6 +157,7 @@ def _tiles(seats: DataFrame, items: DataFrame) -> DataFrame:
         .join(items.select("item", "copies", "payload"), "item")
         .withColumn("other", F.explode(others))
         .select(
+            "pack",
             "block",
             F.least(part, "other").alias("low"),
             F.greatest(part, "other").alias("high"),
@@ -169,6 +178,8 @@ def _verified(tiles: DataFrame, verify: Verifier) -> DataFrame:
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
         open_pairs = ~_met_earlier(tile["earlier_blocks"].combine_chunks(), left, right)
+        block = tile["block"].to_numpy()
+        open_pairs &= block[left, None] == block[right]
         if low == high:
             open_pairs &= left[:, None] < right
         if open_pairs.any():
@@ -183,7 +194,7 @@ def _verified(tiles: DataFrame, verify: Verifier) -> DataFrame:
         linked = links > 0
         return pa.table({"item": item[linked], "root": roots[linked], "links": links[linked]})
 
-    by_tile = tiles.groupBy("block", "low", "high")
+    by_tile = tiles.groupBy("pack", "low", "high")
     return by_tile.applyInArrow(verify_tile, _FOUND)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quireflow.functions.numbers import floor_divide
-from quireflow.operators.skew import constant, find_hot_keys
+from quireflow.operators.skew import constant, find_hot_keys, min_hot_rows, shuffle_partitions
+from quireflow.storage import materialize
 
 OFFSETS_PER_SLICE = 16_384
 
@@ -195,6 +196,19 @@ def scan(
     return KeyedOrder.sampled(rows, keys, order).scan(rows, **measures)
 
 
+def scan_table(rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add one column per measure, computed along all rows in an ``order`` of any types.
+
+    A large table is sliced into ranges that Spark picks. It is stored that way, since Spark may
+    pick others the next time.
+    """
+    if rows.count() < min_hot_rows(rows):
+        return KeyedOrder([], order).scan(rows, **measures)
+    ranges = rows.repartitionByRange(shuffle_partitions(rows), *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "ranges")
+    return KeyedOrder([], order, F.lit(True), lambda df: df).scan(sliced, **measures)
+
+
 def _evaluate(rows: DataFrame, window: WindowSpec, measures: dict[str, Measure]) -> DataFrame:
     return rows.withColumns({name: m.result(F.col(name), window) for name, m in measures.items()})
 

@@ -52,6 +52,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_hot_rows(rows: DataFrame) -> int:
+    """The fewest rows that the session finds worth splitting over several tasks."""
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], values: Sequence[Column], any_size: bool = False
 ) -> HotKeys | None:
@@ -63,8 +68,7 @@ def find_hot_keys(
     size = min(max(SAMPLES_PER_PARTITION * shuffle_partitions(rows), MIN_SAMPLES), MAX_SAMPLES)
     sample, row_count = _sample(rows, [key_hash, *values], size)
 
-    setting = rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))
-    min_rows = int(setting) if keys and not any_size else 0
+    min_rows = min_hot_rows(rows) if keys and not any_size else 0
     hot = {
         key
         for key, drawn in Counter(point[0] for point in sample).items()

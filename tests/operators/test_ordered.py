@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from quireflow.operators import ordered
 from quireflow.operators.ordered import KeyedOrder
+from quireflow.operators.skew import MIN_HOT_ROWS_SETTING
 from tests.compare import bag
+from tests.plans import plan_of
 
 SCHEMA = "key string, tick int, log_offset bigint, value int"
 
@@ -98,3 +100,17 @@ def test_slices_measured_on_other_rows_serve_a_scan_that_restarts(spark, slicing
     order = KeyedOrder.sampled(others, ["key"], ["tick", "log_offset"])
     scanned = order.scan(spark.createDataFrame(rows, SCHEMA), "tick", **measures())
     assert bag(scanned) == by_loop(rows, lambda row: str(row[:2]), by_tick)
+
+
+@pytest.mark.parametrize("min_rows", [0, 10_000])
+def test_a_whole_table_is_scanned_in_the_order_of_its_texts(spark, configure, min_rows):
+    configure(MIN_HOT_ROWS_SETTING, min_rows)
+    names = [None, *sorted(f"{letter}{number}" for letter in "aBé😀" for number in range(200))]
+    rows = spark.createDataFrame(zip(Random(1).sample(names, len(names))), "name string")
+    scanned = ordered.scan_table(
+        rows, ["name"], number=ordered.running_count(), after=ordered.following(F.col("name"))
+    )
+    assert sorted(map(tuple, scanned.collect()), key=lambda row: row[1]) == list(
+        zip(names, range(1, len(names) + 1), [*names[1:], None])
+    )
+    assert ("_slice" in plan_of(scanned)) == (not min_rows)

@@ -11,17 +11,17 @@ source misses its target by no more than its longest document.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quireflow.llm.documents import KEY, fingerprint, read_table, whole_text, with_results
 from quireflow.llm.words import WORD
 from quireflow.operators.joins import lookup
-from quireflow.operators.ordered import KeyedOrder, running_sum
+from quireflow.operators.ordered import KeyedOrder, running_count, running_sum, scan_table
 from quireflow.storage import materialize, workspace
 
-# Expected copies are decimals, so that their sums do not depend on how a source is sliced.
-_COPIES = "decimal(18, 12)"
+# Expected copies and weights are added as decimals, so that no sum depends on how rows are sliced.
+_COPIES, _WEIGHT = "decimal(18, 12)", "decimal(38, 18)"
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     with workspace() as stage:
         sized = stage(docs.select("doc_id", fingerprint("source"), "source", size.alias("size")))
         sized = sized.withColumn("draw", F.xxhash64(F.lit(mixture.seed), *KEY))
-        sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sources = stage(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         targets = stage(source_targets(sources, mixture))
         rows = lookup(sized, targets, ["source"], "inner", salt_by=["draw"])
 
@@ -95,31 +95,33 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
 
     Sharing again and again ends with one number of words per unit of weight for all sources below
     their cap. Sources reach their caps in a known order, and that number is the greatest that comes
-    of capping some first few and sharing the rest.
+    of capping some first few and sharing the rest. Sources may be as many as documents: no task
+    gets more than a slice of them.
     """
-    cap, weight = mixture.max_epochs * F.col("source_size").cast("double"), F.col("weight")
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source").rowsBetween(
-        Window.unboundedPreceding, -1
+    size, weight = F.col("source_size"), F.col("weight")
+    cap, exact_weight = mixture.max_epochs * size.cast("double"), weight.cast(_WEIGHT)
+    weighted = _with_weights(sources, mixture.weights)
+    totals = weighted.agg(F.sum(size), F.sum(F.when(weight > 0, size))).first()
+    all_words, usable = (total or 0 for total in totals)
+    uncapped = scan_table(
+        weighted.where(weight > 0).withColumn("last_capped_first", -cap / weight),
+        ["last_capped_first", "source"],
+        words=running_sum(size),
+        weights=running_sum(exact_weight),
     )
+    to_share = mixture.budget * all_words - mixture.max_epochs * (usable - F.col("words"))
+    level = uncapped.agg(F.max(F.try_divide(to_share, F.col("weights").cast("double")))).first()[0]
+    return weighted.select("source", size, F.least(cap, (level or 0) * weight).alias("target"))
 
-    def from_here_on(total: Column, each: Column) -> Column:
-        return total - F.coalesce(F.sum(each).over(earlier), F.lit(0))
 
-    words = from_here_on(mixture.budget * F.sum("source_size").over(everything), cap)
-    weights = from_here_on(F.sum(weight).over(everything), weight)
-    level = F.coalesce(F.max("level").over(everything), F.lit(0))
-    return (
-        sources.withColumn("weight", _weight(mixture.weights))
-        .withColumn("level", F.when(weight > 0, F.try_divide(words, weights)))
-        .select("source", "source_size", F.least(cap, level * weight).alias("target"))
-    )
-
-
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _with_weights(
+    sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
+) -> DataFrame:
     source = F.col("source")
     if isinstance(weights, Mapping):
         cases = [F.when(source.eqNullSafe(name), float(each)) for name, each in weights.items()]
-        return F.coalesce(*cases, F.lit(0.0))
-    turn = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-    return F.get(F.lit([float(each) for each in weights]), turn % len(weights))
+        return sources.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))
+    named_first = sources.withColumn("unnamed", source.isNull())
+    turns = scan_table(named_first, ["unnamed", "source"], turn=running_count())
+    place = ((F.col("turn") - 1) % len(weights)).cast("int")
+    return turns.withColumn("weight", F.get(F.lit([float(each) for each in weights]), place))

@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 
 from quireflow.llm.mixing import Mixture, mix_documents, plan_mix, source_mix, source_targets
+from tests.helpers import ALWAYS_SPLIT, session_settings
 from tests.llm.corpora import (
     assert_same_rows,
     documents,
@@ -94,6 +95,23 @@ def test_named_weights_and_budgets(spark, budget):
     assert dict(tuples(targets)) == pytest.approx(expected)
 
 
+def test_many_sources_get_the_same_targets_in_slices_as_in_one_piece(spark):
+    draw, mixture = random.Random(1), Mixture((0.7, 0, 0.2, 0.1))
+    names = [*sorted(f"{draw.choice('aBé😀')}{n}.test" for n in range(3000)), None]
+    sizes = {name: int(draw.paretovariate(1.2) * 20) - 20 for name in names}
+    weights = {name: Fraction(mixture.weights[turn % 4]) for turn, name in enumerate(names)}
+    sources = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
+
+    def targets(table) -> dict:
+        return dict(tuples(source_targets(table, mixture).select("source", "target")))
+
+    whole = targets(sources)
+    assert whole == pytest.approx(reshared(sizes, weights, Fraction(sum(sizes.values()))))
+    with session_settings(spark, ALWAYS_SPLIT):
+        assert targets(sources.repartition(5)) == whole
+        assert targets(sources.limit(0)) == {}
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Mixture({"a": -1})

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from quireflow.llm.documents import read_table, whole_text
 from quireflow.operators.skew import constant, shuffle_partitions
-from quireflow.storage import staged
+from quireflow.storage import materialize, staged
 
 SHARDS = 24
 # What a record takes beside its text.
 RECORD_BYTES = 8
 # A shard may miss its share of the bytes by this fraction, or by one record if that is more.
 TOLERANCE = 0.005
+# Up to this many rows with the same id and text, such as a mix's repeats, count as one record.
+REPEATS_TOGETHER = 8
 
 # A pass of sampling aims at this many new ranges for each shard or task, and at most at the limit.
 RANGES_PER_PART, MAX_NEW_RANGES = 32, 32_768
@@ -58,7 +60,8 @@ def assign_shards(
     text, which shuffles the corpus and keeps equal texts side by side. The records of a key are
     parted only where the ``tolerance`` cannot be met otherwise.
 
-    A null text has no bytes. Rows with the same id and text get neighbouring slots of one shard.
+    A null text has no bytes. Up to ``REPEATS_TOGETHER`` rows with the same id and text get
+    neighbouring slots of one shard; a larger pile of them is parted like any records of one key.
     With fewer documents than shards, or documents larger than a shard, some shards stay empty.
     """
     if shards < 1 or tolerance <= 0:
@@ -68,8 +71,13 @@ def assign_shards(
     # Until they are known, ``slot`` holds a record's point and ``shard`` its range. No other names
     # are taken, and texts stay out of the shuffle unless the caller asks for them.
     records = docs.withColumns({"size": size, "slot": F.array(key, F.xxhash64("doc_id", "text"))})
-    with staged(records.selectExpr("size", "slot AS point")) as points:
-        splitters, ranges = _find_splitters(points, shards, tolerance)
+    while True:
+        with staged(records.selectExpr("size", "slot AS point")) as points:
+            splitters, ranges = _find_splitters(points, shards, tolerance)
+        uncut = _overfull(ranges, shards, tolerance, shuffle_partitions(docs))
+        if not (piles := [each for each in uncut if each.rows > REPEATS_TOGETHER]):
+            break
+        records = _told_apart(records, piles)
 
     place = F.get(constant(_places(ranges, shards), "array<array<bigint>>"), F.col("shard"))
     number = F.row_number().over(Window.partitionBy("shard").orderBy("slot"))
@@ -101,6 +109,19 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     )
 
 
+def _told_apart(records: DataFrame, piles: list[KeyRange]) -> DataFrame:
+    """Give each record of the ``piles``, ranges that are a single point, a point of its own.
+
+    Only their places in the input tell such records apart. They are stored with their new points,
+    so that a task which is run again cannot number them differently.
+    """
+    key, tie = F.col("slot")[0], F.col("slot")[1]
+    is_piled = tie.isin([pile.first[1] for pile in piles])
+    own_point = F.array(key, F.xxhash64(tie, F.monotonically_increasing_id()))
+    parted = materialize(records.where(is_piled).withColumn("slot", own_point), "piles")
+    return records.where(~is_piled).union(parted)
+
+
 def _find_splitters(
     points: DataFrame, shards: int, tolerance: float
 ) -> tuple[list[Point], list[KeyRange]]:
@@ -111,7 +132,8 @@ def _find_splitters(
         placed = points.withColumn("range", _range_of(F.col("point"), splitters))
         measures = F.sum("size"), F.count("*"), F.min("point"), F.max("point")
         ranges = sorted(KeyRange(*row) for row in placed.groupBy("range").agg(*measures).collect())
-        if not (overfull := _overfull(ranges, shards, tolerance, tasks)):
+        overfull = [r for r in _overfull(ranges, shards, tolerance, tasks) if r.first != r.last]
+        if not overfull:
             return splitters, ranges
         quantiles = _sampled_quantiles(placed, overfull, new_ranges, seed=len(splitters))
         # Parting each range before its last key as well guarantees progress, whatever was drawn.
@@ -125,7 +147,7 @@ def _overfull(ranges: list[KeyRange], shards: int, tolerance: float, tasks: int)
     def is_overfull(each: KeyRange, end: int) -> bool:
         straddles = (end - each.size) * shards // total != (end * shards - 1) // total
         too_coarse = straddles and each.size > tolerance * total / shards
-        return each.first != each.last and (too_coarse or each.size > total / (4 * tasks))
+        return too_coarse or each.size > total / (4 * tasks)
 
     ends = accumulate(each.size for each in ranges)
     return [each for each, end in zip(ranges, ends) if is_overfull(each, end)]

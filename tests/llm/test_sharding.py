@@ -52,6 +52,14 @@ def test_a_huge_group_of_copies_is_parted_and_small_ones_are_not(spark):
     assert sorted(assign_shards(docs.repartition(3), 12).collect()) == sorted(rows)
 
 
+def test_piles_of_rows_with_the_same_id_and_text_are_parted(spark):
+    rows = [(number, "x" * (number % 40)) for number in range(2000)]
+    rows += [(7, "again and again")] * 1500 + [(None, None)] * 1000
+    placed = assign_shards(documents(spark, rows), 12)
+    assert_even_and_gapless(placed.collect(), 12)
+    assert_same_rows(placed.select("doc_id", "text", "`a.b`"), [(*row, "mine") for row in rows])
+
+
 def test_shards_follow_a_given_key(spark):
     docs = documents(spark, [(number or None, "x" * (number % 40)) for number in range(2000)])
     placed = assign_shards(docs, 5, key=F.col("doc_id")).orderBy("shard", "slot")

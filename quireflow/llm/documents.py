@@ -1,6 +1,7 @@
 """Reading a corpus, and carrying narrow results back to its wide rows."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing ``value`` again for each list item that ``use`` visits."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def fingerprint(*others: str) -> Column:
     """A hash of the text, and of any ``others`` columns that a result depends on."""
     return F.xxhash64(F.xxhash64("text"), *others).alias("fingerprint")

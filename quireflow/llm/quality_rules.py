@@ -26,6 +26,7 @@ from quireflow.llm.arrays import (
 )
 from quireflow.llm.documents import (
     KEY,
+    computed_once,
     fingerprint,
     read_table,
     spread_out,
@@ -157,8 +158,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(others, lambda number: lines[number]), "\n")
 
-    # Passing the lines in as an argument has the text split once, and not once for each line.
-    return F.get(F.transform(F.array(F.split(text, "\n")), remaining), 0)
+    return computed_once(F.split(text, "\n"), remaining)
 
 
 def _measure(texts: pa.Array, repeat_window: int) -> pa.Array:

@@ -7,6 +7,7 @@ then joins the findings back to all paths. A new or changed rule is thus the onl
 old blobs, and the ledger holds positions but never a secret.
 """
 
+import codecs
 import hashlib
 import uuid
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from quireflow import storage
 from quireflow.llm.documents import (
     KEY,
+    computed_once,
     fingerprint,
     read_table,
     whole_text,
@@ -132,7 +134,11 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 def redact_secrets(
     docs: DataFrame, ledger: str | None = None, rules: Sequence[SecretRule] = RULES
 ) -> DataFrame:
-    """All documents, with ``PLACEHOLDER`` for each stretch of overlapping or touching findings."""
+    """All documents, with ``PLACEHOLDER`` for each stretch of overlapping or touching findings.
+
+    Texts without findings, null among them, stay as they are. In the others, bytes that are not
+    UTF-8 become U+FFFD.
+    """
     found = scan_secrets(docs, ledger, rules).where(F.size("findings") > 0)
     rows = with_results(docs, found.select(*KEY, "findings").distinct(), "left")
     text, findings = F.col("row.text"), F.col("findings")
@@ -160,7 +166,7 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
 
 def _gathered(lists: str) -> Column:
     """A blob has one ledger row for each run that had a new rule for it, so these are few."""
-    return F.array_distinct(F.flatten(F.collect_list(lists))).alias(lists)
+    return F.flatten(F.collect_list(lists)).alias(lists)
 
 
 def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
@@ -204,7 +210,11 @@ def _matches(rule: SecretRule) -> Column:
 
 
 def _current(rules: Sequence[SecretRule]) -> Column:
-    """The ledger's findings for these versions of the rules, in order."""
+    """The ledger's findings for these versions of the rules, in order.
+
+    Runs that overlapped in time may both have recorded a finding. Such repeats are found as
+    neighbours, since ``array_distinct`` would compare every finding with every other.
+    """
     versions, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
 
     def ranked(finding: Column) -> Column:
@@ -215,17 +225,33 @@ def _current(rules: Sequence[SecretRule]) -> Column:
         kind = F.element_at(kinds, finding.rank)
         return F.struct(kind.alias("kind"), finding.start.alias("start"), finding.end.alias("end"))
 
+    def distinct(ordered: Column) -> Column:
+        return F.filter(ordered, lambda finding, n: ~finding.eqNullSafe(F.get(ordered, n - 1)))
+
     current = F.filter(F.transform("findings", ranked), lambda finding: finding.rank > 0)
-    return F.coalesce(F.transform(F.sort_array(current), named), F.array())
+    in_order = computed_once(F.sort_array(current), distinct)
+    return F.coalesce(F.transform(in_order, named), F.array())
 
 
 def _redacted(text: Column, findings: Column) -> Column:
-    """With starts and ends sorted apart, what stays lies between an end and the next start."""
+    """With starts and ends sorted apart, what stays lies between an end and the next start.
+
+    The text is cut in UTF-32, where a code point is found without walking all those before it. The
+    last gap runs to the count of bytes, since that of code points falls short in broken text.
+    """
     gaps = F.zip_with(
         F.array_prepend(F.sort_array(findings.end), 0),
-        F.array_append(F.sort_array(findings.start), F.length(text)),
+        F.array_append(F.sort_array(findings.start), F.octet_length(text)),
         lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")),
     )
     proper = F.filter(gaps, lambda gap, n: (gap.length > 0) | (n == 0) | (n == F.size(findings)))
-    remains = F.transform(proper, lambda gap: F.substring(text, gap.start + 1, gap.length))
-    return F.array_join(remains, PLACEHOLDER)
+
+    def cut(wide: Column, gap: Column) -> Column:
+        piece = F.substring(wide, 4 * gap.start + 1, 4 * gap.length)
+        # The decoder swallows one byte order mark, which must not be one of the text's own.
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+    def remains(wide: Column) -> Column:
+        return F.array_join(F.transform(proper, lambda gap: cut(wide, gap)), PLACEHOLDER)
+
+    return computed_once(F.encode(text, "UTF-32"), remains)

@@ -1,6 +1,7 @@
 """Secrets are found at their exact places, and nothing is scanned twice."""
 
 import re
+import shutil
 from hashlib import sha256
 
 from pyspark.sql import functions as F
@@ -81,6 +82,13 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     assert scan(with_longer_pins) == (3 * 5, known)
 
 
+def test_findings_that_two_runs_recorded_count_once(spark, tmp_path):
+    docs = documents(spark, [(1, TEXTS[0])])
+    once = tuples(secret_scan.scan_secrets(docs, str(tmp_path)))
+    shutil.copytree(next(tmp_path.glob("scan-*")), tmp_path / "scan-meanwhile")
+    assert tuples(secret_scan.scan_secrets(docs, str(tmp_path))) == once
+
+
 def test_redaction_covers_every_finding_and_nothing_else(spark):
     def redacted(text: str | None) -> str | None:
         marked = list(text or "")
@@ -97,3 +105,17 @@ def test_redaction_covers_every_finding_and_nothing_else(spark):
         result.select("doc_id", "text", "n_chars", "findings"),
         [(doc_id, text, None if text is None else len(text), "mine") for doc_id, text in expected],
     )
+
+
+def test_redaction_of_a_key_dump_and_around_byte_order_marks(spark):
+    templates = ["é😀 {0}\n" * 100_000, "\ufeff{0}\ufeff\ufeff {0}\ufffe\x00"]
+    docs = documents(spark, [(n, text.format(HEX)) for n, text in enumerate(templates)])
+    expected = [(n, text.format(PLACEHOLDER)) for n, text in enumerate(templates)]
+    assert_same_rows(secret_scan.redact_secrets(docs).select("doc_id", "text"), expected)
+
+
+def test_broken_bytes_before_a_secret_do_not_shift_its_redaction(spark):
+    # Deliberately corrupted for the test: each lead byte promises three more that never come.
+    text = F.lit(b"\xf0 \xf0 \xf0 " + HEX.encode() + b" stays").cast("string")
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert secret_scan.redact_secrets(docs).first().text == "\ufffd " * 3 + f"{PLACEHOLDER} stays"

@@ -3,6 +3,9 @@
 Documents are dealt into batches of a few megabytes. Each batch counts its own shingles, sends the
 counts to be added up, and hears back only about the shingles that occur more than once. A shingle
 that a third of all documents share thus costs one entry for each batch, and no task sees more.
+
+Rows with the same id and text are dealt to the same batch. Where they would overfill it they are a
+*pile*, and one of them stands in for all.
 """
 
 import math
@@ -27,7 +30,9 @@ from quireflow.llm.arrays import (
 )
 from quireflow.llm.documents import KEY, fingerprint, whole_text
 from quireflow.llm.words import hash_strings, split_words, windows
+from quireflow.operators.joins import lookup
 from quireflow.operators.skew import shuffle_partitions
+from quireflow.storage import materialize
 
 # Bytes in a batch, where a document counts as its text and ROW_BYTES more.
 BATCH_BYTES = 6 << 20
@@ -49,17 +54,36 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     nowhere else, and are done with. The others get their sorted ``shingles``, an ``item`` that is
     the hash of those, and the part of the ``prefix`` that does occur elsewhere.
     """
-    weight = docs.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 0
+    texts = docs.select(F.col("doc_id").cast("long"), fingerprint(), whole_text().alias("text"))
+    load = F.sum(F.octet_length("text") + ROW_BYTES)
+    loads = texts.groupBy(*KEY).agg(F.count("*").alias("rows"), load.alias("load"))
+    is_pile = (F.col("rows") > 1) & (F.col("load") > BATCH_BYTES)
+    weight, any_piles = loads.agg(F.coalesce(F.sum("load"), F.lit(0)), F.bool_or(is_pile)).first()
     parts = max(math.ceil(weight / BATCH_BYTES), min(shuffle_partitions(docs), weight >> 18), 1)
-    batches = (
-        docs.select(F.col("doc_id").cast("long"), fingerprint(), whole_text().alias("text"))
-        .withColumn("batch", F.pmod(F.xxhash64(*KEY), F.lit(parts)))
-        .groupBy("batch")
-    )
+    singly = texts.withColumn("rows", F.lit(1))
+    if not any_piles:
+        return _described(singly, parts, width, threshold)
+
+    piles = materialize(loads.where(is_pile).drop("load"), "piles")
+    piled = lookup(texts, piles, KEY, "inner")
+    dealt = lookup(singly, piles, KEY, "left_anti").unionByName(piled.dropDuplicates(KEY))
+    sets = materialize(_described(dealt, parts, width, threshold), "sets")
+    stand_ins = materialize(lookup(sets, piles, KEY, "left_semi"), "stand-ins")
+    repeated = lookup(piled.select(*KEY), stand_ins, KEY, "inner")
+    return lookup(sets, piles, KEY, "left_anti").unionByName(repeated)
+
+
+def _described(texts: DataFrame, parts: int, width: int, threshold: Fraction) -> DataFrame:
+    """The sets of ``texts``, each of which counts ``rows`` times, from ``parts`` batches."""
+    batches = texts.withColumn("batch", F.pmod(F.xxhash64(*KEY), F.lit(parts))).groupBy("batch")
 
     def count_batch(batch: pa.Table) -> pa.Table:
         shingles = np.concatenate([values for values, _ in _sorted_sets(batch, width)])
         tokens, counts = np.unique(_tokens(shingles, parts), return_counts=True)
+        rows = batch["rows"].to_numpy()
+        for pile in np.flatnonzero(rows > 1):
+            own, _ = next(_sorted_sets(batch.take([pile]), width))
+            np.add.at(counts, np.searchsorted(tokens, _tokens(own, parts)), rows[pile] - 1)
         origin = np.full(len(tokens), batch["batch"][0].as_py())
         return _packed(origin, tokens >> 32, tokens, counts)
 

@@ -87,6 +87,24 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch
     assert_same_rows(joined, [(2999, 0)] * 3000)
 
 
+def test_piles_of_rows_with_the_same_id_and_text_never_fill_a_batch(spark, slicing, monkeypatch):
+    sorted_sets = shingles._sorted_sets
+
+    def of_a_small_batch(batch, width):
+        if len(batch) > 40:
+            raise MemoryError(f"a batch of {len(batch)} rows")
+        return sorted_sets(batch, width)
+
+    monkeypatch.setattr(shingles, "BATCH_BYTES", 4000)
+    monkeypatch.setattr(shingles, "_sorted_sets", of_a_small_batch)
+    text = prose(1, 100)
+    rows = [(5, text)] * 90 + [(None, text)] * 60 + [(6, prose(2, 30))] * 70 + [(None, None)] * 200
+    rows += [(3, edited(text, 1, 1)), (9, text), (5, prose(3, 20)), (8, "twice"), (8, "twice")]
+    joined = jaccard.jaccard_join(documents(spark, rows))
+    result = joined.select("doc_id", "n_shingles", "n_links", "component_id")
+    assert_same_rows(result, all_pairs(rows, 5, Fraction(4, 5)))
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [

@@ -10,7 +10,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quireflow.operators.joins import lookup
+from quireflow.operators.joins import lookup, repeated_lookups
 from quireflow.operators.records import union_all
 from quireflow.storage import materialize, staged
 
@@ -69,14 +69,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     edges = materialize(edges, "edges")
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = lookup(edges, outgoing, ["source"], "inner")
+    links = lookup(edges, outgoing, ["source"], "inner", salt_by=["target"])
     links = materialize(links.select(F.col("source").alias("node"), "target", share), "links")
     roles = edges.select(F.posexplode(F.array("target", "source")).alias("is_source", "node"))
     leaves_by_jump = 1 - damping * F.max("is_source")
     nodes = materialize(roles.groupBy("node").agg(leaves_by_jump.alias("jumps")), "nodes")
 
     def step(scores: DataFrame, jump: float, *carried: DataFrame) -> DataFrame:
-        arriving = lookup(links, scores.select("node", "score"), ["node"], "inner").select(
+        arriving = along_links(scores.select("node", "score")).select(
             F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
         )
         parts = union_all([arriving, nodes.select("node", F.lit(jump).alias("score")), *carried])
@@ -86,7 +86,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     node_count, jump = nodes.agg(F.count("*"), F.avg("jumps")).first()
     if not node_count:
         return scores.select("node", "score")
-    with ExitStack() as last_pass:
+    with repeated_lookups(links, "node", ["target"]) as along_links, ExitStack() as last_pass:
         while True:
             for _ in range(WALK_STEPS_PER_PASS - 1):
                 scores = step(scores, jump)

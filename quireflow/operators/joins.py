@@ -1,12 +1,13 @@
 """Joins of events to tables: as the table is now, or as it was at each event's time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quireflow.operators.ordered import latest, scan
-from quireflow.operators.skew import salted
+from quireflow.operators.skew import find_hot_keys, salted, shuffle_partitions
 from quireflow.session import recommend
 from quireflow.sources.schemas import POSITION
 
@@ -37,6 +38,40 @@ def lookup(
     return joined.drop("_salt", *aliases.values())
 
 
+@contextmanager
+def repeated_lookups(
+    rows: DataFrame, key: str, salt_by: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives an inner ``lookup`` of the same ``rows`` in one table after another.
+
+    The rows are salted, shuffled and sorted once and then cached, so each join moves only its
+    table. What a lost executor held is computed again. Rows so few that they will not be shuffled
+    at all are left as they are. The key's type must be the same everywhere.
+    """
+    if _will_be_broadcast(rows):
+        yield lambda table: lookup(rows, table, [key], "inner")
+        return
+    draw = F.xxhash64(*salt_by)
+    hot = find_hot_keys(rows, [key], [draw])
+    parts = hot.parts() if hot else F.lit(1)
+    settled = (
+        rows.withColumn("_place", F.struct(key, F.pmod(draw, parts).cast("int").alias("_salt")))
+        .repartition(shuffle_partitions(rows), "_place")
+        .sortWithinPartitions("_place")
+        .persist()
+    )
+
+    def look_up(table: DataFrame) -> DataFrame:
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        placed = copies.withColumn("_place", F.struct(key, "_salt")).drop(key, "_salt")
+        return settled.join(placed, "_place").drop("_place")
+
+    try:
+        yield look_up
+    finally:
+        settled.unpersist()
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     execution = table._jdf.queryExecution()
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -23,6 +23,13 @@ def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
     assert sorted(map(sorted, found.values())) == expected
 
 
+def test_ranks_when_a_node_with_half_of_all_links_is_salted(spark, slicing):
+    edges = [(0, leaf, leaf % 4 + 1) for leaf in range(1, 300)]
+    edges += [(leaf, leaf // 2 + 300, 1) for leaf in range(1, 300)]
+    ranks = page_rank(spark.createDataFrame(edges, "source int, target int, weight int"))
+    assert dict(ranks.collect()) == pytest.approx(exact_ranks(edges), rel=0.001)
+
+
 def test_ranks_with_a_hub_dead_ends_and_a_trap(spark):
     draw = Random(3)
     pairs = {(draw.randrange(40), draw.choice([0, draw.randrange(60)])) for _ in range(200)}

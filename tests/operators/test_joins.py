@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quireflow.operators.bands import Band, band_join, band_sums
-from quireflow.operators.joins import as_of, lookup
+from quireflow.operators.joins import as_of, lookup, repeated_lookups
 from quireflow.operators.ranking import last_per_key, top_per_key
 from quireflow.operators.skew import salted
 from quireflow.sources.schemas import LOG
@@ -141,3 +141,19 @@ def test_groups_are_limited_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in plan_of(best)
     with pytest.raises(ValueError, match="at most"):
         top_per_key(rows, ["key"], ["id"], 5000, "place")
+
+
+def test_repeated_lookups_spread_a_hot_key_and_shuffle_only_the_table(spark, slicing):
+    keys = [None if number % 3 == 0 else number % 50 for number in range(3000)]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, key int")
+    with repeated_lookups(rows, "key", ["id"]) as look_up:
+        for values in ({None: 1, 2: 5, 99: 0}, {None: 7, 4: 8}):
+            joined = look_up(spark.createDataFrame(list(values.items()), "key int, value int"))
+            joined = joined.withColumn("task", F.spark_partition_id())
+            found = joined.collect()
+            assert {row.id: row.value for row in found} == {
+                number: values[key] for number, key in enumerate(keys) if key in values
+            }
+            assert len(found) == sum(key in values for key in keys)
+            assert max(Counter(row.task for row in found if row.key is None).values()) < 500
+            assert plan_of(joined.drop("task")).count("ENSURE_REQUIREMENTS") == 1

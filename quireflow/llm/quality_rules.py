@@ -1,7 +1,7 @@
 """Quality rules: strip the lines that a host repeats across documents, and reject poor documents.
 
-One pass over the texts measures each document and hashes its lines. Only those hashes are counted
-and joined, so judging a corpus shuffles no text.
+One pass over the texts measures and sketches each document and hashes its lines. Only hashes and
+sketches are counted and joined, so judging a corpus shuffles no text.
 """
 
 import string
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quireflow.llm.arrays import (
     as_lists,
+    as_strings,
     as_structs,
     count_per_row,
     flat_bytes,
@@ -35,6 +36,7 @@ from quireflow.llm.documents import (
     with_results,
 )
 from quireflow.llm.words import Words, hash_strings, is_space, split_words, windows
+from quireflow.operators.folds import fold_by_key
 from quireflow.operators.joins import lookup
 from quireflow.storage import materialize, workspace
 
@@ -43,7 +45,13 @@ SYMBOLS = b"#*$%&|<>"
 IGNORED_IN_LINES = (string.punctuation + string.digits + " \t\r\v\f").encode()
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-_MEASURED = " bigint, ".join(MEASURES) + " bigint, lines array<struct<hash bigint, words bigint>>"
+_MEASURED = (
+    " bigint, ".join(MEASURES)
+    + " bigint, sketch binary, lines array<struct<hash bigint, words bigint>>"
+)
+_SKETCH_BYTES = 128
+# Into how many parts the documents that hold one line are dealt before they are compared.
+_PARTS_PER_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -53,9 +61,14 @@ class QualityRules:
     A document fails at once with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in windows of ``repeat_window`` words that it holds twice.
 
-    A line is *boilerplate* on a host where it is in more than ``max_line_documents`` documents and
-    in more than ``max_line_percent`` of all. A document is *depleted* if that takes more than
-    ``max_removed_percent`` of its words, or leaves fewer than ``min_words``.
+    A line is *boilerplate* on a host, of whatever size, where it is in more than
+    ``max_line_documents`` documents. Near copies, which share about ``near_copy_percent`` of their
+    word pairs or more, count as one, and lines of fewer than ``min_line_words`` words are taken to
+    recur by chance. Neither exception holds for a line in more than ``max_line_percent`` of the
+    host's documents.
+
+    A document is *depleted* if boilerplate takes more than ``max_removed_percent`` of its words, or
+    leaves fewer than ``min_words``.
     """
 
     min_words: int = 20
@@ -64,6 +77,8 @@ class QualityRules:
     max_line_documents: int = 4
     max_line_percent: float = 1
     max_removed_percent: float = 50
+    min_line_words: int = 3
+    near_copy_percent: float = 80
 
 
 def assess_quality(
@@ -91,20 +106,23 @@ def assess_quality(
     )
     with workspace() as stage:
         measured = stage(measured.select(*KEY, "host", "content", "measured.*"))
+        document = [*KEY, "host", "content", "sketch"]
         lines = (
-            measured.select(*KEY, "host", "content", F.posexplode("lines").alias("number", "line"))
-            .select(*KEY, "host", "content", "number", "line.*")
+            measured.select(*document, F.posexplode("lines").alias("number", "line"))
+            .select(*document, "number", "line.*")
             .where(F.col("hash").isNotNull())
         )
         documents = F.count_distinct("content")
         repeated = lines.groupBy("host", "hash").agg(documents.alias("documents"))
         repeated = stage(repeated.where(F.col("documents") > rules.max_line_documents))
         hosts = measured.groupBy("host").agg(documents.alias("host_documents"))
-        boilerplate = stage(
-            lookup(repeated, hosts, ["host"], "inner", salt_by=["hash"])
-            .where(100 * F.col("documents") > rules.max_line_percent * F.col("host_documents"))
-            .select("host", "hash")
-        )
+        repeated = stage(lookup(repeated, hosts, ["host"], "inner", salt_by=["hash"]))
+        is_common = 100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
+        common = repeated.where(is_common).select("host", "hash")
+        others = repeated.where(~is_common).select("host", "hash")
+        long_lines = lines.where(F.col("words") >= rules.min_line_words)
+        holders = lookup(long_lines, others, ["host", "hash"], "inner", salt_by=[*KEY, "number"])
+        boilerplate = stage(common.unionByName(_in_many_unlike_documents(holders, rules)))
         removed = (
             lookup(lines, boilerplate, ["host", "hash"], "inner", salt_by=[*KEY, "number"])
             .groupBy(*KEY)
@@ -135,6 +153,36 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _in_many_unlike_documents(holders: DataFrame, rules: QualityRules) -> DataFrame:
+    """The lines that are in too many documents even when near copies count as one.
+
+    Unlike documents are picked in each part of a line's holders, and then among those picked, so no
+    task gets all holders of a line. One more than the limit settles a line.
+    """
+
+    def pick(picked: list[np.ndarray], sketch: bytes) -> tuple[list[np.ndarray], tuple[bool]]:
+        own = np.frombuffer(sketch, np.uint8)
+        is_picked = len(picked) <= rules.max_line_documents and all(
+            _shared_percent(own, other) < rules.near_copy_percent for other in picked
+        )
+        return [*picked, own] if is_picked else picked, (is_picked,)
+
+    rows = holders.select("host", "hash", "content", "sketch").distinct()
+    rows = rows.withColumn("part", F.pmod("content", F.lit(_PARTS_PER_LINE)))
+    for keys in (["host", "hash", "part"], ["host", "hash"]):
+        rows = fold_by_key(rows, keys, ["content"], ["sketch"], list, pick, "is_picked boolean")
+        rows = rows.where("is_picked").drop("is_picked")
+    counted = rows.groupBy("host", "hash").count()
+    return counted.where(F.col("count") > rules.max_line_documents).select("host", "hash")
+
+
+def _shared_percent(sketch: np.ndarray, other: np.ndarray) -> float:
+    """An estimate of the word pairs that two texts share, against the mean of those they have."""
+    either = (sketch | other) > 0
+    both = np.count_nonzero(either & (sketch == other))
+    return 200 * both / (np.count_nonzero(either) + both)
+
+
 def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
     words, none = F.col("n_words"), F.lit(0).cast("long")
     lost = F.coalesce(F.aggregate("removed.words", none, lambda total, more: total + more), none)
@@ -177,10 +225,21 @@ def _measure(texts: pa.Array, repeat_window: int) -> pa.Array:
         n_symbols=count_per_row(np.isin(np.arange(256), list(SYMBOLS))[data], offsets),
         n_dup_lines=count_per_row(duplicate, line_offsets),
         n_repeat_words=count_per_row(_in_repeated_window(words, repeat_window), words.offsets),
+        sketch=_sketches(words),
         lines=as_lists(as_structs(hash=_line_hashes(texts), words=line_words), line_offsets),
     )
 
 
+def _sketches(words: Words) -> pa.Array:
+    """Each text's word pairs hashed into bins: a byte of each bin's least hash, or 0 if empty."""
+    hashes, offsets = windows(words, 2)
+    empty = np.iinfo(np.int64).max
+    least = np.full((len(offsets) - 1) * _SKETCH_BYTES, empty)
+    np.minimum.at(least, owners(offsets) * _SKETCH_BYTES + hashes % _SKETCH_BYTES, hashes)
+    marks = np.where(least == empty, 0, least // _SKETCH_BYTES % 255 + 1).astype(np.uint8)
+    return as_strings(marks, np.arange(len(offsets)) * _SKETCH_BYTES).cast(pa.binary())
+
+
 def _line_hashes(texts: pa.Array) -> pa.Array:
     """The hash of every line in its normal form; null where nothing is left of it."""
     lowered = b"\n".join(pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist())

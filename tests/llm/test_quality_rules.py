@@ -12,6 +12,7 @@ from quireflow.llm.quality_rules import (
 from tests.llm.corpora import (
     assert_same_rows,
     documents,
+    edited,
     odd_rows,
     prose,
     sample_rows,
@@ -102,3 +103,30 @@ def test_a_line_must_also_pass_the_share_of_its_host(spark):
     judged = assess_quality(docs, QualityRules(max_line_documents=2, max_line_percent=10))
     removed = dict(tuples(judged.select("doc_id", "removed_lines")))
     assert removed == {number: [1] if number < 6 else [] for number in range(50)}
+
+
+def test_the_same_line_goes_from_a_small_host_and_from_a_hot_one(spark, slicing):
+    footer, in_four = prose(7000, 25), prose(7001, 13)
+    texts = [f"{prose(number, 60)}\n{footer}\n{in_four}" for number in range(4)]
+    texts += [f"{prose(4, 2)}\n{footer}"]
+    texts += [f"{prose(number, 30)}\nAccept our cookies" for number in range(5, 10)]
+    texts += [prose(number, 25) for number in range(10, 3000)]
+    rows = [(n, texts[n], "small") for n in range(20)]
+    rows += [(10_000 + n, text, "hot") for n, text in enumerate(texts)]
+
+    judged = assess_quality(documents(spark, rows)).where("n_removed_words > 0 OR NOT kept")
+    assert sorted(tuples(judged.select("doc_id", "removed_lines", "kept"))) == [
+        (first + n, [1], n != 4) for first in (0, 10_000) for n in range(10)
+    ]
+
+
+def test_a_hot_host_keeps_chance_lines_and_the_body_of_near_copies(spark):
+    heading, body, footer = prose(7000, 12), prose(7001, 200), prose(7002, 9)
+    copies = [f"{heading}\n{edited(body, number, 3)}" for number in range(30)]
+    pages = [f"{prose(number, 30)}\nThank you." for number in range(6)]
+    plain = [prose(number, 25) for number in range(100, 4100)]
+    templated = [f"{prose(7003, 45)}\n{prose(number, 30)}" for number in range(10, 16)]
+    texts = [f"{text}\n{footer}" for text in copies + pages] + plain + templated
+
+    cleaned = clean_documents(documents(spark, list(enumerate(texts))))
+    assert_same_rows(cleaned.select("doc_id", "text"), list(enumerate(copies + pages + plain)))

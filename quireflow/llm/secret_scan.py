@@ -61,18 +61,28 @@ BASE_RULES = (
     SecretRule("access", "AKIA[A-Z0-9]{16,}", marker="AKIA"),
     SecretRule("hex", "[0-9a-f]{24,}"),
 )
+# All up to a key's END line. The search stops at the next key, so no text is searched twice.
+_CLOSED_KEY = r"(?:[^-]++|(?!-----(?:END \1|BEGIN [A-Z ]*PRIVATE KEY)-----)-)*+-----END \1-----"
+# Without an END line: headers, long runs of Base64, and short ones that end a line. The lines may
+# be indented, quoted, commented out, or joined by spaces or escaped line breaks.
+_OPEN_KEY = (
+    r"""(?:(?:[\s"'`,+>#*/]|\\++[nrt]?)*+"""
+    r"(?:(?:Proc-Type|DEK-Info):\x20*+\w++(?:[,-]\w++)*+"
+    r"|[A-Za-z0-9+/=]{16,}+"
+    r"""|[A-Za-z0-9+/=]++(?:(?<==)|(?=[\x20\t]*+(?:[\r\n"'`\\]|\.\.\.|-----|$)))))*+"""
+)
 # Published formats of keys and tokens, and passwords within URLs.
 RULES = (
     *BASE_RULES,
     SecretRule(
         "private_key",
-        r"(?s)-----BEGIN ([A-Z ]{0,40}PRIVATE KEY)-----(?:.{0,16384}?-----END \1-----)?",
+        f"-----BEGIN ([A-Z ]*PRIVATE KEY)-----(?:{_CLOSED_KEY}|{_OPEN_KEY})",
         marker="PRIVATE KEY-----",
     ),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,}", marker="_"),
     SecretRule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}", marker="xox"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", marker=".eyJ"),
-    SecretRule("url_login", r"(?<=://)[^\s/:@]{1,128}:[^\s/@]{3,128}(?=@)", marker="://"),
+    SecretRule("url_login", r"(?<=://)[^\s/:@]++:[^\s/@]{3,}+(?=@)", marker="://"),
 )
 PLACEHOLDER = "[REDACTED]"
 

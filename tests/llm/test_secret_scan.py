@@ -119,3 +119,29 @@ def test_broken_bytes_before_a_secret_do_not_shift_its_redaction(spark):
     text = F.lit(b"\xf0 \xf0 \xf0 " + HEX.encode() + b" stays").cast("string")
     docs = spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))
     assert secret_scan.redact_secrets(docs).first().text == "\ufffd " * 3 + f"{PLACEHOLDER} stays"
+
+
+def test_keys_and_logins_of_any_length_are_redacted_whole(spark):
+    # The keys and logins are made up for the test.
+    begin, end = "-----BEGIN MADE UP PRIVATE KEY-----", "-----END MADE UP PRIVATE KEY-----"
+    line, headers = "bWFkZSB1cC+/" * 5, "Proc-Type: 4,ENCRYPTED\nDEK-Info: MADE-UP-CBC,00FF\n"
+    body = f"\n{line}" * 20_000
+    cases = [
+        ("before {} after", f"{begin}\n{headers}{body}\n{end}"),
+        ("{} after", f"{begin}{'-x' * 100_000}\n------\n{end}"),
+        ("{}\n\nThese words stay.", f"{begin}\n{headers}{body}\ndXA="),
+        ("cut off: {}", f"{begin}\r\n  {line}\r\n  bWF"),
+        ('["{}", "these words stay"]', f"{begin}\\n{line}\\n{line}"),
+        ('pem = "{}";', f'{begin}\\n" +\n  "{line}\\n" +\n  "{line}'),
+        ("// {}\n// these words stay", f"{begin}\n// {line}\n// {line}"),
+        ("{} and these words stay", f"{begin} {line} {line} dXA="),
+        ("{}\nThese words stay.\n{}", f"{begin}\n{line}", f"{begin}\n{line}\n{end}"),
+        ("{0} starts a key. " * 20_000, begin),
+        ("https://{}@index.test/simple", f"me:{'Z' * 5000}"),
+        ("https://{}@index.test/simple", f"{'Z' * 5000}:madeup"),
+        (f"https://host.test:{'Z' * 100_000}/me@there",),
+    ]
+    rows = [(n, text.format(*secrets)) for n, (text, *secrets) in enumerate(cases)]
+    expected = [(n, text.format(PLACEHOLDER, PLACEHOLDER)) for n, (text, *_) in enumerate(cases)]
+    redacted = secret_scan.redact_secrets(documents(spark, rows))
+    assert_same_rows(redacted.select("doc_id", "text"), expected)

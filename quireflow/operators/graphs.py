@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from quireflow.operators.joins import lookup, repeated_lookups
 from quireflow.operators.records import union_all
+from quireflow.operators.skew import tasks_for
 from quireflow.storage import materialize, staged
 
 WALK_STEPS_PER_PASS = 6
 
+# A task sends one sum per target in each step, so the more links it holds the less is shuffled.
+LINKS_PER_TASK = 2_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with a ``component`` shared by all it can reach.
@@ -66,14 +70,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     otherwise, and always from a dead end, it jumps to any node. The walk goes on until every single
     score is proven to be within the relative ``tolerance`` of its limit.
     """
-    edges = materialize(edges, "edges")
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = lookup(edges, outgoing, ["source"], "inner", salt_by=["target"])
-    links = materialize(links.select(F.col("source").alias("node"), "target", share), "links")
-    roles = edges.select(F.posexplode(F.array("target", "source")).alias("is_source", "node"))
-    leaves_by_jump = 1 - damping * F.max("is_source")
-    nodes = materialize(roles.groupBy("node").agg(leaves_by_jump.alias("jumps")), "nodes")
+    named, links = _numbered(materialize(edges, "edges"), damping)
+    nodes = named.select("node", "jumps")
 
     def step(scores: DataFrame, jump: float, *carried: DataFrame) -> DataFrame:
         arriving = along_links(scores.select("node", "score")).select(
@@ -85,14 +83,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     scores = nodes.withColumn("score", F.lit(1.0))
     node_count, jump = nodes.agg(F.count("*"), F.avg("jumps")).first()
     if not node_count:
-        return scores.select("node", "score")
-    with repeated_lookups(links, "node", ["target"]) as along_links, ExitStack() as last_pass:
+        return named.select(F.col("name").alias("node"), F.lit(1.0).alias("score"))
+    tasks = tasks_for(links, links.count(), LINKS_PER_TASK)
+    with (
+        repeated_lookups(links, "node", ["target"], tasks) as along_links,
+        ExitStack() as last_pass,
+    ):
         while True:
             for _ in range(WALK_STEPS_PER_PASS - 1):
                 scores = step(scores, jump)
-            scores = step(scores, jump, nodes, scores.toDF("node", "earlier"))
-            # The scores of the pass before are released as soon as the new ones are stored.
-            with last_pass.pop_all():
+            # The last step reads its scores twice, so unless they are stored the whole pass runs
+            # twice. They and those of the pass before are released once the new ones are stored.
+            with last_pass.pop_all(), staged(scores) as earlier:
+                scores = step(earlier, jump, nodes, earlier.toDF("node", "earlier"))
                 scores = last_pass.enter_context(staged(scores))
             error, mass, jumping = scores.agg(
                 _error_bound(node_count, damping, jump),
@@ -101,12 +104,35 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
             ).first()
             # Scaling to a sum of 1 can double the error.
             if error <= tolerance / (2 + tolerance):
-                shares = scores.select("node", (F.col("score") / mass).alias("score"))
+                shares = scores.join(named, "node").select(
+                    F.col("name").alias("node"), (F.col("score") / mass).alias("score")
+                )
                 return materialize(shares, "scores")
             # Landing as much as now jumps off keeps the sum steady, which speeds up convergence.
             jump = jumping
 
 
+def _numbered(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """The walk's nodes and links, with a number for each ``name`` so that no step moves names."""
+    roles = edges.select(
+        F.posexplode(F.array("target", "source")).alias("is_source", "name"), "weight"
+    )
+    nodes = roles.groupBy("name").agg(
+        (1 - damping * F.max("is_source")).alias("jumps"),
+        F.sum(F.when(F.col("is_source") == 1, F.col("weight"))).alias("outgoing"),
+    )
+    # Stored, since Spark may number them otherwise the next time.
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    targets = nodes.selectExpr("name AS target", "node AS target_node")
+    sources = nodes.selectExpr("name AS source", "node", "outgoing")
+    links = edges.select("source", "target", "weight")
+    links = lookup(links, targets, ["target"], "inner", salt_by=["source"])
+    links = materialize(links.selectExpr("source", "target_node AS target", "weight"), "links")
+    links = lookup(links, sources, ["source"], "inner", salt_by=["target"])
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    return nodes, materialize(links.select("node", "target", share), "links")
+
+
 def _error_bound(node_count: int, damping: float, jump: float) -> Column:
     """An aggregate that bounds the relative error of every score after a step.
 

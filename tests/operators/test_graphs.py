@@ -6,8 +6,11 @@ from random import Random
 
 import pytest
 
+from quireflow.operators import graphs
 from quireflow.operators.graphs import connected_components, page_rank
+from quireflow.storage import staged
 from tests.compare import exact_ranks
+from tests.plans import plan_of
 
 
 def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
@@ -40,3 +43,18 @@ def test_ranks_with_a_hub_dead_ends_and_a_trap(spark):
     scores = dict(ranks.collect())
     assert scores == pytest.approx(exact_ranks(edges), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1)
+
+
+def test_the_walk_takes_each_step_once_and_moves_no_names(spark, slicing, monkeypatch):
+    passes = []
+
+    def noted(scores):
+        passes.append((dict(scores.dtypes)["node"], plan_of(scores).count("SortMergeJoin")))
+        return staged(scores)
+
+    monkeypatch.setattr(graphs, "staged", noted)
+    edges = [(f"book{a}", f"book{b}", a * b % 5 + 1) for a in range(12) for b in range(14)]
+    ranks = page_rank(spark.createDataFrame(edges, "source string, target string, weight int"))
+    assert dict(ranks.collect()) == pytest.approx(exact_ranks(edges), rel=0.001)
+    assert 0 < max(joins for _, joins in passes) <= graphs.WALK_STEPS_PER_PASS
+    assert {node_type for node_type, _ in passes} == {"bigint"}

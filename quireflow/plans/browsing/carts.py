@@ -34,16 +34,16 @@ def cart_steps(interactions: DataFrame) -> DataFrame:
     """Interactions cut down to what carts need.
 
     Only additions and checkouts of logged-in visitors keep their ``customer_email``. The other
-    records stay, emptied, because one of them may be the earliest of its ``record_key``.
+    records stay, emptied, because one of them may be the earliest of its ``record_key``. Records
+    that come with ``is_resend`` have no more use for that key.
     """
     matters = is_logged_in() & is_event(CART, CHECKOUT)
     details = ["customer_email", "book_id", "price"]
     return interactions.select(
-        "record_key",
+        "is_resend" if "is_resend" in interactions.columns else "record_key",
         *[F.when(matters, F.col(name)).alias(name) for name in details],
         is_event(CHECKOUT).alias("is_checkout"),
         *TIME_ORDER,
-        *{"is_resend"}.intersection(interactions.columns),
     )
 
 

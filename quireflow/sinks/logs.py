@@ -41,7 +41,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch unless it is there already. Returns whether this call stored it."""
-        writer = rows.select(*self.schema.names).write
+        writer = storage.compact_writer(rows.select(*self.schema.names))
         return storage.publish(self.spark, batch_folder(self.path, batch_id), writer.parquet)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

@@ -105,6 +105,7 @@ class AppendJob(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         writer = self.records.writeStream.format("parquet").option("path", self.path)
+        writer = writer.option("compression", storage.parquet_codec(self.spark))
         return writer.partitionBy(*self.folders)
 
     def result(self) -> DataFrame:

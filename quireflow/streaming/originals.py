@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quireflow.operators.ranking import first_per_key
+from quireflow.operators.repeats import sift_repeats
 from quireflow.sinks.logs import BatchLog
 from quireflow.sinks.tables import KeyedTable, keep_first
 from quireflow.sources.schemas import POSITION, TIME_ORDER
-from quireflow.storage import staged
+from quireflow.storage import workspace
 from quireflow.streaming.jobs import MicroBatchJob
 
 
@@ -17,9 +19,12 @@ class Originals:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, record_id: str):
         self.table = KeyedTable(spark, path, schema, [record_id], keep_first(TIME_ORDER))
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch. Gives its originals and, with ``is_resend``, the records they oust."""
-        self.table.write(batch, batch_id)
+    def changes(self, batch: DataFrame, batch_id: int, lone: DataFrame | None = None) -> DataFrame:
+        """Store a batch. Gives its originals and, with ``is_resend``, the records they oust.
+
+        ``lone`` are further records, known to have no copy within the batch.
+        """
+        self.table.write(batch, batch_id, lone)
         new, keys = self.table.written(batch_id), self.table.keys
         if self.table.starts_at(batch_id):
             return new.withColumn("is_resend", F.lit(False))
@@ -50,8 +55,16 @@ class DeduplicationJob(MicroBatchJob):
         self.log = BatchLog(self.spark, f"{self.home}/log", marked.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(self.originals.changes(batch, batch_id)) as changes:
-            resends = batch.join(changes, list(POSITION), "left_anti")
+        table = self.originals.table
+        with sift_repeats(batch, table.keys) as (lone, suspects), workspace() as stage:
+            changes = self.originals.changes(suspects, batch_id, lone)
+            if table.starts_at(batch_id):
+                # With nothing stored before, a resend has its original among the suspects.
+                earliest = first_per_key(suspects, table.keys, TIME_ORDER)
+                resends = suspects.join(earliest, list(POSITION), "left_anti")
+            else:
+                changes = stage(changes)
+                resends = batch.join(changes, list(POSITION), "left_anti")
             marked = changes.unionByName(resends.withColumn("is_resend", F.lit(True)))
             self.log.append(marked, batch_id)
 

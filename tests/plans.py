@@ -12,3 +12,15 @@ def rows_scanned(rows: DataFrame) -> int:
     """How many rows the first scan gave in the last action, run without adaptive execution."""
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numOutputRows").value()
+
+
+def metric_values(rows: DataFrame, name: str) -> list[int]:
+    """Each operator's value of a metric in the last action, run without adaptive execution."""
+    values, operators = [], [rows._jdf.queryExecution().executedPlan()]
+    while operators:
+        operator = operators.pop()
+        children = operator.children()
+        operators += [children.apply(index) for index in range(children.size())]
+        if operator.metrics().contains(name):
+            values.append(operator.metrics().apply(name).value())
+    return values

@@ -34,15 +34,37 @@ def word_votes(books: DataFrame) -> DataFrame:
     return materialize(shares.select("word", "categories", vote), "votes")
 
 
+def contenders(titles: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each distinct ``title`` with the ``categories`` that can win or tie its vote.
+
+    The winner's sum is at least the title's strongest single vote, so one of its ``n`` known words
+    gives it an ``n``-th of that or more. This spares tallying the many categories in which a word
+    has merely turned up, and never loses the winner.
+    """
+    title_words = titles.select("title").distinct().withColumn("word", F.explode(words("title")))
+    strongest = votes.groupBy("word").agg(F.max("vote").alias("vote"))
+    bars = (
+        lookup(title_words, strongest, ["word"], "inner", salt_by=["title"])
+        .groupBy("title")
+        .agg(F.max("vote").alias("strongest"), F.count("*").alias("known_words"))
+    )
+    bars = materialize(bars, "bars").withColumn("word", F.explode(words("title")))
+    strong = lookup(bars, votes, ["word"], "inner", salt_by=["title"]).where(
+        F.col("vote") * F.col("known_words") >= F.col("strongest")
+    )
+    return materialize(strong.select("title", "categories").distinct(), "contenders")
+
+
 def suggest_categories(titles: DataFrame, stock: DataFrame) -> DataFrame:
     """Add ``suggested_categories`` to rows with a ``title``, learning from the books in ``stock``.
 
     A title with no known word gets the most common category.
     """
     books = stock.where(~F.col("categories").isin(*NO_CATEGORY))
-    title_words = titles.select("title").distinct().withColumn("word", F.explode(words("title")))
+    votes = word_votes(books)
+    ballots = contenders(titles, votes).withColumn("word", F.explode(words("title")))
     tallies = (
-        lookup(title_words, word_votes(books), ["word"], "inner", salt_by=["title"])
+        lookup(ballots, votes, ["word", "categories"], "inner", salt_by=["title"])
         .groupBy("title", F.col("categories").alias("suggested_categories"))
         .agg(F.sum("vote").alias("votes"))
     )

@@ -18,6 +18,7 @@ from quireflow.operators.joins import lookup
 from quireflow.operators.ordered import overall_count, previous, running_count, scan
 from quireflow.operators.ranking import top_per_key
 from quireflow.operators.records import union_all
+from quireflow.operators.skew import tasks_for
 from quireflow.plans.catalog import job
 from quireflow.plans.terms import CART, DEFAULT_MOMENT, VIEW, is_event, is_logged_in
 from quireflow.sources.schemas import TIME_ORDER
@@ -33,6 +34,13 @@ PRIOR_STEPS = 10
 # Popularity has as much say as this many of the visitor's own books.
 POPULARITY_WEIGHT = 3
 
+# Charts are asked for by the page, so that a request is one row and not one for each place.
+PLACES_PER_PAGE = 32
+
+# How many offers one task ranks, and how many of them may be for one visitor.
+OFFERS_PER_TASK = 1_000_000
+OFFERS_PER_PART = 50_000
+
 _INTEREST = ("customer_email", "book_id")
 
 
@@ -77,20 +85,31 @@ def recommend(signals: DataFrame, count: int) -> DataFrame:
     counted = scan(
         seen, ["customer_email"], ["draw"], nth=running_count(), books=overall_count(F.lit(True))
     )
+    counted = materialize(counted.drop("draw"), "counted")
     with_popularity = F.array("book_id", F.lit(None))
     own_charts = F.when(F.col("nth") == 1, with_popularity).otherwise(F.array("book_id"))
     consulted = counted.select("customer_email", "books", F.explode(own_charts).alias("chart"))
     lengths = charts.groupBy("chart").agg(F.count("*").alias("places"))
-    consulted = materialize(consulted, "consulted")
     consulted = lookup(consulted, lengths, ["chart"], "inner", salt_by=["customer_email"])
-    places = F.sequence(F.lit(1), F.least("places", F.col("books") + count))
-    wanted = consulted.select("customer_email", "chart", F.explode(places).alias("place"))
-    offers = lookup(wanted, charts, ["chart", "place"], "inner", salt_by=["customer_email"])
+    depth = F.least("places", F.col("books") + count)
+    consulted = materialize(consulted.withColumn("places", depth), "consulted")
+    first_places = F.sequence(F.lit(1), "places", F.lit(PLACES_PER_PAGE))
+    wanted = consulted.withColumn("page", F.explode(first_places))
+    pages = charts.withColumn("page", F.col("place") - (F.col("place") - 1) % PLACES_PER_PAGE)
+    offers = lookup(wanted, pages, ["chart", "page"], "inner", salt_by=["customer_email"])
+    offers = offers.where(F.col("place") <= F.col("places"))
+
+    # Offers are shuffled once, by visitor. Those for a visitor of many books are parted by book.
+    (offer_count,) = consulted.agg(F.sum("places")).first()
+    tasks = tasks_for(offers, offer_count or 0, OFFERS_PER_TASK)
+    parts = F.ceil(F.col("books") * (F.col("books") + count) / OFFERS_PER_PART)
 
     # Seen books join the offers without a score, which vetoes them.
     candidates = (
-        union_all([offers, seen])
-        .groupBy(*_INTEREST)
+        union_all([offers, counted])
+        .select(*_INTEREST, "score", F.pmod(draw, parts).alias("part"))
+        .repartition(tasks, "customer_email", "part")
+        .groupBy(*_INTEREST, "part")
         .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_unseen"))
         .where("is_unseen")
     )
